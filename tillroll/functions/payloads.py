@@ -21,7 +21,8 @@ UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{JSON_STRING})*+)NaN'
 
 def _standard(text: Column) -> Column:
     """The text with infinities treated as standard JSON treats them: a syntax error, or text."""
-    return F.when(~text.contains("Infinity") & ~text.contains("INF"), text).when(
+    suspect = text.contains("I") & (text.contains("Infinity") | text.contains("INF"))
+    return F.when(~suspect, text).when(
         ~text.rlike(BARE_INFINITY), F.regexp_replace(text, QUOTED_INFINITE_AMOUNT, '$1""')
     )
 
@@ -55,9 +56,8 @@ def parse_records(text: Column, schema: StructType) -> Column:
 
 def parse_any(text: Column) -> Column:
     """Any complete JSON value as a variant, else null. Variants lack NaN, so it becomes 0."""
-    return F.try_parse_json(
-        F.when(text.contains("NaN"), F.regexp_replace(text, UP_TO_BARE_NAN, "$1 0 ")).otherwise(text)
-    )
+    without_nan = F.regexp_replace(text, UP_TO_BARE_NAN, "$1 0 ")
+    return F.try_parse_json(F.when(text.contains("NaN"), without_nan).otherwise(text))
 
 
 def json_type(variant: Column) -> Column:

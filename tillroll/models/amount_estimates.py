@@ -30,7 +30,8 @@ def estimate_amounts(rows: DataFrame, training: DataFrame) -> DataFrame:
         F.col("group").alias("user_id"), blend.alias("estimated_montant")
     )
     estimated = salted_join(rows, users, ["user_id"], is_busy(rows, "user_id"), "left")
-    return estimated.select(*rows.columns, "estimated_montant").fillna({"estimated_montant": overall})
+    estimate = F.coalesce("estimated_montant", F.lit(overall))
+    return estimated.select(*rows.columns, estimate.alias("estimated_montant"))
 
 
 def estimate_missing_amounts(transactions: DataFrame, holdout_from: date) -> DataFrame:

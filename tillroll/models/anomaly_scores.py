@@ -28,7 +28,7 @@ MIN_SPREAD = 25.0
 def score_transactions(landed: DataFrame) -> DataFrame:
     """Every landed row with its ``anomaly_score``, its ``anomaly_rank`` and the ``main_factor``.
 
-    A score of 0 is as ordinary as can be, and rank 1 is the most unusual. Equal scores share a rank.
+    A score of 0 is as ordinary as can be. Rank 1 is the most unusual; equal scores share a rank.
     """
     bins = _bins()
     binned = stage(
@@ -96,12 +96,13 @@ def _bins() -> dict[str, Column]:
         ]
     )
     deviation = (F.col("montant") - F.col("user_mean")) / (F.col("user_spread") + MIN_SPREAD)
+    method_rarity = F.coalesce(F.col("user_rows") / own_method_rows, F.lit(1.0))
     minutes_late = micros_between("event_time", "processing_timestamp") / 60e6
     return {
         "amount": _magnitude(F.col("montant"), 1),
         "amount_for_user": _magnitude(deviation, 2),
         "method": F.pmod(F.xxhash64(METHOD), F.lit(METHOD_BINS)),
-        "method_for_user": F.coalesce(F.floor(F.log2(F.col("user_rows") / own_method_rows)), F.lit(0)),
+        "method_for_user": F.floor(F.log2(method_rarity)),
         "hour_of_day": utc_hour_of_day("event_time"),
         "clock": _magnitude(minutes_late, 0.25),
         "burst": F.floor(F.log2(F.coalesce("pace", F.lit(1.0))) * 2),

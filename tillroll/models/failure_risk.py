@@ -58,7 +58,8 @@ def _log_odds(weights: dict[str, float]) -> Column:
 
 def _probability(log_odds: Column) -> Column:
     """The logistic function, kept strictly between 0 and 1."""
-    return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))))
+    bounded = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
 
 
 @dataclass(frozen=True)
@@ -122,4 +123,4 @@ def _fit_circumstances(examples: DataFrame) -> dict[str, float]:
         array_to_vector(F.array(*features.values())).alias("features"), "label", "count"
     )
     fit = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4).fit(training)
-    return dict(zip(features, map(float, fit.coefficients), strict=True)) | {"intercept": fit.intercept}
+    return dict(zip(features, map(float, fit.coefficients), strict=True), intercept=fit.intercept)

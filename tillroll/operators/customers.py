@@ -31,7 +31,9 @@ def top_users_daily(transactions: DataFrame, places: int = 10) -> DataFrame:
     paid = identified(transactions).where(is_success() & amount_above(0))
     total = money.total(F.col("montant"))
     takings = paid.groupBy("ds").agg(total.alias("takings"))
-    spenders = paid.groupBy("ds", "user_id").agg(total.alias("paid"), F.count("*").alias("payments"))
+    spenders = paid.groupBy("ds", "user_id").agg(
+        total.alias("paid"), F.count("*").alias("payments")
+    )
     # Spark applies the limit on the rank in every task before it shuffles by day.
     rank = F.row_number().over(Window.partitionBy("ds").orderBy(F.desc("paid"), "user_id"))
     leaders = spenders.withColumn("user_rank", rank).where(F.col("user_rank") <= places)

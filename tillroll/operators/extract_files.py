@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.payloads import parse_records
 from tillroll.schema import TRANSACTION
@@ -20,13 +21,13 @@ def file_date() -> Column:
     return F.regexp_extract("file_path", FILE_NAME, 1).try_cast("date")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
     """One row per file with its ``ds``, its ``outcome`` and, if it is accepted, its ``records``.
 
     A file counts whole or not at all: the records before a cut are not used.
     """
     dated = files.withColumn("ds", file_date())
-    records = F.when(F.col("ds").isNotNull(), parse_records(F.col("file_text"), TRANSACTION))
+    records = F.when(F.col("ds").isNotNull(), parse_records(F.col("file_text"), schema))
     outcome = (
         F.when(F.col("ds").isNull(), STRAY)
         .when(F.col("records").isNull(), UNREADABLE)
@@ -38,9 +39,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Each file's ``ds``, ``outcome`` and ``record_count``, without decoding any field."""
+    outlines = parse_files(files, StructType())
+    return outlines.withColumn("record_count", F.array_size("records")).drop("records")
+
+
+def file_records(files: DataFrame) -> DataFrame:
     """The transactions of the accepted files, each with its file's path and date."""
-    return parsed.select("file_path", "ds", F.inline("records"))
+    return parse_files(files).select("file_path", "ds", F.inline("records"))
 
 
 def is_rejected() -> Column:

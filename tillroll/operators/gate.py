@@ -1,6 +1,6 @@
 """The quality gate: rules that a whole batch must meet before it is summarised.
 
-All rules are evaluated in one scan, and their results are rows, so one job can judge years of
+All rules are evaluated in one scan, and their results are rows, so one job can check years of
 batches. Only ``enforce`` turns a violation into an error.
 """
 
@@ -20,7 +20,7 @@ MESSAGES_IN_ERROR = 100
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule counts a batch's offending rows, or all its rows, and judges that count.
+    """A rule counts a batch's offending rows, or all its rows, and tests that count.
 
     In ``message``, ``%1$d`` stands for the count and ``%2$s`` for the offending values of the
     column ``listed``.

@@ -36,7 +36,7 @@ def encode_messages(
 def decode_messages(
     messages: DataFrame, schema: StructType = TRANSACTION, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """One row per message: the ``keep`` columns, then the payload's fields, null if it is broken."""
+    """One row per message: the ``keep`` columns, then the payload's fields, null if broken."""
     # Filters cannot be pushed through a generator, so each payload is parsed exactly once.
     return messages.select(*keep, F.inline(F.array(parse_record(payload_text(), schema))))
 

@@ -50,9 +50,10 @@ def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> Data
     # If the next success has the failure's own id, take the first with which the id changes.
     next_other = F.when(F.col(f"next.{ID}") != F.col(ID), F.col("next"))
     first_change = F.last(F.when(is_success(), next_other), ignorenulls=True).over(later)
+    in_time = micros_between("event_time", "retry.event_time") <= in_micros(within)
     recovered = (
         timeline.withColumn("retry", F.coalesce(next_other, first_change))
-        .where(is_failed() & (micros_between("event_time", "retry.event_time") <= in_micros(within)))
+        .where(is_failed() & in_time)
         .select(
             *ATTEMPT,
             F.col(f"retry.{ID}").alias("retry_id"),

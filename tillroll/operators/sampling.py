@@ -16,22 +16,30 @@ def stratified_sample(transactions: DataFrame, size: int = 20, seed: int = 0) ->
     other row, and the sample does not depend on order or partitioning.
     """
     columns = transactions.columns
-    rows = flag_high_value(transactions)
     # A hash skips nulls, so which fields are null goes in as well.
     content = F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+    rows = flag_high_value(transactions).withColumn("content", content)
     candidates = (
-        rows.groupBy(rows.columns)
+        rows.groupBy(*STRATUM, "content")
         .agg(F.count("*").alias("copies"))
-        .withColumn("content", content)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("wait", _nth_shortest_wait())
+        .select(*STRATUM, "content", _nth_shortest_wait().alias("wait"))
     )
     # Spark applies the limit on the place in every task before it shuffles by stratum.
     place = F.row_number().over(Window.partitionBy(STRATUM).orderBy("wait", "content"))
-    drawn = candidates.withColumn("place", place).where(F.col("place") <= size)
+    draws = candidates.withColumn("place", place).where(F.col("place") <= size)
+
+    # Only hashes were shuffled so far. There are 2 * size draws per calendar day to broadcast.
+    drawn = (
+        rows.join(F.broadcast(draws), [*STRATUM, "content"])
+        .groupBy(*STRATUM, "place")
+        .agg(F.min(F.struct(*columns)).alias("row"))
+    )
     sizes = rows.groupBy(STRATUM).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.join(sizes, STRATUM).select(*rows.columns, "stratum_rows", weight.alias("weight"))
+    return drawn.join(sizes, STRATUM).select(
+        "row.*", "is_high_value", "stratum_rows", weight.alias("weight")
+    )
 
 
 def _nth_shortest_wait() -> Column:
@@ -44,4 +52,7 @@ def _nth_shortest_wait() -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("content", finish), 12) + 0.5) / 2.0**52
         return elapsed - F.log(uniform) / (F.col("copies") - finish + 1)
 
-    return F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_next_finish)
+    copy, start = F.col("copy"), F.lit(0.0)
+    return F.when(copy == 1, add_next_finish(start, copy)).otherwise(
+        F.aggregate(F.sequence(F.lit(1), copy), start, add_next_finish)
+    )

@@ -6,11 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.predicates import is_one_of
 from tillroll.operators import gate
 from tillroll.operators.coverage import attempts_by_day
 from tillroll.operators.days import days_of, on_days
 from tillroll.operators.enrich import enrich
-from tillroll.operators.extract_files import UNREADABLE, file_date, file_records, parse_files
+from tillroll.operators.extract_files import UNREADABLE, file_date, file_records, inspect_files
 from tillroll.operators.metrics import FIGURES, METHOD, counters, kpis_of_tallies, summed_counters
 from tillroll.session import checkpoint
 from tillroll.sources.extracts import clean_csv, raw_json, write_clean, write_raw
@@ -35,9 +36,9 @@ class DailyEtl:
         self.now = now
         self.raw = raw_json(spark, f"{root}/raw")
         self.clean = clean_csv(spark, f"{root}/clean")
-        self.violations = Table(spark, f"{root}/violations", "ds")
+        self.violations = Table(spark, f"{root}/violations", "ds", summary=True)
         self.quarantine = Table(spark, f"{root}/quarantine", "ds")
-        self.unreadable_files = Table(spark, f"{root}/unreadable_files", "ds")
+        self.unreadable_files = Table(spark, f"{root}/unreadable_files", "ds", summary=True)
 
     def run(self, transactions: DataFrame, days: Collection = ()) -> DataFrame:
         """Process every day among the transactions and return one summary row for each.
@@ -52,7 +53,8 @@ class DailyEtl:
         """Process one day, and raise ``QualityGateError`` if it fails the gate or has no rows."""
         summary = self.run(on_days(transactions, [ds]), [ds])
         if summary.where("gate_passed").isEmpty():
-            gate.enforce(gate.violations(gate.measure(self.clean.read([ds]), self.rules), self.rules))
+            measured = gate.measure(self.clean.read([ds]), self.rules)
+            gate.enforce(gate.violations(measured, self.rules))
         return summary
 
     def run_from_files(self, files: DataFrame) -> DataFrame:
@@ -61,18 +63,18 @@ class DailyEtl:
         A day with an unreadable file is incomplete: the file is reported and the day gets no CSV.
         """
         dated = files.withColumn("ds", file_date()).where(F.col("ds").isNotNull())
-        ledger = checkpoint(parse_files(dated).withColumn("records", F.array_size("records")))
+        ledger = checkpoint(inspect_files(dated))
         unreadable = F.col("outcome") == UNREADABLE
         deliveries = ledger.groupBy("ds").agg(
             F.count("*").alias("file_count"),
             F.count_if(unreadable).alias("unreadable_files"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("total_transactions"),
+            F.coalesce(F.sum("record_count"), F.lit(0)).alias("total_transactions"),
         )
         days = days_of(deliveries)
         self.unreadable_files.replace(ledger.where(unreadable).select("ds", "file_path"), days)
 
         readable = on_days(dated, days_of(deliveries.where(F.col("unreadable_files") == 0)))
-        summary = self.process(file_records(parse_files(readable)), days)
+        summary = self.process(file_records(readable), days)
         outcome = (
             F.when(F.col("unreadable_files") > 0, UNREADABLE)
             .when(F.col("gate_passed"), "PASSED")
@@ -91,7 +93,7 @@ class DailyEtl:
         """Process the days that have transactions but no successful run in the scheduler's log."""
         attempts = attempts_by_day(runs)
         done = days_of(attempts.where(F.col("successes") > 0))
-        summary = self.process(transactions.where(~F.col("ds").isin(done)))
+        summary = self.process(transactions.where(~is_one_of("ds", done)))
         earlier = attempts.select("ds", F.col("attempts").alias("earlier_attempts"))
         return summary.join(earlier, "ds", "left").fillna({"earlier_attempts": 0})
 

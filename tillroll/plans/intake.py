@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.extract_files import file_records, is_rejected, parse_files
+from tillroll.operators.extract_files import file_records, inspect_files, is_rejected
 from tillroll.operators.validation import split_valid
 from tillroll.sources.tables import Table
 
 
 def read_extract_files(files: DataFrame, rejected: Table) -> DataFrame:
     """The records of the accepted files. Stray and unreadable files are listed in ``rejected``."""
-    parsed = parse_files(files)
-    rejected.replace(parsed.where(is_rejected()).select("file_path", "ds", "outcome"))
-    return file_records(parsed)
+    rejected.replace(inspect_files(files).where(is_rejected()).drop("record_count"))
+    return file_records(files)
 
 
 def quarantine_invalid_rows(transactions: DataFrame, valid: Table, quarantine: Table) -> None:

@@ -29,30 +29,31 @@ class RunningKpis:
     def __init__(self, spark: SparkSession, root: str, period: str, partition: Column):
         self.period = period
         self.partition = partition
-        self.tallies = Table(spark, f"{root}/tallies", "part")
-        self.figures = Table(spark, f"{root}/figures", "part")
+        self.tallies = Table(spark, f"{root}/tallies", "part", summary=True)
+        self.figures = Table(spark, f"{root}/figures", "part", summary=True)
 
     def add(self, transactions: DataFrame, increment: int) -> None:
         """Count new rows, and revise the figures of the periods that they touch."""
         by = ["part", self.period]
         last_increment = F.max("last_increment").alias("last_increment")
-        if increment > self.tallies.last_step():
-            new = tally_by_method(transactions, [self.period]).withColumns(
+
+        def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.unionByName(new)
+            return both.groupBy(*by, METHOD).agg(*summed_counters(), last_increment)
+
+        counted, refreshed = self.tallies.last_step(), self.figures.last_step()
+        if increment <= refreshed:
+            return
+        touched = None
+        if increment > counted:
+            tallies = tally_by_method(transactions, [self.period]).withColumns(
                 {"part": self.partition, "last_increment": F.lit(increment)}
             )
-            self.tallies.merge(
-                checkpoint(new),
-                lambda stored, added: stored.unionByName(added)
-                .groupBy(*by, METHOD)
-                .agg(*summed_counters(), last_increment),
-                step=increment,
-            )
-        refreshed_until = self.figures.last_step()
-        if increment > refreshed_until:
-            figures = kpis_of_tallies(self.tallies.read(), by, [last_increment])
-            touched = figures.where(F.col("last_increment") > refreshed_until)
-            changes = checkpoint(touched.select(*by, *KPIS, "last_increment"))
-            self.figures.upsert(changes, [self.period], step=increment)
+            touched = self.tallies.merge(checkpoint(tallies), add_up, step=increment)
+        # After a crash between the two writes it is not known which figures are behind.
+        behind = self.tallies.read(touched if counted == refreshed else None)
+        figures = kpis_of_tallies(behind, by, [last_increment]).select(*by, *KPIS, "last_increment")
+        self.figures.replace(figures, step=max(increment, counted))
 
     def read(self) -> DataFrame:
         return self.figures.read().drop("part")

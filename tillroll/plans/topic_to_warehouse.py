@@ -46,7 +46,8 @@ class TopicToWarehouse:
         ``history`` is a stream of rows that landed earlier; they are copied in once.
         """
         landed = self._ingest(messages, history)
-        tally = [*counters(self.policy.anomaly_above), F.count_if("streamed").alias("streamed_rows")]
+        streamed_rows = F.count_if("streamed").alias("streamed_rows")
+        tally = [*counters(self.policy.anomaly_above), streamed_rows]
         measured = checkpoint(gate.measure(landed, self.rules, ["ds"], tally))
         judged = checkpoint(self._judge(measured))
 
@@ -55,8 +56,8 @@ class TopicToWarehouse:
         if self.outcomes.exists():
             done = self.outcomes.read().select("ds", F.col("total_rows").alias("rows_done"))
             changed = with_daily_totals(judged, done).where("total_rows != rows_done")
-        admissible = changed.where(F.col("rules_violated") == 0)
-        self.warehouse.store(enrich(landed.drop("streamed"), self.now), admissible, days_of(changed))
+        enriched = enrich(landed.drop("streamed"), self.now)
+        self.warehouse.store(enriched, changed.where("rules_violated = 0"), days_of(changed))
         self.violations.replace(gate.violations(measured, self.rules, ["ds"]))
         self.outcomes.replace(judged.select("ds", "total_rows", "streamed_rows", "outcome"))
         return self.report()

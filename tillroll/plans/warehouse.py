@@ -24,8 +24,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, now: datetime | None = None):
         self.now = now
         self.rows = Table(spark, f"{root}/transactions", "ds")
-        self.loads = Table(spark, f"{root}/load_records", "ds", file_format=JSON_LINES)
-        self.alerts = Table(spark, f"{root}/alerts", "ds", file_format=JSON_LINES)
+        self.loads = Table(spark, f"{root}/loads", "ds", file_format=JSON_LINES, summary=True)
+        self.alerts = Table(spark, f"{root}/alerts", "ds", file_format=JSON_LINES, summary=True)
 
     def route(
         self,

@@ -1,7 +1,6 @@
 """The daily job and the files that it reads and writes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.enrich import enrich
 from tillroll.operators.metrics import KPIS

@@ -117,6 +117,7 @@ INGEST_LATENCY_SQL = f"""
         list(delay ORDER BY delay)[(99 * row_count + 99) // 100] AS p99_micros,
         max(delay) AS max_micros, count(*) FILTER (delay > 3600000000) AS over_hour_rows,
         count(*) FILTER (delay < 0) AS clock_ahead_rows
-    FROM (SELECT *, epoch_us(processing_timestamp) - epoch_us(event_time) AS delay FROM {sql.LANDED})
+    FROM (
+        SELECT *, epoch_us(processing_timestamp) - epoch_us(event_time) AS delay FROM {sql.LANDED})
     WHERE delay NOTNULL GROUP BY 1
 """

@@ -36,7 +36,8 @@ QUALITY_GATE_RESULTS_SQL = f"""
         FROM days
         UNION ALL
         SELECT ds, 'STATUT', invalid = 0, invalid, 'STATUT: invalid values found: ['
-            || array_to_string([coalesce('''' || one || '''', 'null') FOR one IN found], ', ') || ']'
+            || array_to_string([coalesce('''' || one || '''', 'null') FOR one IN found], ', ')
+            || ']'
         FROM days
     )
     SELECT * REPLACE (CASE WHEN NOT passed THEN message END AS message) FROM results

@@ -84,7 +84,8 @@ STREAM_LATE_EVENTS_SQL = f"""
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each record once despite retries and replays, while letting corrections through."""
-    tables = triage.land_first_copies(message_stream(spark, data_dir), scratch_folder(spark, "dedup"))
+    root = scratch_folder(spark, "dedup")
+    tables = triage.land_first_copies(message_stream(spark, data_dir), root)
     return tables.landed.drop("processing_timestamp")
 
 
@@ -170,7 +171,7 @@ STREAM_HOURLY_KPIS_SQL = f"""
 
 
 def stream_bounded_lateness_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's figures as published for good an hour after its end, with the messages dropped."""
+    """Each hour's figures, published for good an hour after its end, and the messages dropped."""
     root = scratch_folder(spark, "closed-hours")
     return hourly.publish_closed_hours(message_stream(spark, data_dir), root)
 

@@ -85,10 +85,12 @@ QUALITY_ALERTS_SQL = f"""
 def quality_routing_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route history, route it again under revised thresholds, and count what is then stored."""
     transactions, warehouse = raw_transactions(spark, data_dir), _new_warehouse(spark)
-    branch = F.col("branch_taken")
-    first = warehouse.route(transactions).select("ds", branch.alias("first_branch"))
-    second = warehouse.route(transactions, REVISED_POLICY).select("ds", branch.alias("second_branch"))
-    return with_daily_totals(first.join(second, "ds"), warehouse.inventory())
+    first = warehouse.route(transactions).withColumnRenamed("branch_taken", "first_branch")
+    second = warehouse.route(transactions, REVISED_POLICY)
+    branches = first.join(second, "ds").select(
+        "ds", "first_branch", F.col("branch_taken").alias("second_branch")
+    )
+    return with_daily_totals(branches, warehouse.inventory())
 
 
 QUALITY_ROUTING_RERUN_SQL = f"""

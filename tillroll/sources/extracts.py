@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,23 +46,38 @@ def write_clean(
     enriched: DataFrame, clean: Table, days: Collection = (), *, arranged: bool = False
 ) -> WrittenRows:
     """Write enriched rows in place of earlier files of their days, counting them on the way."""
+    rows = enriched.withColumn("montant", amount())
     counts = Observation()
-    observed = enriched.withColumn("montant", amount()).observe(
+    # Counted after the shuffle, where a retried task cannot count its rows twice.
+    observed = (rows if arranged else clean.arrange(rows)).observe(
         counts,
         F.count("*").alias("row_count"),
         F.count_if("is_high_value").alias("high_value_count"),
     )
-    written = WrittenRows(clean.replace(observed, days, arranged=arranged), **counts.get)
+    written_days = clean.replace(observed, days, arranged=True)
+    written = WrittenRows(written_days, **counts.get) if written_days else WrittenRows([], 0, 0)
     log.info("Wrote %d rows, %d of high value", written.row_count, written.high_value_count)
     return written
 
 
-def read_drop_folder(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
-    """The files under a folder as rows of the ``EXTRACT_FILE`` schema, once or as they arrive."""
-    reader = spark.readStream if stream else spark.read
-    files = reader.format("binaryFile").schema(BINARY_FILE).load(path, recursiveFileLookup=True)
+def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a folder as rows of the ``EXTRACT_FILE`` schema."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    # Spark lists a file of zero bytes but gives no row for it, which would hide a failed upload.
+    names = [(unquote(uri).replace("file:///", "file:/", 1),) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(names, "path string").join(files, "path", "left_anti")
+    return _as_extract_files(files.unionByName(empty, allowMissingColumns=True))
+
+
+def watch_drop_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files that arrive under a folder, as a stream. Files of zero bytes go unnoticed."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    return _as_extract_files(reader.load(path, recursiveFileLookup=True))
+
+
+def _as_extract_files(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("file_text"),
         F.col("modificationTime").alias("modified_at"),
     )

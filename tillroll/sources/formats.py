@@ -20,6 +20,7 @@ CSV = FileFormat(
     {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",

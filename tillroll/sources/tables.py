@@ -32,6 +32,7 @@ class Table:
     """A stored table, optionally partitioned by one date or bucket-number column.
 
     With a ``schema`` it keeps exactly those columns and reads as empty before its first write.
+    A ``summary`` has a few rows per partition, however large the data behind it is.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class Table:
     partition: str | None = None
     schema: StructType | None = None
     file_format: FileFormat = PARQUET
+    summary: bool = False
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows: all, or those of some partition values. Later writes leave them be."""
@@ -64,9 +66,8 @@ class Table:
     ) -> list[str | None]:
         """Make ``rows`` the whole content of their partitions, and of ``partitions`` as well.
 
-        A listed partition without new rows is thus withdrawn. Rows are shuffled into files of a
-        good size, with a large partition split over many tasks, unless they are ``arranged`` by
-        partition already. ``step`` is recorded together with the rows; see ``last_step``.
+        A listed partition without new rows is thus withdrawn. Rows that are ``arranged`` by
+        partition already are not shuffled. ``step`` is recorded with the rows; see ``last_step``.
         Returns the partition values that were written.
         """
         index = self._index()
@@ -90,11 +91,11 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
         step: int | None = None,
-    ) -> None:
+    ) -> list[str | None]:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
         touched = self.partitions_of(changes)
         stored = self.read(touched) if self.exists() else changes.limit(0)
-        self.replace(combine(stored, changes), touched, step=step)
+        return self.replace(combine(stored, changes), touched, step=step)
 
     def upsert(
         self,
@@ -116,6 +117,13 @@ class Table:
 
         self.merge(changes, combine, step=step)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few files. A large partition is split over tasks."""
+        if self.summary:
+            # Rebalancing would leave one task to create all the small files in turn.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
+        return rows.hint("rebalance", self.partition) if self.partition else rows
+
     def exists(self) -> bool:
         return self._index()["version"] > 0
 
@@ -125,7 +133,7 @@ class Table:
         return [row[0] for row in values.select(F.col(self.partition).cast("string")).collect()]
 
     def last_step(self) -> int:
-        """The last increment or micro-batch in the table, -1 if none, so a repeat can be skipped."""
+        """The last increment or micro-batch stored, -1 if none, so that a repeat can be skipped."""
         return self._index()["step"]
 
     def current_folders(self) -> list[str]:
@@ -144,9 +152,10 @@ class Table:
 
     def _write(self, rows: DataFrame, arranged: bool) -> dict[str, list[str]]:
         if self.schema:
-            rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.partition and not arranged:
-            rows = rows.hint("rebalance", self.partition)
+            fields = self.schema.toNullable()
+            rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+        if not arranged:
+            rows = self.arrange(rows)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.format(self.file_format.name).save(
             f"{self.path}/{write}", partitionBy=self.partition, **self.file_format.options

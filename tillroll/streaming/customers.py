@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions import money
 from tillroll.functions.predicates import is_failed, is_high_value, is_success
-from tillroll.functions.times import shifted, utc_date
+from tillroll.functions.times import DAY, shifted, utc_date
 from tillroll.operators.customers import identified
-from tillroll.operators.days import days_of
+from tillroll.operators.days import days_of, on_days
 from tillroll.operators.messages import decode_messages
 from tillroll.operators.retries import PURCHASE, RETRY_WITHIN, match_retries, payment_attempts
 from tillroll.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
@@ -56,11 +56,11 @@ def track_users(
         return upsert_stream(users, ["user_id"], bucket, root, follow=follow)
 
 
-def _days_touched(rows: DataFrame, start: Column, end: Column, *keep: str) -> DataFrame:
-    """Every distinct ``day`` that the rows' spans from ``start`` to ``end`` touch."""
+def _days_touched(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    """The dates that the rows' spans from ``start`` to ``end`` touch; the calendar bounds them."""
     numbers = F.sequence(F.unix_date(utc_date(start)), F.unix_date(utc_date(end)))
-    days = rows.select(*keep, F.explode(numbers).alias("day")).distinct()
-    return days.withColumn("day", F.date_from_unix_date("day"))
+    days = rows.select(F.explode(numbers).alias("day")).distinct()
+    return days_of(days.select(F.date_from_unix_date("day").alias("ds")))
 
 
 def track_sessions(
@@ -69,23 +69,20 @@ def track_sessions(
     """Keep a table of each user's sessions, which new messages extend or join.
 
     The table is the state; Spark's own session window would send all of a busy user's messages to
-    one task. Sessions are stored under the day on which they end, and a micro-batch rewrites only
-    the days that hold a session within its reach.
+    one task. A session is stored under the day on which it ends, or under no day if it lasts
+    longer than one. A micro-batch thus reads and rewrites only the days around its messages.
     """
     sessions = Table(messages.sparkSession, f"{root}/table", "ds", StructType.fromDDL(SESSION))
     start, end = F.col("session_start"), F.col("session_end")
+    stored_under = F.when(end <= shifted(start, DAY), utc_date(end))
 
     def absorb(payments: DataFrame, batch_id: int) -> None:
         if batch_id <= sessions.last_step():
             return
         pieces = checkpoint(session_pieces(payments, gap))
-        affected = []
-        if sessions.exists():
-            reached = _days_touched(pieces, shifted(start, -gap), shifted(end, gap))
-            covered = _days_touched(sessions.read(), start, end, "ds")
-            affected = sessions.partitions_of(covered.join(reached, "day"))
-        merged = merge_sessions(sessions.read(affected).drop("ds").unionByName(pieces), gap)
-        sessions.replace(merged.withColumn("ds", utc_date(end)), affected, step=batch_id)
+        nearby = [None, *_days_touched(pieces, shifted(start, -gap), shifted(end, gap + DAY))]
+        merged = merge_sessions(sessions.read(nearby).drop("ds").unionByName(pieces), gap)
+        sessions.replace(merged.withColumn("ds", stored_under), nearby, step=batch_id)
 
     payments = decode_messages(messages).drop(ID, "methode_paiement")
     run_stream(payments.writeStream.foreachBatch(absorb), f"{root}/checkpoint", follow=follow)
@@ -113,9 +110,8 @@ def track_retries(
         new = checkpoint(batch)
         if batch_id > attempts.last_step():
             attempts.append(new, step=batch_id)
-        reached = _days_touched(new, shifted(event_time, -within), event_time).toDF("ds")
-        days = days_of(reached)
-        next_days = days_of(reached.select(F.date_add("ds", 1).alias("ds")))
+        days = _days_touched(new, shifted(event_time, -within), event_time)
+        next_days = _days_touched(new, event_time, shifted(event_time, DAY))
         purchases = new.select(*PURCHASE).distinct()
         nearby = attempts.read([*days, *next_days]).join(purchases, list(PURCHASE), "left_semi")
         matched = on_days(match_retries(nearby, within), days)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import is_failed
-from tillroll.functions.times import HOUR, MINUTE, in_micros, micros_between, period_start, utc_month
+from tillroll.functions.times import (
+    HOUR,
+    MINUTE,
+    in_micros,
+    micros_between,
+    period_start,
+    utc_month,
+)
 from tillroll.operators.enrich import timed
 from tillroll.operators.latency import AHEAD, CLOCK_TOLERANCE, LATE, NO_TIME, with_timeliness
 from tillroll.operators.messages import decode_messages
@@ -58,7 +65,8 @@ def publish_closed_hours(
         booked.withWatermark("booked_at", _interval(lateness + CLOCK_TOLERANCE))
         .groupBy(F.window("booked_at", _interval(HOUR)), METHOD)
         .agg(*counters(), *drops, F.count("verdict").alias("dropped"))
-        .withColumns({name: F.col(name) - F.col("dropped") for name in ("total_rows", "missing_count")})
+        .withColumn("total_rows", F.col("total_rows") - F.col("dropped"))
+        .withColumn("missing_count", F.col("missing_count") - F.col("dropped"))
     )
     hours = kpis_of_tallies(
         tallies, ["window"], [F.sum(name).alias(name) for name in DROPPED.values()]
@@ -99,5 +107,5 @@ def detect_failure_spikes(
         .withColumn("failure_share", F.col("failed") / F.col("attempts"))
     )
     is_spike = (F.col("attempts") >= min_attempts) & (F.col("failure_share") >= min_failure_share)
-    keys = ["window_start", METHOD]
-    return upsert_stream(windows, keys, utc_month("window_start"), root, keep=is_spike, follow=follow)
+    keys, month = ["window_start", METHOD], utc_month("window_start")
+    return upsert_stream(windows, keys, month, root, keep=is_spike, follow=follow)

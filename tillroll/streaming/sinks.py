@@ -92,9 +92,9 @@ def upsert_stream(
     updates = updates.withColumn("part", partition)
     table = Table(updates.sparkSession, f"{root}/table", "part", updates.schema)
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
+    def apply(changes: DataFrame, _batch_id: int) -> None:
         # A repeated micro-batch carries the same totals, so applying it again does no harm.
-        table.upsert(session.checkpoint(changes), keys, keep=keep, step=batch_id)
+        table.upsert(session.checkpoint(changes), keys, keep=keep)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     run_stream(writer, f"{root}/checkpoint", follow=follow)

@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillroll.sources.tables import Table
+
 INPUT_TABLES = (
     "raw_transactions",
     "landed_transactions",
@@ -35,6 +37,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
 
 
+def rows_per_day(table: Table) -> dict:
+    return dict(table.read().groupBy(table.partition).count().collect())
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 

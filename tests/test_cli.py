@@ -37,6 +37,14 @@ def test_the_daily_job_fails_with_its_gate(run, out):
     run(f"daily-etl --synthetic 9 --ds 2026-06-02 --output {out}", status=1)
 
 
+def test_a_rerun_supersedes_the_folder_of_its_day(run, out):
+    run(f"route --synthetic 5 --ds 2026-06-01 --output {out}")
+    first = run(f"folders {out}/alerts")
+    run(f"route --synthetic 6 --ds 2026-06-01 --output {out}")
+    assert first.endswith("/ds=2026-06-01\n")
+    assert run(f"folders --superseded {out}/alerts") == first != run(f"folders {out}/alerts")
+
+
 def test_files_are_processed_from_a_drop_folder(spark, run, tmp_path, out):
     drop = tmp_path / "drop"
     drop.mkdir()

@@ -69,6 +69,15 @@ def test_upsert_replaces_inserts_and_removes_by_key(spark, out):
     assert dict(rows_of(table.read(), "user_id", "montant")) == {1: 1.0, 3: 3.0, None: 5.0, 6: 6.0}
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, out, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.tables.MAX_APPENDS", 2)
+    table = Table(spark, out, "ds")
+    for number in (1, 1, 2, 1):
+        table.append(frame(spark, batch(number, 2)))
+    assert rows_per_day(table) == {day(1): 6, day(2): 2}
+    assert len(table.current_folders()) == 2
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, out):
     assert Table(spark, out, "ds", RAW).read().collect() == []
     with pytest.raises(FileNotFoundError):

@@ -167,13 +167,21 @@ def test_closed_hours_are_published_once_with_their_drops(topic, out):
     assert published(message(payment(at(days=3650)), at()), message(payment()), message("{")) == []
 
     noon = (at(), 2, 75.0, 0, 1, 1)
-    assert published(in_time, message(payment(at(minutes=126)))) == [noon]
+    assert published(in_time, message(payment(at(minutes=136)))) == [noon]
 
-    too_late = message(payment(at(minutes=59)), at(minutes=127))
+    too_late = message(payment(at(minutes=59)), at(minutes=137))
     two_hours_on = (at(hours=2), 1, 100.0, 1, 0, 0)
     assert published(too_late, message(payment(at(hours=9)))) == [noon, two_hours_on]
 
 
+def test_a_lagging_partition_is_awaited_and_one_too_far_behind_is_reported(topic, out, caplog):
+    for minutes in ([0, 130], [59, 600], [58]):
+        messages = [message(payment(at(minutes=one))) for one in minutes]
+        hours = hourly.publish_closed_hours(topic.deliver(messages), out)
+    assert rows_of(hours, "hour_start", "total_transactions") == [(at(), 2), (at(hours=2), 1)]
+    assert "read after their window closed" in caplog.text
+
+
 def test_hot_users_are_found_in_bounded_state(spark, topic, out):
     users = [1] * 900 + [2] * 300 + [3] * 140 + list(range(100, 1760))
     random.Random(0).shuffle(users)

@@ -22,6 +22,7 @@ from tillroll.session import build_session
 from tillroll.sources.extracts import read_drop_folder, watch_drop_folder
 from tillroll.sources.inputs import stream_parquet
 from tillroll.sources.synthetic import synthetic_transactions
+from tillroll.sources.tables import Table
 from tillroll.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tillroll.streaming import customers, hourly, triage
 from tillroll.streaming.file_arrivals import load_arriving_files
@@ -142,6 +143,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(result)
 
 
+def _folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that hold an output table's current rows, or those that no longer do."""
+    table = Table(spark, args.table)
+    for folder in table.superseded_folders() if args.superseded else table.current_folders():
+        print(folder)
+
+
 def _topic_options(command: ArgumentParser) -> None:
     servers = os.environ.get("KAFKA_BOOTSTRAP_SERVERS", DEFAULT_SERVERS)
     command.add_argument("--servers", default=servers, help="Kafka bootstrap servers")
@@ -231,6 +239,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     command.add_argument("--data", required=True, help="the folder of the input tables")
     command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+
+    command = add("folders", _folders)
+    command.add_argument("table")
+    command.add_argument("--superseded", action="store_true")
     return parser
 
 

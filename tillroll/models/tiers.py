@@ -8,10 +8,13 @@ from math import floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import money
+from tillroll.functions.money import MICROS_PER_EURO, split
 from tillroll.functions.predicates import amount_in_range
 from tillroll.session import checkpoint
 
+AMOUNTS_PER_TASK = 1_000_000
+SUMMED = ("rows", "euros", "millionths")
+
 
 def amount_tiers(
     transactions: DataFrame, start: Sequence[int] = (155, 350, 450), max_passes: int = 50
@@ -22,7 +25,7 @@ def amount_tiers(
     whatever the number of passes. Centres are exact fractions, and an amount halfway between two
     goes to the lower tier.
     """
-    euros, millionths = money.split(F.col("montant"))
+    euros, millionths = split(F.col("montant"))
     histogram = checkpoint(
         transactions.where(amount_in_range())
         .groupBy("montant")
@@ -32,33 +35,45 @@ def amount_tiers(
             F.sum(millionths).alias("millionths"),
         )
     )
-    summary = [
-        F.sum("rows").alias("amount_count"),
-        money.combine(F.sum("euros"), F.sum("millionths")).alias("total"),
-        F.min("montant").alias("min_amount"),
-        F.max("montant").alias("max_amount"),
-    ]
+    histogram = histogram.coalesce(histogram.count() // AMOUNTS_PER_TASK + 1)
     centres = [Fraction(centre) for centre in sorted(start)]
     for _ in range(max_passes):
-        tiers = histogram.groupBy(_nearest(centres).alias("tier")).agg(*summary)
-        means = {row.tier: Fraction(row.total) / row.amount_count for row in tiers.collect()}
-        previous, centres = centres, [means.get(*tier) for tier in enumerate(centres, start=1)]
+        assigned = histogram.withColumn("tier", _nearest(centres))
+        previous, centres = centres, _means(assigned, centres)
         if centres == previous:
             break
 
-    numbers = transactions.sparkSession.range(len(centres), numPartitions=1)
+    members = assigned.groupBy("tier").agg(
+        F.sum("rows").alias("amount_count"),
+        F.min("montant").alias("min_amount"),
+        F.max("montant").alias("max_amount"),
+    )
     position = F.col("id").cast("int")
-    every_tier = numbers.select(
+    tiers = transactions.sparkSession.range(len(centres), numPartitions=1).select(
         (position + 1).alias("tier"),
         F.get(F.lit([float(centre) for centre in centres]), position).alias("centre"),
     )
-    return every_tier.join(tiers.drop("total"), "tier", "left").fillna({"amount_count": 0})
+    return tiers.join(members, "tier", "left").fillna({"amount_count": 0})
 
 
 def _nearest(centres: Sequence[Fraction]) -> Column:
     """The number of the tier whose centre is nearest to the amount."""
     tier = F.lit(1)
     for lower, upper in pairwise(centres):
-        last_of_lower = floor((lower + upper) / 2 * money.MICROS_PER_EURO) / money.MICROS_PER_EURO
+        last_of_lower = floor((lower + upper) / 2 * MICROS_PER_EURO) / MICROS_PER_EURO
         tier += (F.col("montant") > last_of_lower).cast("int")
     return tier
+
+
+def _means(assigned: DataFrame, centres: Sequence[Fraction]) -> list[Fraction]:
+    """The mean amount of each tier; one without amounts keeps its centre."""
+
+    def sums(tier: int) -> Column:
+        parts = [F.when(F.col("tier") == tier, F.col(name)) for name in SUMMED]
+        return F.array(*map(F.sum, parts))
+
+    totals = assigned.agg(*map(sums, range(1, len(centres) + 1))).collect()[0]
+    return [
+        (euros + Fraction(millionths, MICROS_PER_EURO)) / rows if rows else centre
+        for centre, (rows, euros, millionths) in zip(centres, totals, strict=True)
+    ]

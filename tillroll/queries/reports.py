@@ -151,7 +151,7 @@ WEEKLY_RETENTION_SQL = """
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch of each day's customers, and estimate distinct counts from those."""
-    summaries = Table(spark, scratch_folder(spark, "user-sketches"))
+    summaries = Table(spark, scratch_folder(spark, "user-sketches"), "ds", summary=True)
     summaries.replace(sketches.daily_user_sketches(raw_transactions(spark, data_dir)))
     return sketches.active_users(summaries.read())
 

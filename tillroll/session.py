@@ -41,17 +41,19 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that the cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -26,6 +26,13 @@ from tillroll.sources.formats import PARQUET, FileFormat
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MAX_APPENDS = 200
+
+
+def _value(folder_name: str) -> str | None:
+    value = folder_name.partition("=")[2]
+    return None if value == NULL_PARTITION else value
+
 
 @dataclass(frozen=True)
 class Table:
@@ -75,15 +82,17 @@ class Table:
         withdrawn = set(map(self._name, partitions))
         kept = {name: held for name, held in index["folders"].items() if name not in withdrawn}
         self._publish(index, kept | written, rows, step)
-        values = [name.partition("=")[2] for name in written]
-        return [None if value == NULL_PARTITION else value for value in values]
+        return [_value(name) for name in written]
 
     def append(self, rows: DataFrame, *, step: int | None = None) -> None:
+        """Add rows. A partition that many appends have scattered is then rewritten as one."""
         index = self._index()
         folders = dict(index["folders"])
         for name, written in self._write(rows, arranged=False).items():
             folders[name] = folders.get(name, []) + written
         self._publish(index, folders, rows, step)
+        if scattered := [_value(name) for name, held in folders.items() if len(held) > MAX_APPENDS]:
+            self.replace(self.read(scattered))
 
     def merge(
         self,
@@ -143,8 +152,11 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may expire while nothing is writing to the table."""
-        writes = Folder(self.spark, self.path).names("write=*")
-        found = {f"{self.path}/{one}" for write in writes for [one] in self._list(write).values()}
+        found = set()
+        for write in Folder(self.spark, self.path).names("write=*"):
+            folder = f"{self.path}/{write}"
+            partitions = Folder(self.spark, folder).names("*=*")
+            found.update([f"{folder}/{name}" for name in partitions] or [folder])
         return sorted(found.difference(self.current_folders()))
 
     def _name(self, value: object) -> str:

@@ -40,14 +40,21 @@ def track_hourly_kpis(messages: DataFrame, root: str, *, follow: bool = False) -
 
 
 def publish_closed_hours(
-    messages: DataFrame, root: str, *, lateness: timedelta = HOUR, follow: bool = False
+    messages: DataFrame,
+    root: str,
+    *,
+    lateness: timedelta = HOUR,
+    partition_lag: timedelta = 10 * MINUTE,
+    follow: bool = False,
 ) -> DataFrame:
-    """Append each hour's headline figures once, ``lateness`` after its end, and forget the hour.
+    """Append each hour's headline figures once it has closed, ``lateness`` after its end.
 
     A message is dropped if it reaches the broker after its hour has closed, has no event time, or
     has a clock that runs ahead, which would otherwise move the watermark and close every hour.
-    Dropped messages are counted, by reason, in the hour in which they arrived. The newest hours
-    stay open until later messages close them.
+    Dropped messages are counted, by reason, in the hour in which they arrived.
+
+    State is kept only for the newest hours, which stay open until later messages close them. The
+    watermark also waits for a topic partition that is read up to ``partition_lag`` behind.
     """
     judged = with_timeliness(decode_messages(messages, keep=["broker_timestamp"]))
     since_hour_start = micros_between(period_start("event_time", HOUR), "broker_timestamp")
@@ -62,7 +69,7 @@ def publish_closed_hours(
     )
     drops = [F.count_if(F.col("verdict") == key).alias(name) for key, name in DROPPED.items()]
     tallies = (
-        booked.withWatermark("booked_at", _interval(lateness + CLOCK_TOLERANCE))
+        booked.withWatermark("booked_at", _interval(lateness + CLOCK_TOLERANCE + partition_lag))
         .groupBy(F.window("booked_at", _interval(HOUR)), METHOD)
         .agg(*counters(), *drops, F.count("verdict").alias("dropped"))
         .withColumn("total_rows", F.col("total_rows") - F.col("dropped"))

@@ -1,5 +1,6 @@
 """Running a stream into its outputs so that every row takes effect exactly once."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,13 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll import session
 from tillroll.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
     writer: DataStreamWriter, checkpoint: str, *, follow: bool = False, timeout: int | None = None
-) -> StreamingQuery:
+) -> None:
     """Run a stream until its input is used up or, with ``follow``, until it is interrupted.
 
     The stream is stopped on every way out, and the caller's session stays open.
@@ -28,7 +34,13 @@ def run_stream(
         query.awaitTermination(timeout)
     finally:
         query.stop()
-    return query
+        _warn_of_rows_behind_watermark(query)
+
+
+def _warn_of_rows_behind_watermark(query: StreamingQuery) -> None:
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows or partial aggregates were read after their window closed", dropped)
 
 
 def append_stream(
@@ -104,9 +116,14 @@ def upsert_stream(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started within keep their state in RocksDB, for state that outgrows the heap."""
-    previous = spark.conf.get(STATE_STORE_SETTING)
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    previous = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE_SETTING, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

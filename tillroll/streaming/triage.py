@@ -1,7 +1,9 @@
 """Ingests that keep unwanted messages out of the landed table without losing them."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,5 +77,21 @@ def land_first_copies(messages: DataFrame, root: str, *, follow: bool = False) -
         {name: F.when(without_id, F.col(name)) for name in MESSAGE.names}
         | {"montant": F.col("montant") + 0.0}
     )
+    first_copies = _drop_neighbouring_copies(records).dropDuplicates()
     with state_on_disk(messages.sparkSession):
-        return _land_or_set_aside(records.dropDuplicates(), without_id, "without_id", root, follow)
+        return _land_or_set_aside(first_copies, without_id, "without_id", root, follow)
+
+
+def _drop_neighbouring_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the identical rows in each Arrow batch, without a shuffle.
+
+    On a stream ``dropDuplicates`` shuffles every row, so all the copies from a sender stuck in a
+    retry loop would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

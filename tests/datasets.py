@@ -111,8 +111,8 @@ def awkward_files(rows: list[dict]) -> list[dict]:
     quoted_object = json.dumps(as_json(rows[0]))
     return [
         named(1, rows),
-        named(2, batch(2, 6)),
-        named(2, batch(2, 4, methode_paiement="")),
+        named(2, batch(2, 6)) | {"modified_at": at(hours=42)},
+        named(2, batch(2, 4, methode_paiement="")) | {"modified_at": at(hours=42, seconds=-1)},
         named(2, " []\n"),
         named(3, batch(3, 12)),
         named(3, f"[{as_json(rows[0])}, {{"),

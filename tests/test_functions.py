@@ -129,6 +129,10 @@ def test_no_part_of_a_cut_off_payload_is_used(spark):
 def test_nan_is_the_only_number_beyond_standard_json(spark):
     expected = {
         '{"montant": NaN, "statut": "a"}': (NAN, "a"),
+        '{"montant": NaN, "statut": NaN}': (NAN, "NaN"),
+        '{"montant": -NaN, "statut": "a"}': (None, None),
+        '{"statut": "a", NaN: 1}': (None, None),
+        '{"statut": "\\\\", "x": "NaN", "montant": 1}': (1.0, "\\"),
         '{"montant": Infinity, "statut": "a"}': (None, None),
         '{"montant": 1, "statut": "a", "extra": [-INF]}': (None, None),
         '{"montant": "Infinity", "statut": "a"}': (None, "a"),

@@ -13,22 +13,26 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark's parser takes Infinity and +INF for numbers too, with or without quotes.
-INFINITY = "Infinity|INF"
 BARE_INFINITY = rf'\A(?:[^"I]++|{JSON_STRING})*+I'
-QUOTED_INFINITE_AMOUNT = rf'("montant"\s*:\s*)"[+-]?(?:{INFINITY})"'
-UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{JSON_STRING})*+)NaN'
+QUOTED_INFINITE_AMOUNT = r'("montant"\s*:\s*)"[+-]?(?:Infinity|INF)"'
+UP_TO_BARE_NAN = rf'\G((?:[^"N]++|{JSON_STRING})*+)NaN(?!\s*:)'
 
 
-def _standard(text: Column) -> Column:
-    """The text with infinities treated as standard JSON treats them: a syntax error, or text."""
-    suspect = text.contains("I") & (text.contains("Infinity") | text.contains("INF"))
-    return F.when(~suspect, text).when(
-        ~text.rlike(BARE_INFINITY), F.regexp_replace(text, QUOTED_INFINITE_AMOUNT, '$1""')
-    )
+def _normalised(text: Column) -> Column:
+    """The text, adjusted in the rare cases where Spark's parser would misread it.
+
+    A bare infinity is a syntax error and a quoted one is no amount. A bare NaN is put in quotes,
+    which reads as NaN in a number field and as ``NaN`` in a text field.
+    """
+    no_infinity = F.regexp_replace(text, QUOTED_INFINITE_AMOUNT, '$1""')
+    adjusted = F.regexp_replace(no_infinity, UP_TO_BARE_NAN, '$1"NaN"')
+    nan_or_inf = text.contains("N") & (text.contains("NaN") | text.contains("INF"))
+    ordinary = ~nan_or_inf & ~text.contains("Infinity")
+    return F.when(ordinary, text).when(~text.rlike(BARE_INFINITY), adjusted)
 
 
 def _parse(text: Column, schema: DataType) -> Column:
-    return F.from_json(_standard(text), schema, {"allowSingleQuotes": "false"})
+    return F.from_json(_normalised(text), schema, {"allowSingleQuotes": "false"})
 
 
 def parse_record(text: Column, schema: StructType) -> Column:

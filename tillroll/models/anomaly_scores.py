@@ -77,8 +77,8 @@ def _with_behaviour(landed: DataFrame) -> DataFrame:
     bursts = periods.select("user_id", "period", pace.alias("pace")).where(F.col("pace") > 1)
 
     busy = is_busy(landed, "user_id")
-    profiled = salted_join(rows, users, ["user_id"], busy, "left")
-    return profiled.join(bursts, ["user_id", "period"], "left")
+    profiled = salted_join(rows, stage(users), ["user_id"], busy, "left")
+    return profiled.join(stage(bursts), ["user_id", "period"], "left")
 
 
 def _magnitude(value: Column, bins_per_doubling: float) -> Column:

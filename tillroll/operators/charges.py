@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import has_amount, is_success
-from tillroll.functions.times import MINUTE, period_number
+from tillroll.functions.times import MINUTE, in_micros, micros_between, period_number
 from tillroll.operators.components import connected_components
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import timed
 from tillroll.operators.retries import PURCHASE
 from tillroll.operators.sessions import number_chains
 from tillroll.operators.versions import ID, with_id
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, stage
 
 BURST = [*PURCHASE, "chain"]
 
@@ -46,9 +46,12 @@ def _burst_members(transactions: DataFrame, within: timedelta) -> DataFrame:
         F.max("event_time").alias("session_end"),
         F.count("*").alias("charges"),
     )
-    crowded = (
-        number_chains(periods, PURCHASE, within)
-        .withColumn("charges", F.sum("charges").over(Window.partitionBy(BURST)))
-        .where(F.col("charges") > 1)
+    in_order = Window.partitionBy(*PURCHASE).orderBy("session_start")
+    nearest_neighbour = F.least(
+        micros_between(F.lag("session_end").over(in_order), "session_start"),
+        micros_between("session_end", F.lead("session_start").over(in_order)),
     )
-    return charges.join(crowded, [*PURCHASE, "period"]).select(*BURST, ID).distinct()
+    in_burst = (F.col("charges") > 1) | (nearest_neighbour <= in_micros(within))
+    crowded = periods.withColumn("in_burst", in_burst).where("in_burst")
+    bursts = stage(number_chains(crowded, PURCHASE, within).select(*BURST, "period"))
+    return charges.join(bursts, [*PURCHASE, "period"]).select(*BURST, ID).distinct()

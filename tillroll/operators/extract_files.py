@@ -1,10 +1,13 @@
 """Delivered extract files: which ones count, and the records in them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.payloads import parse_records
+from tillroll.functions.times import HOUR, shifted, utc_date
 from tillroll.schema import TRANSACTION
 
 # The name of a daily extract, which alone gives its batch date.
@@ -35,7 +38,7 @@ def parse_files(files: DataFrame, schema: StructType = TRANSACTION) -> DataFrame
         .otherwise(LOADED)
     )
     # The generator keeps later filters from parsing a file a second time.
-    parsed = dated.select("file_path", "ds", F.explode(F.array(records)).alias("records"))
+    parsed = dated.withColumn("records", F.explode(F.array(records))).drop("file_text")
     return parsed.withColumn("outcome", outcome)
 
 
@@ -52,3 +55,21 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def is_rejected() -> Column:
     return F.col("outcome").isin(STRAY, UNREADABLE)
+
+
+def delivery_audit(files: DataFrame, deadline: timedelta = 6 * HOUR) -> DataFrame:
+    """Per batch date, the files and records that a run ``deadline`` after its end would miss."""
+    is_late = utc_date(shifted("modified_at", -deadline)) > F.col("ds")
+    records = F.coalesce("record_count", F.lit(0))
+    return (
+        inspect_files(files)
+        .where(F.col("ds").isNotNull())
+        .groupBy("ds")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(is_late).alias("late_files"),
+            F.sum(records).alias("record_count"),
+            F.sum(F.when(is_late, records).otherwise(0)).alias("late_records"),
+            F.max("modified_at").alias("complete_at"),
+        )
+    )

@@ -2,10 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import HOUR, MINUTE, in_micros, micros_between, utc_date
+from tillroll.functions.times import (
+    HOUR,
+    MINUTE,
+    in_micros,
+    micros_between,
+    period_number,
+    shifted,
+    utc_date,
+)
 from tillroll.operators.enrich import timed, with_event_time
 from tillroll.operators.percentiles import daily_percentiles
 from tillroll.session import stage
@@ -46,6 +54,29 @@ def ingest_latency(landed: DataFrame) -> DataFrame:
     )
 
 
+def consumer_stalls(landed: DataFrame, silence: timedelta = HOUR) -> DataFrame:
+    """The times when nothing landed for longer than ``silence`` although payments were made.
+
+    ``backlog_rows`` counts the payments of a stall that had waited longer than ``silence`` and
+    landed in the period in which it ended; a night without customers has none and is no stall.
+    """
+    # No such silence fits within one period, so only periods need to be put in order.
+    rows = landed.withColumn("period", period_number("processing_timestamp", silence))
+    periods = rows.groupBy("period").agg(
+        F.min("processing_timestamp").alias("resumed_at"),
+        F.max("processing_timestamp").alias("last_landing"),
+    )
+    silences = periods.withColumn(
+        "stopped_at", F.lag("last_landing").over(Window.orderBy("period"))
+    ).where(F.col("stopped_at") < shifted("resumed_at", -silence))
+    waited = (F.col("event_time") > F.col("stopped_at")) & (
+        F.col("event_time") < shifted("resumed_at", -silence)
+    )
+    # There is at most one silence per period of the calendar to broadcast.
+    backlog = timed(rows.join(F.broadcast(silences), "period")).where(waited)
+    return backlog.groupBy("stopped_at", "resumed_at").agg(F.count("*").alias("backlog_rows"))
+
+
 def with_timeliness(
     decoded: DataFrame, late_after: timedelta = HOUR, tolerance: timedelta = CLOCK_TOLERANCE
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tillroll.functions import money
 from tillroll.functions.predicates import amount_above, has_amount
 from tillroll.operators.customers import identified
 from tillroll.operators.percentiles import with_twice_median
+from tillroll.session import stage
 
 # An amount exactly on its limit stays, so the limit is widened by more than its rounding error.
 TIE_MARGIN = 1 + 1e-12
@@ -36,14 +37,15 @@ def user_amount_outliers(
     spread = with_twice_median(distances, "user_id", F.col("distance_x2"), "mad_x4")
     limit_x4 = F.try_multiply("mad_x4", F.lit(deviations))
     unusual = spread.where((F.col("mad_x4") > 0) & (F.col("distance_x2") * 2 > limit_x4))
-    return rows.join(unusual, ["user_id", "montant"]).select(
-        "ds",
-        "id_transaction",
+    norms = unusual.select(
         "user_id",
         "montant",
         (F.col("median_x2") / (2 * money.MICROS_PER_EURO)).alias("user_median"),
         (F.col("mad_x4") / (4 * money.MICROS_PER_EURO)).alias("user_mad"),
     )
+    # Joining on the amount as well spreads a busy user's rows.
+    flagged = rows.join(stage(norms), ["user_id", "montant"])
+    return flagged.select("ds", "id_transaction", *norms.columns)
 
 
 def adaptive_thresholds(

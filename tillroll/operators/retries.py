@@ -5,12 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import money
+from tillroll.functions.numbers import percentage
 from tillroll.functions.predicates import has_amount, is_failed, is_one_of, is_success
-from tillroll.functions.times import MINUTE, in_micros, micros_between, period_number
+from tillroll.functions.times import (
+    MINUTE,
+    in_micros,
+    micros_between,
+    period_number,
+    shifted,
+    utc_date,
+)
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import timed
 from tillroll.operators.versions import ID, with_id
-from tillroll.schema import STATUSES
+from tillroll.schema import FIELDS, STATUSES
 
 RETRY_WITHIN = 10 * MINUTE
 WAITS_PER_SLICE = 6
@@ -21,7 +30,7 @@ ATTEMPT = (*PURCHASE, "event_time", ID)
 def payment_attempts(transactions: DataFrame) -> DataFrame:
     """The failed and successful payments that are complete enough to be matched."""
     settled = with_id(identified(transactions)).where(has_amount() & is_one_of("statut", STATUSES))
-    return timed(settled).drop("event_timestamp", "methode_paiement")
+    return timed(settled)
 
 
 def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> DataFrame:
@@ -33,10 +42,9 @@ def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> Data
     slice before.
     """
     slice_length = WAITS_PER_SLICE * within
-    reach = F.when(is_success(), in_micros(within)).otherwise(0)
+    reach = F.when(is_success(), shifted("event_time", -within)).otherwise(F.col("event_time"))
     slices = F.sequence(
-        period_number(F.timestamp_micros(F.unix_micros("event_time") - reach), slice_length),
-        period_number("event_time", slice_length),
+        period_number(reach, slice_length), period_number("event_time", slice_length)
     )
     timeline = attempts.select(*ATTEMPT, "statut").distinct().withColumn("slice", F.explode(slices))
     # At equal times failures are passed first, so they do not see a simultaneous success.
@@ -61,3 +69,16 @@ def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> Data
         )
     )
     return attempts.where(is_failed()).drop("statut").join(recovered, list(ATTEMPT), "left")
+
+
+def recovery_report(transactions: DataFrame) -> DataFrame:
+    """Per event day and method, how many failed payments and how much money retries recovered."""
+    failures = match_retries(payment_attempts(transactions.select(*FIELDS))).distinct()
+    recovered, amount = F.col("retry_at").isNotNull(), F.col("montant")
+    return failures.groupBy(utc_date("event_time").alias("event_date"), "methode_paiement").agg(
+        F.count("*").alias("failures"),
+        F.count_if(recovered).alias("recovered"),
+        percentage(F.count_if(recovered), F.count("*"), 1).alias("recovery_rate_pct"),
+        money.to_cent(money.total(F.when(recovered, amount))).alias("recovered_amount"),
+        money.to_cent(money.total(F.when(~recovered, amount))).alias("unrecovered_amount"),
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.enrich import enrich
+from tillroll.operators.extract_files import delivery_audit
 from tillroll.operators.metrics import KPIS
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.plans.intake import read_extract_files
@@ -52,6 +53,21 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_RAW_FILES_SQL = f"SELECT file_path, ds, {sql.FIELDS} FROM {sql.FILE_RECORDS}"
 
 
+def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's files and records that were delivered too late for a run at six next morning."""
+    return delivery_audit(raw_files(spark, data_dir))
+
+
+FILE_DELIVERY_AUDIT_SQL = f"""
+    SELECT ds, count(*) AS file_count, count(*) FILTER (late) AS late_files,
+        CAST(coalesce(sum(len(elements)), 0) AS BIGINT) AS record_count,
+        CAST(coalesce(sum(len(elements)) FILTER (late), 0) AS BIGINT) AS late_records,
+        max(modified_at) AS complete_at
+    FROM (SELECT *, modified_at >= ds + INTERVAL 30 HOURS AS late FROM {sql.FILES})
+    WHERE ds NOTNULL GROUP BY ds
+"""
+
+
 def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for every day: each day's gate result, and its figures if it passed."""
     job = DailyEtl(spark, scratch_folder(spark, "daily-etl"))

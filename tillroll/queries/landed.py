@@ -121,3 +121,21 @@ INGEST_LATENCY_SQL = f"""
         SELECT *, epoch_us(processing_timestamp) - epoch_us(event_time) AS delay FROM {sql.LANDED})
     WHERE delay NOTNULL GROUP BY 1
 """
+
+
+def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when the ingest stood still for over an hour while customers were paying."""
+    return latency.consumer_stalls(landed_transactions(spark, data_dir))
+
+
+CONSUMER_STALLS_SQL = f"""
+    WITH landed AS {sql.LANDED}, silences AS (
+        SELECT lag(processing_timestamp) OVER (ORDER BY processing_timestamp) AS stopped_at,
+            processing_timestamp AS resumed_at
+        FROM landed QUALIFY resumed_at > stopped_at + INTERVAL 1 HOUR
+    )
+    SELECT stopped_at, resumed_at, count(*) AS backlog_rows
+    FROM silences
+    JOIN landed ON date_trunc('hour', processing_timestamp) = date_trunc('hour', resumed_at)
+    WHERE event_time > stopped_at AND event_time < resumed_at - INTERVAL 1 HOUR GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import charges, outliers, streaks, velocity
+from tillroll.operators import charges, outliers, retries, streaks, velocity
 from tillroll.queries import sql
 from tillroll.sources.inputs import landed_transactions, raw_transactions
 
@@ -43,6 +43,30 @@ FAILURE_STREAKS_SQL = f"""
 """
 
 
+def retry_recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and payment method, the failed payments that a retry did and did not recover."""
+    return retries.recovery_report(landed_transactions(spark, data_dir))
+
+
+RETRY_RECOVERY_REPORT_SQL = f"""
+    WITH attempts AS (FROM {_ATTEMPTS} WHERE id_transaction NOTNULL AND amount NOTNULL),
+    failures AS (
+        SELECT *, EXISTS (
+            FROM attempts
+            WHERE statut = 'SUCCESS' AND user_id = failure.user_id AND amount = failure.amount
+                AND id_transaction <> failure.id_transaction AND event_time > failure.event_time
+                AND event_time <= failure.event_time + INTERVAL 10 MINUTES) AS retried
+        FROM attempts AS failure WHERE statut = 'FAILED'
+    )
+    SELECT CAST(event_time AS DATE) AS event_date, methode_paiement, count(*) AS failures,
+        count(*) FILTER (retried) AS recovered,
+        {sql.percent_where("retried", 1)} AS recovery_rate_pct,
+        {sql.revenue("if(retried, amount, NULL)")} AS recovered_amount,
+        {sql.revenue("if(retried, NULL, amount)")} AS unrecovered_amount
+    FROM failures GROUP BY 1, 2
+"""
+
+
 def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts that are far from their user's median, which one limit for all would miss."""
     return outliers.user_amount_outliers(raw_transactions(spark, data_dir))

@@ -46,7 +46,7 @@ MESSAGES = _interpreted(f"""(
         FROM topic_messages))""")
 
 FILES = rf"""(
-    SELECT file_path,
+    SELECT file_path, {utc("modified_at")} AS modified_at,
         TRY_CAST(regexp_extract(file_path, '(^|/)raw_transactions_(\d{{4}}-\d\d-\d\d)\.json$', 2)
             AS DATE) AS ds,
         json_extract({_as_json("file_text", "ARRAY")}, '$[*]') AS elements

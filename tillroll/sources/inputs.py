@@ -47,11 +47,11 @@ def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/raw_files.parquet", EXTRACT_FILE)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """A Parquet file, or a growing folder of them, as a stream from its beginning."""
     if Folder(spark, path).is_file():
         # A file source wants a folder or a pattern; this pattern matches the one file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return reader.parquet(path, **options)

@@ -85,7 +85,7 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE)
+        return stream_parquet(spark, self.path, MESSAGE, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages; returns once they are all stored."""

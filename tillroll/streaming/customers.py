@@ -15,7 +15,13 @@ from tillroll.functions.times import DAY, shifted, utc_date
 from tillroll.operators.customers import identified
 from tillroll.operators.days import days_of, on_days
 from tillroll.operators.messages import decode_messages
-from tillroll.operators.retries import PURCHASE, RETRY_WITHIN, match_retries, payment_attempts
+from tillroll.operators.retries import (
+    ATTEMPT,
+    PURCHASE,
+    RETRY_WITHIN,
+    match_retries,
+    payment_attempts,
+)
 from tillroll.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
 from tillroll.operators.versions import ID, TOPIC_ORDER
 from tillroll.session import checkpoint
@@ -99,8 +105,9 @@ def track_retries(
     """
     spark = messages.sparkSession
     event_time = F.col("event_time")
-    arriving = payment_attempts(decode_messages(messages, keep=POSITION))
-    arriving = arriving.withColumn("ds", utc_date(event_time))
+    arriving = payment_attempts(decode_messages(messages, keep=POSITION)).select(
+        *POSITION, *ATTEMPT, "statut", utc_date(event_time).alias("ds")
+    )
     attempts = Table(spark, f"{root}/attempts", "ds", arriving.schema)
     failures = Table(spark, f"{root}/failures", "ds", StructType.fromDDL(FAILURE))
 
@@ -108,12 +115,13 @@ def track_retries(
         if batch_id <= failures.last_step():
             return
         new = checkpoint(batch)
-        if batch_id > attempts.last_step():
-            attempts.append(new, step=batch_id)
         days = _days_touched(new, shifted(event_time, -within), event_time)
         next_days = _days_touched(new, event_time, shifted(event_time, DAY))
         purchases = new.select(*PURCHASE).distinct()
         nearby = attempts.read([*days, *next_days]).join(purchases, list(PURCHASE), "left_semi")
+        if batch_id > attempts.last_step():
+            attempts.append(new, step=batch_id)
+            nearby = nearby.unionByName(new)
         matched = on_days(match_retries(nearby, within), days)
         others = failures.read(days).join(purchases, list(PURCHASE), "left_anti")
         revised = others.unionByName(matched.withColumnRenamed("event_time", "failed_at"))

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.builders import as_json, batch
+from tests.builders import as_json, batch, landed
 from tillroll.cli import build_parser, main
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources.tables import Table
 
 
 @pytest.fixture
@@ -64,6 +65,16 @@ def test_backfill_and_queries_read_stored_tables(spark, run, awkward_dir, out):
     assert spark.read.parquet(f"{out}/kpis").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [("compact", "", 6), ("deduplicate", "/current", 3), ("refresh-kpis", "/figures", 1)],
+)
+def test_upkeep_of_the_landed_table(spark, run, out, command, table, rows):
+    landed(spark, batch(1, 3) * 2).write.parquet(f"{out}/landed")
+    run(f"{command} --landed {out}/landed --output {out}/result")
+    assert Table(spark, f"{out}/result{table}").read().count() == rows
+
+
 def test_settings_come_from_the_environment(monkeypatch):
     settings = ["KAFKA_BOOTSTRAP_SERVERS", "KAFKA_TOPIC"]
     settings += ["DELTA_OUTPUT_PATH", "DELTA_CHECKPOINT_PATH"]

@@ -24,7 +24,7 @@ from tillroll.operators.routing import RoutingPolicy
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.plans.intake import quarantine_invalid_rows
 from tillroll.plans.landed import compact, deduplicate, merge_messages
-from tillroll.plans.running_kpis import daily_kpis
+from tillroll.plans.running_kpis import daily_kpis, refresh_daily_kpis
 from tillroll.plans.topic_to_warehouse import TopicToWarehouse
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schema import EXTRACT_FILE, FIELDS, LANDED, MESSAGE
@@ -204,6 +204,15 @@ def test_an_increment_counts_once_and_leaves_other_days_alone(spark, out):
     assert folder_of(kpis.figures, 1) == untouched
 
 
+def test_a_refresh_adds_only_what_has_landed_since_the_last(spark, out):
+    kpis, rows = daily_kpis(spark, out), [payment(at()), payment(at(days=1))]
+    late = payment(at(), processing_timestamp=at(days=1, microseconds=1))
+    for table in ([], rows, rows, [*rows, late]):
+        refresh_daily_kpis(landed(spark, table), kpis)
+    found = rows_of(kpis.read(), "ds", "total_transactions", "last_increment")
+    assert found == [(day(1), 2, 2), (day(2), 1, 1)]
+
+
 def test_an_increment_is_finished_after_a_crash_between_its_writes(spark, out, monkeypatch):
     kpis, replace = daily_kpis(spark, out), Table.replace
 

@@ -20,7 +20,7 @@ from tillroll.queries import models
 from tillroll.sources.inputs import landed_transactions, raw_transactions, topic_messages
 from tillroll.streaming.ingest import POSITION
 
-SHOPS = ["shop_dir", "large_shop_dir"]
+SHOPS = ["shop_dir", pytest.param("large_shop_dir", marks=pytest.mark.slow)]
 
 
 @pytest.mark.parametrize("tables", SHOPS)

@@ -7,18 +7,29 @@ from tillroll.queries.catalogue import all_queries
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
-WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 FIXED_ROWS = {"amount_tiers": 3, "approx_amount_quantiles": 1, "hourly_volume_forecast": 168}
 
+CORE_JOBS = {"publish_transactions", "stream_ingest", "daily_etl", "quality_routing", "kpi_summary"}
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    query = QUERIES[name]
-    assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+def test_query_matches_its_sql_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name].run(spark, awkward_dir), QUERIES[name].sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(one, marks=() if one in CORE_JOBS else pytest.mark.slow) for one in WITH_SQL],
+)
+def test_query_matches_its_sql_on_a_shop(spark, shop_dir, name):
+    assert_matches_sql(QUERIES[name].run(spark, shop_dir), QUERIES[name].sql, shop_dir)
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name].run(spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.slow
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_accepts_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name].run(spark, empty_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, QUERIES[name].sql, empty_dir)
+    else:
+        assert len(result.collect()) == FIXED_ROWS.get(name, 0)

@@ -63,7 +63,7 @@ def test_busy_keys_are_found_from_a_sample(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, [payment(user_id=user) for user in [17] * 50 + [None] * 20 + [1, 2]])
     lookup = spark.createDataFrame([(17, "busy"), (1, "quiet")], "user_id long, kind string")
-    salted = salted_join(rows, lookup, ["user_id"], is_busy(rows, "user_id", 10), how)
+    salted = salted_join(rows, lookup, "user_id", how, is_busy(rows, "user_id", 10))
     assert rows_of(salted) == rows_of(rows.join(lookup, "user_id", how))
 
 

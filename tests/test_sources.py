@@ -53,10 +53,11 @@ def test_a_listed_day_without_rows_is_withdrawn(spark, out):
 def test_a_failed_write_changes_nothing(spark, out):
     table = Table(spark, out, "ds")
     rows = frame(spark, batch(1, 4))
-    table.replace(rows, step=1)
+    table.replace(rows, position=1)
+    failing = rows.withColumn("statut", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException):
-        table.replace(rows.withColumn("statut", F.raise_error("disk full").cast("string")), step=2)
-    assert (rows_of(table.read()), table.last_step()) == (rows_of(rows), 1)
+        table.replace(failing, position=2)
+    assert (rows_of(table.read()), table.position()) == (rows_of(rows), 1)
 
 
 def test_upsert_replaces_inserts_and_removes_by_key(spark, out):

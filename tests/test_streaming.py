@@ -18,7 +18,7 @@ from tillroll.streaming import customers, feeds, hourly, triage
 from tillroll.streaming.file_arrivals import load_arriving_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import LandingZone, ingest
-from tillroll.streaming.sinks import STATE_STORE_SETTING, run_stream
+from tillroll.streaming.sinks import STATE_STORE_SETTING, fold_stream, run_stream
 
 
 def land(messages, root):
@@ -119,6 +119,22 @@ def test_a_stream_is_stopped_on_every_way_out(spark, topic, out):
     assert spark.streams.active == []
 
 
+def test_a_table_is_not_continued_from_another_checkpoint(spark, topic, out):
+    table = Table(spark, f"{out}/table")
+
+    def run(checkpoint):
+        def absorb(batch, number):
+            table.append(batch, position=number)
+
+        fold_stream(topic.deliver([message(payment())]), absorb, table, f"{out}/{checkpoint}")
+
+    run("first")
+    run("first")
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        run("second")
+    assert table.read().count() == 2
+
+
 def test_dead_letters_keep_their_original_bytes(topic, out):
     messages = [message(b"\xff\x00", msg_key=b"\xfe"), message(payment(statut=""))]
     tables = triage.divert_dead_letters(topic.deliver(messages), out)

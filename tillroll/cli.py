@@ -14,6 +14,8 @@ from tillroll.operators.gate import QualityGateError
 from tillroll.operators.messages import encode_messages
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, final_report
 from tillroll.plans.daily_etl import DailyEtl
+from tillroll.plans.landed import compact, deduplicate
+from tillroll.plans.running_kpis import daily_kpis, refresh_daily_kpis
 from tillroll.plans.topic_to_warehouse import TopicToWarehouse
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.catalogue import all_queries
@@ -61,9 +63,13 @@ def _policy(args: Namespace) -> RoutingPolicy:
     )
 
 
+def _landed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.format(args.format).load(args.landed)
+
+
 def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.landed:
-        return batch_by_event_day(spark.read.format(args.format).load(args.landed))
+        return batch_by_event_day(_landed(spark, args))
     if args.extracts:
         return spark.read.schema(RAW).parquet(args.extracts)
     return synthetic_transactions(spark, args.ds or datetime.now(UTC).date(), args.synthetic)
@@ -134,6 +140,22 @@ def _topic_to_warehouse(spark: SparkSession, args: Namespace) -> None:
     _show(job.run(_topic(args).read_stream(spark), history))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy the landed table into large files by event day."""
+    compact(_landed(spark, args), Table(spark, args.output, "event_date"))
+
+
+def _deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Store the latest landed row of each transaction id."""
+    current, without_id = (Table(spark, f"{args.output}/{name}") for name in ("current", "no_id"))
+    deduplicate(_landed(spark, args), current, without_id)
+
+
+def _refresh_kpis(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows that have landed since the last refresh to the stored daily figures."""
+    refresh_daily_kpis(_landed(spark, args), daily_kpis(spark, args.output))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name].run(spark, args.data)
@@ -175,6 +197,11 @@ def _input_options(command: ArgumentParser) -> None:
     _format_option(command)
 
 
+def _landed_options(command: ArgumentParser) -> None:
+    command.add_argument("--landed", required=True, help="the table that the ingest appends to")
+    _format_option(command)
+
+
 def _date_option(command: ArgumentParser) -> None:
     command.add_argument("--ds", type=date.fromisoformat, help="one batch date instead of all")
 
@@ -235,6 +262,10 @@ def build_parser() -> ArgumentParser:
     )
     command.add_argument("--history", help="Parquet table of rows that landed earlier")
 
+    add("compact", _compact, _landed_options, _output_option)
+    add("deduplicate", _deduplicate, _landed_options, _output_option)
+    add("refresh-kpis", _refresh_kpis, _landed_options, _output_option)
+
     command = add("query", _query)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     command.add_argument("--data", required=True, help="the folder of the input tables")

@@ -9,7 +9,7 @@ from tillroll.functions.money import amount
 from tillroll.functions.predicates import amount_in_range, has_amount
 from tillroll.operators.customers import identified
 from tillroll.operators.percentiles import with_twice_median
-from tillroll.operators.skew import is_busy, salted_join
+from tillroll.operators.skew import salted_join
 from tillroll.schema import MAX_AMOUNT, MIN_AMOUNT
 from tillroll.session import stage
 
@@ -30,7 +30,7 @@ def estimate_amounts(rows: DataFrame, training: DataFrame) -> DataFrame:
     users = _medians(identified(known), F.col("user_id")).select(
         F.col("group").alias("user_id"), blend.alias("estimated_montant")
     )
-    estimated = salted_join(rows, stage(users), ["user_id"], is_busy(rows, "user_id"), "left")
+    estimated = salted_join(rows, stage(users), "user_id", "left")
     estimate = F.coalesce("estimated_montant", F.lit(overall))
     return estimated.select(*rows.columns, estimate.alias("estimated_montant"))
 

@@ -13,7 +13,7 @@ from tillroll.functions.times import MINUTE, micros_between, period_number, utc_
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import with_event_time
 from tillroll.operators.metrics import METHOD
-from tillroll.operators.skew import is_busy, salted_join
+from tillroll.operators.skew import MAX_SALTED_KEYS, is_busy, salted_join
 from tillroll.schema import PAYMENT_METHODS
 from tillroll.session import checkpoint, stage
 
@@ -76,8 +76,8 @@ def _with_behaviour(landed: DataFrame) -> DataFrame:
     pace = F.col("count") / F.avg("count").over(Window.partitionBy("user_id"))
     bursts = periods.select("user_id", "period", pace.alias("pace")).where(F.col("pace") > 1)
 
-    busy = is_busy(landed, "user_id")
-    profiled = salted_join(rows, stage(users), ["user_id"], busy, "left")
+    busy = is_busy(landed, "user_id", max_keys=MAX_SALTED_KEYS)
+    profiled = salted_join(rows, stage(users), "user_id", "left", busy)
     return profiled.join(stage(bursts), ["user_id", "period"], "left")
 
 

@@ -3,7 +3,6 @@
 Which keys count as busy only decides how the work is divided; it never changes a result.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +13,24 @@ from tillroll.functions.times import period_number
 BUSY_ROWS = 50_000
 MAX_BUSY_KEYS = 10_000
 SAMPLED_ROWS_PER_BUSY_KEY = 50
+
+# A salted join adds at most the product of these to its lookup table.
+MAX_SALTED_KEYS = 500
 MAX_SALTS = 1024
 
 
-def is_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> Column:
+def is_busy(
+    rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS, max_keys: int = MAX_BUSY_KEYS
+) -> Column:
     """A condition that holds for the keys with about ``busy_rows`` rows or more.
 
-    Runs one job that counts a thin sample of the key column. If over ``MAX_BUSY_KEYS`` keys
-    qualify the largest are taken, and each of the others has under a ten-thousandth of the rows.
+    Runs one job that counts a thin sample of the key column. If over ``max_keys`` keys qualify
+    the largest are taken, and each of the others has less than 1 / ``max_keys`` of the rows.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_BUSY_KEY / busy_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
     busiest = counts.where(F.col("count") >= busy_rows * fraction).orderBy(F.desc("count"))
-    hashes = [row[0] for row in busiest.take(MAX_BUSY_KEYS)]
+    hashes = [row[0] for row in busiest.take(max_keys)]
     return F.xxhash64(key).isin(hashes) if hashes else F.lit(False)
 
 
@@ -39,15 +43,18 @@ def time_slice(busy: Column, instant: Column | str, length: timedelta) -> Column
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], busy: Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", busy: Column | None = None
 ) -> DataFrame:
     """Join rows to a table with one row per key, copying the entries of ``busy`` keys.
 
-    The salt is a hash of the whole row, so a retried task sends every row where it went before.
+    These are found among the rows unless they are given, as they must be for a stream. The salt
+    is a hash of the whole row, so a retried task sends every row where it went before.
     Spark still broadcasts the lookup table if it finds it small enough.
     """
+    if busy is None:
+        busy = is_busy(rows, key, max_keys=MAX_SALTED_KEYS)
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     copies = F.when(busy, salts).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), copies))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    return salted.join(copied, [key, "salt"], how).drop("salt")

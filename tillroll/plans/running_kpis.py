@@ -1,12 +1,11 @@
 """Headline figures that are kept current by adding to stored tallies, never by rescanning rows."""
 
-from collections.abc import Sequence
-from datetime import datetime
-from itertools import pairwise
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import in_micros
 from tillroll.operators.enrich import batch_by_event_day
 from tillroll.operators.metrics import (
     KPIS,
@@ -18,12 +17,14 @@ from tillroll.operators.metrics import (
 from tillroll.session import checkpoint
 from tillroll.sources.tables import Table
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 class RunningKpis:
     """A table with the headline figures of each ``period``, and the tallies behind them.
 
-    Both are partitioned by ``partition``, an expression on the period. Each records the last
-    increment that it holds, so an increment can be repeated after a crash at any point.
+    Both are partitioned by ``partition``, an expression on the period. Each records how far into
+    the input it has got, so an increment can be repeated after a crash at any point.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: str, partition: Column):
@@ -32,8 +33,13 @@ class RunningKpis:
         self.tallies = Table(spark, f"{root}/tallies", "part", summary=True)
         self.figures = Table(spark, f"{root}/figures", "part", summary=True)
 
-    def add(self, transactions: DataFrame, increment: int) -> None:
-        """Count new rows, and revise the figures of the periods that they touch."""
+    def add(self, transactions: DataFrame, position: int) -> None:
+        """Count the new rows up to a ``position`` in the input, and revise the periods they touch.
+
+        Increments are numbered from 1, and a period's ``last_increment`` is the last with its rows.
+        """
+        if self.figures.has_reached(position):
+            return
         by = ["part", self.period]
         last_increment = F.max("last_increment").alias("last_increment")
 
@@ -41,19 +47,17 @@ class RunningKpis:
             both = stored.unionByName(new)
             return both.groupBy(*by, METHOD).agg(*summed_counters(), last_increment)
 
-        counted, refreshed = self.tallies.last_step(), self.figures.last_step()
-        if increment <= refreshed:
-            return
+        was_in_step = self.tallies.position() == self.figures.position()
         touched = None
-        if increment > counted:
+        if not self.tallies.has_reached(position):
             tallies = tally_by_method(transactions, [self.period]).withColumns(
-                {"part": self.partition, "last_increment": F.lit(increment)}
+                {"part": self.partition, "last_increment": F.lit(self.tallies.version() + 1)}
             )
-            touched = self.tallies.merge(checkpoint(tallies), add_up, step=increment)
+            touched = self.tallies.merge(checkpoint(tallies), add_up, position=position)
         # After a crash between the two writes it is not known which figures are behind.
-        behind = self.tallies.read(touched if counted == refreshed else None)
+        behind = self.tallies.read(touched if was_in_step else None)
         figures = kpis_of_tallies(behind, by, [last_increment]).select(*by, *KPIS, "last_increment")
-        self.figures.replace(figures, step=max(increment, counted))
+        self.figures.replace(figures, position=self.tallies.position())
 
     def read(self) -> DataFrame:
         return self.figures.read().drop("part")
@@ -63,10 +67,19 @@ def daily_kpis(spark: SparkSession, root: str) -> RunningKpis:
     return RunningKpis(spark, root, "ds", F.col("ds"))
 
 
-def refresh_daily_kpis(landed: DataFrame, kpis: RunningKpis, cutoffs: Sequence[datetime]) -> None:
-    """Add landed rows in increments numbered from 1, divided by cutoffs on the landing time."""
+def refresh_daily_kpis(landed: DataFrame, kpis: RunningKpis, until: datetime | None = None) -> None:
+    """Add the rows that have landed since the last refresh: all, or those before ``until``.
+
+    The position in the input is the landing time, in microseconds.
+    """
     landed_at = F.col("processing_timestamp")
-    for increment, (start, end) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        rows = landed if start is None else landed.where(landed_at >= start)
-        rows = rows if end is None else rows.where(landed_at < end)
-        kpis.add(batch_by_event_day(rows), increment)
+    if until:
+        end = in_micros(until - EPOCH)
+    else:
+        end = landed.agg(F.max(F.unix_micros(landed_at)) + 1).first()[0]
+    if end is None:
+        return
+    new = landed.where(landed_at < F.timestamp_micros(F.lit(end)))
+    if (start := kpis.tallies.position()) is not None:
+        new = new.where(landed_at >= F.timestamp_micros(F.lit(start)))
+    kpis.add(batch_by_event_day(new), end)

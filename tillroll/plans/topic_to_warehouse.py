@@ -53,7 +53,7 @@ class TopicToWarehouse:
 
         # Rows are only ever appended, so a day has changed if and only if its count has.
         changed = judged
-        if self.outcomes.exists():
+        if self.outcomes.version():
             done = self.outcomes.read().select("ds", F.col("total_rows").alias("rows_done"))
             changed = with_daily_totals(judged, done).where("total_rows != rows_done")
         enriched = enrich(landed.drop("streamed"), self.now)

@@ -69,7 +69,8 @@ LANDED_COMPACTION_SQL = f"""
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the landed rows into a stored table of daily figures in three increments."""
     kpis = daily_kpis(spark, scratch_folder(spark, "daily-kpis"))
-    refresh_daily_kpis(landed_transactions(spark, data_dir), kpis, REFRESH_CUTOFFS)
+    for until in (*REFRESH_CUTOFFS, None):
+        refresh_daily_kpis(landed_transactions(spark, data_dir), kpis, until)
     return kpis.read()
 
 

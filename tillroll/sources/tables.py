@@ -68,29 +68,29 @@ class Table:
         rows: DataFrame,
         partitions: Collection = (),
         *,
-        step: int | None = None,
+        position: int | None = None,
         arranged: bool = False,
     ) -> list[str | None]:
         """Make ``rows`` the whole content of their partitions, and of ``partitions`` as well.
 
         A listed partition without new rows is thus withdrawn. Rows that are ``arranged`` by
-        partition already are not shuffled. ``step`` is recorded with the rows; see ``last_step``.
+        partition already are not shuffled. A ``position`` is stored in one step with the rows.
         Returns the partition values that were written.
         """
         index = self._index()
         written = self._write(rows, arranged)
         withdrawn = set(map(self._name, partitions))
         kept = {name: held for name, held in index["folders"].items() if name not in withdrawn}
-        self._publish(index, kept | written, rows, step)
+        self._publish(index, kept | written, rows, position)
         return [_value(name) for name in written]
 
-    def append(self, rows: DataFrame, *, step: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, position: int | None = None) -> None:
         """Add rows. A partition that many appends have scattered is then rewritten as one."""
         index = self._index()
         folders = dict(index["folders"])
         for name, written in self._write(rows, arranged=False).items():
             folders[name] = folders.get(name, []) + written
-        self._publish(index, folders, rows, step)
+        self._publish(index, folders, rows, position)
         if scattered := [_value(name) for name, held in folders.items() if len(held) > MAX_APPENDS]:
             self.replace(self.read(scattered))
 
@@ -99,21 +99,14 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
-        step: int | None = None,
+        position: int | None = None,
     ) -> list[str | None]:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
         touched = self.partitions_of(changes)
-        stored = self.read(touched) if self.exists() else changes.limit(0)
-        return self.replace(combine(stored, changes), touched, step=step)
+        stored = self.read(touched) if self.version() else changes.limit(0)
+        return self.replace(combine(stored, changes), touched, position=position)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        *,
-        keep: Column | None = None,
-        step: int | None = None,
-    ) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Put ``changes`` in place of the rows with their keys. A key must stay in one partition.
 
         A change that fails ``keep`` just removes its key.
@@ -124,7 +117,7 @@ class Table:
             others = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
             return others.unionByName(changed if keep is None else changed.where(keep))
 
-        self.merge(changes, combine, step=step)
+        self.merge(changes, combine)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files. A large partition is split over tasks."""
@@ -133,17 +126,22 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
-    def exists(self) -> bool:
-        return self._index()["version"] > 0
-
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partition values among ``rows``: at most the days of the calendar, or the buckets."""
         values = rows.select(self.partition).distinct()
         return [row[0] for row in values.select(F.col(self.partition).cast("string")).collect()]
 
-    def last_step(self) -> int:
-        """The last increment or micro-batch stored, -1 if none, so that a repeat can be skipped."""
-        return self._index()["step"]
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._index()["version"]
+
+    def position(self) -> int | None:
+        """How far into its input the table has got, such as the number of a micro-batch."""
+        return self._index()["position"]
+
+    def has_reached(self, position: int) -> bool:
+        stored = self.position()
+        return stored is not None and stored >= position
 
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
@@ -184,12 +182,12 @@ class Table:
         folder = Folder(self.spark, f"{self.path}/_index")
         if latest := folder.last_name("*.json"):
             return json.loads(folder.read_text(latest))
-        return {"version": 0, "step": -1, "schema": None, "folders": {}}
+        return {"version": 0, "position": None, "schema": None, "folders": {}}
 
-    def _publish(self, previous: dict, folders: dict, rows: DataFrame, step: int | None) -> None:
+    def _publish(self, last: dict, folders: dict, rows: DataFrame, position: int | None) -> None:
         index = {
-            "version": previous["version"] + 1,
-            "step": previous["step"] if step is None else step,
+            "version": last["version"] + 1,
+            "position": last["position"] if position is None else position,
             "schema": (self.schema or rows.schema).jsonValue(),
             "folders": folders,
         }

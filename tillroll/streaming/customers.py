@@ -27,7 +27,7 @@ from tillroll.operators.versions import ID, TOPIC_ORDER
 from tillroll.session import checkpoint
 from tillroll.sources.tables import Table
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import run_stream, state_on_disk, upsert_stream
+from tillroll.streaming.sinks import fold_stream, state_on_disk, upsert_stream
 
 SESSION = f"""
     user_id int, session_start timestamp, session_end timestamp, attempts bigint, failed bigint,
@@ -83,15 +83,13 @@ def track_sessions(
     stored_under = F.when(end <= shifted(start, DAY), utc_date(end))
 
     def absorb(payments: DataFrame, batch_id: int) -> None:
-        if batch_id <= sessions.last_step():
-            return
         pieces = checkpoint(session_pieces(payments, gap))
         nearby = [None, *_days_touched(pieces, shifted(start, -gap), shifted(end, gap + DAY))]
         merged = merge_sessions(sessions.read(nearby).drop("ds").unionByName(pieces), gap)
-        sessions.replace(merged.withColumn("ds", stored_under), nearby, step=batch_id)
+        sessions.replace(merged.withColumn("ds", stored_under), nearby, position=batch_id)
 
     payments = decode_messages(messages).drop(ID, "methode_paiement")
-    run_stream(payments.writeStream.foreachBatch(absorb), f"{root}/checkpoint", follow=follow)
+    fold_stream(payments, absorb, sessions, f"{root}/checkpoint", follow=follow)
     return sessions.read().withColumn("paid_total", F.col("paid_total").cast("double")).drop("ds")
 
 
@@ -112,20 +110,18 @@ def track_retries(
     failures = Table(spark, f"{root}/failures", "ds", StructType.fromDDL(FAILURE))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= failures.last_step():
-            return
         new = checkpoint(batch)
         days = _days_touched(new, shifted(event_time, -within), event_time)
         next_days = _days_touched(new, event_time, shifted(event_time, DAY))
         purchases = new.select(*PURCHASE).distinct()
         nearby = attempts.read([*days, *next_days]).join(purchases, list(PURCHASE), "left_semi")
-        if batch_id > attempts.last_step():
-            attempts.append(new, step=batch_id)
+        if not attempts.has_reached(batch_id):
+            attempts.append(new, position=batch_id)
             nearby = nearby.unionByName(new)
         matched = on_days(match_retries(nearby, within), days)
         others = failures.read(days).join(purchases, list(PURCHASE), "left_anti")
         revised = others.unionByName(matched.withColumnRenamed("event_time", "failed_at"))
-        failures.replace(revised, days, step=batch_id)
+        failures.replace(revised, days, position=batch_id)
 
-    run_stream(arriving.writeStream.foreachBatch(absorb), f"{root}/checkpoint", follow=follow)
+    fold_stream(arriving, absorb, failures, f"{root}/checkpoint", follow=follow)
     return failures.read().drop("ds")

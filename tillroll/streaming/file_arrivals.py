@@ -33,7 +33,8 @@ def load_arriving_files(files: DataFrame, root: str, *, follow: bool = False) ->
     entries = F.posexplode(F.concat(F.array(F.lit(None)), records)).alias("position", "record")
     rows = counted.select(*ledger_columns, entries).select(*ledger_columns, "position", "record.*")
     destination = F.when(F.col("position") == 0, "ledger").otherwise("records")
-    table = split_stream(rows, destination, root, partition_by=["ds"], follow=follow)
+    routed = rows.withColumn("table", destination)
+    table = split_stream(routed, root, partition_by=["ds"], follow=follow)
     return Arrivals(
         table("records").select("file_path", "ds", *FIELDS), table("ledger").select(ledger_columns)
     )

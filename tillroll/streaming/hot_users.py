@@ -10,7 +10,7 @@ from tillroll.operators.sketches import keep_frequent
 from tillroll.schema import TRANSACTION, record
 from tillroll.session import checkpoint
 from tillroll.sources.tables import Table
-from tillroll.streaming.sinks import run_stream
+from tillroll.streaming.sinks import fold_stream
 
 SUMMARY = record(user_id=IntegerType(), count=LongType(), total_messages=LongType())
 
@@ -32,8 +32,6 @@ def track_hot_users(
     summary = Table(messages.sparkSession, f"{root}/summary", schema=SUMMARY)
 
     def absorb(senders: DataFrame, batch_id: int) -> None:
-        if batch_id <= summary.last_step():
-            return
         new, stored = checkpoint(senders.groupBy("user_id").count()), summary.read()
         seen = new.select("count").union(stored.agg(F.max("total_messages")))
         total = seen.agg(F.sum("count")).first()[0]
@@ -43,10 +41,10 @@ def track_hot_users(
             .agg(F.sum("count").alias("count"))
         )
         kept = keep_frequent(counts, "user_id", capacity)
-        summary.replace(kept.withColumn("total_messages", F.lit(total)), step=batch_id)
+        summary.replace(kept.withColumn("total_messages", F.lit(total)), position=batch_id)
 
     senders = identified(decode_messages(messages, record(TRANSACTION["user_id"])))
-    run_stream(senders.writeStream.foreachBatch(absorb), f"{root}/checkpoint", follow=follow)
+    fold_stream(senders, absorb, summary, f"{root}/checkpoint", follow=follow)
     cutoff = F.col("total_messages") * (min_share - 1 / capacity)
     hot = summary.read().where(F.col("count") >= cutoff)
     return hot.withColumnRenamed("count", "estimated_messages")

@@ -20,7 +20,7 @@ from tillroll.operators.messages import decode_messages
 from tillroll.operators.metrics import KPIS, METHOD, counters, kpis_of_tallies
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, route_batches
 from tillroll.plans.running_kpis import RunningKpis
-from tillroll.streaming.sinks import append_stream, run_stream, upsert_stream
+from tillroll.streaming.sinks import append_stream, fold_stream, upsert_stream
 
 DROPPED = {LATE: "dropped_late", AHEAD: "dropped_ahead", NO_TIME: "dropped_no_time"}
 
@@ -35,7 +35,7 @@ def track_hourly_kpis(messages: DataFrame, root: str, *, follow: bool = False) -
     payments = timed(decode_messages(messages)).select(
         period_start("event_time", HOUR).alias("hour_start"), METHOD, "montant", "statut"
     )
-    run_stream(payments.writeStream.foreachBatch(kpis.add), f"{root}/checkpoint", follow=follow)
+    fold_stream(payments, kpis.add, kpis.figures, f"{root}/checkpoint", follow=follow)
     return kpis.read().drop("last_increment")
 
 
@@ -102,7 +102,7 @@ def detect_failure_spikes(
     min_failure_share: float = 0.5,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep an alert for each sliding window in which most payments of one method failed.
+    """Keep an alert for each sliding window in which too many payments of one method failed.
 
     Late messages count, so they can raise an alert for a past window or take one back.
     """

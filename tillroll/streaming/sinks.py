@@ -65,20 +65,15 @@ def append_stream(
 
 
 def split_stream(
-    rows: DataFrame,
-    destination: Column,
-    root: str,
-    *,
-    partition_by: Sequence[str] = (),
-    follow: bool = False,
+    rows: DataFrame, root: str, *, partition_by: Sequence[str] = (), follow: bool = False
 ) -> Callable[[str], DataFrame]:
-    """Append each row to the table that ``destination`` names; returns a reader of those tables.
+    """Append each row to the table named in its column ``table``; returns a reader by that name.
 
     The tables are the folders ``tables/table=<name>`` of one sink. The input is thus read once,
     and a micro-batch is committed to all tables or to none.
     """
     stored = append_stream(
-        rows.withColumn("table", destination),
+        rows,
         f"{root}/tables",
         f"{root}/checkpoint",
         partition_by=["table", *partition_by],
@@ -113,6 +108,30 @@ def upsert_stream(
     return table.read().drop("part")
 
 
+def fold_stream(
+    rows: DataFrame,
+    absorb: Callable[[DataFrame, int], None],
+    result: Table,
+    checkpoint: str,
+    *,
+    follow: bool = False,
+) -> None:
+    """Have each micro-batch absorbed into tables that are their own state, exactly once.
+
+    ``absorb`` must end by writing ``result`` with the micro-batch's number as its position.
+    """
+
+    def absorb_if_new(batch: DataFrame, number: int) -> None:
+        stored = result.position()
+        if number == stored:
+            return
+        if number != (0 if stored is None else stored + 1):
+            raise RuntimeError(f"{result.path} and {checkpoint} do not belong together")
+        absorb(batch, number)
+
+    run_stream(rows.writeStream.foreachBatch(absorb_if_new), checkpoint, follow=follow)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started within keep their state in RocksDB, for state that outgrows the heap."""

@@ -30,7 +30,7 @@ def _land_or_set_aside(
     routed = stamp_ingest(rows).withColumns(
         {**evidence, "table": F.when(set_aside, side_table).otherwise("landed")}
     )
-    table = split_stream(routed, F.col("table"), root, follow=follow)
+    table = split_stream(routed, root, follow=follow)
     return Triaged(table("landed").select(LANDED.names), table(side_table))
 
 

@@ -18,7 +18,7 @@ from tillroll.streaming import customers, feeds, hourly, triage
 from tillroll.streaming.file_arrivals import load_arriving_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import LandingZone, ingest
-from tillroll.streaming.sinks import STATE_STORE_SETTING, fold_stream, run_stream
+from tillroll.streaming.sinks import fold_stream, run_stream
 
 
 def land(messages, root):
@@ -113,9 +113,9 @@ def test_a_stream_is_stopped_on_every_way_out(spark, topic, out):
         raise OSError("disk full")
 
     messages = topic.deliver([message(payment())])
-    run_stream(messages.writeStream.format("noop"), f"{out}/timed", follow=True, timeout=1)
+    run_stream(spark, messages.writeStream.format("noop"), f"{out}/timed", follow=True, timeout=1)
     with pytest.raises(StreamingQueryException):
-        run_stream(messages.writeStream.foreachBatch(fail), f"{out}/failing", follow=True)
+        run_stream(spark, messages.writeStream.foreachBatch(fail), f"{out}/failing", follow=True)
     assert spark.streams.active == []
 
 
@@ -143,12 +143,21 @@ def test_dead_letters_keep_their_original_bytes(topic, out):
 
 
 def test_dedup_sets_every_message_without_an_id_aside(spark, topic, out):
-    state_store = spark.conf.get(STATE_STORE_SETTING)
+    settings = spark.conf.getAll
     zero = payment(montant=0.0)
     contents = ["{}", "{}", zero, zero | {"montant": -0.0}]
     tables = triage.land_first_copies(topic.deliver([message(one) for one in contents]), out)
     assert (tables.landed.count(), tables.set_aside.count()) == (1, 2)
-    assert spark.conf.get(STATE_STORE_SETTING) == state_store
+    assert spark.conf.getAll == settings
+
+
+def test_state_is_stored_to_suit_its_size(topic, tmp_path):
+    messages = topic.deliver([message(payment(user_id=user)) for user in range(200)])
+    hourly.route_hourly(messages, str(tmp_path / "hours"))
+    users = customers.track_users(messages, str(tmp_path / "users"), buckets=2)
+    assert len(list(tmp_path.glob("hours/checkpoint/state/0/[0-9]*"))) == 4
+    assert "RocksDBStateStoreProvider" in (tmp_path / "users/checkpoint/offsets/0").read_text()
+    assert len(users.inputFiles()) == 2
 
 
 def test_a_late_success_takes_a_spike_alert_back(topic, out):

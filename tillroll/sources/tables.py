@@ -103,7 +103,7 @@ class Table:
     ) -> list[str | None]:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
         touched = self.partitions_of(changes)
-        stored = self.read(touched) if self.version() else changes.limit(0)
+        stored = self.read(touched) if self.schema or self.version() else changes.limit(0)
         return self.replace(combine(stored, changes), touched, position=position)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:

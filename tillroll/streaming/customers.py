@@ -27,7 +27,7 @@ from tillroll.operators.versions import ID, TOPIC_ORDER
 from tillroll.session import checkpoint
 from tillroll.sources.tables import Table
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import fold_stream, state_on_disk, upsert_stream
+from tillroll.streaming.sinks import LARGE_STATE, fold_stream, upsert_stream
 
 SESSION = f"""
     user_id int, session_start timestamp, session_end timestamp, attempts bigint, failed bigint,
@@ -58,8 +58,7 @@ def track_users(
         latest["statut"].alias("last_statut"),
     )
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-    with state_on_disk(messages.sparkSession):
-        return upsert_stream(users, ["user_id"], bucket, root, follow=follow)
+    return upsert_stream(users, ["user_id"], bucket, root, settings=LARGE_STATE, follow=follow)
 
 
 def _days_touched(rows: DataFrame, start: Column, end: Column) -> list[str]:

@@ -28,7 +28,7 @@ def republish_high_values(
     high_values = decode_messages(messages).where(is_high_value())
     enriched = with_tax(high_values).withColumn("is_anomaly", is_anomaly())
     writer = review_topic.stream_writer(encode_messages(enriched, REVIEW_RECORD.names))
-    run_stream(writer, checkpoint, follow=follow)
+    run_stream(messages.sparkSession, writer, checkpoint, follow=follow)
 
 
 def flag_against_history(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.extract_files import parse_files
-from tillroll.schema import FIELDS
 from tillroll.streaming.sinks import split_stream
 
 
@@ -22,19 +21,27 @@ def load_arriving_files(files: DataFrame, root: str, *, follow: bool = False) ->
     """
     records = F.coalesce("records", F.array())
     missing = F.filter(records, lambda record: F.nanvl(record.montant, F.lit(None)).isNull())
-    counted = parse_files(files).withColumns(
-        {
-            "record_count": F.array_size(records).cast("long"),
-            "missing_amounts": F.array_size(missing).cast("long"),
-        }
+    ledger_row = F.struct(
+        "ds",
+        "outcome",
+        F.array_size(records).cast("long").alias("record_count"),
+        F.array_size(missing).cast("long").alias("missing_amounts"),
+    )
+    # Each file gives an entry for the ledger, followed by an entry for each of its records.
+    nothing = F.lit(None)
+    entries = F.concat(
+        F.array(F.struct(ledger_row.alias("file"), nothing.alias("record"))),
+        F.transform(records, lambda one: F.struct(nothing.alias("file"), one.alias("record"))),
+    )
+    is_record = F.col("file").isNull()
+    routed = (
+        parse_files(files)
+        .select("file_path", "ds", F.inline(entries))
+        .withColumn("table", F.when(is_record, "records").otherwise("ledger"))
+        .withColumn("ds", F.when(is_record, F.col("ds")))
     )
-    ledger_columns = ["file_path", "ds", "outcome", "record_count", "missing_amounts"]
-    # A null in front of a file's records becomes its ledger row.
-    entries = F.posexplode(F.concat(F.array(F.lit(None)), records)).alias("position", "record")
-    rows = counted.select(*ledger_columns, entries).select(*ledger_columns, "position", "record.*")
-    destination = F.when(F.col("position") == 0, "ledger").otherwise("records")
-    routed = rows.withColumn("table", destination)
     table = split_stream(routed, root, partition_by=["ds"], follow=follow)
     return Arrivals(
-        table("records").select("file_path", "ds", *FIELDS), table("ledger").select(ledger_columns)
+        table("records").select("file_path", "ds", "record.*"),
+        table("ledger").select("file_path", "file.*"),
     )

@@ -20,7 +20,7 @@ from tillroll.operators.messages import decode_messages
 from tillroll.operators.metrics import KPIS, METHOD, counters, kpis_of_tallies
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, route_batches
 from tillroll.plans.running_kpis import RunningKpis
-from tillroll.streaming.sinks import append_stream, fold_stream, upsert_stream
+from tillroll.streaming.sinks import SMALL_STATE, append_stream, fold_stream, upsert_stream
 
 DROPPED = {LATE: "dropped_late", AHEAD: "dropped_ahead", NO_TIME: "dropped_no_time"}
 
@@ -78,7 +78,9 @@ def publish_closed_hours(
     hours = kpis_of_tallies(
         tallies, ["window"], [F.sum(name).alias(name) for name in DROPPED.values()]
     ).select(F.col("window.start").alias("hour_start"), *KPIS, *DROPPED.values())
-    return append_stream(hours, f"{root}/table", f"{root}/checkpoint", follow=follow)
+    return append_stream(
+        hours, f"{root}/table", f"{root}/checkpoint", settings=SMALL_STATE, follow=follow
+    )
 
 
 def route_hourly(
@@ -88,8 +90,9 @@ def route_hourly(
     arrivals = decode_messages(messages, keep=["broker_timestamp"]).withColumn(
         "hour_start", period_start("broker_timestamp", HOUR)
     )
-    routed = route_batches(arrivals, policy, ["hour_start"])
-    return upsert_stream(routed, ["hour_start"], utc_month("hour_start"), root, follow=follow)
+    keys, month = ["hour_start"], utc_month("hour_start")
+    routed = route_batches(arrivals, policy, keys)
+    return upsert_stream(routed, keys, month, root, settings=SMALL_STATE, follow=follow)
 
 
 def detect_failure_spikes(
@@ -115,4 +118,6 @@ def detect_failure_spikes(
     )
     is_spike = (F.col("attempts") >= min_attempts) & (F.col("failure_share") >= min_failure_share)
     keys, month = ["window_start", METHOD], utc_month("window_start")
-    return upsert_stream(windows, keys, month, root, keep=is_spike, follow=follow)
+    return upsert_stream(
+        windows, keys, month, root, keep=is_spike, settings=SMALL_STATE, follow=follow
+    )

@@ -1,8 +1,7 @@
 """Running a stream into its outputs so that every row takes effect exactly once."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +12,38 @@ from tillroll.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+Settings = Mapping[str, str] | None
+
+# For state per record or per user, which outgrows the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For state per hour, which stays small at any volume. Spark would otherwise commit one nearly
+# empty store for each of a cluster's shuffle partitions in every micro-batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def run_stream(
-    writer: DataStreamWriter, checkpoint: str, *, follow: bool = False, timeout: int | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    *,
+    settings: Settings = None,
+    follow: bool = False,
+    timeout: int | None = None,
 ) -> None:
     """Run a stream until its input is used up or, with ``follow``, until it is interrupted.
 
-    The stream is stopped on every way out, and the caller's session stays open.
+    ``settings`` apply to this stream only. It is stopped on every way out; the session stays open.
     """
     if not follow:
         writer = writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    with session.overridden(spark, settings or {}):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination(timeout)
     finally:
@@ -50,22 +64,29 @@ def append_stream(
     *,
     table_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    settings: Settings = None,
     follow: bool = False,
 ) -> DataFrame:
     """Append a stream to a Parquet or Delta table, and return the table as stored.
 
     The sink logs which files each micro-batch wrote, so one repeated after a crash lands once.
     """
+    spark = rows.sparkSession
     writer = rows.writeStream.format(table_format).partitionBy(*partition_by).option("path", path)
-    run_stream(writer.outputMode("append"), checkpoint, follow=follow)
-    reader = rows.sparkSession.read.format(table_format)
+    run_stream(spark, writer.outputMode("append"), checkpoint, settings=settings, follow=follow)
+    reader = spark.read.format(table_format)
     if table_format != "delta":
         reader = reader.schema(rows.schema)
     return reader.load(path).select(rows.columns)
 
 
 def split_stream(
-    rows: DataFrame, root: str, *, partition_by: Sequence[str] = (), follow: bool = False
+    rows: DataFrame,
+    root: str,
+    *,
+    partition_by: Sequence[str] = (),
+    settings: Settings = None,
+    follow: bool = False,
 ) -> Callable[[str], DataFrame]:
     """Append each row to the table named in its column ``table``; returns a reader by that name.
 
@@ -77,6 +98,7 @@ def split_stream(
         f"{root}/tables",
         f"{root}/checkpoint",
         partition_by=["table", *partition_by],
+        settings=settings,
         follow=follow,
     )
     return lambda name: stored.where(F.col("table") == name).drop("table")
@@ -89,6 +111,7 @@ def upsert_stream(
     root: str,
     *,
     keep: Column | None = None,
+    settings: Settings = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep one current row per key of a streaming aggregate in a table, and return the table.
@@ -96,15 +119,16 @@ def upsert_stream(
     A micro-batch rewrites only the partitions of the keys that it changed. Rows that fail
     ``keep`` leave the table.
     """
+    spark = updates.sparkSession
     updates = updates.withColumn("part", partition)
-    table = Table(updates.sparkSession, f"{root}/table", "part", updates.schema)
+    table = Table(spark, f"{root}/table", "part", updates.schema)
 
-    def apply(changes: DataFrame, _batch_id: int) -> None:
+    def apply(changes: DataFrame, _number: int) -> None:
         # A repeated micro-batch carries the same totals, so applying it again does no harm.
-        table.upsert(session.checkpoint(changes), keys, keep=keep)
+        table.upsert(session.checkpoint(changes), keys, keep)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-    run_stream(writer, f"{root}/checkpoint", follow=follow)
+    run_stream(spark, writer, f"{root}/checkpoint", settings=settings, follow=follow)
     return table.read().drop("part")
 
 
@@ -129,20 +153,5 @@ def fold_stream(
             raise RuntimeError(f"{result.path} and {checkpoint} do not belong together")
         absorb(batch, number)
 
-    run_stream(rows.writeStream.foreachBatch(absorb_if_new), checkpoint, follow=follow)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state in RocksDB, for state that outgrows the heap."""
-    previous = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
-    for name, value in STATE_ON_DISK.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    writer = rows.writeStream.foreachBatch(absorb_if_new)
+    run_stream(rows.sparkSession, writer, checkpoint, follow=follow)

@@ -14,7 +14,7 @@ from tillroll.operators.messages import decode_messages, payload_text, stamp_ing
 from tillroll.operators.versions import ID
 from tillroll.schema import FIELDS, LANDED, MESSAGE
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import split_stream, state_on_disk
+from tillroll.streaming.sinks import LARGE_STATE, split_stream
 
 
 class Triaged(NamedTuple):
@@ -23,14 +23,14 @@ class Triaged(NamedTuple):
 
 
 def _land_or_set_aside(
-    rows: DataFrame, set_aside: Column, side_table: str, root: str, follow: bool
+    rows: DataFrame, set_aside: Column, side_table: str, root: str, **options
 ) -> Triaged:
     """Land the transaction columns of ordinary rows, and all columns of the rest elsewhere."""
     evidence = {name: F.when(set_aside, F.col(name)) for name in rows.columns if name not in FIELDS}
     routed = stamp_ingest(rows).withColumns(
         {**evidence, "table": F.when(set_aside, side_table).otherwise("landed")}
     )
-    table = split_stream(routed, root, follow=follow)
+    table = split_stream(routed, root, **options)
     return Triaged(table("landed").select(LANDED.names), table(side_table))
 
 
@@ -56,13 +56,15 @@ def divert_dead_letters(messages: DataFrame, root: str, *, follow: bool = False)
     judged = inspected.withColumn("reason", reason).withColumn(
         "missing_fields", F.when(F.col("reason") == "INCOMPLETE", F.col("missing_fields"))
     )
-    return _land_or_set_aside(judged, F.col("reason").isNotNull(), "dead_letters", root, follow)
+    is_dead = F.col("reason").isNotNull()
+    return _land_or_set_aside(judged, is_dead, "dead_letters", root, follow=follow)
 
 
 def divert_untimely(messages: DataFrame, root: str, *, follow: bool = False) -> Triaged:
     """Land the messages that are on time; keep late ones and wrong clocks with a ``verdict``."""
     judged = with_timeliness(decode_messages(messages, keep=[*POSITION, "broker_timestamp"]))
-    return _land_or_set_aside(judged, F.col("verdict").isNotNull(), "untimely", root, follow)
+    is_untimely = F.col("verdict").isNotNull()
+    return _land_or_set_aside(judged, is_untimely, "untimely", root, follow=follow)
 
 
 def land_first_copies(messages: DataFrame, root: str, *, follow: bool = False) -> Triaged:
@@ -78,8 +80,9 @@ def land_first_copies(messages: DataFrame, root: str, *, follow: bool = False) -
         | {"montant": F.col("montant") + 0.0}
     )
     first_copies = _drop_neighbouring_copies(records).dropDuplicates()
-    with state_on_disk(messages.sparkSession):
-        return _land_or_set_aside(first_copies, without_id, "without_id", root, follow)
+    return _land_or_set_aside(
+        first_copies, without_id, "without_id", root, settings=LARGE_STATE, follow=follow
+    )
 
 
 def _drop_neighbouring_copies(rows: DataFrame) -> DataFrame:

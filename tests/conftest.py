@@ -10,12 +10,15 @@ from tillroll.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC and with daylight saving, which no result may depend on."""
+    """A session far from UTC and with daylight saving, which no result may depend on.
+
+    A failed task is tried again, as on a cluster.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,8 +4,10 @@ import csv
 import json
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -116,6 +118,18 @@ def test_clean_files_are_ordinary_csv_and_are_counted(spark, out):
     ]
 
 
+def test_tasks_that_die_while_writing_leave_no_trace(spark, out):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = enrich(frame(spark, batch(1, 30, anomalies=7))).coalesce(2)
+    flaky = rows.mapInArrow(die_on_first_attempt, rows.schema)
+    assert write_clean(flaky, clean_csv(spark, out), arranged=True) == (["2026-06-01"], 30, 7)
+    assert rows_of(clean_csv(spark, out).read()) == rows_of(rows)
+
+
 def test_a_drop_folder_on_disk_is_read_with_its_rejects(spark, tmp_path, out):
     good = json.dumps([json.loads(as_json(row)) for row in batch(1, 3)], indent=2)
     contents = {"01.json": good, "02.json": good[:-9], "03.json": "", "01.json.tmp": good}
@@ -183,3 +197,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second
     assert first.startswith(shared_folder(spark))
     assert spark.conf.get(CHECKPOINT_SETTING, "") in first
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    def session_on(master: str) -> Mock:
+        session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+        session.sparkContext.getCheckpointDir.return_value = None
+        return session
+
+    assert Path(shared_folder(session_on("local[2]"))).is_dir()
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(session_on("yarn"))

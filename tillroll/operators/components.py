@@ -7,6 +7,7 @@ Beyond" (2014). Edges never multiply, and long chains are halved with every pass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import salted_join
 from tillroll.session import checkpoint
 
 
@@ -17,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.distinct())
     while not _is_star_forest(edges):
-        edges = checkpoint(_link_parents(_skip_to_grandparent(edges)))
+        edges = checkpoint(_link_parents(checkpoint(_skip_to_grandparent(edges))))
     members = edges.select("node", F.col("parent").alias("component"))
     return members.union(edges.select("parent", "parent").distinct())
 
@@ -28,14 +29,14 @@ def _least_parent(edges: DataFrame) -> DataFrame:
 
 def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
     grandparents = _least_parent(edges).withColumnRenamed("node", "parent")
-    skipped = edges.join(grandparents, "parent", "left")
+    skipped = salted_join(edges, grandparents, "parent", "left")
     return skipped.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _link_parents(edges: DataFrame) -> DataFrame:
     """Point each node, and all its other parents, at its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    linked = edges.join(_least_parent(edges), "node")
+    linked = salted_join(edges, _least_parent(edges), "node")
     return linked.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 

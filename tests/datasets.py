@@ -136,6 +136,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         *batch(17, 20, anomalies=3),
         *batch(18, 32, anomalies=1, methode_paiement=""),
         *batch(19, 40, anomalies=9),
+        *batch(20, 2, processing_timestamp=at(days=19, hours=3)),
         *batch(21, 12, montant=None, user_id=None),
     ]
     payments = [*awkward_payments(seed=1, count=700), *edge_days]

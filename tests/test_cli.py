@@ -38,6 +38,11 @@ def test_the_daily_job_fails_with_its_gate(run, out):
     run(f"daily-etl --synthetic 9 --ds 2026-06-02 --output {out}", status=1)
 
 
+def test_the_manifest_of_one_day_fails_outside_its_range(run):
+    assert "ecommerce_transactions" in run("manifest --synthetic 100 --ds 2026-06-01")
+    assert "outside" in run("manifest --synthetic 99 --ds 2026-06-01", status=1)
+
+
 def test_a_rerun_supersedes_the_folder_of_its_day(run, out):
     run(f"route --synthetic 5 --ds 2026-06-01 --output {out}")
     first = run(f"folders {out}/alerts")

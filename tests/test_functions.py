@@ -126,6 +126,16 @@ def test_no_part_of_a_cut_off_payload_is_used(spark):
     assert rows_of(decode_messages(cuts).distinct()) == [(None,) * 6]
 
 
+def test_a_file_must_be_exactly_one_array(spark):
+    whole = '[{"user_id": "x", "statut": "],[]"}, 5, [], {"montant": NaN}]'
+    damaged = [whole[:length] for length in range(len(whole))]
+    damaged += [whole + rest for rest in ("]", ",", " x", whole, f",{whole}")]
+    damaged += ["[{}] x", "[{}][{}]", "[{}],[{}]", "[{},]", "{}", "null", '"[]"']
+    files = frame(spark, [message(text) for text in [*damaged, f" {whole}\n", "[]"]], MESSAGE)
+    sizes = files.select(payload_text(), F.array_size(parse_records(payload_text(), TRANSACTION)))
+    assert rows_of(sizes.toDF("text", "size").dropna()) == [(f" {whole}\n", 4), ("[]", 0)]
+
+
 def test_nan_is_the_only_number_beyond_standard_json(spark):
     expected = {
         '{"montant": NaN, "statut": "a"}': (NAN, "a"),

@@ -1,8 +1,11 @@
 """Every query against the SQL that states its result."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 from tillroll.queries.catalogue import all_queries
 
 QUERIES = all_queries()
@@ -14,6 +17,7 @@ CORE_JOBS = {"publish_transactions", "stream_ingest", "daily_etl", "quality_rout
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_on_awkward_tables(spark, awkward_dir, name):
+    assert run_sql(QUERIES[name].sql, awkward_dir)[1], "the tables give this query nothing to find"
     assert_matches_sql(QUERIES[name].run(spark, awkward_dir), QUERIES[name].sql, awkward_dir)
 
 
@@ -33,3 +37,8 @@ def test_query_accepts_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, QUERIES[name].sql, empty_dir)
     else:
         assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text.partition("\n## ")[2], re.MULTILINE)) == set(QUERIES)

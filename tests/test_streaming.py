@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -182,6 +183,32 @@ def test_late_messages_join_and_enter_sessions_of_any_length(topic, out):
     assert sessions(0) == [(at(hours=-0.5), at(hours=99.5), 202)]
 
 
+def test_the_retry_is_the_earliest_later_success_under_another_id(topic, out):
+    failed_at = at(hours=11, minutes=55)
+
+    def attempt(user: int, name: str, minutes: float, **fields) -> dict:
+        time = failed_at + timedelta(minutes=minutes)
+        return message(payment(time, user_id=user, id_transaction=name, **fields))
+
+    def retries(*messages) -> dict:
+        found = customers.track_retries(topic.deliver(list(messages)), out)
+        return dict(rows_of(found, "user_id", "retry_id"))
+
+    assert retries(
+        *[attempt(user, "own", 0, statut="FAILED") for user in (1, 2, 3, 4)],
+        attempt(1, "at once", 0),
+        attempt(1, "too late", 10.001),
+        attempt(1, "other amount", 1, montant=99.99),
+        attempt(2, "own", 1),
+        attempt(2, "own", 2),
+        attempt(2, "z", 2),
+        attempt(2, "a", 3),
+        attempt(3, "b", 6),
+    ) == {1: None, 2: "z", 3: "b", 4: None}
+    after_midnight = [attempt(3, "a", 6), attempt(4, "just in time", 10)]
+    assert retries(*after_midnight) == {1: None, 2: "z", 3: "a", 4: "just in time"}
+
+
 def test_closed_hours_are_published_once_with_their_drops(topic, out):
     def published(*messages):
         found = hourly.publish_closed_hours(topic.deliver(list(messages)), out)

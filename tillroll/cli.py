@@ -9,6 +9,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from tillroll.operators.coverage import MAX_RECORDS, MIN_RECORDS, enforce_manifest, run_manifest
+from tillroll.operators.days import on_days
 from tillroll.operators.enrich import batch_by_event_day
 from tillroll.operators.gate import QualityGateError
 from tillroll.operators.messages import encode_messages
@@ -20,7 +22,7 @@ from tillroll.plans.topic_to_warehouse import TopicToWarehouse
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.catalogue import all_queries
 from tillroll.schema import LANDED, RAW, SCHEDULED_RUN, TRANSACTION, record
-from tillroll.session import build_session
+from tillroll.session import build_session, checkpoint
 from tillroll.sources.extracts import read_drop_folder, watch_drop_folder
 from tillroll.sources.inputs import stream_parquet
 from tillroll.sources.synthetic import synthetic_transactions
@@ -72,7 +74,8 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
         return batch_by_event_day(_landed(spark, args))
     if args.extracts:
         return spark.read.schema(RAW).parquet(args.extracts)
-    return synthetic_transactions(spark, args.ds or datetime.now(UTC).date(), args.synthetic)
+    ds = args.ds or datetime.now(UTC).date()
+    return synthetic_transactions(spark, ds, args.synthetic, seed=args.seed)
 
 
 def _show(result: DataFrame) -> None:
@@ -127,6 +130,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     _show(DailyEtl(spark, args.output).backfill(_transactions(spark, args), runs))
 
 
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """Report the record count of one day or all. One day fails if its count is out of range."""
+    transactions = _transactions(spark, args)
+    batches = on_days(transactions, [args.ds]) if args.ds else transactions
+    manifest = checkpoint(run_manifest(batches, low=args.low, high=args.high))
+    _show(manifest)
+    if args.ds:
+        enforce_manifest(manifest)
+
+
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Load one day or all to the warehouse, or raise alerts."""
     warehouse = Warehouse(spark, args.output)
@@ -193,6 +206,7 @@ def _input_options(command: ArgumentParser) -> None:
     source.add_argument("--extracts", help="Parquet table of transactions with their ds")
     source.add_argument("--landed", help="landed table, to be batched by event day")
     source.add_argument("--synthetic", type=int, metavar="ROWS", help="make up one day's rows")
+    command.add_argument("--seed", type=int, default=0, help="of the made-up rows")
     command.set_defaults(ds=None)
     _format_option(command)
 
@@ -255,6 +269,10 @@ def build_parser() -> ArgumentParser:
     command = add("backfill", _backfill, _input_options, _output_option)
     command.add_argument("--runs", required=True, help="Parquet table of the scheduler's attempts")
 
+    command = add("manifest", _manifest, _input_options, _date_option)
+    command.add_argument("--low", type=int, default=MIN_RECORDS)
+    command.add_argument("--high", type=int, default=MAX_RECORDS)
+
     add("route", _route, _input_options, _date_option, _policy_options, _output_option)
 
     command = add(
@@ -278,7 +296,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a day failed its gate."""
+    """Run one command. The exit status is 1 if a day failed a check."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)

@@ -45,17 +45,24 @@ def is_object(text: Column) -> Column:
     return _parse(text, MapType(StringType(), StringType())).isNotNull()
 
 
+def _parse_array(text: Column, element: DataType) -> Column:
+    """The elements of a text that is exactly one JSON array, else null."""
+    # Spark ignores text after a value and takes a lone object for an array of one. Inside a pair
+    # of arrays it does neither.
+    pair = _parse(F.concat(F.lit("["), text, F.lit(",[]]")), ArrayType(ArrayType(element)))
+    return F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+
+
 def parse_records(text: Column, schema: StructType) -> Column:
     """One struct per element of a JSON array; null unless the text is one complete array."""
     # The typed parse gives up on a whole array over one element that is no object. Only then is
     # the array split into its elements. Blanking the strings tells objects from quoted objects.
-    texts = ArrayType(StringType())
     one_by_one = F.zip_with(
-        _parse(text, texts),
-        _parse(F.regexp_replace(text, JSON_STRING, '""'), texts),
+        _parse_array(text, StringType()),
+        _parse_array(F.regexp_replace(text, JSON_STRING, '""'), StringType()),
         lambda element, outline: F.when(outline.startswith("{"), parse_record(element, schema)),
     )
-    return F.when(text.rlike(r"\A\s*\["), F.coalesce(_parse(text, ArrayType(schema)), one_by_one))
+    return F.coalesce(_parse_array(text, schema), one_by_one)
 
 
 def parse_any(text: Column) -> Column:

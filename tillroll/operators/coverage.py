@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import run_stamp
 from tillroll.operators.days import fill_calendar
+from tillroll.operators.gate import enforce
 
+# The flow that a manifest names, and the number of records that it expects per day.
 FLOW_NAME = "ecommerce_transactions"
+MIN_RECORDS = 100
+MAX_RECORDS = 500
+
 RUN_SUCCEEDED = "success"
 
 
 def run_manifest(
     transactions: DataFrame,
     flow_name: str = FLOW_NAME,
-    low: int = 100,
-    high: int = 500,
+    low: int = MIN_RECORDS,
+    high: int = MAX_RECORDS,
     now: datetime | None = None,
 ) -> DataFrame:
     """Each day's flow name, record count and run time, with the count checked against a range."""
@@ -33,6 +38,12 @@ def run_manifest(
     )
 
 
+def enforce_manifest(manifest: DataFrame) -> None:
+    """Raise ``QualityGateError`` if any day's record count is out of range."""
+    results = manifest.withColumns({"rule_name": F.lit("RANGE"), "passed": F.col("in_range")})
+    enforce(results, ["ds"])
+
+
 def attempts_by_day(runs: DataFrame) -> DataFrame:
     """From the scheduler's log: each date's ``attempts``, and the ``successes`` among them."""
     return runs.groupBy("ds").agg(

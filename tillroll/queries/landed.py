@@ -12,6 +12,7 @@ from tillroll.session import scratch_folder
 from tillroll.sources.inputs import landed_transactions, topic_messages
 from tillroll.sources.tables import Table
 
+# The landing times at which the first two of three refreshes are taken.
 REFRESH_CUTOFFS = (datetime(2026, 6, 18, tzinfo=UTC), datetime(2026, 7, 4, tzinfo=UTC))
 
 

@@ -14,6 +14,7 @@ from tillroll.session import scratch_folder
 from tillroll.sources.inputs import landed_transactions, message_stream, raw_transactions
 from tillroll.streaming.feeds import score_failure_risk
 
+# The first days that the volume forecast and the amount estimates do not learn from.
 FORECAST_FROM = date(2026, 8, 24)
 HOLDOUT_FROM = date(2026, 8, 1)
 

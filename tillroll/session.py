@@ -22,9 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One machine has few cores, and lists its own disk faster than it starts a job to do so.
+# One machine has few cores, which small pieces of work keep busy on small data, and it lists its
+# own disk faster than it starts a job to do so.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 

@@ -100,6 +100,7 @@ def test_adaptive_thresholds_equal_exact_clipping(spark, shop_dir):
         amounts[user].append(amount)
     special = [
         [19.99] * 25,
+        [0.1] * 10 + [0.3] * 5 + [0.1 + 0.2] * 5,
         [0.1] * 18 + [0.7] * 2,
         [499.98] * 27 + [499.99] * 3,
         [10.0] * 19 + [10.01],

@@ -17,6 +17,7 @@ from tillroll.operators.topic_audit import offset_gaps
 from tillroll.operators.velocity import payment_velocity
 from tillroll.operators.versions import transaction_history
 from tillroll.queries import landed, risk, topic
+from tillroll.session import overridden
 from tillroll.sources.inputs import landed_transactions, topic_messages
 
 TIMELINES = [
@@ -56,17 +57,29 @@ def test_busy_keys_are_found_from_a_sample(spark):
     number = F.col("id")
     user = F.when(number % 3 == 0, 17).when(number % 3 == 1, number + 100)
     rows = spark.range(600_000).select(user.alias("user_id"))
-    assert rows_of(rows.where(is_busy(rows, "user_id")).distinct()) == [(None,), (17,)]
+    assert rows_of(rows.where(is_busy(rows, ["user_id"])).distinct()) == [(None,), (17,)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = frame(spark, [payment(user_id=user) for user in [17] * 50 + [None] * 20 + [1, 2]])
+    rows = rows.repartition(4)
     lookup = spark.createDataFrame([(17, "busy"), (1, "quiet")], "user_id long, kind string")
-    salted = salted_join(rows, lookup, "user_id", how, is_busy(rows, "user_id", 10))
+    salted = salted_join(rows, lookup, ["user_id"], how, is_busy(rows, ["user_id"], 10))
     assert rows_of(salted) == rows_of(rows.join(lookup, "user_id", how))
 
 
+def test_a_salted_join_spreads_identical_rows(spark):
+    copies = spark.range(1200, numPartitions=12).select((F.col("id") * 0).alias("user_id"))
+    lookup = spark.range(1).toDF("user_id").hint("merge")
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "100"}
+    with overridden(spark, many_tasks):
+        joined = salted_join(copies, lookup, ["user_id"], busy=is_busy(copies, ["user_id"], 50))
+        per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 1200
+    assert max(per_task.values()) <= 300
+
+
 def test_percentiles_stay_exact_over_many_narrowing_passes(spark):
     choose = random.Random(1)
     values = {

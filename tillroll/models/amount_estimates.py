@@ -30,7 +30,7 @@ def estimate_amounts(rows: DataFrame, training: DataFrame) -> DataFrame:
     users = _medians(identified(known), F.col("user_id")).select(
         F.col("group").alias("user_id"), blend.alias("estimated_montant")
     )
-    estimated = salted_join(rows, stage(users), "user_id", "left")
+    estimated = salted_join(rows, stage(users), ["user_id"], "left")
     estimate = F.coalesce("estimated_montant", F.lit(overall))
     return estimated.select(*rows.columns, estimate.alias("estimated_montant"))
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import amount_in_range
 from tillroll.functions.times import MINUTE, micros_between, period_number, utc_hour_of_day
-from tillroll.operators.customers import identified
 from tillroll.operators.enrich import with_event_time
 from tillroll.operators.metrics import METHOD
-from tillroll.operators.skew import MAX_SALTED_KEYS, is_busy, salted_join
+from tillroll.operators.skew import is_busy_by_count, salted_join
 from tillroll.schema import PAYMENT_METHODS
 from tillroll.session import checkpoint, stage
 
@@ -58,27 +57,26 @@ def _with_behaviour(landed: DataFrame) -> DataFrame:
     """Add what is usual for each row's user, and how many payments they made at about that time."""
     rows = with_event_time(landed).withColumn("period", period_number("event_time", BURST_PERIOD))
     usual = F.when(amount_in_range(), F.col("montant"))
-    users = (
-        identified(landed)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("user_rows"),
-            F.avg(usual).alias("user_mean"),
-            F.stddev_pop(usual).alias("user_spread"),
-            *[
-                F.count_if(F.col(METHOD) == name).alias(f"method_rows_{number}")
-                for number, name in enumerate(PAYMENT_METHODS)
-            ],
-        )
+    method_rows = [
+        F.count_if(F.col(METHOD) == name).alias(f"method_rows_{number}")
+        for number, name in enumerate(PAYMENT_METHODS)
+    ]
+    users = landed.groupBy("user_id").agg(
+        F.count("*").alias("user_rows"),
+        F.avg(usual).alias("user_mean"),
+        F.stddev_pop(usual).alias("user_spread"),
+        *method_rows,
     )
-    periods = identified(rows).dropna(subset="period").groupBy("user_id", "period").count()
     # One row per period in which the user was active, so the calendar bounds this window.
     pace = F.col("count") / F.avg("count").over(Window.partitionBy("user_id"))
-    bursts = periods.select("user_id", "period", pace.alias("pace")).where(F.col("pace") > 1)
+    bursts = rows.groupBy("user_id", "period").count().withColumn("pace", pace).where("count > 1")
+
+    def attach(left: DataFrame, lookup: DataFrame, keys: list[str], count: str) -> DataFrame:
+        stored = stage(lookup)
+        return salted_join(left, stored, keys, "left", is_busy_by_count(stored, keys, count))
 
-    busy = is_busy(landed, "user_id", max_keys=MAX_SALTED_KEYS)
-    profiled = salted_join(rows, stage(users), "user_id", "left", busy)
-    return profiled.join(stage(bursts), ["user_id", "period"], "left")
+    profiled = attach(rows, users, ["user_id"], "user_rows")
+    return attach(profiled, bursts, ["user_id", "period"], "count")
 
 
 def _magnitude(value: Column, bins_per_doubling: float) -> Column:
@@ -105,7 +103,7 @@ def _bins() -> dict[str, Column]:
         "method_for_user": F.floor(F.log2(method_rarity)),
         "hour_of_day": utc_hour_of_day("event_time"),
         "clock": _magnitude(minutes_late, 0.25),
-        "burst": F.floor(F.log2(F.coalesce("pace", F.lit(1.0))) * 2),
+        "burst": F.floor(F.log2(F.greatest("pace", F.lit(1.0))) * 2),
     }
 
 

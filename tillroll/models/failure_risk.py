@@ -15,7 +15,7 @@ from tillroll.functions.predicates import amount_in_range, is_failed, is_one_of
 from tillroll.functions.times import utc_hour_of_day
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import with_event_time
-from tillroll.operators.skew import BUSY_ROWS, MAX_SALTED_KEYS, salted_join
+from tillroll.operators.skew import is_busy_by_count, salted_join
 from tillroll.schema import MAX_AMOUNT, PAYMENT_METHODS, STATUSES
 from tillroll.session import checkpoint, stage
 from tillroll.sources.tables import Table
@@ -101,12 +101,11 @@ class FailureRiskModel:
 
     def score(self, transactions: DataFrame, keep: list[str]) -> DataFrame:
         """The ``keep`` columns and the ``failure_probability`` of each row of a table or stream."""
-        busiest = self.users.where(F.col("payments") >= BUSY_ROWS).orderBy(F.desc("payments"))
-        busy = is_one_of("user_id", [None, *[row.user_id for row in busiest.take(MAX_SALTED_KEYS)]])
+        busy = is_busy_by_count(self.users, ["user_id"], "payments") | F.col("user_id").isNull()
         rated = _with_circumstances(transactions).select(
             *dict.fromkeys([*keep, "user_id"]), _log_odds(self.weights).alias("log_odds")
         )
-        known = salted_join(rated, self.users.drop("payments"), "user_id", "left", busy)
+        known = salted_join(rated, self.users.drop("payments"), ["user_id"], "left", busy)
         log_odds = F.col("log_odds") + F.coalesce("user_effect", F.lit(0.0))
         return known.select(*keep, _probability(log_odds).alias("failure_probability"))
 

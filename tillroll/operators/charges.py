@@ -12,10 +12,13 @@ from tillroll.operators.customers import identified
 from tillroll.operators.enrich import timed
 from tillroll.operators.retries import PURCHASE
 from tillroll.operators.sessions import number_chains
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import is_busy_by_count, salted_join
 from tillroll.operators.versions import ID, with_id
 from tillroll.session import checkpoint, stage
 
+BURST = [*PURCHASE, "chain"]
+PERIOD = [*PURCHASE, "period"]
+
 
 def duplicate_charge_groups(transactions: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """Group the ids linked by successful charges of one user and amount at most ``within`` apart.
@@ -24,11 +27,11 @@ def duplicate_charge_groups(transactions: DataFrame, within: timedelta = MINUTE)
     burst is linked to its smallest, and ids that occur in several bursts tie these together.
     """
     members = checkpoint(_burst_members(transactions, within))
-    smallest = members.groupBy("burst").agg(F.min(ID).alias("parent"))
-    edges = salted_join(members, smallest, "burst").select(F.col(ID).alias("node"), "parent")
+    smallest = members.groupBy(BURST).agg(F.min(ID).alias("parent"))
+    edges = salted_join(members, smallest, BURST).select(F.col(ID).alias("node"), "parent")
     groups = connected_components(edges.where(F.col("node") != F.col("parent")))
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
-    return salted_join(groups, sizes, "component").select(
+    return salted_join(groups, sizes, ["component"]).select(
         F.col("node").alias(ID), F.col("component").alias("group_id"), "group_size"
     )
 
@@ -40,7 +43,7 @@ def _burst_members(transactions: DataFrame, within: timedelta) -> DataFrame:
     """
     charged = timed(with_id(identified(transactions)).where(is_success() & has_amount()))
     charges = charged.withColumn("period", period_number("event_time", within))
-    periods = charges.groupBy(*PURCHASE, "period").agg(
+    periods = charges.groupBy(PERIOD).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count("*").alias("charges"),
@@ -52,6 +55,6 @@ def _burst_members(transactions: DataFrame, within: timedelta) -> DataFrame:
     )
     in_burst = (F.col("charges") > 1) | (nearest_neighbour <= in_micros(within))
     crowded = periods.withColumn("in_burst", in_burst).where("in_burst")
-    bursts = stage(number_chains(crowded, PURCHASE, within).select(*PURCHASE, "period", "chain"))
-    burst = F.struct(*PURCHASE, "chain").alias("burst")
-    return charges.join(bursts, [*PURCHASE, "period"]).select(burst, ID).distinct()
+    bursts = stage(number_chains(crowded, PURCHASE, within).select(*PERIOD, "chain", "charges"))
+    busy = is_busy_by_count(bursts, PERIOD, "charges")
+    return salted_join(charges, bursts, PERIOD, busy=busy).select(*BURST, ID).distinct()

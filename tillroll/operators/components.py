@@ -29,14 +29,14 @@ def _least_parent(edges: DataFrame) -> DataFrame:
 
 def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
     grandparents = _least_parent(edges).withColumnRenamed("node", "parent")
-    skipped = salted_join(edges, grandparents, "parent", "left")
+    skipped = salted_join(edges, grandparents, ["parent"], "left")
     return skipped.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _link_parents(edges: DataFrame) -> DataFrame:
     """Point each node, and all its other parents, at its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    linked = salted_join(edges, _least_parent(edges), "node")
+    linked = salted_join(edges, _least_parent(edges), ["node"])
     return linked.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -11,15 +11,17 @@ from tillroll.functions import money
 from tillroll.functions.predicates import amount_above, has_amount
 from tillroll.operators.customers import identified
 from tillroll.operators.percentiles import with_twice_median
+from tillroll.operators.skew import salted_join
 from tillroll.session import stage
 
 # An amount exactly on its limit stays, so the limit is widened by more than its rounding error.
 TIE_MARGIN = 1 + 1e-12
 
 
-def _amount_histogram(transactions: DataFrame) -> DataFrame:
-    counts = transactions.groupBy("user_id", "montant").agg(F.count("*").alias("rows"))
-    return counts.withColumn("micros", money.micros(F.col("montant"))).dropna(subset="micros")
+def _amount_histogram(transactions: DataFrame, *also_by: str) -> DataFrame:
+    micros = money.micros(F.col("montant")).alias("micros")
+    counts = transactions.groupBy("user_id", micros, *also_by).agg(F.count("*").alias("rows"))
+    return counts.dropna(subset="micros")
 
 
 def user_amount_outliers(
@@ -30,22 +32,23 @@ def user_amount_outliers(
     Medians are exact, and are kept doubled so that all comparisons are between whole numbers.
     """
     rows = identified(transactions).where(has_amount())
-    medians = with_twice_median(_amount_histogram(rows), "user_id", F.col("micros"), "median_x2")
+    histogram = _amount_histogram(rows, "montant")
+    medians = with_twice_median(histogram, "user_id", F.col("micros"), "median_x2")
     distances = medians.where(F.col("group_rows") >= min_rows).withColumn(
         "distance_x2", F.abs(F.col("micros") * 2 - F.col("median_x2"))
     )
     spread = with_twice_median(distances, "user_id", F.col("distance_x2"), "mad_x4")
     limit_x4 = F.try_multiply("mad_x4", F.lit(deviations))
     unusual = spread.where((F.col("mad_x4") > 0) & (F.col("distance_x2") * 2 > limit_x4))
-    norms = unusual.select(
-        "user_id",
-        "montant",
+    keys = ["user_id", "montant"]
+    norms = stage(unusual.select(*keys, "median_x2", "mad_x4"))
+    return salted_join(rows, norms, keys).select(
+        "ds",
+        "id_transaction",
+        *keys,
         (F.col("median_x2") / (2 * money.MICROS_PER_EURO)).alias("user_median"),
         (F.col("mad_x4") / (4 * money.MICROS_PER_EURO)).alias("user_mad"),
     )
-    # Joining on the amount as well spreads a busy user's rows.
-    flagged = rows.join(stage(norms), ["user_id", "montant"])
-    return flagged.select("ds", "id_transaction", *norms.columns)
 
 
 def adaptive_thresholds(

@@ -18,6 +18,7 @@ from tillroll.functions.times import (
 )
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import timed
+from tillroll.operators.skew import salted_join
 from tillroll.operators.versions import ID, with_id
 from tillroll.schema import FIELDS, STATUSES
 
@@ -68,7 +69,7 @@ def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> Data
             F.col("retry.event_time").alias("retry_at"),
         )
     )
-    return attempts.where(is_failed()).drop("statut").join(recovered, list(ATTEMPT), "left")
+    return salted_join(attempts.where(is_failed()).drop("statut"), recovered, ATTEMPT, "left")
 
 
 def recovery_report(transactions: DataFrame) -> DataFrame:

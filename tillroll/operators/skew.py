@@ -1,8 +1,10 @@
 """Spreading the rows of busy keys over many tasks, for windows and joins.
 
-Which keys count as busy only decides how the work is divided; it never changes a result.
+Which keys count as busy only decides how the work is divided; it never changes a result. Spark's
+adaptive skew join is not enough, as it goes by compressed size and so overlooks identical rows.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,19 +21,31 @@ MAX_SALTED_KEYS = 500
 MAX_SALTS = 1024
 
 
-def is_busy(
-    rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS, max_keys: int = MAX_BUSY_KEYS
+def is_busy_by_count(
+    counts: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    busy_rows: float = BUSY_ROWS,
+    max_keys: int = MAX_SALTED_KEYS,
 ) -> Column:
-    """A condition that holds for the keys with about ``busy_rows`` rows or more.
+    """A condition on any rows with the ``keys``: their ``count`` in a table reaches ``busy_rows``.
 
-    Runs one job that counts a thin sample of the key column. If over ``max_keys`` keys qualify
-    the largest are taken, and each of the others has less than 1 / ``max_keys`` of the rows.
+    Runs one job. If over ``max_keys`` keys qualify the largest are taken, and each of the others
+    has less than 1 / ``max_keys`` of the rows.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_BUSY_KEY / busy_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
-    busiest = counts.where(F.col("count") >= busy_rows * fraction).orderBy(F.desc("count"))
+    fingerprint = F.xxhash64(*[F.col(key).cast(counts.schema[key].dataType) for key in keys])
+    busiest = counts.where(F.col(count) >= busy_rows).orderBy(F.desc(count)).select(fingerprint)
     hashes = [row[0] for row in busiest.take(max_keys)]
-    return F.xxhash64(key).isin(hashes) if hashes else F.lit(False)
+    return fingerprint.isin(hashes) if hashes else F.lit(False)
+
+
+def is_busy(
+    rows: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_ROWS, max_keys: int = MAX_BUSY_KEYS
+) -> Column:
+    """A condition for the keys with about ``busy_rows`` rows or more, judged on a thin sample."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_BUSY_KEY / busy_rows)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return is_busy_by_count(counts, keys, "count", busy_rows * fraction, max_keys)
 
 
 def time_slice(busy: Column, instant: Column | str, length: timedelta) -> Column:
@@ -43,18 +57,22 @@ def time_slice(busy: Column, instant: Column | str, length: timedelta) -> Column
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", busy: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    busy: Column | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, copying the entries of ``busy`` keys.
 
     These are found among the rows unless they are given, as they must be for a stream. The salt
-    is a hash of the whole row, so a retried task sends every row where it went before.
-    Spark still broadcasts the lookup table if it finds it small enough.
+    is the number of the task that holds a row, so identical rows are spread too and a retried task
+    sends each where it went before. Spark still broadcasts a lookup table that it finds small.
     """
     if busy is None:
-        busy = is_busy(rows, key, max_keys=MAX_SALTED_KEYS)
+        busy = is_busy(rows, keys, max_keys=MAX_SALTED_KEYS)
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     copies = F.when(busy, salts).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), copies))
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), copies))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")

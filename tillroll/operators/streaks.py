@@ -30,7 +30,7 @@ def failure_streaks(
     failed_at = F.when(F.col("failures") > 0, F.col("event_time"))
     pieces = moments.withColumns(
         {
-            "slice": time_slice(is_busy(rows, "user_id", busy_rows), "event_time", SLICE),
+            "slice": time_slice(is_busy(rows, ["user_id"], busy_rows), "event_time", SLICE),
             "first_failure": failed_at,
             "last_failure": failed_at,
             "recovered_at": F.when(F.col("succeeded"), F.col("event_time")),

@@ -26,7 +26,7 @@ def payment_velocity(
     each slice is given a copy of the one before, which is as far as its windows reach.
     """
     rows = identified(transactions)
-    busy = is_busy(rows, "user_id", busy_rows)
+    busy = is_busy(rows, ["user_id"], busy_rows)
     euros, millionths = money.split(F.col("montant"))
     moments = (
         timed(rows.select(*FIELDS).distinct())

@@ -71,7 +71,7 @@ def transaction_history(landed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFr
     )
     in_order = Window.partitionBy(ID, "slice").orderBy("valid_from")
     versions = (
-        states.withColumn("slice", time_slice(is_busy(rows, ID, busy_rows), "valid_from", HOUR))
+        states.withColumn("slice", time_slice(is_busy(rows, [ID], busy_rows), "valid_from", HOUR))
         .withColumn("is_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_order)))
         .where(~F.col("is_repeat"))
         .withColumns(

@@ -10,7 +10,7 @@ from tillroll.models.failure_risk import FailureRiskModel
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import with_tax
 from tillroll.operators.messages import decode_messages, encode_messages
-from tillroll.operators.skew import MAX_SALTED_KEYS, is_busy, salted_join
+from tillroll.operators.skew import is_busy_by_count, salted_join
 from tillroll.operators.versions import ID
 from tillroll.schema import TRANSACTION, record
 from tillroll.session import stage
@@ -51,8 +51,8 @@ def flag_against_history(
     history = stage(totals.where(F.col("history_count") >= min_payments))
     fields = record(*[TRANSACTION[name] for name in (ID, "user_id", "montant")])
     payments = decode_messages(messages, fields, POSITION).where(amount_above(0))
-    busy = is_busy(landed, "user_id", max_keys=MAX_SALTED_KEYS)
-    compared = salted_join(payments, history, "user_id", busy=busy)
+    busy = is_busy_by_count(history, ["user_id"], "history_count")
+    compared = salted_join(payments, history, ["user_id"], busy=busy)
     # Multiplied out, so that the comparison is exact. An amount too large for that is far above.
     exact_amount = F.col("montant").try_cast(money.AMOUNT_TYPE)
     is_far_above = exact_amount * F.col("history_count") > F.col("history_total") * times_mean

@@ -1,47 +1,57 @@
 """Connected components of a graph held as a DataFrame of edges.
 
-Follows the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). Edges never multiply, and long chains are halved with every pass.
+Each round connects, shortcuts and alters the edges, as in Liu and Tarjan, "Simple Concurrent
+Labeling Algorithms for Connected Components" (2019). Edges never multiply, and long chains are
+halved with every round.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import salted_join
-from tillroll.session import checkpoint
+from tillroll.operators.skew import BUSY_ROWS, is_busy_by_count, salted_join
+from tillroll.session import stage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``(node, parent)`` with ``parent < node``: each ``node`` and its ``component``.
+def connected_components(edges: DataFrame, busy_edges: int = BUSY_ROWS) -> DataFrame:
+    """From edges ``(node, parent)`` in any direction: each linked ``node`` and its ``component``.
 
-    A component is named after its smallest node.
+    A component is named after its smallest node. Loops and repeated edges are ignored. The edges
+    of a node that has ``busy_edges`` or more are spread over many tasks.
     """
-    edges = checkpoint(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = checkpoint(_link_parents(checkpoint(_skip_to_grandparent(edges))))
+    edges = stage(_downhill(edges, F.col("node"), F.col("parent")))
+    while True:
+        nodes = _roles(edges)
+        roles, degree = nodes.agg(F.max("roles"), F.max("degree")).first()
+        if not roles or roles == 1:
+            break
+        edges = stage(_contract(edges, nodes if degree >= busy_edges else None, busy_edges))
     members = edges.select("node", F.col("parent").alias("component"))
     return members.union(edges.select("parent", "parent").distinct())
 
 
-def _least_parent(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+def _downhill(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    return rows.where(one != other).select(*ends).distinct()
 
 
-def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
-    grandparents = _least_parent(edges).withColumnRenamed("node", "parent")
-    skipped = salted_join(edges, grandparents, ["parent"], "left")
-    return skipped.select("node", F.coalesce("least", "parent").alias("parent"))
+def _roles(edges: DataFrame) -> DataFrame:
+    """Each ``end`` has a role per parent and one for being a parent: one in all, in a star."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
+    roles = F.count_if(F.col("is_parent") == 0) + F.max("is_parent")
+    return ends.groupBy("end").agg(roles.alias("roles"), F.count("*").alias("degree"))
 
 
-def _link_parents(edges: DataFrame) -> DataFrame:
-    """Point each node, and all its other parents, at its least parent."""
-    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    linked = salted_join(edges, _least_parent(edges), ["node"])
-    return linked.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+def _contract(edges: DataFrame, degrees: DataFrame | None, busy_edges: int) -> DataFrame:
+    """Point each node at its least parent's own, and move its other edges up to the parents."""
 
+    def join(rows: DataFrame, end: str, name: str) -> DataFrame:
+        busy = F.lit(False)
+        if degrees is not None:
+            by_end = degrees.withColumnRenamed("end", end)
+            busy = is_busy_by_count(by_end, [end], "degree", busy_edges)
+        least = edges.groupBy("node").agg(F.min("parent")).toDF(end, name)
+        return salted_join(rows, least, [end], "left", busy)
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """No node has two parents, and no parent has one of its own."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    roles = F.count_if(F.col("is_parent") == 0) + F.max("is_parent")
-    return ends.groupBy("end").agg(roles.alias("roles")).where(F.col("roles") > 1).isEmpty()
+    joined = join(join(edges, "node", "least"), "parent", "grandparent")
+    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
+    return _downhill(joined, moved, F.coalesce("grandparent", "parent"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -93,9 +94,10 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a large intermediate result once, as Parquet in the shared folder.
 
     Unlike a checkpoint it can be read by column, and Spark knows its true size when it decides
-    whether a join may broadcast it.
+    whether a join may broadcast it. Spark frees the shuffles that led to it once it is written.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.parquet(path)
+    with overridden(spark, FREE_SHUFFLES):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, frame, message, payment
@@ -60,11 +61,24 @@ def test_totals_and_tax_are_exact(spark, amounts):
     )
 
 
-def test_amounts_beyond_arithmetic_are_skipped_without_an_error(spark):
-    amounts = [None, NAN, float("inf"), -float("inf"), 1e12, 1e300, 0.1]
+def test_tax_is_exact_for_every_cent_and_every_tie(spark):
+    millionths = spark.range(-50_000, 50_001).select(F.explode(F.array("id", F.col("id") * 2500)))
+    taxed = millionths.withColumn("taxed", money.including_tax(F.col("col") / 1e6))
+    for amount, found in rows_of(taxed):
+        assert found == round(Fraction(amount * 12, 100_000)) / 100
+
+
+def test_huge_amounts_are_summed_exactly(spark):
+    amounts = [None, NAN, 1e12, -4.5e9 - 0.25, 9e17, 0.1]
     rows = frame(spark, [payment(montant=one) for one in amounts])
     found = rows.agg(money.total(F.col("montant")), F.count(money.including_tax(money.amount())))
-    assert tuple(found.first()) == (Decimal("0.1"), 1)
+    assert tuple(found.first()) == (Decimal("900000995499999999.85"), 4)
+
+
+@pytest.mark.parametrize("amount", [1e18, -float("inf")])
+def test_an_amount_beyond_arithmetic_is_an_error(spark, amount):
+    with pytest.raises(PySparkException, match="Cannot sum the amount"):
+        frame(spark, [payment(montant=amount)]).agg(money.total(F.col("montant"))).collect()
 
 
 def test_event_time_takes_only_real_iso_times(spark):
@@ -130,7 +144,8 @@ def test_a_file_must_be_exactly_one_array(spark):
     whole = '[{"user_id": "x", "statut": "],[]"}, 5, [], {"montant": NaN}]'
     damaged = [whole[:length] for length in range(len(whole))]
     damaged += [whole + rest for rest in ("]", ",", " x", whole, f",{whole}")]
-    damaged += ["[{}] x", "[{}][{}]", "[{}],[{}]", "[{},]", "{}", "null", '"[]"']
+    damaged += ["[{}] x", "[{}][{}]", "[{}],[{}]", "[{},]", "{}", "null", '"[]"', '""']
+    damaged += ["[{}],[]] junk", "[{}]} junk", '[{}], "more": 1', '[], "array": []']
     files = frame(spark, [message(text) for text in [*damaged, f" {whole}\n", "[]"]], MESSAGE)
     sizes = files.select(payload_text(), F.array_size(parse_records(payload_text(), TRANSACTION)))
     assert rows_of(sizes.toDF("text", "size").dropna()) == [(f" {whole}\n", 4), ("[]", 0)]

@@ -3,9 +3,10 @@
 An amount stands for its shortest decimal form: the double 19.99 means 19.99 euros. Adding doubles
 gives totals that vary with the partitioning, and casting each row to a decimal goes through text,
 which is ten times slower. Amounts are therefore added as 64-bit integers, and only totals become
-decimals. Amounts that are infinite or reach 10^12 take no part in arithmetic.
+decimals. No amount is left out of a sum: one that is infinite or reaches 10^18 raises an error.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -33,9 +34,17 @@ def micros(value: Column) -> Column:
 
 
 def split(value: Column) -> tuple[Column, Column]:
-    """An amount as whole euros and remaining millionths, each safe to sum over 10^12 rows."""
-    millionths = micros(value)
-    return div(millionths, MICROS_PER_EURO), millionths % MICROS_PER_EURO
+    """An amount as whole euros and remaining millionths; both null if it is missing."""
+    size, exact = F.abs(value), value.cast(TOTAL_TYPE)
+    millionths = F.rint(value * MICROS_PER_EURO).cast("long")
+    too_large = F.raise_error(F.format_string("Cannot sum the amount %s exactly", value))
+    return (
+        F.when(size < 1e9, div(millionths, MICROS_PER_EURO))
+        .when(size < 1e18, exact.cast("long"))
+        .when(size <= math.inf, too_large),
+        F.when(size < 1e9, millionths % MICROS_PER_EURO)
+        .when(size < 1e18, (exact % 1 * MICROS_PER_EURO).cast("long")),
+    )
 
 
 def combine(euros: Column, millionths: Column) -> Column:
@@ -56,4 +65,9 @@ def to_cent(exact: Column) -> Column:
 
 def including_tax(value: Column, factor: Decimal = TAX_FACTOR) -> Column:
     """The exact product of an amount and the tax factor, to the cent; null if it is missing."""
-    return to_cent(value.try_cast(AMOUNT_TYPE) * F.lit(factor))
+    numerator, denominator = factor.as_integer_ratio()
+    # A double holds this whole number exactly, and its quotient is a tie only if it truly is one.
+    scaled = F.rint(value * MICROS_PER_EURO) * numerator
+    cents = F.rint(scaled / (denominator * MICROS_PER_EURO // 100)).cast("long")
+    in_decimals = to_cent(value.try_cast(TOTAL_TYPE) * F.lit(factor))
+    return F.when(F.abs(scaled) < 1e15, cents / 100).otherwise(in_decimals)

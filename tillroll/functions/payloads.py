@@ -4,12 +4,14 @@ Payloads are standard JSON, except that a bare ``NaN`` is a number. A field of t
 becomes null on its own; whatever is not one complete object becomes a record of nulls.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+JSON_SPACE = r"[ \t\r\n]*+"
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # Spark's parser takes Infinity and +INF for numbers too, with or without quotes.
@@ -47,10 +49,16 @@ def is_object(text: Column) -> Column:
 
 def _parse_array(text: Column, element: DataType) -> Column:
     """The elements of a text that is exactly one JSON array, else null."""
-    # Spark ignores text after a value and takes a lone object for an array of one. Inside a pair
-    # of arrays it does neither.
-    pair = _parse(F.concat(F.lit("["), text, F.lit(",[]]")), ArrayType(ArrayType(element)))
-    return F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    # Spark ignores text after a value and takes a lone object for an array of one. In an envelope
+    # it does neither, and no text can close that early, since it would have to guess the end mark.
+    end = f"end_{uuid.uuid4().hex}"
+    envelope = StructType().add("arrays", ArrayType(ArrayType(element))).add(end, StringType())
+    parsed = _parse(F.concat(F.lit('{"arrays":['), text, F.lit(f'],"{end}":""}}')), envelope)
+
+    def only_array(found: Column) -> Column:
+        return F.when(found[end].isNotNull() & (F.size(found.arrays) == 1), found.arrays[0])
+
+    return F.transform(F.array(parsed), only_array)[0]
 
 
 def parse_records(text: Column, schema: StructType) -> Column:

@@ -21,8 +21,11 @@ def in_micros(duration: timedelta) -> int:
 
 
 def event_time() -> Column:
-    """``event_timestamp`` as a UTC instant; null unless it is ISO text naming a real time."""
-    text = F.col("event_timestamp")
+    return iso_instant(F.col("event_timestamp"))
+
+
+def iso_instant(text: Column) -> Column:
+    """A text as a UTC instant; null unless it is ISO text naming a real time."""
     since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
     return F.when(
         text.rlike(ISO_TIME), F.timestamp_micros(div(since_epoch, F.expr("INTERVAL 1 MICROSECOND")))

@@ -100,13 +100,18 @@ def test_rules_take_other_columns_and_limits(spark):
     ]
 
 
-def test_many_offending_values_become_rows_and_a_short_error(spark):
-    rules = gate.default_rules()
-    rows = frame(spark, [payment(statut=f"error {number}") for number in range(150)])
-    violations = gate.violations(gate.measure(rows, rules), rules)
-    assert violations.count() == 150
-    with pytest.raises(gate.QualityGateError, match=r"(?s)1 rule\(s\).*and 50 more$"):
-        gate.enforce(violations)
+def test_the_error_names_every_broken_rule_and_value_in_rule_order(spark):
+    rules = [gate.min_rows(1000), gate.not_null(), gate.accepted_values()]
+    statuses = sorted(f"error {number}" for number in range(150))
+    rows = frame(spark, [payment(statut=status) for status in statuses])
+    assert gate.violations(gate.measure(rows, rules), rules).count() == 151
+    with pytest.raises(gate.QualityGateError) as raised:
+        gate.enforce(gate.check(rows, rules))
+    assert str(raised.value).splitlines() == [
+        "Quality gate failed, 2 rule(s) violated:",
+        "  - VOLUME: row_count=150 < 1000",
+        f"  - STATUT: invalid values found: {statuses}",
+    ]
 
 
 def test_routing_boundaries(spark):

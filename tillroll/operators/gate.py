@@ -7,7 +7,7 @@ batches. Only ``enforce`` turns a violation into an error.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, or_
+from operator import add, itemgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.predicates import has_number, is_one_of
 from tillroll.schema import STATUSES
 
-MESSAGES_IN_ERROR = 100
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,11 +80,15 @@ def measure(
         for rule in rules
         if rule.listed
     ]
-    counts = [
+    return rows.groupBy(*by, *values).agg(*rule_counts(rules), *also)
+
+
+def rule_counts(rules: Sequence[Rule]) -> list[Column]:
+    """Aggregates over rows: the count that each rule tests."""
+    return [
         F.count_if(F.lit(True) if rule.offends is None else rule.offends).alias(rule.count_column)
         for rule in rules
     ]
-    return rows.groupBy(*by, *values).agg(*counts, *also)
 
 
 def _observed(rule: Rule) -> Column:
@@ -127,11 +129,17 @@ def rules_violated(rules: Sequence[Rule]) -> Column:
     return reduce(add, [(~rule.passes(_observed(rule))).cast("int") for rule in rules])
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """Aggregate over measured rows: the names of the broken rules with commas; null if none."""
+    names = [F.when(~rule.passes(_observed(rule)), rule.name) for rule in rules]
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
 def violations(measured: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """The failed ``results``, but with a row of its own for each offending value.
 
     A sender that puts error texts into a field makes too many values for a single message, so
-    this is the form in which the jobs store and enforce violations.
+    this is the form in which the jobs store violations.
     """
     parts = []
     for rule in rules:
@@ -141,14 +149,11 @@ def violations(measured: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
 
 
 def enforce(outcomes: DataFrame, by: Sequence[str] = ()) -> None:
-    """Raise one error with the number and list of violations among results, if there are any."""
+    """Raise one error if any ``results`` failed, with a whole line per batch and broken rule."""
     failed = outcomes.where(~F.col("passed"))
-    broken = failed.select(*by, "rule_name").distinct().count()
-    if not broken:
-        return
-    lines = failed.select(F.concat_ws(" ", *by, "message").alias("line")).orderBy("line")
-    listed = [row.line for row in lines.take(MESSAGES_IN_ERROR + 1)]
-    if len(listed) > MESSAGES_IN_ERROR:
-        listed[-1] = f"and {failed.count() - MESSAGES_IN_ERROR} more"
-    heading = f"Quality gate failed, {broken} rule(s) violated:"
-    raise QualityGateError("\n  - ".join([heading, *listed]))
+    lines = failed.select(F.concat_ws(" ", *by), F.concat_ws(" ", *by, "message")).collect()
+    if lines:
+        # A batch's results come in the order of its rules, which a stable sort keeps.
+        listed = [line for _, line in sorted(lines, key=itemgetter(0))]
+        heading = f"Quality gate failed, {len(listed)} rule(s) violated:"
+        raise QualityGateError("\n  - ".join([heading, *listed]))

@@ -17,6 +17,7 @@ from tillroll.models.volume_forecast import forecast_week
 from tillroll.operators.enrich import batch_by_event_day
 from tillroll.operators.messages import decode_messages
 from tillroll.queries import models
+from tillroll.schema import FIELDS
 from tillroll.sources.inputs import landed_transactions, raw_transactions, topic_messages
 from tillroll.streaming.ingest import POSITION
 
@@ -150,6 +151,13 @@ def test_planted_fraud_ranks_near_the_top(spark, shop_dir):
     assert (scored.anomaly_rank == scored.anomaly_score.rank(method="min", ascending=False)).all()
 
 
+def test_broken_messages_do_not_lead_the_fraud_review(spark, shop_dir):
+    scored = score_transactions(landed_transactions(spark, shop_dir)).toPandas()
+    is_broken = scored[list(FIELDS)].isna().all(axis=1)
+    assert is_broken.any() and (scored.anomaly_score[is_broken] == 0).all()
+    assert scored[scored.anomaly_rank <= 100].montant.notna().mean() > 0.95
+
+
 def test_every_odd_row_gets_a_finite_anomaly_score(spark, awkward_dir):
     rows = landed_transactions(spark, awkward_dir)
     rows = rows.union(landed(spark, [payment(montant=math.inf), payment(montant=-1e308)]))

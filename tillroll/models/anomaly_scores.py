@@ -28,6 +28,7 @@ def score_transactions(landed: DataFrame) -> DataFrame:
     """Every landed row with its ``anomaly_score``, its ``anomaly_rank`` and the ``main_factor``.
 
     A score of 0 is as ordinary as can be. Rank 1 is the most unusual; equal scores share a rank.
+    A missing value is a matter for the quality checks and adds nothing.
     """
     bins = _bins()
     binned = stage(
@@ -39,15 +40,15 @@ def score_transactions(landed: DataFrame) -> DataFrame:
     for name in bins:
         # A histogram has at most METHOD_BINS rows, which is small enough to broadcast.
         histogram = histograms.where(F.col("factor") == name).select("bin", "surprise")
-        joined = binned.join(F.broadcast(histogram), F.col(name).eqNullSafe(F.col("bin")))
-        binned = joined.withColumn(name, F.col("surprise")).drop("bin", "surprise")
+        joined = binned.join(F.broadcast(histogram), F.col(name) == F.col("bin"), "left")
+        binned = joined.withColumn(name, F.zeroifnull("surprise")).drop("bin", "surprise")
 
     factors = [F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in bins]
     scale = 10**SCORE_DIGITS
     scored = binned.select(
         *landed.columns,
         (F.rint(sum(map(F.col, bins)) * scale) / scale).alias("anomaly_score"),
-        F.greatest(*factors)["name"].alias("main_factor"),
+        F.when(F.greatest(*bins) > 0, F.greatest(*factors)["name"]).alias("main_factor"),
     )
     ranked = scored.join(F.broadcast(_rank_by_score(scored)), "anomaly_score")
     return ranked.select(*landed.columns, "anomaly_score", "anomaly_rank", "main_factor")
@@ -99,7 +100,7 @@ def _bins() -> dict[str, Column]:
     return {
         "amount": _magnitude(F.col("montant"), 1),
         "amount_for_user": _magnitude(deviation, 2),
-        "method": F.pmod(F.xxhash64(METHOD), F.lit(METHOD_BINS)),
+        "method": F.when(F.isnotnull(METHOD), F.pmod(F.xxhash64(METHOD), F.lit(METHOD_BINS))),
         "method_for_user": F.floor(F.log2(method_rarity)),
         "hour_of_day": utc_hour_of_day("event_time"),
         "clock": _magnitude(minutes_late, 0.25),
@@ -109,7 +110,7 @@ def _bins() -> dict[str, Column]:
 
 def _surprise_by_bin(binned: DataFrame, factors: list[str]) -> DataFrame:
     """How much rarer each bin is than the most common one of its factor, as a logarithm."""
-    counts = binned.unpivot([], factors, "factor", "bin").groupBy("factor", "bin").count()
+    counts = binned.unpivot([], factors, "factor", "bin").dropna().groupBy("factor", "bin").count()
     most_common = F.max("count").over(Window.partitionBy("factor"))
     return counts.select("factor", "bin", F.log(most_common / F.col("count")).alias("surprise"))
 

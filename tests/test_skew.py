@@ -97,9 +97,10 @@ def test_percentiles_stay_exact_over_many_narrowing_passes(spark):
     ]
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("busy_edges", [10**6, 5])
+def test_components_follow_long_chains(spark, busy_edges):
     shuffled = random.Random(2).sample(range(200), 200)
     groups = [shuffled, list(range(200, 330)), [400, 401]]
     links = [sorted(pair, reverse=True) for group in groups for pair in zip(group, group[1:])]
-    found = connected_components(spark.createDataFrame(links, "node int, parent int"))
+    found = connected_components(spark.createDataFrame(links, "node int, parent int"), busy_edges)
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)

@@ -42,7 +42,8 @@ def _burst_members(transactions: DataFrame, within: timedelta) -> DataFrame:
     All charges in one period of length ``within`` are linked, so only periods are put in order.
     """
     charged = timed(with_id(identified(transactions)).where(is_success() & has_amount()))
-    charges = charged.withColumn("period", period_number("event_time", within))
+    charges = stage(charged.select(*PURCHASE, ID, "event_time"))
+    charges = charges.withColumn("period", period_number("event_time", within))
     periods = charges.groupBy(PERIOD).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),

@@ -17,6 +17,9 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
+        # Small jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,23 +10,14 @@ from pyspark.sql import DataFrame
 
 from tillroll.sources.tables import Table
 
-INPUT_TABLES = (
-    "raw_transactions",
-    "landed_transactions",
-    "topic_messages",
-    "raw_files",
-    "scheduled_runs",
-)
-
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+                database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
@@ -38,7 +29,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def rows_per_day(table: Table) -> dict:
-    return dict(table.read().groupBy(table.partition).count().collect())
+    """The counts that a plain read of a table's folder gives, without the library."""
+    stored = table.spark.read.load(table.path, table.file_format.name, **table.file_format.options)
+    return dict(stored.groupBy(table.partition).count().collect())
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

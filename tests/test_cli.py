@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.builders import as_json, batch, landed
+from tests.builders import as_json, batch, day, landed
+from tests.support import rows_of
 from tillroll.cli import build_parser, main
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.tables import Table
@@ -43,11 +44,36 @@ def test_the_manifest_of_one_day_fails_outside_its_range(run):
     assert "outside" in run("manifest --synthetic 99 --ds 2026-06-01", status=1)
 
 
+def test_a_day_without_rows_fails_its_manifest_and_its_close(spark, run, out):
+    landed(spark, batch(1, 100)).write.parquet(f"{out}/landed")
+    for number, status in ((1, 0), (2, 1)):
+        options = f"--landed {out}/landed --ds {day(number)} --output {out}"
+        run(f"manifest {options}/manifest", status)
+        run(f"close {options}/closed", status)
+    stored = spark.read.parquet(f"{out}/manifest")
+    assert rows_of(stored, "ds", "record_count") == [(day(1), 100), (day(2), 0)]
+
+
+def test_every_day_is_shown_in_full(spark, run, out):
+    landed(spark, [row for n in range(150) for row in batch(n, 1)]).write.parquet(out)
+    assert run(f"manifest --landed {out}").count("outside the expected range [100, 500]") == 150
+
+
+def test_a_file_of_zero_bytes_gets_one_ledger_row(spark, run, tmp_path, out):
+    drop = tmp_path / "drop+1"
+    drop.mkdir()
+    for number, text in ((1, ""), (2, "[]")):
+        (drop / f"raw_transactions_{day(number)}.json").write_text(text)
+        run(f"watch-files --once --drop-folder {drop} --output {out}")
+    ledger = spark.read.parquet(f"{out}/tables")
+    assert rows_of(ledger, "file.ds", "file.outcome") == [(day(1), "UNREADABLE"), (day(2), "EMPTY")]
+
+
 def test_a_rerun_supersedes_the_folder_of_its_day(run, out):
     run(f"route --synthetic 5 --ds 2026-06-01 --output {out}")
     first = run(f"folders {out}/alerts")
     run(f"route --synthetic 6 --ds 2026-06-01 --output {out}")
-    assert first.endswith("/ds=2026-06-01\n")
+    assert first.endswith("/day=2026-06-01\n")
     assert run(f"folders --superseded {out}/alerts") == first != run(f"folders {out}/alerts")
 
 
@@ -72,7 +98,12 @@ def test_backfill_and_queries_read_stored_tables(spark, run, awkward_dir, out):
 
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
-    [("compact", "", 6), ("deduplicate", "/current", 3), ("refresh-kpis", "/figures", 1)],
+    [
+        ("compact", "", 6),
+        ("standardise", "", 6),
+        ("deduplicate", "/current", 3),
+        ("refresh-kpis", "/figures", 1),
+    ],
 )
 def test_upkeep_of_the_landed_table(spark, run, out, command, table, rows):
     landed(spark, batch(1, 3) * 2).write.parquet(f"{out}/landed")

@@ -21,6 +21,7 @@ from tests.builders import (
 from tests.support import assert_same_rows, rows_of, rows_per_day
 from tillroll.operators.gate import QualityGateError
 from tillroll.operators.routing import RoutingPolicy
+from tillroll.plans.daily_close import DailyClose
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.plans.intake import quarantine_invalid_rows
 from tillroll.plans.landed import compact, deduplicate, merge_messages
@@ -61,6 +62,32 @@ def test_rerunning_one_day_replaces_only_its_outputs(spark, out):
     assert rows_per_day(job.raw) == rows_per_day(job.clean) == {day(1): 10, day(2): 11}
     assert folder_of(job.clean, 1) == untouched
     assert job.violations.read().count() == 0
+    assert rows_of(job.summaries.read(), "ds", "total_revenue") == [(day(1), 1000), (day(2), 1100)]
+
+
+def test_the_figures_of_every_day_are_stored(spark, out):
+    DailyEtl(spark, out).process(frame(spark, [row for n in range(150) for row in batch(n, 10)]))
+    stored = spark.read.parquet(f"{out}/summaries")
+    assert rows_of(stored, "ds", "total_revenue") == [(day(n), 1000.0) for n in range(150)]
+
+
+def test_closing_a_day_again_replaces_only_its_records(spark, out):
+    job = DailyClose(spark, out)
+    closed = job.close_all(frame(spark, [*batch(1, 100), *batch(3, 12, montant=None, statut="?")]))
+    assert rows_of(closed) == [
+        (day(1), 100, True, None, 10_000.0, 100.0, 100.0, "PayPal", None),
+        (day(2), 0, False, "VOLUME", None, None, None, None, "HIGH"),
+        (day(3), 12, False, "NULLS,STATUT", None, None, None, None, "MEDIUM"),
+    ]
+
+    job.close_day(frame(spark, batch(2, 500)), day(2))
+    with pytest.raises(QualityGateError, match="RANGE,VOLUME"):
+        job.close_day(frame(spark, []), day(4))
+
+    counts = dict(rows_of(spark.read.parquet(f"{out}/days"), "ds", "total_transactions"))
+    assert counts == {day(1): 100, day(2): 500, day(3): 12, day(4): 0}
+    assert rows_per_day(job.notices.loads) == {day(1): 1, day(2): 1}
+    assert rows_per_day(job.notices.alerts) == {day(3): 1, day(4): 1}
 
 
 @pytest.mark.parametrize(
@@ -124,11 +151,13 @@ def test_load_records_and_alerts_are_nested_json(spark, out):
     report |= {"success_rate_pct": 100.0, "avg_montant": 100.0}
     assert stored_record(warehouse.loads, 1) == {
         "status": "LOADED",
+        "ds": "2026-06-01",
         "report": {"total_rows": 20, **report},
         "loaded_at": "2026-06-01T12:00:00.000000",
     }
     assert stored_record(warehouse.alerts, 2) == {
         "severity": "HIGH",
+        "ds": "2026-06-02",
         "reason": ["Low volume: 9 rows (min 20)"],
         "report": {"total_rows": 9, **report},
         "alerted_at": "2026-06-01T12:00:00.000000",
@@ -146,6 +175,9 @@ def test_a_day_that_switches_branch_leaves_nothing_behind(spark, out):
         (day(2), 40, 1, 0),
         (day(3), 20, 1, 0),
     ]
+    assert spark.read.parquet(f"{out}/transactions").count() == 60
+    assert rows_of(spark.read.json(f"{out}/loads"), "ds") == [("2026-06-02",), ("2026-06-03",)]
+    assert rows_of(spark.read.json(f"{out}/alerts"), "ds") == [("2026-06-01",)]
 
 
 def test_topic_to_warehouse_revises_only_the_days_that_gain_rows(spark, topic, tmp_path, out):
@@ -168,6 +200,33 @@ def test_topic_to_warehouse_revises_only_the_days_that_gain_rows(spark, topic, t
     assert folder_of(job.warehouse.rows, 1) == untouched
 
 
+def test_topic_to_warehouse_follows_a_changed_policy(spark, topic, out):
+    messages = topic.deliver([message(row) for row in batch(1, 25) + batch(2, 40, anomalies=9)])
+
+    def outcomes_and_stock(**thresholds):
+        job = TopicToWarehouse(spark, out, RoutingPolicy(**thresholds))
+        report = job.run(messages).select("ds", "outcome", "loaded_rows")
+        return [row[1:] for row in rows_of(report.join(job.warehouse.inventory(), "ds"))]
+
+    alerted, first, second = ("ALERTED", 0, 0, 0, 1), *[("LOADED", n, n, 1, 0) for n in (25, 40)]
+    assert outcomes_and_stock() == [first, alerted]
+    assert outcomes_and_stock(min_rows=30, max_anomaly_pct=25) == [alerted, second]
+    assert outcomes_and_stock(anomaly_above=460) == [first, second]
+
+
+def test_topic_to_warehouse_reads_no_day_that_is_unchanged(spark, topic, out):
+    job = TopicToWarehouse(spark, out)
+    first = rows_of(job.run(topic.deliver([message(row) for row in batch(1, 20)])))
+    # Deliberately corrupted, so that any scan of the first day fails.
+    for table in (job.landed, job.warehouse.rows):
+        for file in Path(folder_of(table, 1)).glob("part-*"):
+            file.write_bytes(bytes(file.stat().st_size))
+
+    assert rows_of(job.run(topic.deliver([]))) == first
+    second = job.run(topic.deliver([message(row) for row in batch(2, 20)]))
+    assert rows_of(second) == [*first, (day(2), 20, 20, "LOADED", 20, 2400.0)]
+
+
 def test_merging_messages_again_changes_nothing(spark, out):
     kept, corrected = payment(montant=NAN), payment()
     current, without_id = Table(spark, f"{out}/current"), Table(spark, f"{out}/without_id")

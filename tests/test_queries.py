@@ -29,7 +29,6 @@ def test_query_matches_its_sql_on_a_shop(spark, shop_dir, name):
     assert_matches_sql(QUERIES[name].run(spark, shop_dir), QUERIES[name].sql, shop_dir)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(spark, empty_dir, name):
     result = QUERIES[name].run(spark, empty_dir)

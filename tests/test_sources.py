@@ -19,9 +19,11 @@ from tillroll.operators.validation import split_valid
 from tillroll.plans.intake import read_extract_files
 from tillroll.schema import CLEAN, FIELDS, MESSAGE, RAW
 from tillroll.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tillroll.sources.changes import ChangeLog
 from tillroll.sources.extracts import clean_csv, raw_json, read_drop_folder, write_clean, write_raw
+from tillroll.sources.folders import Folder
 from tillroll.sources.synthetic import synthetic_transactions
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import RowCountMismatch, Table
 from tillroll.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 
 SPECIAL_CHARACTERS = "a ,\"'\\\n\r\t#\0é💶\ufeff\u2028"
@@ -62,14 +64,44 @@ def test_a_failed_write_changes_nothing(spark, out):
     assert (rows_of(table.read()), table.position()) == (rows_of(rows), 1)
 
 
-def test_upsert_replaces_inserts_and_removes_by_key(spark, out):
+def test_a_write_that_stops_before_its_file_list_changes_nothing(spark, out, monkeypatch):
+    table, write_text = Table(spark, out, "ds"), Folder.write_text
+    table.replace(frame(spark, batch(1, 4)), position=1)
+
+    def fail_on_the_list(folder, name, text):
+        if name.endswith(".compact"):
+            raise OSError("disk full")
+        write_text(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_text", fail_on_the_list)
+        table.replace(frame(spark, batch(1, 9)), position=2)
+    assert (spark.read.parquet(out).count(), table.position()) == (4, 1)
+    table.replace(frame(spark, batch(2, 1)))
+    assert (spark.read.parquet(out).count(), table.position()) == (5, 1)
+
+
+def test_a_write_with_the_wrong_count_does_not_take_effect(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a folder with 100% odd name"), "ds")
+    table.replace(frame(spark, batch(1, 4)), expected_rows=4)
+    with pytest.raises(RowCountMismatch):
+        table.replace(frame(spark, batch(1, 2)), expected_rows=3)
+    assert rows_per_day(table) == {day(1): 4}
+
+
+@pytest.mark.parametrize(("max_appends", "stored_rows"), [(200, 7), (1, 4)])
+def test_upsert_replaces_inserts_and_removes_by_key(
+    spark, out, monkeypatch, max_appends, stored_rows
+):
     def amounts(*pairs):
         return frame(spark, [payment(user_id=user, montant=amount) for user, amount in pairs])
 
-    table = Table(spark, out, "ds")
-    table.upsert(amounts((1, 1.0), (2, 2.0), (3, 3.0), (None, 4.0)), ["user_id"])
-    table.upsert(amounts((2, 0.0), (None, 5.0), (6, 6.0)), ["user_id"], keep=F.col("montant") > 0)
+    monkeypatch.setattr("tillroll.sources.tables.MAX_APPENDS", max_appends)
+    table = ChangeLog(spark, out, "ds", RAW, ["user_id"])
+    table.upsert(amounts((1, 1.0), (2, 2.0), (3, 3.0), (None, 4.0)), 0)
+    table.upsert(amounts((2, 0.0), (None, 5.0), (6, 6.0)), 1, keep=F.col("montant") > 0)
     assert dict(rows_of(table.read(), "user_id", "montant")) == {1: 1.0, 3: 3.0, None: 5.0, 6: 6.0}
+    assert table.log.read().count() == stored_rows
 
 
 def test_many_appends_are_gathered_into_one_folder(spark, out, monkeypatch):

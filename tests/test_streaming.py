@@ -3,25 +3,32 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Deliveries, at, crash_before_commit, message, payment
+from tests.builders import Deliveries, at, crash_before_commit, frame, message, payment
 from tests.support import assert_matches_sql, rows_of
-from tillroll.operators.messages import decode_messages
+from tillroll.operators.messages import decode_messages, encode_messages
 from tillroll.queries import streams
 from tillroll.schema import EXTRACT_FILE, FIELDS
 from tillroll.sources.inputs import landed_transactions
 from tillroll.sources.tables import Table
 from tillroll.sources.topics import FolderTopic
 from tillroll.streaming import customers, feeds, hourly, triage
+from tillroll.streaming.closed_hours import DROPPED, publish_closed_hours
 from tillroll.streaming.file_arrivals import load_arriving_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import LandingZone, ingest
 from tillroll.streaming.sinks import fold_stream, run_stream
 
 
+def repair(messages, root):
+    landed, still_dead = triage.recover_dead_letters(messages, root)
+    return landed.union(still_dead)
+
+
 def land(messages, root):
     return ingest(messages, f"{root}/table", f"{root}/checkpoint")
 
@@ -29,6 +36,7 @@ def land(messages, root):
 JOBS = {
     "ingest": (land, streams.STREAM_INGEST_SQL),
     "dedup": (lambda *place: triage.land_first_copies(*place).landed, streams.STREAM_DEDUP_SQL),
+    "repairs": (repair, streams.DEAD_LETTER_REPAIR_SQL),
     "hourly_kpis": (hourly.track_hourly_kpis, streams.STREAM_HOURLY_KPIS_SQL),
     "hourly_routing": (hourly.route_hourly, streams.STREAM_QUALITY_ROUTING_SQL),
     "failure_spikes": (hourly.detect_failure_spikes, streams.STREAM_FAILURE_SPIKES_SQL),
@@ -114,7 +122,8 @@ def test_a_stream_is_stopped_on_every_way_out(spark, topic, out):
         raise OSError("disk full")
 
     messages = topic.deliver([message(payment())])
-    run_stream(spark, messages.writeStream.format("noop"), f"{out}/timed", follow=True, timeout=1)
+    idle = messages.writeStream.format("noop")
+    run_stream(spark, idle, f"{out}/timed", follow=timedelta(seconds=5), timeout=1)
     with pytest.raises(StreamingQueryException):
         run_stream(spark, messages.writeStream.foreachBatch(fail), f"{out}/failing", follow=True)
     assert spark.streams.active == []
@@ -211,27 +220,67 @@ def test_the_retry_is_the_earliest_later_success_under_another_id(topic, out):
 
 def test_closed_hours_are_published_once_with_their_drops(topic, out):
     def published(*messages):
-        found = hourly.publish_closed_hours(topic.deliver(list(messages)), out)
-        figures = ["hour_start", "total_transactions", "avg_montant"]
-        return rows_of(found, *figures, *hourly.DROPPED.values())
+        found = publish_closed_hours(topic.deliver(list(messages)), out).where("is_final")
+        return rows_of(found, "hour_start", "total_transactions", "avg_montant", *DROPPED.values())
 
     in_time = message(payment(at(minutes=59), montant=50.0), at(minutes=119))
     assert published(message(payment(at(days=3650)), at()), message(payment()), message("{")) == []
 
-    noon = (at(), 2, 75.0, 0, 1, 1)
+    noon = (at(), 2, 75.0, 0, 1, 1, 0)
     assert published(in_time, message(payment(at(minutes=136)))) == [noon]
 
+    crash_before_commit(f"{out}/checkpoint")
     too_late = message(payment(at(minutes=59)), at(minutes=137))
-    two_hours_on = (at(hours=2), 1, 100.0, 1, 0, 0)
+    two_hours_on = (at(hours=2), 1, 100.0, 1, 0, 0, 0)
     assert published(too_late, message(payment(at(hours=9)))) == [noon, two_hours_on]
 
 
-def test_a_lagging_partition_is_awaited_and_one_too_far_behind_is_reported(topic, out, caplog):
-    for minutes in ([0, 130], [59, 600], [58]):
+def test_a_lagging_partition_is_awaited_and_one_too_far_behind_is_counted(spark, topic, out):
+    for minutes in ([0, 129], [59, 600], [58]):
         messages = [message(payment(at(minutes=one))) for one in minutes]
-        hours = hourly.publish_closed_hours(topic.deliver(messages), out)
-    assert rows_of(hours, "hour_start", "total_transactions") == [(at(), 2), (at(hours=2), 1)]
-    assert "read after their window closed" in caplog.text
+        hours = publish_closed_hours(topic.deliver(messages), out)
+    assert rows_of(hours, "hour_start", "total_transactions", "dropped_overtaken", "is_final") == [
+        (at(), 2, 0, True),
+        (at(hours=2), 1, 0, True),
+        (at(hours=8), 0, 1, False),
+        (at(hours=10), 1, 0, False),
+    ]
+    assert spark.read.parquet(f"{out}/open").count() == 2
+
+
+def test_an_unordered_backlog_in_many_batches_loses_nothing(
+    topic, awkward, awkward_dir, out, monkeypatch
+):
+    monkeypatch.setattr("tillroll.sources.inputs.BYTES_PER_BATCH", 1)
+    rows = awkward["topic_messages"]
+    for start in range(4):
+        messages = topic.deliver(rows[start::4])
+    hours = publish_closed_hours(messages, out)
+    assert Path(out, "checkpoint/commits/3").exists()
+    assert_matches_sql(hours, streams.STREAM_BOUNDED_LATENESS_KPIS_SQL, awkward_dir)
+    assert sum(map(sum, rows_of(hours, "total_transactions", *DROPPED.values()))) == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (customers.track_users, "table"),
+        (customers.track_sessions, "table"),
+        (customers.track_retries, "failures"),
+    ],
+)
+def test_a_small_batch_on_a_large_table_writes_one_row(spark, topic, out, job, table):
+    failures = [payment(at(hours=n % 3), user_id=n // 3, statut="FAILED") for n in range(3000)]
+    before = job(topic.deliver(list(map(message, failures))), out).count()
+    assert job(topic.deliver([message(payment(at(minutes=1), user_id=7))]), out).count() == before
+    every_file = map(str, Path(out, table).rglob("part-*.parquet"))
+    assert spark.read.parquet(*every_file).count() == before + 1
+
+
+def test_equal_messages_without_an_id_stay_apart_on_a_folder_topic(spark, out):
+    folder = FolderTopic(f"{out}/topic")
+    folder.publish(encode_messages(frame(spark, [payment(id_transaction=None)] * 5).coalesce(2)))
+    assert triage.land_first_copies(folder.read_stream(spark), out).set_aside.count() == 5
 
 
 def test_hot_users_are_found_in_bounded_state(spark, topic, out):

@@ -4,17 +4,19 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from tillroll.operators.coverage import MAX_RECORDS, MIN_RECORDS, enforce_manifest, run_manifest
-from tillroll.operators.days import on_days
+from tillroll.operators.days import days_of
 from tillroll.operators.enrich import batch_by_event_day
 from tillroll.operators.gate import QualityGateError
 from tillroll.operators.messages import encode_messages
+from tillroll.operators.repairs import standardise
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, final_report
+from tillroll.plans.daily_close import DailyClose
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.plans.landed import compact, deduplicate
 from tillroll.plans.running_kpis import daily_kpis, refresh_daily_kpis
@@ -23,27 +25,30 @@ from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.catalogue import all_queries
 from tillroll.schema import LANDED, RAW, SCHEDULED_RUN, TRANSACTION, record
 from tillroll.session import build_session, checkpoint
-from tillroll.sources.extracts import read_drop_folder, watch_drop_folder
+from tillroll.sources.extracts import read_drop_folder
 from tillroll.sources.inputs import stream_parquet
 from tillroll.sources.synthetic import synthetic_transactions
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, replace_days
 from tillroll.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tillroll.streaming import customers, hourly, triage
-from tillroll.streaming.file_arrivals import load_arriving_files
+from tillroll.streaming.closed_hours import publish_closed_hours
+from tillroll.streaming.file_arrivals import watch_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import LandingZone, ingest
+from tillroll.streaming.sinks import Follow
 
 log = logging.getLogger(__name__)
 
-ROWS_SHOWN = 100
+PREVIEW_ROWS = 100
 PATH_VARIABLES = {"--table": "DELTA_OUTPUT_PATH", "--checkpoint": "DELTA_CHECKPOINT_PATH"}
 
 STREAM_JOBS = {
     "dead-letters": triage.divert_dead_letters,
+    "repairs": triage.recover_dead_letters,
     "late-events": triage.divert_untimely,
     "dedup": triage.land_first_copies,
     "hourly-kpis": hourly.track_hourly_kpis,
-    "closed-hours": hourly.publish_closed_hours,
+    "closed-hours": publish_closed_hours,
     "hourly-routing": hourly.route_hourly,
     "failure-spikes": hourly.detect_failure_spikes,
     "users": customers.track_users,
@@ -78,8 +83,13 @@ def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
     return synthetic_transactions(spark, ds, args.synthetic, seed=args.seed)
 
 
-def _show(result: DataFrame) -> None:
-    result.orderBy(result.columns[0]).show(ROWS_SHOWN, truncate=60)
+def _follow(args: Namespace) -> Follow:
+    return not args.once and (timedelta(seconds=args.interval) or True)
+
+
+def _show(daily: DataFrame) -> None:
+    """Print a result with one row per day in full."""
+    daily.orderBy("ds").show((date.max - date.min).days + 2, truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +100,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append every message of the topic to the landed table."""
     messages = _topic(args).read_stream(spark)
-    ingest(messages, args.table, args.checkpoint, table_format=args.format, follow=not args.once)
+    ingest(messages, args.table, args.checkpoint, table_format=args.format, follow=_follow(args))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -99,18 +109,17 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     if args.reset:
         zone.reset()
     schema = record(*TRANSACTION, **dict.fromkeys(args.text_field, StringType()))
-    zone.ingest(_topic(args).read_stream(spark), schema, follow=not args.once)
+    zone.ingest(_topic(args).read_stream(spark), schema, follow=_follow(args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming jobs on the topic."""
-    STREAM_JOBS[args.job](_topic(args).read_stream(spark), args.output, follow=not args.once)
+    STREAM_JOBS[args.job](_topic(args).read_stream(spark), args.output, follow=_follow(args))
 
 
 def _watch_files(spark: SparkSession, args: Namespace) -> None:
     """Load extract files as they arrive in a drop folder, and keep a ledger of them."""
-    files = watch_drop_folder(spark, args.drop_folder)
-    load_arriving_files(files, args.output, follow=not args.once)
+    watch_files(spark, args.drop_folder, args.output, follow=_follow(args))
 
 
 def _daily_etl(spark: SparkSession, args: Namespace) -> None:
@@ -133,13 +142,21 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _manifest(spark: SparkSession, args: Namespace) -> None:
     """Report the record count of one day or all. One day fails if its count is out of range."""
     transactions = _transactions(spark, args)
-    batches = on_days(transactions, [args.ds]) if args.ds else transactions
-    manifest = checkpoint(run_manifest(batches, low=args.low, high=args.high))
+    manifest = checkpoint(run_manifest(transactions, low=args.low, high=args.high, ds=args.ds))
+    if args.output:
+        replace_days(Table(spark, args.output, summary=True), manifest, days_of(manifest))
     _show(manifest)
     if args.ds:
         enforce_manifest(manifest)
 
 
+def _close(spark: SparkSession, args: Namespace) -> None:
+    """Keep a record of one calendar day or all. One day fails if its count or its gate does."""
+    job = DailyClose(spark, args.output, _policy(args), (args.low, args.high))
+    transactions = _transactions(spark, args)
+    _show(job.close_day(transactions, args.ds) if args.ds else job.close_all(transactions))
+
+
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Load one day or all to the warehouse, or raise alerts."""
     warehouse = Warehouse(spark, args.output)
@@ -164,6 +181,11 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     deduplicate(_landed(spark, args), current, without_id)
 
 
+def _standardise(spark: SparkSession, args: Namespace) -> None:
+    """Copy the landed table with ids, methods and statuses in their documented spellings."""
+    Table(spark, args.output).replace(standardise(_landed(spark, args)))
+
+
 def _refresh_kpis(spark: SparkSession, args: Namespace) -> None:
     """Add the rows that have landed since the last refresh to the stored daily figures."""
     refresh_daily_kpis(_landed(spark, args), daily_kpis(spark, args.output))
@@ -175,7 +197,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result)
+        result.show(PREVIEW_ROWS, truncate=False)
 
 
 def _folders(spark: SparkSession, args: Namespace) -> None:
@@ -194,6 +216,7 @@ def _topic_options(command: ArgumentParser) -> None:
 
 def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--once", action="store_true", help="stop when the input is used up")
+    command.add_argument("--interval", type=float, default=0, help="seconds between micro-batches")
 
 
 def _format_option(command: ArgumentParser) -> None:
@@ -228,6 +251,11 @@ def _output_option(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="the folder of the job's outputs")
 
 
+def _range_options(command: ArgumentParser) -> None:
+    command.add_argument("--low", type=int, default=MIN_RECORDS, help="fewest rows of a day")
+    command.add_argument("--high", type=int, default=MAX_RECORDS, help="most rows of a day")
+
+
 def _policy_options(command: ArgumentParser) -> None:
     default = DEFAULT_POLICY
     command.add_argument("--min-rows", type=int, default=default.min_rows)
@@ -269,11 +297,12 @@ def build_parser() -> ArgumentParser:
     command = add("backfill", _backfill, _input_options, _output_option)
     command.add_argument("--runs", required=True, help="Parquet table of the scheduler's attempts")
 
-    command = add("manifest", _manifest, _input_options, _date_option)
-    command.add_argument("--low", type=int, default=MIN_RECORDS)
-    command.add_argument("--high", type=int, default=MAX_RECORDS)
+    command = add("manifest", _manifest, _input_options, _date_option, _range_options)
+    command.add_argument("--output", help="keep the manifest in this table")
 
-    add("route", _route, _input_options, _date_option, _policy_options, _output_option)
+    day_options = _input_options, _date_option, _policy_options, _output_option
+    add("close", _close, *day_options, _range_options)
+    add("route", _route, *day_options)
 
     command = add(
         "topic-to-warehouse", _topic_to_warehouse, _topic_options, _policy_options, _output_option
@@ -282,12 +311,13 @@ def build_parser() -> ArgumentParser:
 
     add("compact", _compact, _landed_options, _output_option)
     add("deduplicate", _deduplicate, _landed_options, _output_option)
+    add("standardise", _standardise, _landed_options, _output_option)
     add("refresh-kpis", _refresh_kpis, _landed_options, _output_option)
 
     command = add("query", _query)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     command.add_argument("--data", required=True, help="the folder of the input tables")
-    command.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    command.add_argument("--output", help="write the result here instead of showing a preview")
 
     command = add("folders", _folders)
     command.add_argument("table")

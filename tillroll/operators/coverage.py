@@ -1,12 +1,12 @@
 """Whether each day was delivered in the expected volume, and whether the daily job ran for it."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import run_stamp
-from tillroll.operators.days import fill_calendar
+from tillroll.operators.days import fill_calendar, on_days
 from tillroll.operators.gate import enforce
 
 # The flow that a manifest names, and the number of records that it expects per day.
@@ -23,11 +23,19 @@ def run_manifest(
     low: int = MIN_RECORDS,
     high: int = MAX_RECORDS,
     now: datetime | None = None,
+    ds: date | None = None,
 ) -> DataFrame:
-    """Each day's flow name, record count and run time, with the count checked against a range."""
+    """Each day's flow name, record count and run time, with the count checked against a range.
+
+    With ``ds``, that day is the only one, and is checked even if it has no rows.
+    """
     in_range = F.col("record_count").between(low, high)
     complaint = f"record_count %d is outside the expected range [{low}, {high}]"
-    daily = transactions.groupBy("ds").agg(F.count("*").alias("record_count"))
+    record_count = F.count("*").alias("record_count")
+    if ds:
+        daily = on_days(transactions, [ds]).agg(F.lit(ds).alias("ds"), record_count)
+    else:
+        daily = transactions.groupBy("ds").agg(record_count)
     return daily.select(
         "ds",
         F.lit(flow_name).alias("flow_name"),

@@ -25,7 +25,7 @@ def file_date() -> Column:
 
 
 def parse_files(files: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
-    """One row per file with its ``ds``, its ``outcome`` and, if it is accepted, its ``records``.
+    """Per file its ``ds``, its ``outcome`` and, if it is accepted, ``records`` and their count.
 
     A file counts whole or not at all: the records before a cut are not used.
     """
@@ -39,18 +39,16 @@ def parse_files(files: DataFrame, schema: StructType = TRANSACTION) -> DataFrame
     )
     # The generator keeps later filters from parsing a file a second time.
     parsed = dated.withColumn("records", F.explode(F.array(records))).drop("file_text")
-    return parsed.withColumn("outcome", outcome)
+    return parsed.withColumns({"outcome": outcome, "record_count": F.array_size("records")})
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Each file's ``ds``, ``outcome`` and ``record_count``, without decoding any field."""
-    outlines = parse_files(files, StructType())
-    return outlines.withColumn("record_count", F.array_size("records")).drop("records")
+def ledger_of(parsed: DataFrame) -> DataFrame:
+    return parsed.drop("records")
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def records_of(parsed: DataFrame) -> DataFrame:
     """The transactions of the accepted files, each with its file's path and date."""
-    return parse_files(files).select("file_path", "ds", F.inline("records"))
+    return parsed.select("file_path", "ds", F.inline("records"))
 
 
 def is_rejected() -> Column:
@@ -62,7 +60,7 @@ def delivery_audit(files: DataFrame, deadline: timedelta = 6 * HOUR) -> DataFram
     is_late = utc_date(shifted("modified_at", -deadline)) > F.col("ds")
     records = F.coalesce("record_count", F.lit(0))
     return (
-        inspect_files(files)
+        parse_files(files, StructType())
         .where(F.col("ds").isNotNull())
         .groupBy("ds")
         .agg(

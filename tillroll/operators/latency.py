@@ -57,23 +57,26 @@ def ingest_latency(landed: DataFrame) -> DataFrame:
 def consumer_stalls(landed: DataFrame, silence: timedelta = HOUR) -> DataFrame:
     """The times when nothing landed for longer than ``silence`` although payments were made.
 
-    ``backlog_rows`` counts the payments of a stall that had waited longer than ``silence`` and
-    landed in the period in which it ended; a night without customers has none and is no stall.
+    ``backlog_rows`` counts the payments of a stall that had waited longer than ``silence`` when it
+    ended, however long they then took to land; a night without customers has none and is no stall.
     """
     # No such silence fits within one period, so only periods need to be put in order.
-    rows = landed.withColumn("period", period_number("processing_timestamp", silence))
-    periods = rows.groupBy("period").agg(
+    periods = landed.groupBy(period_number("processing_timestamp", silence)).agg(
         F.min("processing_timestamp").alias("resumed_at"),
         F.max("processing_timestamp").alias("last_landing"),
     )
-    silences = periods.withColumn(
-        "stopped_at", F.lag("last_landing").over(Window.orderBy("period"))
-    ).where(F.col("stopped_at") < shifted("resumed_at", -silence))
-    waited = (F.col("event_time") > F.col("stopped_at")) & (
-        F.col("event_time") < shifted("resumed_at", -silence)
+    stopped_at = F.lag("last_landing").over(Window.orderBy("resumed_at")).alias("stopped_at")
+    overdue = shifted("resumed_at", -silence)
+    silences = periods.select(stopped_at, "resumed_at").where(F.col("stopped_at") < overdue)
+    # Silences do not overlap, so there is at most one row per period of the calendar to broadcast.
+    spanned = F.sequence(period_number("stopped_at", silence), period_number(overdue, silence))
+    by_period = F.broadcast(silences.withColumn("period", F.explode(spanned)))
+    payments = timed(landed).withColumn("period", period_number("event_time", silence))
+    backlog = payments.join(by_period, "period").where(
+        (F.col("event_time") > F.col("stopped_at"))
+        & (F.col("event_time") < overdue)
+        & (F.col("processing_timestamp") >= F.col("resumed_at"))
     )
-    # There is at most one silence per period of the calendar to broadcast.
-    backlog = timed(rows.join(F.broadcast(silences), "period")).where(waited)
     return backlog.groupBy("stopped_at", "resumed_at").agg(F.count("*").alias("backlog_rows"))
 
 

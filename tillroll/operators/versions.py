@@ -1,13 +1,14 @@
 """From an append-only table to the current version of each transaction, and to its history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount
-from tillroll.functions.times import HOUR
+from tillroll.functions.money import amount, to_cent, total
+from tillroll.functions.times import HOUR, utc_date
 from tillroll.operators.messages import decode_messages
 from tillroll.operators.skew import BUSY_ROWS, is_busy, time_slice
-from tillroll.schema import FIELDS
+from tillroll.schema import FIELDS, SUCCESS, TRANSACTION, record
+from tillroll.session import stage
 
 ID = "id_transaction"
 CONTENT = tuple(name for name in FIELDS if name != ID)
@@ -122,3 +123,42 @@ def _slice_links(versions: DataFrame) -> DataFrame:
         (versions_so_far - F.col("last.position")).alias("offset"),
         F.min(first_change).over(later_slices).alias("next_change"),
     )
+
+
+def daily_corrections(
+    landed: DataFrame, messages: DataFrame, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """Per landing day, the rows that changed a transaction's status or amount, and by how much.
+
+    A message counts as landing when the broker took it. A busy id is followed hour by hour, and
+    then from the last row of each of its hours to the first of the next.
+    """
+    fields = record(*[TRANSACTION[name] for name in (ID, "statut", "montant")])
+    arriving = decode_messages(messages, fields, ["broker_timestamp"])
+    pooled = landed.select(F.col("processing_timestamp").alias("at"), *fields.names).union(arriving)
+    state = F.max(F.struct("statut", amount().alias("montant")))
+    states = stage(with_id(pooled).groupBy(ID, "at").agg(state.alias("new")))
+
+    busy = is_busy(states, [ID], busy_rows)
+    sliced = states.withColumn("slice", time_slice(busy, "at", HOUR))
+    previous = F.lag("new").over(Window.partitionBy(ID, "slice").orderBy("at"))
+    within_slices = sliced.select(ID, "at", "new", previous.alias("old"))
+    ends = sliced.where(busy).groupBy(ID, "slice").agg(
+        F.min(F.struct("at", "new")).alias("first"), F.max_by("new", "at").alias("last")
+    )
+    carried_over = F.lag("last").over(Window.partitionBy(ID).orderBy("slice"))
+    steps = within_slices.union(ends.select(ID, "first.*", carried_over))
+
+    old, new = F.col("old"), F.col("new")
+
+    def paid(state: Column) -> Column:
+        return F.when(state.statut == SUCCESS, state.montant)
+
+    return steps.where(old != new).groupBy(utc_date("at").alias("correction_date")).agg(
+        F.count("*").alias("corrections"),
+        F.count_distinct(ID).alias("corrected_ids"),
+        F.count_if(~new.statut.eqNullSafe(old.statut)).alias("status_changes"),
+        F.count_if(~new.montant.eqNullSafe(old.montant)).alias("amount_changes"),
+        to_cent(total(new.montant) - total(old.montant)).alias("revenue_change"),
+        to_cent(total(paid(new)) - total(paid(old))).alias("paid_change"),
+    )

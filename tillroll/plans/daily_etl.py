@@ -11,18 +11,19 @@ from tillroll.operators import gate
 from tillroll.operators.coverage import attempts_by_day
 from tillroll.operators.days import days_of, on_days
 from tillroll.operators.enrich import enrich
-from tillroll.operators.extract_files import UNREADABLE, file_date, file_records, inspect_files
+from tillroll.operators.extract_files import UNREADABLE, ledger_of, parse_files, records_of
 from tillroll.operators.metrics import FIGURES, METHOD, counters, kpis_of_tallies, summed_counters
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, concurrently, stage
 from tillroll.sources.extracts import clean_csv, raw_json, write_clean, write_raw
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, replace_days
 
 
 class DailyEtl:
     """The daily job and its outputs under one folder.
 
     A run handles any number of days at once and replaces the outputs of those days only. The
-    clean CSV is written before the gate, so a day that fails can be inspected.
+    clean CSV is written before the gate, so a day that fails can be inspected. Every day's gate
+    result and figures are kept in ``summaries``.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class DailyEtl:
         self.raw = raw_json(spark, f"{root}/raw")
         self.clean = clean_csv(spark, f"{root}/clean")
         self.violations = Table(spark, f"{root}/violations", "ds")
+        self.summaries = Table(spark, f"{root}/summaries", summary=True)
         self.quarantine = Table(spark, f"{root}/quarantine", "ds")
         self.unreadable_files = Table(spark, f"{root}/unreadable_files", "ds")
 
@@ -53,8 +55,7 @@ class DailyEtl:
         """Process one day, and raise ``QualityGateError`` if it fails the gate or has no rows."""
         summary = self.run(on_days(transactions, [ds]), [ds])
         if summary.where("gate_passed").isEmpty():
-            measured = gate.measure(self.clean.read([ds]), self.rules)
-            gate.enforce(gate.violations(measured, self.rules))
+            gate.enforce(gate.check(self.clean.read([ds]), self.rules))
         return summary
 
     def run_from_files(self, files: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ class DailyEtl:
 
         A day with an unreadable file is incomplete: the file is reported and the day gets no CSV.
         """
-        dated = files.withColumn("ds", file_date()).where(F.col("ds").isNotNull())
-        ledger = checkpoint(inspect_files(dated))
+        dated = stage(parse_files(files).where(F.col("ds").isNotNull()))
+        ledger = ledger_of(dated)
         unreadable = F.col("outcome") == UNREADABLE
         deliveries = ledger.groupBy("ds").agg(
             F.count("*").alias("file_count"),
@@ -74,7 +75,7 @@ class DailyEtl:
         self.unreadable_files.replace(ledger.where(unreadable).select("ds", "file_path"), days)
 
         readable = on_days(dated, days_of(deliveries.where(F.col("unreadable_files") == 0)))
-        summary = self.process(file_records(readable), days)
+        summary = self.process(records_of(readable), days)
         outcome = (
             F.when(F.col("unreadable_files") > 0, UNREADABLE)
             .when(F.col("gate_passed"), "PASSED")
@@ -100,12 +101,12 @@ class DailyEtl:
     def rerun_without_offenders(self, transactions: DataFrame, summary: DataFrame) -> DataFrame:
         """Quarantine the rows that offend a rule, and process their days again without them.
 
-        Takes the ``summary`` of the first run, and returns the state of each of its days now.
+        Takes the ``summary`` of the first run, and describes each of its days as stored now.
         """
         offends = gate.is_offending(self.rules)
         days = self.quarantine.replace(transactions.where(offends))
-        rerun = self.process(on_days(transactions, days).where(~offends), days)
-        stored = summary.where(~F.col("ds").isin(days)).unionByName(rerun)
+        self.process(on_days(transactions, days).where(~offends), days)
+        stored = self._summarise(self._measure(self.clean.read()))
         delivered = summary.select("ds", F.col("total_transactions").alias("delivered"))
         stored_rows = F.coalesce("total_transactions", F.lit(0))
         return delivered.join(stored, "ds", "left").select(
@@ -123,12 +124,17 @@ class DailyEtl:
         """Like ``run``, for transactions that are stored already and need no raw stage."""
         written = write_clean(enrich(transactions, self.now), self.clean, days, arranged=arranged)
         # One scan of the files as written serves the gate, its report and the figures.
-        stored = self.clean.read(written.days)
-        measured = checkpoint(gate.measure(stored, self.rules, ["ds", METHOD], counters()))
-        self.violations.replace(
-            gate.violations(measured, self.rules, ["ds"]), [*days, *written.days]
+        measured = checkpoint(self._measure(self.clean.read(written.days)))
+        revised = [*map(str, days), *written.days]
+        concurrently(
+            measured.sparkSession,
+            lambda: self.violations.replace(gate.violations(measured, self.rules, ["ds"]), revised),
+            lambda: replace_days(self.summaries, self._summarise(measured), revised),
         )
-        return self._summarise(measured)
+        return on_days(self.summaries.read(), written.days)
+
+    def _measure(self, stored: DataFrame) -> DataFrame:
+        return gate.measure(stored, self.rules, ["ds", METHOD], counters())
 
     def _summarise(self, measured: DataFrame) -> DataFrame:
         rule_counts = [F.sum(rule.count_column).alias(rule.count_column) for rule in self.rules]

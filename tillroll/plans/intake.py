@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.extract_files import file_records, inspect_files, is_rejected
+from tillroll.operators.extract_files import is_rejected, ledger_of, parse_files, records_of
 from tillroll.operators.validation import split_valid
+from tillroll.session import stage
 from tillroll.sources.tables import Table
 
 
 def read_extract_files(files: DataFrame, rejected: Table) -> DataFrame:
     """The records of the accepted files. Stray and unreadable files are listed in ``rejected``."""
-    rejected.replace(inspect_files(files).where(is_rejected()).drop("record_count"))
-    return file_records(files)
+    parsed = stage(parse_files(files))
+    rejected.replace(ledger_of(parsed).where(is_rejected()).drop("record_count"))
+    return records_of(parsed)
 
 
 def quarantine_invalid_rows(transactions: DataFrame, valid: Table, quarantine: Table) -> None:

@@ -8,10 +8,6 @@ from tillroll.operators.versions import ID, latest_messages, latest_rows, merge_
 from tillroll.sources.tables import Table
 
 
-class RowCountMismatch(RuntimeError):
-    """A rewritten table does not hold as many rows as its source."""
-
-
 def deduplicate(landed: DataFrame, current: Table, quarantine: Table) -> None:
     """Store the latest row of each id, and set the rows without an id aside."""
     current.replace(latest_rows(landed))
@@ -27,8 +23,6 @@ def merge_messages(messages: DataFrame, current: Table) -> None:
 
 
 def compact(landed: DataFrame, compacted: Table) -> None:
-    """Copy the landed rows into large files by event day, and check that none went missing."""
-    days = compacted.replace(batch_by_event_day(landed, compacted.partition))
-    before, after = landed.count(), compacted.read(days).count()
-    if before != after:
-        raise RowCountMismatch(f"{compacted.path} holds {after} rows where {before} were expected")
+    """Copy the landed rows into large files by event day. The copy counts only if it is whole."""
+    by_day = batch_by_event_day(landed, compacted.partition)
+    compacted.replace(by_day, expected_rows=landed.count())

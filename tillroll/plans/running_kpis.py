@@ -42,18 +42,16 @@ class RunningKpis:
             return
         by = ["part", self.period]
         last_increment = F.max("last_increment").alias("last_increment")
-
-        def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new)
-            return both.groupBy(*by, METHOD).agg(*summed_counters(), last_increment)
-
         was_in_step = self.tallies.position() == self.figures.position()
         touched = None
         if not self.tallies.has_reached(position):
-            tallies = tally_by_method(transactions, [self.period]).withColumns(
-                {"part": self.partition, "last_increment": F.lit(self.tallies.version() + 1)}
-            )
-            touched = self.tallies.merge(checkpoint(tallies), add_up, position=position)
+            increment = self.tallies.version() + 1
+            place = {"part": self.partition, "last_increment": F.lit(increment)}
+            tallies = checkpoint(tally_by_method(transactions, [self.period]).withColumns(place))
+            if increment > 1:
+                both = tallies.unionByName(self.tallies.read(self.tallies.partitions_of(tallies)))
+                tallies = both.groupBy(*by, METHOD).agg(*summed_counters(), last_increment)
+            touched = self.tallies.replace(tallies, position=position)
         # After a crash between the two writes it is not known which figures are behind.
         behind = self.tallies.read(touched if was_in_step else None)
         figures = kpis_of_tallies(behind, by, [last_increment]).select(*by, *KPIS, "last_increment")

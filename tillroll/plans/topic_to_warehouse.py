@@ -4,25 +4,34 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType
 
 from tillroll.functions import money
+from tillroll.functions.predicates import is_one_of
 from tillroll.operators import gate
-from tillroll.operators.days import days_of, with_daily_totals
+from tillroll.operators.days import days_of, on_days, with_daily_totals
 from tillroll.operators.enrich import batch_by_event_day, enrich
 from tillroll.operators.messages import decode_messages, stamp_ingest
 from tillroll.operators.metrics import counters, report_of_tallies, summed_counters
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, is_loaded, route
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import checkpoint
-from tillroll.sources.tables import Table
-from tillroll.streaming.sinks import append_stream
+from tillroll.schema import LANDED, record
+from tillroll.session import checkpoint, concurrently
+from tillroll.sources.tables import Table, replace_days
+from tillroll.streaming.sinks import fold_stream
+
+LANDED_BY_DAY = record(*LANDED, streamed=BooleanType(), ds=DateType())
+
+# A day's rows and records in the warehouse stand for as long as all of this stays the same.
+VERDICT = ["ds", "total_rows", "streamed_rows", "outcome", "anomaly_count", "severity", "reason"]
 
 
 class TopicToWarehouse:
     """The landed table, the warehouse and the reports on them, under one folder.
 
     A day is BLOCKED if it fails the gate; otherwise routing decides whether it is LOADED or
-    ALERTED. Each run resumes the stream and rewrites only the days that have gained rows.
+    ALERTED. Each run resumes the stream, and reads and rewrites only the days that have gained
+    rows or that a changed policy judges otherwise. A run that fails is finished by the next.
     """
 
     def __init__(
@@ -36,46 +45,52 @@ class TopicToWarehouse:
         self.policy = policy
         self.now = now
         self.rules = gate.default_rules()
+        self.landed = Table(spark, f"{root}/landed", "ds", LANDED_BY_DAY)
+        self.tallies = Table(spark, f"{root}/tallies/above-{float(policy.anomaly_above)}")
         self.warehouse = Warehouse(spark, f"{root}/warehouse", now)
         self.violations = Table(spark, f"{root}/violations")
-        self.outcomes = Table(spark, f"{root}/outcomes")
+        self.outcomes = Table(spark, f"{root}/outcomes", summary=True)
 
     def run(self, messages: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """Process the available messages and return one row per event day.
 
         ``history`` is a stream of rows that landed earlier; they are copied in once.
         """
-        landed = self._ingest(messages, history)
-        streamed_rows = F.count_if("streamed").alias("streamed_rows")
-        tally = [*counters(self.policy.anomaly_above), streamed_rows]
-        measured = checkpoint(gate.measure(landed, self.rules, ["ds"], tally))
+        self._ingest(messages, history)
+        measured = self._measure()
         judged = checkpoint(self._judge(measured))
-
-        # Rows are only ever appended, so a day has changed if and only if its count has.
-        changed = judged
-        if self.outcomes.version():
-            done = self.outcomes.read().select("ds", F.col("total_rows").alias("rows_done"))
-            changed = with_daily_totals(judged, done).where("total_rows != rows_done")
-        enriched = enrich(landed.drop("streamed"), self.now)
-        self.warehouse.store(enriched, changed.where("rules_violated = 0"), days_of(changed))
-        self.violations.replace(gate.violations(measured, self.rules, ["ds"]))
-        self.outcomes.replace(judged.select("ds", "total_rows", "streamed_rows", "outcome"))
+        changed = judged.select(VERDICT)
+        if has_run := self.outcomes.version():
+            changed = changed.subtract(self.outcomes.read().select(VERDICT))
+        if (days := days_of(changed)) or not has_run:
+            self._revise(days, on_days(judged, days), measured)
         return self.report()
 
     def report(self) -> DataFrame:
         """Each day's outcome, with its rows and tax-inclusive total in the warehouse as stored."""
-        loaded = self.warehouse.rows.read().groupBy("ds").agg(
-            F.count("*").alias("loaded_rows"),
-            money.total(F.col("montant_ttc")).cast("double").alias("loaded_ttc"),
-        )
-        return with_daily_totals(self.outcomes.read(), loaded)
+        return self.outcomes.read().select(*VERDICT[:4], "loaded_rows", "loaded_ttc")
+
+    def _ingest(self, messages: DataFrame, history: DataFrame | None) -> None:
+        def land(batch: DataFrame, number: int) -> None:
+            self.landed.append(batch, position=number)
 
-    def _ingest(self, messages: DataFrame, history: DataFrame | None) -> DataFrame:
         rows = stamp_ingest(decode_messages(messages)).withColumn("streamed", F.lit(True))
         if history is not None:
             rows = history.withColumn("streamed", F.lit(False)).unionByName(rows)
-        rows = batch_by_event_day(rows.withColumn("user_id", F.col("user_id").cast("long")))
-        return append_stream(rows, f"{self.root}/landed", f"{self.root}/checkpoint")
+        fold_stream(batch_by_event_day(rows), land, self.landed, f"{self.root}/checkpoint")
+
+    def _measure(self) -> DataFrame:
+        """The tallies of all days, of which only those that have gained rows are taken anew."""
+        version, tallied = self.landed.version(), self.tallies.position()
+        if tallied != version:
+            stale = self.landed.partitions_since(tallied or 0)
+            streamed_rows = F.count_if("streamed").alias("streamed_rows")
+            tally = [*counters(self.policy.anomaly_above), streamed_rows]
+            measured = gate.measure(self.landed.read(stale), self.rules, ["ds"], tally)
+            if tallied is not None:
+                measured = measured.unionByName(self.tallies.read().where(~is_one_of("ds", stale)))
+            self.tallies.replace(measured, position=version)
+        return self.tallies.read()
 
     def _judge(self, measured: DataFrame) -> DataFrame:
         daily = measured.groupBy("ds").agg(
@@ -89,3 +104,17 @@ class TopicToWarehouse:
             .otherwise("ALERTED")
         )
         return route(report_of_tallies(daily), self.policy).withColumn("outcome", outcome)
+
+    def _revise(self, days: list[str | None], judged: DataFrame, measured: DataFrame) -> None:
+        """The outcomes are stored last, as the mark that everything else agrees with them."""
+        enriched = enrich(self.landed.read(days).drop("streamed"), self.now)
+        concurrently(
+            judged.sparkSession,
+            lambda: self.warehouse.store(enriched, judged.where("rules_violated = 0"), days),
+            lambda: self.violations.replace(gate.violations(measured, self.rules, ["ds"])),
+        )
+        loaded = self.warehouse.rows.read(days).groupBy("ds").agg(
+            F.count("*").alias("loaded_rows"),
+            money.total(F.col("montant_ttc")).cast("double").alias("loaded_ttc"),
+        )
+        replace_days(self.outcomes, with_daily_totals(judged.select(VERDICT), loaded), days)

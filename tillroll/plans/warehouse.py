@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import routing
 from tillroll.operators.days import days_of, on_days
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy
-from tillroll.session import checkpoint
+from tillroll.session import checkpoint, concurrently
 from tillroll.sources.formats import JSON_LINES
 from tillroll.sources.tables import Table
 
@@ -19,13 +19,14 @@ class Warehouse:
     """The warehouse table, its JSON load records and the JSON alerts, under one folder.
 
     After a run a day has either its rows and a load record, or an alert, whatever it had before.
+    Records lie in ``day=`` folders and hold ``ds`` themselves, so a forwarded file names its day.
     """
 
     def __init__(self, spark: SparkSession, root: str, now: datetime | None = None):
         self.now = now
         self.rows = Table(spark, f"{root}/transactions", "ds")
-        self.loads = Table(spark, f"{root}/loads", "ds", file_format=JSON_LINES, summary=True)
-        self.alerts = Table(spark, f"{root}/alerts", "ds", file_format=JSON_LINES, summary=True)
+        self.loads = Table(spark, f"{root}/loads", "day", file_format=JSON_LINES, summary=True)
+        self.alerts = Table(spark, f"{root}/alerts", "day", file_format=JSON_LINES, summary=True)
 
     def route(
         self,
@@ -41,18 +42,22 @@ class Warehouse:
 
     def store(self, transactions: DataFrame, routed: DataFrame, days: Collection) -> None:
         """Make all three outputs reflect ``routed``; ``days`` that it lacks are withdrawn."""
-        self.load_rows(transactions, routed, days)
-        self.record_loads(routed, days)
-        self.record_alerts(routed, days)
+        concurrently(
+            routed.sparkSession,
+            lambda: self.load_rows(transactions, routed, days),
+            lambda: self.record_loads(routed, days),
+            lambda: self.record_alerts(routed, days),
+        )
 
     def load_rows(self, transactions: DataFrame, routed: DataFrame, days: Collection = ()) -> None:
         self.rows.replace(routing.admitted_rows(transactions, routed), days)
 
     def record_loads(self, routed: DataFrame, days: Collection = ()) -> None:
-        self.loads.replace(routing.load_records(routed, self.now), days)
+        records = routing.load_records(routed, self.now)
+        self.loads.replace(records.withColumn("day", F.col("ds")), days)
 
     def record_alerts(self, routed: DataFrame, days: Collection = ()) -> None:
-        self.alerts.replace(routing.alerts(routed, self.now), days)
+        self.alerts.replace(routing.alerts(routed, self.now).withColumn("day", F.col("ds")), days)
 
     def inventory(self) -> DataFrame:
         """What is stored for each day: its warehouse rows, load records and alert records."""

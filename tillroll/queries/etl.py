@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.enrich import enrich
 from tillroll.operators.extract_files import delivery_audit
 from tillroll.operators.metrics import KPIS
+from tillroll.plans.daily_close import DailyClose
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.plans.intake import read_extract_files
 from tillroll.queries import sql
@@ -137,3 +138,28 @@ DAILY_ETL_RERUN_SQL = f"""
     FROM (SELECT ds, CASE WHEN NOT {sql.INVALID_STATUS} THEN amount END AS kept FROM {sql.RAW})
     GROUP BY ds
 """
+
+
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close every calendar day, empty ones too, and return the stored record of each."""
+    job = DailyClose(spark, scratch_folder(spark, "daily-close"))
+    return job.close_all(raw_transactions(spark, data_dir))
+
+
+DAILY_CLOSE_SQL = f"""
+    WITH calendar AS (
+        SELECT CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds
+        FROM raw_transactions
+    ), gated AS (
+        SELECT ds, count(amount) < count(*) AS has_missing,
+            bool_or({sql.INVALID_STATUS}) AS has_invalid, {sql.GATED_FIGURES}
+        FROM {sql.RAW} GROUP BY ds
+    ), routed AS (SELECT ds, total_rows, severity FROM {sql.routed("ds", sql.RAW)})
+    SELECT ds, coalesce(total_rows, 0) AS total_transactions,
+        total_transactions BETWEEN 100 AND 500 AS in_range,
+        nullif(concat_ws(',', if(total_transactions < 10, 'VOLUME', NULL),
+            if(has_missing, 'NULLS', NULL), if(has_invalid, 'STATUT', NULL)), '') AS violations,
+        total_revenue, avg_montant, success_rate_pct, top_payment_method,
+        if(total_rows IS NULL, 'HIGH', severity) AS severity
+    FROM calendar LEFT JOIN gated USING (ds) LEFT JOIN routed USING (ds)
+"""

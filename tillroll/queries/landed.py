@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import latency, versions
+from tillroll.operators.repairs import standardise
 from tillroll.plans.landed import compact, deduplicate, merge_messages
 from tillroll.plans.running_kpis import daily_kpis, refresh_daily_kpis
 from tillroll.queries import sql
@@ -107,6 +108,69 @@ TRANSACTION_HISTORY_SQL = f"""
 """
 
 
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the changes to transactions that had already landed, and their effect on revenue."""
+    landed, messages = landed_transactions(spark, data_dir), topic_messages(spark, data_dir)
+    return versions.daily_corrections(landed, messages)
+
+
+TRANSACTION_CORRECTIONS_SQL = f"""
+    WITH states AS (
+        SELECT *, coalesce(amount, 0) AS revenue, if(statut = 'SUCCESS', revenue, 0) AS paid
+        FROM (
+            SELECT id_transaction, statut, amount, processing_timestamp AS landed FROM {sql.LANDED}
+            UNION ALL SELECT id_transaction, statut, amount, broker_timestamp FROM {sql.MESSAGES})
+        WHERE id_transaction NOTNULL
+        QUALIFY row_number() OVER (
+            PARTITION BY id_transaction, landed ORDER BY statut DESC, amount DESC) = 1
+    )
+    SELECT CAST(new.landed AS DATE) AS correction_date, count(*) AS corrections,
+        count(DISTINCT new.id_transaction) AS corrected_ids,
+        count(*) FILTER (new.statut IS DISTINCT FROM old.statut) AS status_changes,
+        count(*) FILTER (new.amount IS DISTINCT FROM old.amount) AS amount_changes,
+        {sql.revenue("new.revenue - old.revenue")} AS revenue_change,
+        {sql.revenue("new.paid - old.paid")} AS paid_change
+    FROM states AS new ASOF JOIN states AS old
+        ON new.id_transaction = old.id_transaction AND new.landed > old.landed
+    WHERE (new.statut, new.amount) IS DISTINCT FROM (old.statut, old.amount) GROUP BY 1
+"""
+
+
+def standardise_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the landed rows in their documented spellings, with what was changed."""
+    standardised = Table(spark, scratch_folder(spark, "standardised"))
+    standardised.replace(standardise(landed_transactions(spark, data_dir)))
+    return standardised.read()
+
+
+def _respelled(column: str, spellings: str) -> str:
+    letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ' || chr(160), 'abcdefghijklmnopqrstuvwxyz '"
+    loosely = f"trim(translate({column}, {letters}), ' ')"
+    return f"coalesce([one FOR one IN {spellings} IF lower(one) = {loosely}][1], {column})"
+
+
+STANDARDISE_TRANSACTIONS_SQL = rf"""
+    SELECT id AS id_transaction, user_id, {sql.NAN_AS_NULL} AS montant, method AS methode_paiement,
+        status AS statut, event_timestamp, processing_timestamp,
+        coalesce(event_time, other_time) AS event_time,
+        nullif(concat_ws(',', if(id <> id_transaction, 'ID', NULL),
+            if(isnan(montant), 'AMOUNT', NULL), if(method <> methode_paiement, 'METHOD', NULL),
+            if(status <> statut, 'STATUS', NULL),
+            if(other_time NOTNULL, 'TIME', NULL)), '') AS changes
+    FROM (
+        SELECT *,
+            if(lower(id_transaction) SIMILAR TO '[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}',
+                lower(id_transaction), id_transaction) AS id,
+            {_respelled("methode_paiement", "['Carte Bancaire', 'PayPal', 'Virement']")} AS method,
+            {_respelled("statut", "['SUCCESS', 'FAILED']")} AS status,
+            CASE WHEN event_timestamp SIMILAR TO '\d{{13}}'
+                THEN epoch_ms(CAST(event_timestamp AS BIGINT))
+                WHEN event_timestamp SIMILAR TO '\d\d/\d\d/\d{{4}} \d\d:\d\d'
+                THEN try_strptime(event_timestamp, '%d/%m/%Y %H:%M') END AS other_time
+        FROM {sql.LANDED})
+"""
+
+
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long payments took from their event time to the landed table."""
     return latency.ingest_latency(landed_transactions(spark, data_dir))
@@ -138,6 +202,6 @@ CONSUMER_STALLS_SQL = f"""
     )
     SELECT stopped_at, resumed_at, count(*) AS backlog_rows
     FROM silences
-    JOIN landed ON date_trunc('hour', processing_timestamp) = date_trunc('hour', resumed_at)
+    JOIN landed ON processing_timestamp >= resumed_at
     WHERE event_time > stopped_at AND event_time < resumed_at - INTERVAL 1 HOUR GROUP BY 1, 2
 """

@@ -18,11 +18,11 @@ def _interpreted(rows: str) -> str:
         FROM {rows})"""
 
 
-def _as_json(text: str, kind: str) -> str:
+def as_json(text: str, kind: str) -> str:
     return f"CASE WHEN try(json_type({text})) = '{kind}' THEN CAST({text} AS JSON) END"
 
 
-_DECODED = """
+DECODED = """
     body ->> 'id_transaction' AS id_transaction,
     CASE WHEN json_type(body, 'user_id') IN ('BIGINT', 'UBIGINT')
         THEN TRY_CAST(body ->> 'user_id' AS INTEGER) END AS user_id,
@@ -39,23 +39,23 @@ LANDED = _interpreted(f"""(
     FROM landed_transactions)""")
 
 MESSAGES = _interpreted(f"""(
-    SELECT *, {_DECODED}
+    SELECT *, {DECODED}
     FROM (
         SELECT * REPLACE ({utc("broker_timestamp")} AS broker_timestamp),
-            {_as_json("try(decode(msg_value))", "OBJECT")} AS body
+            {as_json("try(decode(msg_value))", "OBJECT")} AS body
         FROM topic_messages))""")
 
 FILES = rf"""(
     SELECT file_path, {utc("modified_at")} AS modified_at,
         TRY_CAST(regexp_extract(file_path, '(^|/)raw_transactions_(\d{{4}}-\d\d-\d\d)\.json$', 2)
             AS DATE) AS ds,
-        json_extract({_as_json("file_text", "ARRAY")}, '$[*]') AS elements
+        json_extract({as_json("file_text", "ARRAY")}, '$[*]') AS elements
     FROM raw_files)"""
 
 FILE_RECORDS = _interpreted(f"""(
-    SELECT file_path, ds, {_DECODED}
+    SELECT file_path, ds, {DECODED}
     FROM (
-        SELECT *, {_as_json("element", "OBJECT")} AS body
+        SELECT *, {as_json("element", "OBJECT")} AS body
         FROM (SELECT file_path, ds, unnest(elements) AS element FROM {FILES} WHERE ds NOTNULL)))""")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql.types import StringType
 
 from tillroll.operators.messages import decode_messages
 from tillroll.queries import sql
-from tillroll.schema import TRANSACTION, record
+from tillroll.schema import FIELDS, TRANSACTION, record
 from tillroll.session import scratch_folder
 from tillroll.sources.inputs import file_stream, landed_transactions, message_stream
 from tillroll.sources.topics import FolderTopic
 from tillroll.streaming import customers, feeds, hourly, triage
+from tillroll.streaming.closed_hours import publish_closed_hours
 from tillroll.streaming.file_arrivals import load_arriving_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import POSITION, LandingZone, ingest
@@ -64,6 +65,55 @@ STREAM_DEAD_LETTERS_SQL = f"""
 """
 
 
+def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the dead letters that simple repairs make whole, and report on every dead letter."""
+    root = scratch_folder(spark, "repairs")
+    landed, still_dead = triage.recover_dead_letters(message_stream(spark, data_dir), root)
+    return landed.union(still_dead).select(*POSITION, *FIELDS, "repairs", "recovered")
+
+
+_IS_INCOMPLETE = " OR ".join([*[f"{name} IS NULL" for name in FIELDS], "isnan(montant)"])
+_IS_RENAMED = " OR ".join(
+    f"NOT json_exists(object, '{name}') AND json_exists(object, '{name.upper()}')"
+    for name in FIELDS
+)
+_RENAMED = ", ".join(
+    f"'{name}', json_extract(object, if(json_exists(object, '{name}'), '{name}', '{name.upper()}'))"
+    for name in FIELDS
+)
+
+DEAD_LETTER_REPAIR_SQL = rf"""
+    WITH dead AS (
+        SELECT msg_partition, msg_offset, body,
+            {sql.as_json("try(decode(msg_value))", "ARRAY")} AS list
+        FROM {sql.MESSAGES} WHERE {_IS_INCOMPLETE}
+    ), unwrapped AS (
+        SELECT msg_partition, msg_offset,
+            json_array_length(list) = 1 AND json_type(list, '$[0]') = 'OBJECT' AS is_unwrapped,
+            CASE WHEN is_unwrapped THEN json_extract(list, '$[0]') ELSE body END AS object
+        FROM dead
+    ), renamed AS (
+        SELECT *, {_IS_RENAMED} AS is_renamed, json_object({_RENAMED}) AS body FROM unwrapped
+    ), decoded AS (
+        SELECT *, {sql.DECODED},
+            TRY_CAST(regexp_extract(json_extract(body, 'user_id'), '^"(-?\d+)"$', 1) AS INTEGER)
+                AS quoted_user,
+            TRY_CAST(replace(regexp_extract(json_extract(body, 'montant'),
+                '^"(-?\d+([.,]\d\d?)?)"$', 1), ',', '.') AS DOUBLE) AS quoted_amount
+        FROM renamed
+    ), unquoted AS (
+        SELECT * REPLACE (
+            coalesce(user_id, quoted_user) AS user_id, coalesce(montant, quoted_amount) AS montant)
+        FROM decoded
+    )
+    SELECT msg_partition, msg_offset, {sql.FIELDS},
+        nullif(concat_ws(',', if(is_unwrapped, 'UNWRAP', NULL), if(is_renamed, 'RENAME', NULL),
+            if(coalesce(quoted_user, quoted_amount) NOTNULL, 'UNQUOTE', NULL)), '') AS repairs,
+        NOT ({_IS_INCOMPLETE}) AS recovered
+    FROM unquoted
+"""
+
+
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land on-time messages, and return the side table of late ones and wrong clocks."""
     tables = triage.divert_untimely(
@@ -173,7 +223,32 @@ STREAM_HOURLY_KPIS_SQL = f"""
 def stream_bounded_lateness_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's figures, published for good an hour after its end, and the messages dropped."""
     root = scratch_folder(spark, "closed-hours")
-    return hourly.publish_closed_hours(message_stream(spark, data_dir), root)
+    return publish_closed_hours(message_stream(spark, data_dir), root)
+
+
+STREAM_BOUNDED_LATENESS_KPIS_SQL = f"""
+    WITH judged AS (
+        SELECT *, CASE WHEN event_time IS NULL THEN 'NO_TIME'
+            WHEN event_time > broker_timestamp + INTERVAL 5 MINUTES THEN 'AHEAD'
+            WHEN broker_timestamp >= date_trunc('hour', event_time) + INTERVAL 2 HOURS THEN 'LATE'
+            END AS verdict,
+            date_trunc('hour', if(verdict IS NULL, event_time, broker_timestamp)) AS hour_start
+        FROM {sql.MESSAGES}
+    ), counted AS (
+        SELECT hour_start, {sql.KPIS} FROM judged WHERE verdict IS NULL GROUP BY 1
+    ), dropped AS (
+        SELECT hour_start, count(*) FILTER (verdict = 'LATE') AS dropped_late,
+            count(*) FILTER (verdict = 'AHEAD') AS dropped_ahead,
+            count(*) FILTER (verdict = 'NO_TIME') AS dropped_no_time
+        FROM judged GROUP BY 1
+    )
+    SELECT hour_start, coalesce(total_transactions, 0) AS total_transactions,
+        coalesce(total_revenue, 0) AS total_revenue, avg_montant,
+        coalesce(success_rate_pct, 0) AS success_rate_pct, top_payment_method,
+        dropped_late, dropped_ahead, dropped_no_time, CAST(0 AS BIGINT) AS dropped_overtaken,
+        hour_start + INTERVAL 130 MINUTES <= (SELECT max(broker_timestamp) FROM judged) AS is_final
+    FROM dropped LEFT JOIN counted USING (hour_start)
+"""
 
 
 def stream_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Collection
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount
 from tillroll.schema import CLEAN, RAW
+from tillroll.sources.folders import listed_files
 from tillroll.sources.formats import CSV, JSON_LINES
 from tillroll.sources.tables import Table
 
@@ -62,15 +62,30 @@ def write_clean(
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files under a folder as rows of the ``EXTRACT_FILE`` schema."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    # Spark lists a file of zero bytes but gives no row for it, which would hide a failed upload.
-    names = [(unquote(uri).replace("file:///", "file:/", 1),) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(names, "path string").join(files, "path", "left_anti")
-    return _as_extract_files(files.unionByName(empty, allowMissingColumns=True))
+    files = _binary_files(spark, path)
+    return _as_extract_files(files).unionByName(_empty_files(files))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes under a folder, as rows of the ``EXTRACT_FILE`` schema."""
+    return _empty_files(_binary_files(spark, path))
+
+
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of zero bytes but gives no row for it, which hides a failed upload."""
+    unescaped = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(unescaped, "^file:///", "file:/")
+    names = listed_files(files).select(path.alias("path"))
+    without_rows = names.join(files.select("path"), "path", "left_anti")
+    return _as_extract_files(files.limit(0).unionByName(without_rows, allowMissingColumns=True))
 
 
 def watch_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files that arrive under a folder, as a stream. Files of zero bytes go unnoticed."""
+    """The files that arrive under a folder, as a stream. It lacks the ``empty_files``."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     return _as_extract_files(reader.load(path, recursiveFileLookup=True))
 

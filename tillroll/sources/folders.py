@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -30,9 +30,12 @@ class Folder:
         """The names in the folder that match a pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of the files that match a pattern, by their URI."""
+        return {one.getPath().toUri().toString(): one.getLen() for one in self._matches(pattern)}
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))
@@ -55,3 +58,12 @@ class Folder:
 
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._hadoop_path(self._path, pattern)) or []
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a source, without a copy in Python."""
+    spark = source.sparkSession
+    jvm = spark.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")

@@ -1,37 +1,43 @@
-"""Output tables that a rerun can revise without deleting or overwriting a file.
+"""Outputs that a rerun can revise without deleting a file, and that plain Spark reads correctly.
 
-Every write is an ordinary Spark write into a new folder, followed by a small index file that names
-the current folders of each partition::
+Every write is an ordinary Spark write into a new folder. It takes effect by a list of the current
+files, in the place and form in which Spark's streaming file sink keeps its own::
 
-    warehouse/write=w7c1e.../ds=2026-06-01/part-00000.parquet
-    warehouse/_index/0000000001.json
+    warehouse/write=w0000000001-7c1e.../ds=2026-06-01/part-00000.parquet
+    warehouse/_spark_metadata/9.compact
 
-Overwriting in place would not do: it keeps the old rows of a day that now has none, and a crash
-during a merge loses the rows that were being merged. Here a write that fails changes nothing.
-A table has one writer at a time.
+Spark's readers follow that list, so ``spark.read.parquet("warehouse")`` gives exactly the current
+rows, with the column ``write`` added. A write that fails changes nothing. A table has one writer
+at a time.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.predicates import is_one_of
 from tillroll.sources.folders import Folder
 from tillroll.sources.formats import PARQUET, FileFormat
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark takes every tenth file of a sink's log for a complete list, whose entries have these fields.
+LIST_INTERVAL = 10
+LIST_ENTRY = {"isDir": False, "blockReplication": 1, "blockSize": 2**27, "action": "add"}
+
 MAX_APPENDS = 200
 
 
-def _value(folder_name: str) -> str | None:
-    value = folder_name.partition("=")[2]
-    return None if value == NULL_PARTITION else value
+class RowCountMismatch(RuntimeError):
+    """A write does not hold as many rows as it should, and has not taken effect."""
 
 
 @dataclass(frozen=True)
@@ -51,17 +57,14 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows: all, or those of some partition values. Later writes leave them be."""
-        index = self._index()
-        if not (self.schema or index["schema"]):
+        if self.version():
+            schema = self.schema or StructType.fromJson(self._notes()["schema"])
+            rows = self._load(self.path, schema)
+            return rows if partitions is None else rows.where(is_one_of(self.partition, partitions))
+        if not self.schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = self.schema or StructType.fromJson(index["schema"])
-        names = index["folders"] if partitions is None else set(map(self._name, partitions))
-        paths = [f"{self.path}/{one}" for name in names for one in index["folders"].get(name, [])]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
-        return reader.schema(schema).load(paths, basePath=self.path).select(schema.names)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(nulls).limit(0)
 
     def replace(
         self,
@@ -70,6 +73,7 @@ class Table:
         *,
         position: int | None = None,
         arranged: bool = False,
+        expected_rows: int | None = None,
     ) -> list[str | None]:
         """Make ``rows`` the whole content of their partitions, and of ``partitions`` as well.
 
@@ -77,76 +81,67 @@ class Table:
         partition already are not shuffled. A ``position`` is stored in one step with the rows.
         Returns the partition values that were written.
         """
-        index = self._index()
-        written = self._write(rows, arranged)
-        withdrawn = set(map(self._name, partitions))
-        kept = {name: held for name, held in index["folders"].items() if name not in withdrawn}
-        self._publish(index, kept | written, rows, position)
-        return [_value(name) for name in written]
-
-    def append(self, rows: DataFrame, *, position: int | None = None) -> None:
-        """Add rows. A partition that many appends have scattered is then rewritten as one."""
-        index = self._index()
-        folders = dict(index["folders"])
-        for name, written in self._write(rows, arranged=False).items():
-            folders[name] = folders.get(name, []) + written
-        self._publish(index, folders, rows, position)
-        if scattered := [_value(name) for name, held in folders.items() if len(held) > MAX_APPENDS]:
-            self.replace(self.read(scattered))
-
-    def merge(
+        written = self._write(rows if arranged else self.arrange(rows), expected_rows)
+        values = list(dict.fromkeys(map(self._partition_of, written)))
+        gone = {*values, *[None if value is None else str(value) for value in partitions]}
+        kept = [file for file in self._files() if self._partition_of(file) not in gone]
+        self._publish(kept + written, rows, position)
+        return values
+
+    def append(
         self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        rows: DataFrame,
         *,
         position: int | None = None,
-    ) -> list[str | None]:
-        """Rewrite only the partitions that ``changes`` fall in, as ``combine(stored, changes)``."""
-        touched = self.partitions_of(changes)
-        stored = self.read(touched) if self.schema or self.version() else changes.limit(0)
-        return self.replace(combine(stored, changes), touched, position=position)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Put ``changes`` in place of the rows with their keys. A key must stay in one partition.
-
-        A change that fails ``keep`` just removes its key.
-        """
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            others = stored.alias("stored").join(changed.alias("changed"), same_key, "left_anti")
-            return others.unionByName(changed if keep is None else changed.where(keep))
-
-        self.merge(changes, combine)
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows. A partition that many appends have scattered is then condensed into one."""
+        files = self._files() + self._write(self.arrange(rows))
+        self._publish(files, rows, position)
+        writes = Counter({_folder_of(file): self._partition_of(file) for file in files}.values())
+        if scattered := [value for value, count in writes.items() if count > MAX_APPENDS]:
+            self.replace(condense(self.read(scattered if self.partition else None)), scattered)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files. A large partition is split over tasks."""
+        if not self.partition:
+            return rows.repartition(1) if self.summary else rows
         if self.summary:
             # Rebalancing would leave one task to create all the small files in turn.
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
-        return rows.hint("rebalance", self.partition) if self.partition else rows
+        return rows.hint("rebalance", self.partition)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partition values among ``rows``: at most the days of the calendar, or the buckets."""
         values = rows.select(self.partition).distinct()
         return [row[0] for row in values.select(F.col(self.partition).cast("string")).collect()]
 
+    def partitions_since(self, version: int) -> set[str | None]:
+        """The partition values that have been written to after a ``version``. Reads no rows."""
+        newer = [file for file in self._files() if _version_of(file) > version]
+        return set(map(self._partition_of, newer))
+
     def version(self) -> int:
-        """How many writes the table has had."""
-        return self._index()["version"]
+        """How many writes the table has had, found by bisection rather than by listing them."""
+        lists, version, step = self._folder("_spark_metadata"), 0, 1
+        while step:
+            if lists.has(_list_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
 
     def position(self) -> int | None:
         """How far into its input the table has got, such as the number of a micro-batch."""
-        return self._index()["position"]
+        return self._notes()["position"]
 
     def has_reached(self, position: int) -> bool:
         stored = self.position()
         return stored is not None and stored >= position
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
-        held = self._index()["folders"].values()
-        return sorted(f"{self.path}/{folder}" for folders in held for folder in folders)
+        """The folders that hold the current rows, for readers other than Spark."""
+        return sorted({f"{self.path}/{_folder_of(file)}" for file in self._files()})
 
     def superseded_folders(self) -> list[str]:
         """The folders that a retention job may expire while nothing is writing to the table."""
@@ -157,39 +152,78 @@ class Table:
             found.update([f"{folder}/{name}" for name in partitions] or [folder])
         return sorted(found.difference(self.current_folders()))
 
-    def _name(self, value: object) -> str:
-        return f"{self.partition}={NULL_PARTITION if value is None else value}"
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
-    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, list[str]]:
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        """The partition column comes from the folder names, of which there may be none."""
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        in_files = StructType([field for field in schema if field.name != self.partition])
+        rows = reader.schema(in_files).load(path)
+        if self.partition:
+            value = F.col(self.partition) if self.partition in rows.columns else F.lit(None)
+            rows = rows.withColumn(self.partition, value.cast(schema[self.partition].dataType))
+        return rows.select(schema.names)
+
+    def _partition_of(self, file: dict) -> str | None:
+        value = _folder_of(file).rpartition("=")[2]
+        return value if self.partition and value != NULL_PARTITION else None
+
+    def _write(self, rows: DataFrame, expected_rows: int | None = None) -> list[dict]:
         if self.schema:
             fields = self.schema.toNullable()
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
-        if not arranged:
-            rows = self.arrange(rows)
-        write = f"write=w{uuid.uuid4().hex}"
+        name = f"write=w{self.version() + 1:010d}-{uuid.uuid4().hex}"
         rows.write.format(self.file_format.name).save(
-            f"{self.path}/{write}", partitionBy=self.partition, **self.file_format.options
+            f"{self.path}/{name}", partitionBy=self.partition, **self.file_format.options
         )
-        return self._list(write)
-
-    def _list(self, write: str) -> dict[str, list[str]]:
-        if not self.partition:
-            return {"": [write]}
-        names = Folder(self.spark, f"{self.path}/{write}").names(self._name("*"))
-        return {name: [f"{write}/{name}"] for name in names}
-
-    def _index(self) -> dict:
-        folder = Folder(self.spark, f"{self.path}/_index")
-        if latest := folder.last_name("*.json"):
-            return json.loads(folder.read_text(latest))
-        return {"version": 0, "position": None, "schema": None, "folders": {}}
-
-    def _publish(self, last: dict, folders: dict, rows: DataFrame, position: int | None) -> None:
-        index = {
-            "version": last["version"] + 1,
-            "position": last["position"] if position is None else position,
+        if expected_rows is not None:
+            found = self._load(f"{self.path}/{name}", rows.schema).count()
+            if found != expected_rows:
+                raise RowCountMismatch(f"Wrote {found} rows to {self.path}, not {expected_rows}")
+        sizes = self._folder(name).sizes("*/part-*" if self.partition else "part-*")
+        entry = LIST_ENTRY | {"modificationTime": time.time_ns() // 10**6}
+        return [{"path": uri, "size": size} | entry for uri, size in sizes.items()]
+
+    def _files(self) -> list[dict]:
+        if not (version := self.version()):
+            return []
+        _, *entries = self._folder("_spark_metadata").read_text(_list_name(version)).splitlines()
+        return list(map(json.loads, entries))
+
+    def _notes(self) -> dict:
+        """Of several attempts at the current version, the last is the one that took effect."""
+        notes = self._folder(f"_notes/{self.version()}")
+        attempts = notes.names("*.json")
+        return json.loads(notes.read_text(attempts[-1])) if attempts else {"position": None}
+
+    def _publish(self, files: list[dict], rows: DataFrame, position: int | None) -> None:
+        version = self.version() + 1
+        noted = {
+            "position": self.position() if position is None else position,
             "schema": (self.schema or rows.schema).jsonValue(),
-            "folders": folders,
         }
-        name = f"{index['version']:010d}.json"
-        Folder(self.spark, f"{self.path}/_index").write_text(name, json.dumps(index, indent=1))
+        notes = self._folder(f"_notes/{version}")
+        notes.write_text(f"{len(notes.names('*.json')):06d}.json", json.dumps(noted))
+        listed = "\n".join(["v1", *map(json.dumps, files)])
+        self._folder("_spark_metadata").write_text(_list_name(version), listed)
+
+
+def _list_name(version: int) -> str:
+    return f"{version * LIST_INTERVAL - 1}.compact"
+
+
+def _folder_of(file: dict) -> str:
+    """A listed file's folder within its table."""
+    return "write=" + file["path"].rpartition("/write=")[2].rpartition("/")[0]
+
+
+def _version_of(file: dict) -> int:
+    return int(_folder_of(file).removeprefix("write=w").partition("-")[0])
+
+
+def replace_days(table: Table, rows: DataFrame, days: Collection) -> None:
+    """Revise some ``days`` of a small table without partitions, whose files thus hold ``ds``."""
+    if table.version():
+        rows = rows.unionByName(table.read().where(~is_one_of("ds", days)))
+    table.replace(rows)

@@ -75,7 +75,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A folder that stands in for a topic, with one subfolder per partition.
 
-    Only a broker can hand out offsets, so messages published here have none.
+    Only a broker can hand out offsets, so messages published here have none. On a stream they get
+    a negative stand-in from their place in their file, which tells equal messages apart.
     """
 
     path: str
@@ -85,7 +86,10 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, recursiveFileLookup=True)
+        messages = stream_parquet(spark, self.path, MESSAGE, recursiveFileLookup=True)
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        stand_in = -1 - F.shiftrightunsigned(place, 1)
+        return messages.withColumn("msg_offset", F.coalesce("msg_offset", stand_in))
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages; returns once they are all stored."""

@@ -25,9 +25,10 @@ from tillroll.operators.retries import (
 from tillroll.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
 from tillroll.operators.versions import ID, TOPIC_ORDER
 from tillroll.session import checkpoint
+from tillroll.sources.changes import ChangeLog
 from tillroll.sources.tables import Table
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import LARGE_STATE, fold_stream, upsert_stream
+from tillroll.streaming.sinks import LARGE_STATE, Follow, fold_stream, upsert_stream
 
 SESSION = f"""
     user_id int, session_start timestamp, session_end timestamp, attempts bigint, failed bigint,
@@ -40,7 +41,7 @@ FAILURE = """
 
 
 def track_users(
-    messages: DataFrame, root: str, *, buckets: int = 16, follow: bool = False
+    messages: DataFrame, root: str, *, buckets: int = 16, follow: Follow = False
 ) -> DataFrame:
     """Keep one row per customer with running totals and their latest payment.
 
@@ -69,36 +70,40 @@ def _days_touched(rows: DataFrame, start: Column, end: Column) -> list[str]:
 
 
 def track_sessions(
-    messages: DataFrame, root: str, *, gap: timedelta = SESSION_GAP, follow: bool = False
+    messages: DataFrame, root: str, *, gap: timedelta = SESSION_GAP, follow: Follow = False
 ) -> DataFrame:
     """Keep a table of each user's sessions, which new messages extend or join.
 
     The table is the state; Spark's own session window would send all of a busy user's messages to
     one task. A session is stored under the day on which it ends, or under no day if it lasts
-    longer than one. A micro-batch thus reads and rewrites only the days around its messages.
+    longer than one. A micro-batch thus reads only the days around its messages, and it writes only
+    the sessions that they change.
     """
-    sessions = Table(messages.sparkSession, f"{root}/table", "ds", StructType.fromDDL(SESSION))
+    schema, keys = StructType.fromDDL(SESSION), ["user_id", "session_start", "ds"]
+    sessions = ChangeLog(messages.sparkSession, f"{root}/table", "ds", schema, keys)
     start, end = F.col("session_start"), F.col("session_end")
     stored_under = F.when(end <= shifted(start, DAY), utc_date(end))
 
     def absorb(payments: DataFrame, batch_id: int) -> None:
         pieces = checkpoint(session_pieces(payments, gap))
         nearby = [None, *_days_touched(pieces, shifted(start, -gap), shifted(end, gap + DAY))]
-        merged = merge_sessions(sessions.read(nearby).drop("ds").unionByName(pieces), gap)
-        sessions.replace(merged.withColumn("ds", stored_under), nearby, position=batch_id)
+        before = sessions.read(nearby, only=pieces.select("user_id").distinct())
+        merged = merge_sessions(before.drop("ds").unionByName(pieces), gap)
+        sessions.revise(before, merged.withColumn("ds", stored_under), batch_id)
 
     payments = decode_messages(messages).drop(ID, "methode_paiement")
-    fold_stream(payments, absorb, sessions, f"{root}/checkpoint", follow=follow)
+    fold_stream(payments, absorb, sessions.log, f"{root}/checkpoint", follow=follow)
     return sessions.read().withColumn("paid_total", F.col("paid_total").cast("double")).drop("ds")
 
 
 def track_retries(
-    messages: DataFrame, root: str, *, within: timedelta = RETRY_WITHIN, follow: bool = False
+    messages: DataFrame, root: str, *, within: timedelta = RETRY_WITHIN, follow: Follow = False
 ) -> DataFrame:
     """Keep a table of every failed payment with the retry that recovered it, if there is one.
 
     Attempts are logged by event day. A micro-batch matches again only the purchases that it
-    touches, on the days that it touches, so either side of a match may arrive first.
+    touches, on the days that it touches, so either side of a match may arrive first. It writes
+    only the failures that are new or whose retry has changed.
     """
     spark = messages.sparkSession
     event_time = F.col("event_time")
@@ -106,7 +111,7 @@ def track_retries(
         *POSITION, *ATTEMPT, "statut", utc_date(event_time).alias("ds")
     )
     attempts = Table(spark, f"{root}/attempts", "ds", arriving.schema)
-    failures = Table(spark, f"{root}/failures", "ds", StructType.fromDDL(FAILURE))
+    failures = ChangeLog(spark, f"{root}/failures", "ds", StructType.fromDDL(FAILURE), POSITION)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(batch)
@@ -118,9 +123,8 @@ def track_retries(
             attempts.append(new, position=batch_id)
             nearby = nearby.unionByName(new)
         matched = on_days(match_retries(nearby, within), days)
-        others = failures.read(days).join(purchases, list(PURCHASE), "left_anti")
-        revised = others.unionByName(matched.withColumnRenamed("event_time", "failed_at"))
-        failures.replace(revised, days, position=batch_id)
+        before = failures.read(days, only=purchases)
+        failures.revise(before, matched.withColumnRenamed("event_time", "failed_at"), batch_id)
 
-    fold_stream(arriving, absorb, failures, f"{root}/checkpoint", follow=follow)
+    fold_stream(arriving, absorb, failures.log, f"{root}/checkpoint", follow=follow)
     return failures.read().drop("ds")

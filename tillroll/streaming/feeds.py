@@ -16,13 +16,13 @@ from tillroll.schema import TRANSACTION, record
 from tillroll.session import stage
 from tillroll.sources.topics import Topic
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import append_stream, run_stream
+from tillroll.streaming.sinks import Follow, append_stream, run_stream
 
 REVIEW_RECORD = record(*TRANSACTION, montant_ttc=DoubleType(), is_anomaly=BooleanType())
 
 
 def republish_high_values(
-    messages: DataFrame, review_topic: Topic, checkpoint: str, *, follow: bool = False
+    messages: DataFrame, review_topic: Topic, checkpoint: str, *, follow: Follow = False
 ) -> None:
     """Send every high-value transaction to a second topic, with tax and the anomaly flag added."""
     high_values = decode_messages(messages).where(is_high_value())
@@ -38,7 +38,7 @@ def flag_against_history(
     *,
     min_payments: int = 5,
     times_mean: int = 3,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """Append an alert for each payment above ``times_mean`` times its user's mean in the history.
 
@@ -65,7 +65,7 @@ def flag_against_history(
 
 
 def score_failure_risk(
-    messages: DataFrame, model: FailureRiskModel, root: str, *, follow: bool = False
+    messages: DataFrame, model: FailureRiskModel, root: str, *, follow: Follow = False
 ) -> DataFrame:
     """Append the probability of failure of every message that has an id."""
     payments = decode_messages(messages, keep=POSITION).where(F.col(ID).isNotNull())

@@ -2,11 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.extract_files import parse_files
-from tillroll.streaming.sinks import split_stream
+from tillroll.schema import EXTRACT_FILE
+from tillroll.sources.extracts import empty_files, watch_drop_folder
+from tillroll.sources.folders import Folder
+from tillroll.sources.inputs import stream_parquet
+from tillroll.streaming.sinks import Follow, passes, split_stream
 
 
 class Arrivals(NamedTuple):
@@ -14,7 +18,7 @@ class Arrivals(NamedTuple):
     ledger: DataFrame
 
 
-def load_arriving_files(files: DataFrame, root: str, *, follow: bool = False) -> Arrivals:
+def load_arriving_files(files: DataFrame, root: str, *, follow: Follow = False) -> Arrivals:
     """Append the records of each good file by day, and a ledger row for every file.
 
     A file's records and its ledger row are committed together, so a restart loads none twice.
@@ -45,3 +49,24 @@ def load_arriving_files(files: DataFrame, root: str, *, follow: bool = False) ->
         table("records").select("file_path", "ds", "record.*"),
         table("ledger").select("file_path", "file.*"),
     )
+
+
+def watch_files(
+    spark: SparkSession, drop_folder: str, root: str, *, follow: Follow = False
+) -> Arrivals:
+    """Load the files that arrive in a drop folder, with a ledger row for those of zero bytes too.
+
+    A stream gives no row for such a file, so each pass notes the new ones in a second input.
+    """
+    notices = f"{root}/empty_files"
+    if not Folder(spark, root).has("empty_files"):
+        Folder(spark, notices).create()
+    files = watch_drop_folder(spark, drop_folder)
+    files = files.union(stream_parquet(spark, notices, EXTRACT_FILE))
+    for _ in passes(follow):
+        noted = spark.read.schema(EXTRACT_FILE).parquet(notices)
+        unnoticed = empty_files(spark, drop_folder).join(noted, "file_path", "left_anti")
+        if not unnoticed.isEmpty():
+            unnoticed.write.parquet(notices, mode="append")
+        arrivals = load_arriving_files(files, root)
+    return arrivals

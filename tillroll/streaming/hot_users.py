@@ -10,7 +10,7 @@ from tillroll.operators.sketches import keep_frequent
 from tillroll.schema import TRANSACTION, record
 from tillroll.session import checkpoint
 from tillroll.sources.tables import Table
-from tillroll.streaming.sinks import fold_stream
+from tillroll.streaming.sinks import Follow, fold_stream
 
 SUMMARY = record(user_id=IntegerType(), count=LongType(), total_messages=LongType())
 
@@ -21,7 +21,7 @@ def track_hot_users(
     *,
     min_share: float = 0.01,
     capacity: int = 1000,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """List every user with ``min_share`` of the messages that name a user, with an estimate.
 

@@ -6,30 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import is_failed
-from tillroll.functions.times import (
-    HOUR,
-    MINUTE,
-    in_micros,
-    micros_between,
-    period_start,
-    utc_month,
-)
+from tillroll.functions.times import HOUR, MINUTE, in_micros, period_start, utc_month
 from tillroll.operators.enrich import timed
-from tillroll.operators.latency import AHEAD, CLOCK_TOLERANCE, LATE, NO_TIME, with_timeliness
 from tillroll.operators.messages import decode_messages
-from tillroll.operators.metrics import KPIS, METHOD, counters, kpis_of_tallies
+from tillroll.operators.metrics import METHOD
 from tillroll.operators.routing import DEFAULT_POLICY, RoutingPolicy, route_batches
 from tillroll.plans.running_kpis import RunningKpis
-from tillroll.streaming.sinks import SMALL_STATE, append_stream, fold_stream, upsert_stream
-
-DROPPED = {LATE: "dropped_late", AHEAD: "dropped_ahead", NO_TIME: "dropped_no_time"}
+from tillroll.streaming.sinks import LARGE_STATE, SMALL_STATE, Follow, fold_stream, upsert_stream
 
 
 def _interval(duration: timedelta) -> str:
     return f"{in_micros(duration)} microseconds"
 
 
-def track_hourly_kpis(messages: DataFrame, root: str, *, follow: bool = False) -> DataFrame:
+def track_hourly_kpis(messages: DataFrame, root: str, *, follow: Follow = False) -> DataFrame:
     """Keep the headline figures of each hour of event time current, however late a message is."""
     kpis = RunningKpis(messages.sparkSession, root, "hour_start", utc_month("hour_start"))
     payments = timed(decode_messages(messages)).select(
@@ -39,52 +29,12 @@ def track_hourly_kpis(messages: DataFrame, root: str, *, follow: bool = False) -
     return kpis.read().drop("last_increment")
 
 
-def publish_closed_hours(
+def route_hourly(
     messages: DataFrame,
     root: str,
+    policy: RoutingPolicy = DEFAULT_POLICY,
     *,
-    lateness: timedelta = HOUR,
-    partition_lag: timedelta = 10 * MINUTE,
-    follow: bool = False,
-) -> DataFrame:
-    """Append each hour's headline figures once it has closed, ``lateness`` after its end.
-
-    A message is dropped if it reaches the broker after its hour has closed, has no event time, or
-    has a clock that runs ahead, which would otherwise move the watermark and close every hour.
-    Dropped messages are counted, by reason, in the hour in which they arrived.
-
-    State is kept only for the newest hours, which stay open until later messages close them. The
-    watermark also waits for a topic partition that is read up to ``partition_lag`` behind.
-    """
-    judged = with_timeliness(decode_messages(messages, keep=["broker_timestamp"]))
-    since_hour_start = micros_between(period_start("event_time", HOUR), "broker_timestamp")
-    verdict = F.when(F.col("verdict").isin(AHEAD, NO_TIME), F.col("verdict")).when(
-        since_hour_start >= in_micros(HOUR + lateness), LATE
-    )
-    counts = F.col("verdict").isNull()
-    booked = judged.withColumn("verdict", verdict).select(
-        F.when(counts, F.col("event_time")).otherwise(F.col("broker_timestamp")).alias("booked_at"),
-        "verdict",
-        *[F.when(counts, F.col(name)).alias(name) for name in (METHOD, "montant", "statut")],
-    )
-    drops = [F.count_if(F.col("verdict") == key).alias(name) for key, name in DROPPED.items()]
-    tallies = (
-        booked.withWatermark("booked_at", _interval(lateness + CLOCK_TOLERANCE + partition_lag))
-        .groupBy(F.window("booked_at", _interval(HOUR)), METHOD)
-        .agg(*counters(), *drops, F.count("verdict").alias("dropped"))
-        .withColumn("total_rows", F.col("total_rows") - F.col("dropped"))
-        .withColumn("missing_count", F.col("missing_count") - F.col("dropped"))
-    )
-    hours = kpis_of_tallies(
-        tallies, ["window"], [F.sum(name).alias(name) for name in DROPPED.values()]
-    ).select(F.col("window.start").alias("hour_start"), *KPIS, *DROPPED.values())
-    return append_stream(
-        hours, f"{root}/table", f"{root}/checkpoint", settings=SMALL_STATE, follow=follow
-    )
-
-
-def route_hourly(
-    messages: DataFrame, root: str, policy: RoutingPolicy = DEFAULT_POLICY, *, follow: bool = False
+    follow: Follow = False,
 ) -> DataFrame:
     """Keep one current load or alert record for each hour of arrivals at the broker."""
     arrivals = decode_messages(messages, keep=["broker_timestamp"]).withColumn(
@@ -103,11 +53,12 @@ def detect_failure_spikes(
     every: timedelta = 15 * MINUTE,
     min_attempts: int = 5,
     min_failure_share: float = 0.5,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """Keep an alert for each sliding window in which too many payments of one method failed.
 
-    Late messages count, so they can raise an alert for a past window or take one back.
+    Late messages count, so they can raise an alert for a past window or take one back. The state
+    is thus kept for good, and on disk.
     """
     payments = timed(decode_messages(messages)).where(F.col(METHOD).isNotNull())
     window = F.window("event_time", _interval(length), _interval(every))
@@ -119,5 +70,5 @@ def detect_failure_spikes(
     is_spike = (F.col("attempts") >= min_attempts) & (F.col("failure_share") >= min_failure_share)
     keys, month = ["window_start", METHOD], utc_month("window_start")
     return upsert_stream(
-        windows, keys, month, root, keep=is_spike, settings=SMALL_STATE, follow=follow
+        windows, keys, month, root, keep=is_spike, settings=LARGE_STATE, follow=follow
     )

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from tillroll.operators.messages import decode_messages, stamp_ingest
 from tillroll.schema import TRANSACTION
 from tillroll.sources.folders import Folder
-from tillroll.streaming.sinks import append_stream
+from tillroll.streaming.sinks import Follow, append_stream
 
 POSITION = ("msg_partition", "msg_offset")
 
@@ -19,7 +19,7 @@ def ingest(
     schema: StructType = TRANSACTION,
     keep: tuple[str, ...] = (),
     table_format: str = "parquet",
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """Decode, stamp and append every message: late, repeated and broken ones too.
 
@@ -50,7 +50,7 @@ class LandingZone:
         Folder(self.spark, f"{self.root}/{self.generation() + 1}").create()
 
     def ingest(
-        self, messages: DataFrame, schema: StructType = TRANSACTION, *, follow: bool = False
+        self, messages: DataFrame, schema: StructType = TRANSACTION, *, follow: Follow = False
     ) -> DataFrame:
         current = f"{self.root}/{self.generation()}"
         return ingest(

@@ -1,19 +1,23 @@
 """Running a stream into its outputs so that every row takes effect exactly once."""
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll import session
+from tillroll.functions.times import MINUTE, in_micros
+from tillroll.sources.changes import ChangeLog
 from tillroll.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 Settings = Mapping[str, str] | None
 
+# Whether a stream goes on once its input is used up: no, at once, or at this interval.
+Follow = bool | timedelta
+
 # For state per record or per user, which outgrows the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,7 +37,7 @@ def run_stream(
     checkpoint: str,
     *,
     settings: Settings = None,
-    follow: bool = False,
+    follow: Follow = False,
     timeout: int | None = None,
 ) -> None:
     """Run a stream until its input is used up or, with ``follow``, until it is interrupted.
@@ -42,19 +46,22 @@ def run_stream(
     """
     if not follow:
         writer = writer.trigger(availableNow=True)
+    elif isinstance(follow, timedelta):
+        writer = writer.trigger(processingTime=f"{in_micros(follow)} microseconds")
     with session.overridden(spark, settings or {}):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination(timeout)
     finally:
         query.stop()
-        _warn_of_rows_behind_watermark(query)
 
 
-def _warn_of_rows_behind_watermark(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows or partial aggregates were read after their window closed", dropped)
+def passes(follow: Follow) -> Iterator[None]:
+    """For a job that must use up its input before its next step: one pass, or one per interval."""
+    yield
+    while follow:
+        time.sleep((MINUTE if follow is True else follow).total_seconds())
+        yield
 
 
 def append_stream(
@@ -65,7 +72,7 @@ def append_stream(
     table_format: str = "parquet",
     partition_by: Sequence[str] = (),
     settings: Settings = None,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """Append a stream to a Parquet or Delta table, and return the table as stored.
 
@@ -86,7 +93,7 @@ def split_stream(
     *,
     partition_by: Sequence[str] = (),
     settings: Settings = None,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> Callable[[str], DataFrame]:
     """Append each row to the table named in its column ``table``; returns a reader by that name.
 
@@ -112,23 +119,22 @@ def upsert_stream(
     *,
     keep: Column | None = None,
     settings: Settings = None,
-    follow: bool = False,
+    follow: Follow = False,
 ) -> DataFrame:
     """Keep one current row per key of a streaming aggregate in a table, and return the table.
 
-    A micro-batch rewrites only the partitions of the keys that it changed. Rows that fail
-    ``keep`` leave the table.
+    A micro-batch appends only the rows that it changed. Rows that fail ``keep`` leave the table.
     """
-    spark = updates.sparkSession
     updates = updates.withColumn("part", partition)
-    table = Table(spark, f"{root}/table", "part", updates.schema)
+    table = ChangeLog(updates.sparkSession, f"{root}/table", "part", updates.schema, keys)
 
-    def apply(changes: DataFrame, _number: int) -> None:
-        # A repeated micro-batch carries the same totals, so applying it again does no harm.
-        table.upsert(session.checkpoint(changes), keys, keep)
+    def absorb(changes: DataFrame, number: int) -> None:
+        # A stateful stream turns adaptive execution off, which the write needs to size its files.
+        with session.overridden(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            table.upsert(changes, number, keep)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-    run_stream(spark, writer, f"{root}/checkpoint", settings=settings, follow=follow)
+    checkpoint = f"{root}/checkpoint"
+    fold_stream(updates, absorb, table.log, checkpoint, settings=settings, follow=follow)
     return table.read().drop("part")
 
 
@@ -138,9 +144,10 @@ def fold_stream(
     result: Table,
     checkpoint: str,
     *,
-    follow: bool = False,
+    settings: Settings = None,
+    follow: Follow = False,
 ) -> None:
-    """Have each micro-batch absorbed into tables that are their own state, exactly once.
+    """Have each micro-batch of rows or changed aggregates absorbed into tables, exactly once.
 
     ``absorb`` must end by writing ``result`` with the micro-batch's number as its position.
     """
@@ -148,10 +155,12 @@ def fold_stream(
     def absorb_if_new(batch: DataFrame, number: int) -> None:
         stored = result.position()
         if number == stored:
-            return
-        if number != (0 if stored is None else stored + 1):
+            # Spark commits the state of an aggregate only if all its rows have been read.
+            batch.write.format("noop").mode("append").save()
+        elif number == (0 if stored is None else stored + 1):
+            absorb(batch, number)
+        else:
             raise RuntimeError(f"{result.path} and {checkpoint} do not belong together")
-        absorb(batch, number)
 
-    writer = rows.writeStream.foreachBatch(absorb_if_new)
-    run_stream(rows.sparkSession, writer, checkpoint, follow=follow)
+    writer = rows.writeStream.outputMode("update").foreachBatch(absorb_if_new)
+    run_stream(rows.sparkSession, writer, checkpoint, settings=settings, follow=follow)

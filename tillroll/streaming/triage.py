@@ -11,10 +11,11 @@ from tillroll.functions.payloads import is_object
 from tillroll.functions.predicates import has_amount
 from tillroll.operators.latency import with_timeliness
 from tillroll.operators.messages import decode_messages, payload_text, stamp_ingest
+from tillroll.operators.repairs import repair_dead_letters
 from tillroll.operators.versions import ID
 from tillroll.schema import FIELDS, LANDED, MESSAGE
 from tillroll.streaming.ingest import POSITION
-from tillroll.streaming.sinks import LARGE_STATE, split_stream
+from tillroll.streaming.sinks import LARGE_STATE, Follow, split_stream
 
 
 class Triaged(NamedTuple):
@@ -34,7 +35,7 @@ def _land_or_set_aside(
     return Triaged(table("landed").select(LANDED.names), table(side_table))
 
 
-def divert_dead_letters(messages: DataFrame, root: str, *, follow: bool = False) -> Triaged:
+def divert_dead_letters(messages: DataFrame, root: str, *, follow: Follow = False) -> Triaged:
     """Land complete messages; keep the others with their original bytes and a ``reason``.
 
     That is EMPTY without a payload, MALFORMED if it is not a JSON object, and INCOMPLETE if any
@@ -60,14 +61,28 @@ def divert_dead_letters(messages: DataFrame, root: str, *, follow: bool = False)
     return _land_or_set_aside(judged, is_dead, "dead_letters", root, follow=follow)
 
 
-def divert_untimely(messages: DataFrame, root: str, *, follow: bool = False) -> Triaged:
+def recover_dead_letters(messages: DataFrame, root: str, *, follow: Follow = False) -> Triaged:
+    """Land the incomplete messages that repairs make whole; keep the rest with their bytes.
+
+    Takes a topic or a dead-letter table. Both outputs name each row's position and ``repairs``.
+    """
+    recovered = F.col("recovered")
+    evidence = {name: F.when(~recovered, F.col(name)) for name in ("msg_key", "msg_value")}
+    routed = stamp_ingest(repair_dead_letters(messages)).withColumns(
+        {**evidence, "table": F.when(recovered, "landed").otherwise("dead_letters")}
+    )
+    table = split_stream(routed, root, follow=follow)
+    return Triaged(table("landed"), table("dead_letters"))
+
+
+def divert_untimely(messages: DataFrame, root: str, *, follow: Follow = False) -> Triaged:
     """Land the messages that are on time; keep late ones and wrong clocks with a ``verdict``."""
     judged = with_timeliness(decode_messages(messages, keep=[*POSITION, "broker_timestamp"]))
     is_untimely = F.col("verdict").isNotNull()
     return _land_or_set_aside(judged, is_untimely, "untimely", root, follow=follow)
 
 
-def land_first_copies(messages: DataFrame, root: str, *, follow: bool = False) -> Triaged:
+def land_first_copies(messages: DataFrame, root: str, *, follow: Follow = False) -> Triaged:
     """Land each distinct record once, and set every message without an id aside.
 
     A record is its six fields, so a correction is a new one. Replays come at any distance, so

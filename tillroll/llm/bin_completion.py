@@ -25,7 +25,7 @@ def bins_of(plan: Plan) -> int:
 
 
 def complete_bins(counts: np.ndarray, max_steps: int = MAX_STEPS) -> Plan:
-    """The best plan found in ``max_steps``: never worse than best fit, and optimal if it ends early.
+    """The best plan found in ``max_steps``: never worse than best fit, optimal if it ends early.
 
     Each node of the depth-first search fills bins around the largest item left. A branch is
     pruned when the space it has wasted, and must still waste, rules out beating the incumbent.
@@ -106,7 +106,7 @@ def _branches(counts: np.ndarray) -> Iterator[tuple[Filling, int]]:
 
 
 def completions(stock: Counter, room: int) -> Iterator[Filling]:
-    """All choices from the stock that fit the room: fullest first, and of those, large items first."""
+    """All choices from the stock that fit the room: fullest first, then by largest items."""
     lengths = sorted(stock)
     # Bit s of sums[i] says that items of the first i lengths can add up to s.
     sums, mask = [1], (2 << room) - 1

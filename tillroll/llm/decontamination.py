@@ -111,7 +111,8 @@ def _findings(
     hits = salted_join(reduce(DataFrame.union, map(suspects, range(shares))), known, ["gram"])
     positions = F.sequence("start", F.col("start") + F.size("gram") - 1)
     by_document = hits.groupBy(DOCUMENT).agg(
-        _union(F.collect_set(positions)).alias("hit"), _union(F.collect_set("ids")).alias("item_ids")
+        _union(F.collect_set(positions)).alias("hit"),
+        _union(F.collect_set("ids")).alias("item_ids"),
     )
     spans = _runs(F.col("hit")).alias("hit_spans")
     return stage(by_document.select(*DOCUMENT, F.size("hit").alias("n_hit"), spans, "item_ids"))

@@ -32,7 +32,7 @@ def dedup_embeddings(
     cells: int | None = None,
     tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of ``min_cosine`` or more, in double precision.
+    """Link rows whose ``embedding`` has a cosine of ``min_cosine`` or more, in double precision.
 
     Adds ``n_links``, the least linked ``vec_id`` as ``component_id``, and ``kept``, which says
     that the id is the component's. A pair is found if its vectors share one of their ``probes``
@@ -52,7 +52,8 @@ def dedup_embeddings(
     links = stage(_links(_with_cells(distinct, probes, cells), min_cosine, tile_bytes))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = distinct.join(degrees, "node", "left").join(connected_components(links), "node", "left")
+    components = connected_components(links)
+    labelled = distinct.join(degrees, "node", "left").join(components, "node", "left")
     labelled = stage(labelled.withColumn("component", F.coalesce("component", "node")))
     names = labelled.groupBy("component").agg(F.min("first_id").alias("least_id"))
     findings = salted_join(labelled, names, ["component"])

@@ -78,7 +78,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group at 75 % shared five-word shingles, and whether it is the one to keep."""
+    """Each document's group at 75 % shared five-word shingles, and whether to keep it."""
     return near_duplicates(table(spark, data_dir, "documents"))
 
 

@@ -130,7 +130,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     Also adds the median ``grade``, ``toxic_probability`` (that of a grade above 0) and ``toxic``,
     which says that it is over one half. Null and empty texts score like any text without known
-    terms. Rows are scored independently, so repeats and null ids play no part. No rows give no rows.
+    terms. Rows are scored one by one, so repeats and null ids play no part. No rows give no rows.
     """
     shared = broadcast_object(docs.sparkSession, model)
 

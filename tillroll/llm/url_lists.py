@@ -1,4 +1,4 @@
-"""Judging each capture of a URL by the block and allow lists of its own time, in built-in functions.
+"""Judging each capture of a URL by the block and allow lists of its time, in built-in functions.
 
 A list is a log of dated entries. Each entry holds until the next one for the same pattern, which
 gives validity intervals, and an as-of join finds the intervals that hold a capture's fetch time.
@@ -15,7 +15,7 @@ from tillroll.session import stage
 ACTIONS = ["remove", "allow", "block"]
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+URL = r"^\s*(?:(?:[\w+.-]+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 CAPTURE = ["url", "instant"]
 PERIOD_MICROS = 7 * 24 * 3600 * 10**6
@@ -114,11 +114,12 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     prefixes = F.sequence(F.lit(0), F.least(segments, F.lit(max_segments or 0)))
     spread = parsed.withColumn("labels", F.explode(suffixes))
     spread = spread.withColumn("segments", F.explode(prefixes))
-    pattern = F.expr("substring_index(host, '.', -labels) || substring_index(path, '/', segments + 1)")
+    domain = F.expr("substring_index(host, '.', -labels)")
+    prefix = F.expr("substring_index(path, '/', segments + 1)")
     return spread.select(
         *CAPTURE,
         "labels",
         "segments",
-        pattern.alias("pattern"),
+        F.concat(domain, prefix).alias("pattern"),
         _period(F.col("instant")).alias("period"),
     )

@@ -95,9 +95,10 @@ def grade_flags(examples: Examples, levels: int = 3) -> Examples:
     return replace(examples, grades=is_flagged * (1 + np.searchsorted(cuts, evidence)))
 
 
-def fit_severity(examples: Examples, ridge: float = 0.3) -> SeverityModel:
+def fit_severity(examples: Examples, ridge: float = 0.01) -> SeverityModel:
     """Maximise the likelihood of the grades, less ``ridge`` times half the squared weights.
 
+    The terms have passed a significance test, so the penalty only has to keep weights finite.
     With one grade among the examples the model always predicts it; with none it predicts 0.
     """
     grades, levels = np.unique(examples.grades, return_inverse=True)

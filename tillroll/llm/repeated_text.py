@@ -39,8 +39,8 @@ def remove_repeats(
     ``has_repeated_passage``, which also holds where the passage stays.
 
     Occurrences rank by id with null last, then by a hash of the text, then by position. Rows
-    equal in id and text are one document and get the same result. Null and empty texts stay as
-    they are, texts of any length count whole, and no rows give no rows.
+    equal in id and text share their rank, so they repeat each other but get the same result. Null
+    and empty texts stay as they are, texts of any length count whole, and no rows give no rows.
     """
     if unit not in TERMINATORS:
         raise ValueError(f"The unit must be one of {sorted(TERMINATORS)}")
@@ -75,7 +75,7 @@ def _units(
             if passage_words and len(words.hashes) >= passage_words:
                 yield _located(rows, words, True, *_winnowed_runs(words, passage_words))
 
-    return keyed_texts(docs).dropDuplicates(DOCUMENT).mapInArrow(cut, UNIT)
+    return keyed_texts(docs).mapInArrow(cut, UNIT)
 
 
 def _whole_units(words: Words, terminator: bytes, min_words: int) -> tuple[np.ndarray, ...]:

@@ -19,6 +19,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of
 from tillroll.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from tillroll.llm.tiles import compare_in_tiles
 
 LONG = prose(60_000, "long")
 ODD = [
@@ -58,7 +59,7 @@ def test_the_estimate_is_corrected_for_chance(bits):
         assert np.mean(estimates) == pytest.approx(similarity, abs=0.035)
 
 
-@pytest.mark.parametrize("method", [MinHash(), MinHash(tile_bytes=60_000)])
+@pytest.mark.parametrize("method", [MinHash(), MinHash(tile_bytes=60_000, screen_above=3)])
 def test_components_equal_those_of_all_pairs(spark, method):
     pool, passage = words(400, "chain"), prose(60, "passage")
     texts = [edited(prose(150, "crowd"), 2 + copy % 5, copy) for copy in range(120)]
@@ -77,6 +78,19 @@ def test_components_equal_those_of_all_pairs(spark, method):
     assert rows_of(near_duplicates(documents(spark, enumerate(texts)), method)) == expected
 
 
+def test_texts_that_share_only_boilerplate_are_not_paired(spark, monkeypatch):
+    compared = []
+
+    def count_members(members, *rest):
+        compared.append(members.count())
+        return compare_in_tiles(members, *rest)
+
+    monkeypatch.setattr("tillroll.llm.minhash.compare_in_tiles", count_members)
+    docs = documents(spark, [(n, f"{prose(74, 'shared')} {prose(30, n)}") for n in range(300)])
+    assert near_duplicates(docs, MinHash(screen_above=0)).where("kept").count() == 300
+    assert compared[0] >= 290 and compared[1] == 0
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [row[:2] for row in ODD]))
     expected = [(doc_id, size, least, doc_id == least) for doc_id, _, size, least in ODD]

@@ -43,6 +43,7 @@ class MinHash:
 
     With the defaults, a pair exactly at the threshold is missed about twice in a million: once
     by the bands, and once by an estimate over ``deviations`` standard deviations too low.
+    ``tile_bytes`` and ``screen_above`` only divide and spare work, and change no result.
     """
 
     shingle_words: int = 5
@@ -52,6 +53,7 @@ class MinHash:
     bits: int = 2
     deviations: float = 5.0
     tile_bytes: int = TILE_BYTES
+    screen_above: int = 1000
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = split_words(texts, WHITE_SPACE, pc.ascii_lower)
@@ -177,7 +179,7 @@ def _components(docs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     mixed = unsettled(members.select("bucket", "node"), components)
     around_crowds = mixed.select(F.col("crowd").alias("group"), "node", "component").distinct()
     around_crowds = around_crowds.withColumn("active", F.col("component") != F.col("group"))
-    return merge_components(components, links(around_crowds))
+    return merge_components(components, links(_screened(stage(around_crowds), bodies, method)))
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -189,6 +191,35 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     return groups.withColumns({"component": node, "active": node == F.col("group")})
 
 
+def _screened(groups: DataFrame, bodies: DataFrame, method: MinHash) -> DataFrame:
+    """Take out of large groups the nodes that have too many shingles of their own to link there.
+
+    Texts that share only boilerplate can fill a bucket without any link among them. Counting
+    their shingles rules them out exactly and at linear cost, before tiles would pair them.
+    """
+    sizes = groups.where("active").groupBy("group").count()
+    large = stage(sizes.where(F.col("count") > method.screen_above).select("group"))
+    if large.isEmpty():
+        return groups
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        sets = (members for part in slices(texts) for members in method.shingle_sets(texts[part]))
+        return pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
+
+    suspects = stage(salted_join(groups, large, ["group"], "semi"))
+    sets = bodies.join(suspects, "node", "semi").select("node", shingles_of("text").alias("set"))
+    held = sets.select("node", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+    )
+    own = holders.where(F.col("holders") == 1).groupBy("node", "size").count()
+    size = F.col("size").cast("long")
+    loners = own.where(100 * (size - F.col("count")) < method.min_percent * size)
+    elsewhere = salted_join(groups, large, ["group"], "anti")
+    return elsewhere.unionByName(suspects.join(loners, "node", "anti"))
+
+
 def _link_tiles(rows: pa.Table, left: np.ndarray, right: np.ndarray, method: MinHash) -> pa.Table:
     """Edges that join the components linked between two tiles: at most one per row."""
     sets = method.shingle_sets(rows["text"].combine_chunks())

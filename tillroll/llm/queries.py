@@ -44,10 +44,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
     return fit_quality(table(spark, data_dir, "documents"), training_labels(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = cut_pieces(docs, tokenizer_file(), END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, tokenizer_file(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +82,7 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packing_manifest(table(spark, data_dir, "documents"))
+    return pack_pieces(checksummed_pieces(table(spark, data_dir, "documents")).drop("ids"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.frames import restore, shield
 from tillroll.llm.fuzzy_lines import WORD, dedup_lines
 from tillroll.llm.minhash import drop_near_duplicates
+from tillroll.llm.packing import pack_pieces
 from tillroll.llm.quality import drop_low_quality
-from tillroll.llm.queries import packing_manifest, quality_model, table
+from tillroll.llm.queries import checksummed_pieces, quality_model, table
 from tillroll.session import stage
 
 
@@ -56,8 +57,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 1,024 tokens. A null text counts as empty."""
-    return packing_manifest(docs)
+    """The pieces of every row with their token ``ids`` and places in sequences of 1,024 tokens.
+
+    A null text counts as empty. ``assemble_sequences`` turns the result into a row per sequence.
+    """
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

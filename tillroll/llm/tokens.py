@@ -1,8 +1,9 @@
 """Token ids for batches of texts, with each distinct word encoded only once where that is exact."""
 
 import json
+import os
 import string
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from tillroll.llm.words import concatenated, strings_between
 ID = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 2**20
 
+# The tokenizer keeps about a kilobyte per word that it returns, so it gets few at a time.
+WORDS_PER_CALL = 2048
+
 # The bytes that a white space character can start with in UTF-8.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -55,11 +59,16 @@ class Encoder:
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         if self._tokenizer is None:
+            # Spark runs one task per core, which leaves none for the tokenizer's own threads.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_padding()
             self._tokenizer.no_truncation()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
+        return [
+            np.array(encoding.ids, ID).tobytes()
+            for some in batched(texts, WORDS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
 
 def _splits_at_words(definition: dict) -> bool:

@@ -21,10 +21,10 @@ from tillroll.llm.words import slices
 from tillroll.session import stage
 
 SEQUENCE_TOKENS = 1024
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
-# Pieces are ranked in at most this many lots, whose sizes are broadcast.
-MAX_LOTS = 2**21
+# Pieces are ranked in lots, whose sizes are broadcast: one per length, and at most this many more.
+MAX_LOTS = 2**18
 
 
 def cut_pieces(
@@ -73,18 +73,21 @@ def pack_pieces(
     sequence and offset. No rows give no rows.
     """
     spark = pieces.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lots_per_length = max(1, min(4 * partitions, MAX_LOTS // capacity))
     drawn = shield(pieces, "length").withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
     size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
-    rows = stage(drawn).withColumns({"size": size, "lot": F.pmod("draw", F.lit(lots_per_length))})
-
-    lots = stage(rows.groupBy("size", "lot").count())
+    rows = stage(drawn).withColumn("size", size)
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in lots.where("size > 0").groupBy("size").sum("count").collect():
+    for length, count in rows.groupBy("size").count().collect():
         counts[length] = count
-    places = _places(spark, complete_bins(counts, max_steps))
-
+    places = _places(spark, complete_bins(np.r_[0, counts[1:]], max_steps))
+
+    # A common length is dealt into as many lots as its share of the pieces calls for.
+    all_lots = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LOTS)
+    lot_pieces = counts.sum() // all_lots + 1
+    lots_by_size = pa.table({"size": range(len(counts)), "lots": counts // lot_pieces + 1})
+    rows = rows.join(F.broadcast(spark.createDataFrame(lots_by_size)), "size")
+    rows = rows.withColumn("lot", F.pmod("draw", "lots"))
+    lots = rows.groupBy("size", "lot").count()
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("lot")) - F.col("count")
     in_lot = F.row_number().over(Window.partitionBy("size", "lot").orderBy("draw")) - 1
     lot_starts = F.broadcast(lots.select("size", "lot", earlier.alias("earlier")))

@@ -119,8 +119,12 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Texts that share the least id rank by their hash. Of rows equal in id and text, any one stays.
     """
-    keepers = stage(_grouped(docs, method).select("keeper.*").select(DOCUMENT).distinct())
-    return restore(join_findings(docs, keepers, "semi").dropDuplicates(DOCUMENT), docs)
+    is_keeper = F.struct(*DOCUMENT, "doc_id") == F.col("keeper")
+    keepers = stage(_grouped(docs, method).where(is_keeper).groupBy(DOCUMENT).count())
+    kept = join_findings(docs, keepers, "semi")
+    if not keepers.where(F.col("count") > 1).isEmpty():
+        kept = kept.dropDuplicates(DOCUMENT)
+    return restore(kept, docs)
 
 
 def _grouped(docs: DataFrame, method: MinHash) -> DataFrame:

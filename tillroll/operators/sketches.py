@@ -39,14 +39,16 @@ def amount_quantiles(
     transactions: DataFrame, percents: Sequence[int] = (50, 80, 95, 99)
 ) -> DataFrame:
     """Estimated quantiles of the amounts of each day and, under a null ``ds``, of all days."""
-    amounts = transactions.where(has_amount())
+    # A row of nulls counts nowhere, and keeps the overall row when there are no amounts.
+    blank = transactions.sparkSession.range(1, numPartitions=1).select()
+    amounts = transactions.where(has_amount()).unionByName(blank, allowMissingColumns=True)
     quantiles = F.percentile_approx("montant", [p / 100 for p in percents], QUANTILE_ACCURACY)
     summary = [
-        F.count("*").alias("amount_count"),
+        F.count("montant").alias("amount_count"),
         *[quantiles[position].alias(f"p{p}") for position, p in enumerate(percents)],
     ]
-    daily = amounts.groupBy("ds").agg(*summary)
-    return daily.unionByName(amounts.agg(*summary), allowMissingColumns=True)
+    rolled_up = amounts.rollup("ds").agg(*summary, F.grouping("ds").alias("overall"))
+    return rolled_up.where(F.col("ds").isNotNull() | (F.col("overall") == 1)).drop("overall")
 
 
 def keep_frequent(counts: DataFrame, key: str, capacity: int) -> DataFrame:

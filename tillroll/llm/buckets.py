@@ -1,6 +1,6 @@
 """Finding all groups of similar items within buckets, without pairing the members of a crowd.
 
-Near-duplicate operators work in two rounds. The first compares each member with its bucket's
+Near-duplicate operators work in two passes. The first compares each member with its bucket's
 leader, which joins a crowd of copies into one component at linear cost. The second makes the
 result exact: it looks at every pair that still lies in different components, and so skips all
 pairs inside the crowd.

@@ -17,16 +17,27 @@ from tillroll.llm.quality import fit_quality, score_quality
 from tillroll.llm.repeated_text import remove_repeats
 from tillroll.llm.sharding import write_shards
 from tillroll.session import scratch_folder
+from tillroll.sources.folders import Folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SHARDS = 64
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One small file is dealt out to all cores, since Spark cannot split a Parquet row group."""
+    docs, name = table(spark, data_dir, "documents"), "documents.parquet"
+    is_file = Folder(spark, f"{data_dir}/{name}").is_file()
+    if is_file and sum(Folder(spark, data_dir).sizes(name).values()) < ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def tokenizer_file() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
@@ -41,7 +52,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
-    return fit_quality(table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return fit_quality(documents(spark, data_dir), training_labels(spark, data_dir))
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
@@ -50,7 +61,7 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that occur earlier in the corpus, exactly or nearly."""
-    cleaned = dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = dedup_lines(documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("removed_lines"))
 
 
@@ -62,7 +73,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, learned from yes-or-no toxicity labels."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     flagged = toxicity.gather_examples(docs, training_labels(spark, data_dir), "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.fit_severity(toxicity.grade_flags(flagged)))
     return scored.select(
@@ -72,22 +83,22 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines and long passages that occur earlier, and where they stood."""
-    return remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group at 75 % shared five-word shingles, and whether to keep it."""
-    return near_duplicates(table(spark, data_dir, "documents"))
+    return near_duplicates(documents(spark, data_dir))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return pack_pieces(checksummed_pieces(table(spark, data_dir, "documents")).drop("ids"))
+    return pack_pieces(checksummed_pieces(documents(spark, data_dir)).drop("ids"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality from 0 to 1, and whether that makes it a good one."""
-    scored = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = score_quality(documents(spark, data_dir), quality_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out(), "score", predicted)
 
@@ -95,12 +106,12 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with their slot and shard, read back from 64 written shards."""
     path = f"{scratch_folder(spark, 'shards')}/documents"
-    return write_shards(table(spark, data_dir, "documents"), path, range(SHARDS))
+    return write_shards(documents(spark, data_dir), path, range(SHARDS))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which items."""
-    found = decontaminate(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    found = decontaminate(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

@@ -14,7 +14,7 @@ from tillroll.llm.fuzzy_lines import WORD, dedup_lines
 from tillroll.llm.minhash import drop_near_duplicates
 from tillroll.llm.packing import pack_pieces
 from tillroll.llm.quality import drop_low_quality
-from tillroll.llm.queries import checksummed_pieces, quality_model, table
+from tillroll.llm.queries import checksummed_pieces, documents, quality_model, table
 from tillroll.session import stage
 
 
@@ -76,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back."""
-    docs = table(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

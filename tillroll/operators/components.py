@@ -1,8 +1,8 @@
 """Connected components of a graph held as a DataFrame of edges.
 
-Each round connects, shortcuts and alters the edges, as in Liu and Tarjan, "Simple Concurrent
+Each pass connects, shortcuts and alters the edges, as in Liu and Tarjan, "Simple Concurrent
 Labeling Algorithms for Connected Components" (2019). Edges never multiply, and long chains are
-halved with every round.
+halved with every pass.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -106,7 +106,9 @@ class TopicToWarehouse:
         return route(report_of_tallies(daily), self.policy).withColumn("outcome", outcome)
 
     def _revise(self, days: list[str | None], judged: DataFrame, measured: DataFrame) -> None:
-        """The outcomes are stored last, as the mark that everything else agrees with them."""
+        """Outcomes are withdrawn first and stored last, so the warehouse agrees with each."""
+        if self.outcomes.version():
+            self.outcomes.replace(self.outcomes.read().where(~is_one_of("ds", days)))
         enriched = enrich(self.landed.read(days).drop("streamed"), self.now)
         concurrently(
             judged.sparkSession,

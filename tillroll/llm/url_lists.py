@@ -38,19 +38,24 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     known = log.where((F.col("rank") > 0) & F.col("valid_from").isNotNull())
     decided = known.groupBy("pattern", "valid_from").agg(F.max("rank").alias("rank"))
+    compared = _with_neighbour(decided, F.lag("rank"), "previous")
+    changes = compared.where(~F.col("rank").eqNullSafe(F.col("previous")))
+    intervals = _with_neighbour(changes, F.lead("valid_from"), "valid_to")
+    action = F.element_at(actions, F.col("rank")).alias("action")
+    return intervals.select("pattern", action, "valid_from", "valid_to").where("action <> 'remove'")
 
-    # Restatements go week by week first, so a busy pattern's log is never ordered in one task.
-    weekly = Window.partitionBy("pattern", _period(F.unix_micros("valid_from")))
-    in_order = Window.partitionBy("pattern").orderBy("valid_from")
-    for window in (weekly.orderBy("valid_from"), in_order):
-        is_change = ~F.col("rank").eqNullSafe(F.lag("rank").over(window))
-        decided = decided.withColumn("is_change", is_change).where("is_change")
-    return decided.select(
-        "pattern",
-        F.element_at(actions, F.col("rank")).alias("action"),
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-    ).where(F.col("action") != "remove")
+
+def _with_neighbour(log: DataFrame, neighbour: Column, name: str) -> DataFrame:
+    """Add a ``lag`` or ``lead`` along each pattern's log, without ordering all of it in one task.
+
+    It is taken week by week. Only the first and last entry of each week then look further.
+    """
+    week = _period(F.unix_micros("valid_from"))
+    weekly = Window.partitionBy("pattern", week).orderBy("valid_from")
+    is_inner = F.lag("rank").over(weekly).isNotNull() & F.lead("rank").over(weekly).isNotNull()
+    marked = log.withColumns({name: neighbour.over(weekly), "inside": F.when(is_inner, week)})
+    across_weeks = Window.partitionBy("pattern", "inside").orderBy("valid_from")
+    return marked.withColumn(name, F.coalesce(name, neighbour.over(across_weeks)))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -71,12 +76,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     # A capture meets only the intervals of its own week, however often its pattern has changed.
     start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
-    week = ["pattern", "period"]
-    overlapping = probes.select(week).distinct().join(intervals, "pattern")
-    overlapping = overlapping.where(
-        (_period(start) <= F.col("period")) & (end.isNull() | (F.col("period") <= _period(end)))
+    week, period = ["pattern", "period"], F.col("period")
+    lasting = intervals.where(~_period(start).eqNullSafe(_period(end)))
+    carried_over = probes.select(week).distinct().join(lasting, "pattern").where(
+        (_period(start) < period) & (end.isNull() | (period < end))
     )
-    active = salted_join(probes, overlapping, week).where(
+    by_week = intervals.withColumn("period", _period(start)).unionByName(carried_over)
+    active = salted_join(probes, by_week, week).where(
         (start <= F.col("instant")) & (end.isNull() | (F.col("instant") < end))
     )
     entry = F.struct("labels", "segments", "pattern", "action", "valid_from")

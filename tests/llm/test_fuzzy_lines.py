@@ -73,7 +73,9 @@ def test_groups_equal_those_of_all_pairs(spark, short_key_lines):
 
 
 def test_odd_rows(spark, assert_built_in):
-    long_line = " ".join(words(40_000, "long"))
+    long_line = prose(150_000, "long")
+    # Shifted too far for stretches to line up, but still within the edit distance.
+    stuttering = " ".join(words(1, "shift") * 300 + words(2000, "shift"))
     cases = [
         (1, "All rights reserved.\n\n---\nÉté", "All rights reserved.\n\n---\nÉté", []),
         (2, "ALL  rights, reserved!\r\n\n---\nnew\nnew\néTÉ", "\n---\nnew", [0, 4, 5]),
@@ -83,6 +85,8 @@ def test_odd_rows(spark, assert_built_in):
         (5, "", "", []),
         (6, long_line, long_line, []),
         (7, edited(long_line, 3, 0), "", [0]),
+        (8, stuttering, stuttering, []),
+        (9, prose(2000, "shift"), "", [0]),
         (None, "twice\nmine", "mine", [0]),
         (None, None, None, []),
     ]

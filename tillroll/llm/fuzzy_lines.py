@@ -33,6 +33,8 @@ LANE_BITS = 16
 LANES = sum(1 << bit for bit in range(0, 64, LANE_BITS))
 MAX_VOTES = 2 ** (LANE_BITS - 1) - 2
 
+STRETCH_WORDS = 512
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -199,11 +201,27 @@ def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) ->
         lookup = spellings.toDF(end, f"{end}_simhash", f"{end}_spelling")
         busy = is_busy(pairs, [end], max_keys=MAX_SALTED_KEYS)
         joined = salted_join(joined, lookup, [end], busy=busy)
-    longer = F.greatest(F.length("node_spelling"), F.length("parent_spelling"))
+    is_similar = _are_similar(F.col("node_spelling"), F.col("parent_spelling"), min_similarity)
+    linked = joined.where(_are_close("node_simhash", "parent_simhash") & is_similar)
+    return linked.select("node", "parent")
+
+
+def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """The edit distance takes quadratic time, so long lines are first compared in stretches.
+
+    The sum of those distances is an upper bound, which settles nearly all similar pairs.
+    """
+    longer, nothing = F.greatest(F.length(one), F.length(other)), F.lit("")
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    edits = F.call_function("levenshtein", "node_spelling", "parent_spelling", allowed)
-    linked = _are_close("node_simhash", "parent_simhash") & (edits >= 0)
-    return joined.where(linked).select("node", "parent")
+    stretch = F.lit(f"(?s).{{1,{STRETCH_WORDS}}}")
+    distances = F.zip_with(
+        F.regexp_extract_all(one, stretch, 0),
+        F.regexp_extract_all(other, stretch, 0),
+        lambda a, b: F.levenshtein(F.coalesce(a, nothing), F.coalesce(b, nothing)),
+    )
+    bound = F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
+    is_within = F.call_function("levenshtein", one, other, allowed) >= 0
+    return ((longer > STRETCH_WORDS) & (bound <= allowed)) | is_within
 
 
 def _keepers(lines: DataFrame, grouped: DataFrame) -> DataFrame:

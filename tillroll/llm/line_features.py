@@ -54,11 +54,13 @@ def describe_lines(texts: pa.Array, classes: np.ndarray) -> Lines:
 
     pairs = _class_pairs(data[np.repeat(has_words, np.diff(line_bounds))], classes)
     lengths, word_counts = pairs.sum(axis=1), word_counts[has_words]
-    traits = _word_traits(words, word_counts)
-    shares = np.hstack([pairs / lengths[:, None], traits / word_counts[:, None]], dtype=np.float32)
-    others = np.column_stack([np.log(lengths) / 8, np.ones(len(lengths))])
-    bounds = np.searchsorted(line_bounds[:-1][has_words], words.text_bounds)
-    return Lines(np.hstack([np.sqrt(shares), others], dtype=np.float32), lengths, bounds)
+    features = np.ones((len(lengths), FEATURES), np.float32)
+    by_class, by_word = np.hsplit(features[:, :-2], [pairs.shape[1]])
+    np.divide(pairs, lengths[:, None], out=by_class)
+    np.divide(_word_traits(words, word_counts), word_counts[:, None], out=by_word)
+    np.sqrt(features, out=features)
+    features[:, -2] = np.log(lengths) / 8
+    return Lines(features, lengths, np.searchsorted(line_bounds[:-1][has_words], words.text_bounds))
 
 
 def _class_pairs(data: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -159,7 +159,7 @@ class Table:
         """The partition column comes from the folder names, of which there may be none."""
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
         in_files = StructType([field for field in schema if field.name != self.partition])
-        rows = reader.schema(in_files).load(path)
+        rows = reader.schema(in_files.toNullable()).load(path)
         if self.partition:
             value = F.col(self.partition) if self.partition in rows.columns else F.lit(None)
             rows = rows.withColumn(self.partition, value.cast(schema[self.partition].dataType))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from tillroll.streaming.closed_hours import DROPPED, publish_closed_hours
 from tillroll.streaming.file_arrivals import load_arriving_files
 from tillroll.streaming.hot_users import track_hot_users
 from tillroll.streaming.ingest import LandingZone, ingest
-from tillroll.streaming.sinks import fold_stream, run_stream
+from tillroll.streaming.sinks import fold_stream, passes, run_stream
 
 
 def repair(messages, root):
@@ -129,6 +130,11 @@ def test_a_stream_is_stopped_on_every_way_out(spark, topic, out):
     assert spark.streams.active == []
 
 
+def test_a_job_makes_further_passes_only_when_it_follows():
+    assert len(list(passes(False))) == 1
+    assert len(list(islice(passes(timedelta(milliseconds=1)), 3))) == 3
+
+
 def test_a_table_is_not_continued_from_another_checkpoint(spark, topic, out):
     table = Table(spark, f"{out}/table")
 

@@ -89,7 +89,7 @@ def _follow(args: Namespace) -> Follow:
 
 def _show(daily: DataFrame) -> None:
     """Print a result with one row per day in full."""
-    daily.orderBy("ds").show((date.max - date.min).days + 2, truncate=False)
+    daily.orderBy("ds").show(daily.count(), truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:

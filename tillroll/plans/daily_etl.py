@@ -125,7 +125,7 @@ class DailyEtl:
         written = write_clean(enrich(transactions, self.now), self.clean, days, arranged=arranged)
         # One scan of the files as written serves the gate, its report and the figures.
         measured = checkpoint(self._measure(self.clean.read(written.days)))
-        revised = [*map(str, days), *written.days]
+        revised = [*days, *written.days]
         concurrently(
             measured.sparkSession,
             lambda: self.violations.replace(gate.violations(measured, self.rules, ["ds"]), revised),

@@ -5,6 +5,9 @@ holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the
 columns that they were given, whatever their names, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tillroll.llm.minhash import drop_near_duplicates
 from tillroll.llm.packing import pack_pieces
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import checksummed_pieces, documents, quality_model, table
-from tillroll.session import stage
+from tillroll.session import build_session, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +83,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -70,8 +70,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, data_dir):
     assert rows_of(packed.where("doc_id = 2"), "ids_crc32") == [(checksum,)]
 
 
-def test_a_run_packs_exactly_the_good_documents(spark, data_dir):
-    packed = corpus_pipeline.run(spark, data_dir).select("doc_id").distinct()
+def test_a_run_packs_exactly_the_good_documents(spark, data_dir, out):
+    corpus_pipeline.main(["--data", data_dir, "--output", out])
+    packed = spark.read.parquet(out).select("doc_id").distinct()
     assert rows_of(packed) == [(doc_id,) for doc_id, _ in TRAINING if doc_id % 3]
 
 

@@ -15,8 +15,8 @@ from tillroll.operators.skew import salted_join
 from tillroll.session import stage
 
 # Words are separated by every ASCII character that is no letter or digit.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{SEPARATORS}]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
+SEPARATORS = r"[^\p{Alnum}\P{ASCII}]*"
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 WINDOW_WORDS = 10
@@ -138,6 +138,6 @@ def _without_words(text: Column, spans: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), hit)
         return F.concat_ws("", F.transform(kept, lambda position: words[position]))
 
-    words_with_separators = F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
-    leading = F.regexp_extract(text, f"^[{SEPARATORS}]*", 0)
+    words_with_separators = F.regexp_extract_all(text, F.lit(WORD + SEPARATORS), 0)
+    leading = F.regexp_extract(text, f"^{SEPARATORS}", 0)
     return F.concat(leading, bind(words_with_separators, rest))

@@ -31,7 +31,7 @@ SHORT_KEY_LINES = 2**26
 # One 64-bit sum counts the votes for four fingerprint bits, in lanes of 16 bits.
 LANE_BITS = 16
 LANES = sum(1 << bit for bit in range(0, 64, LANE_BITS))
-MAX_VOTES = 2 ** (LANE_BITS - 1) - 2
+LANE_VOTES = 2 ** (LANE_BITS - 1) - 2
 
 STRETCH_WORDS = 512
 
@@ -78,8 +78,8 @@ def dedup_lines(
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """For each line with words: its position, a ``digest`` of its words and their ``simhash``.
 
-    Each distinct word has one vote, so common words do not make all long lines look alike. Of
-    over 32,766 distinct words, those first in the alphabet vote, wherever in the line they stand.
+    Each distinct word has one vote, so common words do not make all long lines look alike. A line
+    with more votes than a lane can count is tallied bit by bit, and casts the outcome as one vote.
     """
     texts = keyed_texts(docs).dropDuplicates(DOCUMENT)
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -87,10 +87,12 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     digested = worded.select(
         *POSITION, F.xxhash64("words").alias("digest"), F.array_distinct("words").alias("voters")
     )
-    thinned = F.slice(F.sort_array("voters"), 1, MAX_VOTES)
-    voters = F.when(F.size("voters") > MAX_VOTES, thinned).otherwise(F.col("voters"))
-    votes = digested.select(*POSITION, "digest", F.explode(voters).alias("word"))
-    votes = votes.withColumn("vote", F.xxhash64("word"))
+    overflows = F.size("voters") > LANE_VOTES
+    outcome = F.when(overflows, _majority(F.col("voters"))).alias("outcome")
+    voters = F.when(overflows, F.array(F.lit(""))).otherwise(F.col("voters")).alias("voters")
+    votes = digested.select(*POSITION, "digest", outcome, voters)
+    votes = votes.withColumn("word", F.explode("voters"))
+    votes = votes.withColumn("vote", F.coalesce("outcome", F.xxhash64("word")))
     ayes = [
         F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(LANES)).alias(f"ayes_{bit}")
         for bit in range(LANE_BITS)
@@ -108,6 +110,20 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     return tallies.select(*POSITION, "digest", simhash.alias("simhash"))
 
 
+def _majority(words: Column) -> Column:
+    """The bits that are set in the hashes of over half of the words."""
+    bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
+
+    def tally(votes: Column) -> Column:
+        def is_carried(bit: Column) -> Column:
+            ayes = F.filter(votes, lambda vote: vote.bitwiseAND(bit) != 0)
+            return F.size(ayes) > F.size(votes) / 2
+
+        return F.aggregate(F.filter(bits, is_carried), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), tally)
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import assert_columns_survive, least_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -21,19 +22,38 @@ def unit(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def by_all_pairs(points: np.ndarray) -> list[tuple]:
+    is_linked = unit(points) @ unit(points).T >= 0.9
+    least = least_reachable(range(len(points)), np.argwhere(is_linked).tolist())
+    return [(one, is_linked[one].sum() - 1, least[one], least[one] == one) for one in least]
+
+
 def test_links_are_counted_once_across_cells_and_tiles(spark):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(40, 16))
     points = centres[np.r_[np.zeros(120, int), draw.integers(40, size=160)]]
     points = np.tile(points + 0.35 * draw.normal(size=points.shape), (2, 1))[:340]
-    is_linked = unit(points) @ unit(points).T >= 0.9
-    least = least_reachable(range(len(points)), np.argwhere(is_linked).tolist())
-    expected = [(one, is_linked[one].sum() - 1, least[one], least[one] == one) for one in least]
 
     # Any two choices of three cells out of five overlap, so nothing can be missed.
     table = vectors(spark, range(len(points)), points)
     found = dedup_embeddings(table, probes=3, cells=5, tile_bytes=200_000)
-    assert rows_of(found, *RESULT) == expected
+    assert rows_of(found, *RESULT) == by_all_pairs(points)
+
+
+@pytest.mark.parametrize("tile_bytes", [2**22, 2**26])
+def test_chains_are_followed_across_the_blocks_of_a_tile(spark, tile_bytes):
+    points = np.random.default_rng(2).normal(size=(2500, 8))
+    table = vectors(spark, range(len(points)), points)
+    found = dedup_embeddings(table, probes=2, cells=3, tile_bytes=tile_bytes)
+    assert rows_of(found, *RESULT) == by_all_pairs(points)
+
+
+def test_a_link_survives_when_rounding_wipes_out_what_its_vectors_share(spark):
+    shared = [0.49] * 20_000
+    points = np.array([[127, 0, *shared], [127, 70, *shared], [0, -127, *shared]])
+    assert by_all_pairs(points) != by_all_pairs(points.round())
+    found = dedup_embeddings(vectors(spark, range(3), points))
+    assert rows_of(found, *RESULT) == by_all_pairs(points)
 
 
 def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark):
@@ -52,6 +72,9 @@ def test_odd_rows(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     cases = [
         *[(1, [1.0, 0.0], 4, 1)] * 2,
+        (7, [0.0, -1.0], 1, 7),
+        (8, [-0.0, -1.0], 1, 7),
+        (9, [1.0], 0, 9),
         (2, [1e300, 1e299], 4, 1),
         (3, [1e-300, -0.0], 4, 1),
         (None, [2.0, 0.0], 4, 1),

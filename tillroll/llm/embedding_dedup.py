@@ -6,6 +6,7 @@ pairs on both sides of a cell's border are found too.
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import restore, shield
-from tillroll.llm.tiles import TILE_BYTES, compare_in_tiles
+from tillroll.llm.frames import bind, restore, shield
+from tillroll.llm.tiles import Comparison, compare_in_tiles
 from tillroll.operators.components import connected_components
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import is_busy_by_count, salted_join
 from tillroll.session import stage
 
 MAX_CENTROID_BYTES = 64 * 2**20
@@ -24,6 +25,11 @@ SAMPLE_PER_CELL = 64
 ITERATIONS = 4
 SCORES_PER_BLOCK = 2**21
 
+# A vector is copied once per tile of its cell, so tiles are large and multiplied in small blocks.
+TILE_BYTES = 64 * 2**20
+BLOCK_ROWS = 512
+SINGLE_PRECISION_MARGIN = 1e-3
+
 
 def dedup_embeddings(
     vectors: DataFrame,
@@ -45,21 +51,26 @@ def dedup_embeddings(
     even if their ids are equal too. A null id names a component only if it has no other id.
     No rows give no rows.
     """
-    rows = shield(vectors, "vec_id", "embedding")
-    by_vector = rows.where(_has_direction(F.col("embedding"))).groupBy("embedding")
+    rows, embedding = shield(vectors, "vec_id", "embedding"), F.col("embedding")
+    by_vector = rows.where(_has_direction(embedding)).groupBy("embedding")
     distinct = by_vector.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    distinct = distinct.withColumns({"digest": _digest(embedding), "length": F.size(embedding)})
     distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    links = stage(_links(_with_cells(distinct, probes, cells), min_cosine, tile_bytes))
+    suspects = _screened(_with_cells(distinct, probes, cells), min_cosine, tile_bytes)
+    links = stage(_links(suspects, min_cosine, tile_bytes))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(links)
     labelled = distinct.join(degrees, "node", "left").join(components, "node", "left")
-    labelled = stage(labelled.withColumn("component", F.coalesce("component", "node")))
+    component = F.coalesce("component", "node").alias("component")
+    labelled = stage(labelled.select("digest", "copies", "first_id", "links", component))
     names = labelled.groupBy("component").agg(F.min("first_id").alias("least_id"))
     findings = salted_join(labelled, names, ["component"])
+    busy = is_busy_by_count(labelled, ["digest"], "copies") | F.isnull("digest")
+    digested = rows.withColumn("digest", F.when(_has_direction(embedding), _digest(embedding)))
     component_id = F.coalesce("least_id", "vec_id").cast("long")
     return restore(
-        salted_join(rows, findings, ["embedding"], "left"),
+        salted_join(digested, findings, ["digest"], "left", busy),
         vectors,
         n_links=F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0)),
         component_id=component_id,
@@ -72,6 +83,11 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector in joins."""
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), F.reverse(vector)))
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
@@ -95,7 +111,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
 
 def _with_cells(vectors: DataFrame, probes: int, cells: int | None) -> DataFrame:
     """Add the ``cells`` of each vector. To find them, it is cut or padded to the usual length."""
-    count, length = vectors.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
+    count, length = vectors.agg(F.count("*"), F.mode("length", True)).first()
     if not count:
         return vectors.withColumn("cells", F.array().cast("array<int>"))
     balanced = math.ceil(probes * math.sqrt(count) / 2)
@@ -145,52 +161,115 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> DataFrame:
     return sample.mapInArrow(assign, schema).repartition("cell").mapInArrow(merge, schema)
 
 
-def _links(vectors: DataFrame, min_cosine: float, tile_bytes: int) -> DataFrame:
-    """Per meeting of two tiles: each linked ``node``, its ``links`` there and a ``parent``."""
-    members = vectors.select("node", F.explode("cells").alias("group"), F.size("embedding"))
-    members = members.toDF("node", "cell", "length").select(
+def _compare_in_cells(
+    vectors: DataFrame, payload: list, compare: Comparison, schema: str, tile_bytes: int
+) -> DataFrame:
+    """Bring together the ``payload`` of the vectors that have the same length and share a cell."""
+    members = vectors.select("node", F.explode("cells").alias("cell"), "length").select(
         F.struct("cell", "length").alias("group"),
         "node",
         F.lit(True).alias("active"),
         (8 * F.col("length")).alias("bytes"),
     )
-    return compare_in_tiles(
-        members,
-        vectors.select("node", "embedding", "copies", "cells"),
+    return compare_in_tiles(members, vectors.select("node", *payload), compare, schema, tile_bytes)
+
+
+def _screened(vectors: DataFrame, min_cosine: float, tile_bytes: int) -> DataFrame:
+    """The vectors that may have a link, with only the ``cells`` in which they may have one.
+
+    To find out, a vector visits its cells rounded to one byte per value. The threshold gives way
+    by the most that rounding can have turned two vectors, so no link is lost.
+    """
+
+    def rounded(largest: Column) -> Column:
+        return F.transform("embedding", lambda value: F.rint(value / largest * 127).cast("tinyint"))
+
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    suspects = _compare_in_cells(
+        vectors,
+        [bind(largest, rounded).alias("code")],
+        lambda rows, left, right: _screen_tiles(rows, left, right, min_cosine),
+        "node long, cell int",
+        tile_bytes,
+    )
+    cells = stage(suspects.groupBy("node").agg(F.collect_set("cell").alias("cells")))
+    return stage(vectors.drop("cells").join(cells, "node"))
+
+
+def _links(vectors: DataFrame, min_cosine: float, tile_bytes: int) -> DataFrame:
+    """Per meeting of two tiles: each linked ``node``, its ``links`` there and a ``parent``."""
+    return _compare_in_cells(
+        vectors,
+        ["embedding", "copies", "cells"],
         lambda rows, left, right: _link_tiles(rows, left, right, min_cosine),
         "node long, parent long, links long",
         tile_bytes,
     )
 
 
+def _close_blocks(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Block by block: the rows of each tile that are in a close pair, and which pairs those are."""
+    lefts, rights = (np.array_split(tile, len(tile) // BLOCK_ROWS + 1) for tile in (left, right))
+    is_one_tile = np.array_equal(left, right)
+    meetings = combinations_with_replacement(lefts, 2) if is_one_tile else product(lefts, rights)
+    for ones, others in meetings:
+        is_close = points[ones] @ points[others].T >= min_cosine
+        if ones is others:
+            is_close = np.triu(is_close, 1)
+        if is_close.any():
+            down, across = is_close.any(axis=1), is_close.any(axis=0)
+            yield ones[down], others[across], is_close[down][:, across]
+
+
+def _screen_tiles(
+    rows: pa.Table, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> pa.Table:
+    """Rounding moves each value by half a step at most, which bounds the angle that it turns."""
+    codes = _matrix(rows["code"]).astype(np.float32)
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    turn = math.asin(min(1, math.sqrt(codes.shape[1]) / 2 / lengths.min()))
+    lenient = math.cos(min(math.pi, math.acos(min_cosine) + 2 * turn)) - SINGLE_PRECISION_MARGIN
+    is_suspect = np.zeros(len(rows), bool)
+    for ones, others, _ in _close_blocks(codes / lengths, left, right, lenient):
+        is_suspect[ones] = is_suspect[others] = True
+    members = {"node": rows["node"], "cell": pc.struct_field(rows["group"], "cell")}
+    return pa.table(members).filter(is_suspect)
+
+
 def _link_tiles(rows: pa.Table, left: np.ndarray, right: np.ndarray, min_cosine: float) -> pa.Table:
     """A pair that shares several cells counts only in the first of them."""
-    points, cells = _unit(_matrix(rows["embedding"])), _matrix(rows["cells"])
-    is_linked = points[left] @ points[right].T >= min_cosine
-    if np.array_equal(left, right):
-        is_linked = np.triu(is_linked, 1)
-
-    in_link = np.zeros(len(rows), bool)
-    in_link[left[is_linked.any(axis=1)]] = in_link[right[is_linked.any(axis=0)]] = True
-    row, probe = np.nonzero((cells < rows["group"][0]["cell"].as_py()) & in_link[:, None])
-    earlier, column = np.unique(cells[row, probe], return_inverse=True)
-    visits = np.zeros((len(rows), len(earlier)), np.float32)
-    visits[row, column] = 1
-    ones, others = np.nonzero(is_linked & (visits[left] @ visits[right].T == 0))
-
-    ends, partners = np.r_[left[ones], right[others]], np.r_[right[others], left[ones]]
-    links = np.zeros(len(rows), np.int64)
-    np.add.at(links, ends, rows["copies"].to_numpy()[partners])
+    points, copies = _unit(_matrix(rows["embedding"])), rows["copies"].to_numpy()
+    cells, here = rows["cells"].combine_chunks(), rows["group"][0]["cell"].as_py()
+    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for ones, others, is_close in _close_blocks(points, left, right, min_cosine):
+        is_new = is_close & ~_have_met(cells.take(ones), cells.take(others), here)
+        links[ones] += is_new @ copies[others]
+        links[others] += is_new.T @ copies[ones]
+        down, across = np.nonzero(is_new & (roots[ones, None] != roots[others]))
+        roots = _united(roots, ones[down], others[across])
     nodes = rows["node"].to_numpy()
-    parents = _least_connected(nodes, ends, partners)
-    return pa.table({"node": nodes, "parent": parents, "links": links}).filter(links > 0)
-
-
-def _least_connected(nodes: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The least node that each one reaches, over edges given by position in both directions."""
-    in_order, ranks = np.unique(nodes, return_inverse=True)
-    ends, partners, roots = ranks[ends], ranks[partners], np.arange(len(nodes))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        roots = roots[roots]
-    return in_order[roots[ranks]]
+    least = nodes.copy()
+    np.minimum.at(least, roots, nodes)
+    return pa.table({"node": nodes, "parent": least[roots], "links": links}).filter(links > 0)
+
+
+def _have_met(ones: pa.Array, others: pa.Array, cell: int) -> np.ndarray:
+    """For each pair of lists of cells, whether they share one that comes before ``cell``."""
+    lists = pa.concat_arrays([ones, others])
+    row, cells = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    earlier, column = np.unique(cells[cells < cell], return_inverse=True)
+    visits = np.zeros((len(lists), len(earlier)), np.float32)
+    visits[row[cells < cell], column] = 1
+    return visits[: len(ones)] @ visits[len(ones) :].T > 0
+
+
+def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Each row's root once the given pairs of rows are joined too."""
+    while (roots[ones] != roots[others]).any():
+        ends = roots[ones], roots[others]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -48,6 +48,18 @@ def test_chains_are_followed_across_the_blocks_of_a_tile(spark, tile_bytes):
     assert rows_of(found, *RESULT) == by_all_pairs(points)
 
 
+def test_crowds_of_near_copies_keep_all_their_links(spark):
+    draw = np.random.default_rng(3)
+    # One crowd lies within a core, one straddles the edge of its core, and one has no core.
+    crowds = [
+        unit(draw.normal(size=(1, 64))) + spread * draw.normal(size=(size, 64))
+        for size, spread in ((1000, 0.015), (500, 0.028), (300, 0.038))
+    ]
+    points = np.concatenate([*crowds, crowds[0][:50], draw.normal(size=(1200, 64))])
+    found = dedup_embeddings(vectors(spark, range(len(points)), points), tile_bytes=2**21)
+    assert rows_of(found, *RESULT) == by_all_pairs(points)
+
+
 def test_a_link_survives_when_rounding_wipes_out_what_its_vectors_share(spark):
     shared = [0.49] * 20_000
     points = np.array([[127, 0, *shared], [127, 70, *shared], [0, -127, *shared]])

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, compared within the cells of a spherical k-means.
 
 This is SemDeDup (Abbas et al., 2023), except that a vector joins several cells, so that close
-pairs on both sides of a cell's border are found too.
+pairs on both sides of a cell's border are found too. The vectors within half the linking angle of
+a centroid are its core. They all link with each other, so a crowd of near copies is only counted.
 """
 
 import math
@@ -56,8 +57,9 @@ def dedup_embeddings(
     distinct = by_vector.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = distinct.withColumns({"digest": _digest(embedding), "length": F.size(embedding)})
     distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    suspects = _screened(_with_cells(distinct, probes, cells), min_cosine, tile_bytes)
-    links = stage(_links(suspects, min_cosine, tile_bytes))
+    placed = _with_cells(distinct, min_cosine, probes, cells)
+    suspects = _screened(placed, min_cosine, tile_bytes)
+    links = stage(_links(suspects, min_cosine, tile_bytes).union(_core_links(placed)))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(links)
@@ -100,45 +102,71 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest cells of each unit vector, in no order."""
+    """The ``count`` nearest cells of each unit vector, the nearest first."""
     count, block = min(count, len(centroids)), max(1, SCORES_PER_BLOCK // len(centroids))
     nearest = np.empty((len(points), count), np.int32)
     for start in range(0, len(points), block):
         scores = points[start : start + block].astype(np.float32) @ centroids.T
-        nearest[start : start + block] = np.argpartition(scores, -count, axis=1)[:, -count:]
+        best = np.argpartition(scores, -count, axis=1)[:, -count:]
+        order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1)
+        nearest[start : start + block] = np.take_along_axis(best, order, axis=1)
     return nearest
 
 
-def _with_cells(vectors: DataFrame, probes: int, cells: int | None) -> DataFrame:
-    """Add the ``cells`` of each vector. To find them, it is cut or padded to the usual length."""
+def _with_cells(vectors: DataFrame, min_cosine: float, probes: int, cells: int | None) -> DataFrame:
+    """Add the ``cells`` of each vector, and the ``core`` that it lies in, if any.
+
+    A vector of unusual length is cut or padded to find its cells, and lies in no core.
+    """
     count, length = vectors.agg(F.count("*"), F.mode("length", True)).first()
     if not count:
-        return vectors.withColumn("cells", F.array().cast("array<int>"))
+        nowhere = {"cells": F.array().cast("array<int>"), "core": F.lit(None).cast("int")}
+        return vectors.withColumns(nowhere)
     balanced = math.ceil(probes * math.sqrt(count) / 2)
     cells = max(1, min(cells or balanced, count, MAX_CENTROID_BYTES // (4 * length)))
     padded = F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), length))
     point, draw = F.slice(padded, 1, length).alias("point"), F.xxhash64("embedding")
     drawn = vectors.where(F.pmod(draw, F.lit(count)) < SAMPLE_PER_CELL * cells)
     sample = stage(drawn.select(point, draw.alias("draw")))
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(sample, cells))
+    fitted = _fit_centroids(sample, cells, min_cosine)
+    centroids = vectors.sparkSession.sparkContext.broadcast(fitted)
+    core_cosine = math.cos(math.acos(min_cosine) / 2) + SINGLE_PRECISION_MARGIN
 
-    @F.arrow_udf("array<int>")
-    def cells_of(points: pa.Array) -> pa.Array:
-        return pa.array(list(_nearest(_unit(_matrix(points)), centroids.value, probes)))
+    @F.arrow_udf("cells array<int>, is_in_core boolean")
+    def place(points: pa.Array) -> pa.Array:
+        units = _unit(_matrix(points))
+        nearest = _nearest(units, centroids.value, probes)
+        is_in_core = np.vecdot(units, centroids.value[nearest[:, 0]]) >= core_cosine
+        return pa.StructArray.from_arrays([list(nearest), is_in_core], ["cells", "is_in_core"])
 
-    return stage(vectors.withColumn("cells", cells_of(point)))
+    placed = vectors.withColumn("place", place(point)).select(*vectors.columns, "place.*")
+    core = F.when(F.col("is_in_core") & (F.col("length") == length), F.col("cells")[0])
+    return stage(placed.withColumn("core", core).drop("is_in_core"))
 
 
-def _fit_centroids(sample: DataFrame, cells: int) -> np.ndarray:
+def _fit_centroids(sample: DataFrame, cells: int, min_cosine: float) -> np.ndarray:
     """Lloyd's iterations on the sphere. A cell that attracts no vector keeps its centroid."""
     seeds = sample.orderBy("draw").limit(cells).toArrow()["point"]
     centroids = _unit(_matrix(seeds)).astype(np.float32)
-    for _ in range(ITERATIONS):
+    for iteration in range(ITERATIONS):
+        if iteration == ITERATIONS - 1:
+            centroids = _spaced(centroids, min_cosine)
         sums = _cell_sums(sample, centroids).toArrow()
         centroids[sums["cell"].to_numpy()] = _unit(_matrix(sums["total"]))
     return centroids
 
 
+def _spaced(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Without the centroids that would link with an earlier one.
+
+    A crowd of near copies attracts many centroids, and most of its pairs would share none of them.
+    """
+    cells, is_kept = np.arange(len(centroids)), np.ones(len(centroids), bool)
+    for _, later, _ in _close_blocks(centroids, cells, cells, min_cosine):
+        is_kept[later] = False
+    return centroids[is_kept]
+
+
 def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> DataFrame:
     """The ``total`` of the unit vectors nearest to each ``cell``, summed in each task first."""
     shared = sample.sparkSession.sparkContext.broadcast(centroids)
@@ -164,11 +192,17 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> DataFrame:
 def _compare_in_cells(
     vectors: DataFrame, payload: list, compare: Comparison, schema: str, tile_bytes: int
 ) -> DataFrame:
-    """Bring together the ``payload`` of the vectors that have the same length and share a cell."""
-    members = vectors.select("node", F.explode("cells").alias("cell"), "length").select(
+    """Bring together the ``payload`` of the vectors that have the same length and share a cell.
+
+    The members of the core that sends most vectors to a cell do not meet each other there.
+    """
+    visits = vectors.select("node", F.explode("cells").alias("cell"), "length", "core")
+    # At most one row per centroid.
+    crowds = visits.dropna().groupBy("cell").agg(F.mode("core", True).alias("crowd"))
+    members = visits.join(F.broadcast(crowds), "cell", "left").select(
         F.struct("cell", "length").alias("group"),
         "node",
-        F.lit(True).alias("active"),
+        (F.isnull("core") | (F.col("core") != F.col("crowd"))).alias("active"),
         (8 * F.col("length")).alias("bytes"),
     )
     return compare_in_tiles(members, vectors.select("node", *payload), compare, schema, tile_bytes)
@@ -197,16 +231,29 @@ def _screened(vectors: DataFrame, min_cosine: float, tile_bytes: int) -> DataFra
 
 
 def _links(vectors: DataFrame, min_cosine: float, tile_bytes: int) -> DataFrame:
-    """Per meeting of two tiles: each linked ``node``, its ``links`` there and a ``parent``."""
+    """Per meeting of two tiles: each linked ``node``, its ``links`` there and a ``parent``.
+
+    A core acts as a cell before all others, so that its pairs are not counted again.
+    """
+    cells = F.array_compact(F.array_append("cells", -1 - F.col("core"))).alias("cells")
     return _compare_in_cells(
         vectors,
-        ["embedding", "copies", "cells"],
+        ["embedding", "copies", cells],
         lambda rows, left, right: _link_tiles(rows, left, right, min_cosine),
         "node long, parent long, links long",
         tile_bytes,
     )
 
 
+def _core_links(vectors: DataFrame) -> DataFrame:
+    """Each ``node`` in a core, the core's least node as ``parent``, and its ``links`` in there."""
+    members = vectors.select("node", "core", "copies").dropna()
+    cores = members.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    # At most one row per centroid.
+    return members.join(F.broadcast(cores), "core").select("node", "parent", links)
+
+
 def _close_blocks(
     points: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

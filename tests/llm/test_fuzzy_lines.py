@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
-from itertools import combinations
+import random
+from itertools import combinations, islice, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,13 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import assert_same_rows, rows_of
-from tillroll.llm.fuzzy_lines import BLOCKS, SHORT_KEY_LINES, dedup_lines, fingerprint_lines
+from tillroll.llm.fuzzy_lines import (
+    BLOCKS,
+    SHORT_KEY_LINES,
+    dedup_lines,
+    fingerprint_lines,
+    split_by_rare_words,
+)
 
 
 def edit_distance(one: list[str], other: list[str]) -> int:
@@ -50,6 +57,9 @@ def test_groups_equal_those_of_all_pairs(spark, short_key_lines):
         lines += [backwards] * (family % 2 * 3)
         lines += [edited(original, copy % 4, (family, copy)) for copy in range(12)]
         lines += [edited(backwards, 1, (family, -copy)) for copy in range(1, 4)]
+    # One bucket with many components, and lines that fill in a template.
+    lines += map(" ".join, islice(permutations("abcdefghij"), 0, 4000, 100))
+    lines += [f"page {page}" for page in range(300)]
     texts = [lines[start::20] for start in range(20)]
     docs = documents(spark, enumerate(map("\n".join, texts)))
     printed = rows_of(fingerprint_lines(docs), "doc_rank", "line_no", "simhash")
@@ -73,6 +83,26 @@ def test_groups_equal_those_of_all_pairs(spark, short_key_lines):
     assert rows_of(dedup_lines(docs, short_key_lines=short_key_lines)) == expected
 
 
+def test_a_bucket_of_templated_lines_is_split_without_losing_a_similar_pair(spark):
+    draw, values = random.Random(0), [chr(0x1000 + value) for value in range(150)]
+    templates = ["abc{}de{}f", "abc{}de{}fg", "abc{}", "abc{}{}"] * 75
+    spelled = sorted({template.format(*draw.sample(values, 2)) for template in templates})
+    spellings = spark.createDataFrame(enumerate(spelled), "node long, spelling string").coalesce(2)
+    mixed = spellings.selectExpr("0L AS bucket", "node", "node AS component", "0L AS crowd")
+    buckets = split_by_rare_words(mixed, spellings, 0.8).groupBy("bucket")
+    members = buckets.agg(F.sort_array(F.collect_list("node"))).collect()
+    tried = {pair for _, nodes in members for pair in combinations(nodes, 2)}
+
+    everything = list(combinations(enumerate(spelled), 2))
+    similar = {
+        (i, j)
+        for (i, one), (j, other) in everything
+        if 5 * edit_distance(list(one), list(other)) <= max(len(one), len(other))
+    }
+    assert len(similar) > 50 and similar <= tried
+    assert len(tried) < len(everything) / 20
+
+
 def test_odd_rows(spark, assert_built_in):
     long_line = prose(150_000, "long")
     # Shifted too far for stretches to line up, but still within the edit distance.

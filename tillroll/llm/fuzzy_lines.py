@@ -8,7 +8,7 @@ blocks, by the pigeonhole principle, and so do many that differ in a few more.
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.buckets import merge_components, shared_buckets, unsettled
@@ -35,6 +35,9 @@ LANE_VOTES = 2 ** (LANE_BITS - 1) - 2
 
 STRETCH_WORDS = 512
 
+# A bucket is divided further if more lines than this lie outside its largest component.
+SPLIT_ABOVE = 8
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -180,6 +183,7 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, min_similarity: float) ->
     components = connected_components(_verified(followers, spellings, min_similarity))
 
     mixed = unsettled(members.select("bucket", "node", "simhash"), components)
+    mixed = split_by_rare_words(mixed, spellings, min_similarity)
     outsiders = mixed.where(F.col("component") != F.col("crowd"))
     outsiders = outsiders.select("bucket", F.struct("node", "simhash", "component").alias("other"))
     busy = is_busy(mixed, ["bucket"], busy_rows=1000, max_keys=MAX_SALTED_KEYS)
@@ -190,6 +194,48 @@ def _similar_groups(docs: DataFrame, lines: DataFrame, min_similarity: float) ->
     return merge_components(components, links)
 
 
+def split_by_rare_words(mixed: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """Divide large ``unsettled`` buckets by their lines' rarest words, where that spares pairs.
+
+    Lines that fill in one template share buckets, even if they differ too much to link. A line
+    that allows k edits shares one of its k + 1 rarest words with the rarest words of any similar
+    line (the prefix filter of Chaudhuri et al., 2006), so no link is lost.
+    """
+    outsiders = F.count_if(F.col("component") != F.col("crowd"))
+    pairs = (outsiders.cast("double") * F.count("*")).alias("pairs")
+    sizes = mixed.groupBy("bucket").agg(outsiders.alias("outsiders"), pairs)
+    large = stage(sizes.where(F.col("outsiders") > SPLIT_ABOVE))
+    if large.isEmpty():
+        return mixed
+
+    busy = is_busy(mixed, ["bucket"], max_keys=MAX_SALTED_KEYS)
+    members = salted_join(mixed, large, ["bucket"], "semi", busy)
+    rarest = _rarest_words(spellings.join(members, "node", "semi"), min_similarity)
+    parts = stage(members.join(rarest, "node"))
+    by_part = parts.groupBy("bucket", "word").agg(pairs)
+    remaining = by_part.groupBy("bucket").agg(F.sum("pairs").alias("remaining"))
+    cheaper = stage(remaining.join(large, "bucket").where("remaining < pairs").select("bucket"))
+    whole = salted_join(mixed, cheaper, ["bucket"], "anti", busy)
+    split = salted_join(parts, cheaper, ["bucket"], "semi", busy)
+    split = split.withColumn("bucket", F.xxhash64("bucket", "word")).drop("word")
+    return stage(whole.unionByName(split))
+
+
+def _rarest_words(spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """For each ``node``, one more of its distinct words than it allows edits, the rarest first."""
+    edits = _allowed_edits(F.length("spelling"), min_similarity).alias("edits")
+    word = F.explode(F.array_distinct(F.split("spelling", ""))).alias("word")
+    held = spellings.select("node", edits, word)
+    # At most one row per character of the spellings' alphabet.
+    counted = held.join(F.broadcast(held.groupBy("word").count()), "word")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
+    return counted.withColumn("rank", rank).where("rank <= edits + 1").select("node", "word")
+
+
+def _allowed_edits(words: Column, min_similarity: float) -> Column:
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line spelled with one character per word, for ``levenshtein`` to count word edits.
 
@@ -228,7 +274,7 @@ def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:
     The sum of those distances is an upper bound, which settles nearly all similar pairs.
     """
     longer, nothing = F.greatest(F.length(one), F.length(other)), F.lit("")
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
     stretch = F.lit(f"(?s).{{1,{STRETCH_WORDS}}}")
     distances = F.zip_with(
         F.regexp_extract_all(one, stretch, 0),

@@ -91,10 +91,10 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
         *POSITION, F.xxhash64("words").alias("digest"), F.array_distinct("words").alias("voters")
     )
     overflows = F.size("voters") > LANE_VOTES
-    outcome = F.when(overflows, _majority(F.col("voters"))).alias("outcome")
-    voters = F.when(overflows, F.array(F.lit(""))).otherwise(F.col("voters")).alias("voters")
-    votes = digested.select(*POSITION, "digest", outcome, voters)
-    votes = votes.withColumn("word", F.explode("voters"))
+    tallied = digested.withColumn("outcome", F.when(overflows, _majority(F.col("voters"))))
+    # Given a named column to explode, Spark would infer a filter that splits each line again.
+    voters = F.when(overflows, F.array(F.lit(""))).otherwise(F.col("voters"))
+    votes = tallied.select(*POSITION, "digest", "outcome", F.explode(voters).alias("word"))
     votes = votes.withColumn("vote", F.coalesce("outcome", F.xxhash64("word")))
     ayes = [
         F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(LANES)).alias(f"ayes_{bit}")

@@ -35,7 +35,7 @@ def edit_distance(one: list[str], other: list[str]) -> int:
 
 
 def test_a_fingerprint_is_the_majority_of_its_distinct_words(spark):
-    texts = [prose(count, count) for count in (1, 2, 7, 300, 20_000)] + ["a a a a b c"]
+    texts = [prose(count, count) for count in (1, 2, 7, 8, 14, 300, 20_000)] + ["a a a a b c"]
     texts += [" ".join(map(str, range(count))) for count in (32_766, 32_767, 100_000)]
     docs = documents(spark, enumerate(texts))
     votes = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(word))

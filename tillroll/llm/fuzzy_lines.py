@@ -33,6 +33,11 @@ LANE_BITS = 16
 LANES = sum(1 << bit for bit in range(0, 64, LANE_BITS))
 LANE_VOTES = 2 ** (LANE_BITS - 1) - 2
 
+# Votes are first added up in bundles, in lanes of 4 bits. An eighth vote could reach the sign bit.
+NIBBLE_BITS = 4
+NIBBLES = sum(1 << bit for bit in range(0, 64, NIBBLE_BITS))
+BUNDLE_VOTES = 7
+
 STRETCH_WORDS = 512
 
 # A bucket is divided further if more lines than this lie outside its largest component.
@@ -86,25 +91,25 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """
     texts = keyed_texts(docs).dropDuplicates(DOCUMENT)
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.select(*POSITION, _words(F.col("line")).alias("words"))
-    digested = worded.select(
-        *POSITION, F.xxhash64("words").alias("digest"), F.array_distinct("words").alias("voters")
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    digested = lines.select(*POSITION, hashes.alias("hashes")).select(
+        *POSITION, F.xxhash64("hashes").alias("digest"), F.array_distinct("hashes").alias("votes")
     )
-    overflows = F.size("voters") > LANE_VOTES
-    tallied = digested.withColumn("outcome", F.when(overflows, _majority(F.col("voters"))))
-    # Given a named column to explode, Spark would infer a filter that splits each line again.
-    voters = F.when(overflows, F.array(F.lit(""))).otherwise(F.col("voters"))
-    votes = tallied.select(*POSITION, "digest", "outcome", F.explode(voters).alias("word"))
-    votes = votes.withColumn("vote", F.coalesce("outcome", F.xxhash64("word")))
-    ayes = [
-        F.sum(F.shiftrightunsigned("vote", bit).bitwiseAND(LANES)).alias(f"ayes_{bit}")
-        for bit in range(LANE_BITS)
-    ]
-    tallies = votes.groupBy(*POSITION, "digest").agg(F.count("*").alias("votes"), *ayes)
+    votes = F.col("votes")
+    countable = F.when(F.size(votes) > LANE_VOTES, F.array(_majority(votes))).otherwise(votes)
+    bundles = _bundles(digested.withColumn("votes", countable))
+
+    def ayes(bit: int) -> Column:
+        nibble, place = divmod(bit, NIBBLE_BITS)
+        counts = F.shiftright(f"nibbles_{place}", nibble * NIBBLE_BITS).bitwiseAND(0xF * LANES)
+        return F.sum(counts).alias(f"ayes_{bit}")
+
+    by_line = bundles.groupBy(*POSITION, "digest")
+    tallies = by_line.agg(F.max(F.size(votes)).alias("turnout"), *map(ayes, range(LANE_BITS)))
 
     # With this head start, a lane reaches its flag bit exactly if over half of the votes are ayes.
     flag = LANE_BITS - 2
-    head_start = (2**flag - 1 - F.shiftright("votes", 1)) * LANES
+    head_start = (2**flag - 1 - F.shiftright("turnout", 1)) * LANES
     majorities = [
         F.shiftleft(F.shiftright(F.col(f"ayes_{bit}") + head_start, flag).bitwiseAND(LANES), bit)
         for bit in range(LANE_BITS)
@@ -113,18 +118,34 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     return tallies.select(*POSITION, "digest", simhash.alias("simhash"))
 
 
-def _majority(words: Column) -> Column:
-    """The bits that are set in the hashes of over half of the words."""
-    bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
+def _bundles(lines: DataFrame) -> DataFrame:
+    """One row per bundle of a line's ``votes``, which spares the aggregate a row per word.
 
-    def tally(votes: Column) -> Column:
-        def is_carried(bit: Column) -> Column:
-            ayes = F.filter(votes, lambda vote: vote.bitwiseAND(bit) != 0)
-            return F.size(ayes) > F.size(votes) / 2
+    Nibble n of the column ``nibbles_<place>`` counts the ayes for bit 4 n + place.
+    """
+    # Given a named column to explode, Spark would infer a filter that splits each line again.
+    last = F.size("votes") - 1
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BUNDLE_VOTES)))
+    votes = {
+        f"vote_{i}": F.coalesce(F.get("votes", F.col("start") + i), F.lit(0))
+        for i in range(BUNDLE_VOTES)
+    }
+    counts = {
+        f"nibbles_{place}": sum(F.shiftright(vote, place).bitwiseAND(NIBBLES) for vote in votes)
+        for place in range(NIBBLE_BITS)
+    }
+    return lines.withColumn("start", F.explode(starts)).withColumns(votes).withColumns(counts)
+
+
+def _majority(votes: Column) -> Column:
+    """The bits that are set in over half of the votes."""
+    bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
 
-        return F.aggregate(F.filter(bits, is_carried), F.lit(0).cast("long"), lambda a, b: a + b)
+    def is_carried(bit: Column) -> Column:
+        ayes = F.filter(votes, lambda vote: vote.bitwiseAND(bit) != 0)
+        return F.size(ayes) > F.size(votes) / 2
 
-    return bind(F.transform(words, lambda word: F.xxhash64(word)), tally)
+    return F.aggregate(F.filter(bits, is_carried), F.lit(0).cast("long"), lambda a, b: a + b)
 
 
 def _words(line: Column) -> Column:

@@ -177,7 +177,8 @@ def _with_close_neighbour(lines: DataFrame, short_key_lines: int) -> DataFrame:
         keys = [*combinations(BLOCKS[:3], 2), *combinations(BLOCKS[3:], 2)]
     else:
         keys = list(combinations(BLOCKS, AGREEING_BLOCKS))
-    entries = lines.select("node", "simhash", _buckets(keys))
+    # With the columns in their stored order, both sides of the join read one and the same shuffle.
+    entries = lines.select("simhash", "node", _buckets(keys))
     busy = is_busy(entries, ["bucket"])
     quiet = entries.where(~busy)
     is_neighbour = (

@@ -16,13 +16,7 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import assert_same_rows, rows_of
-from tillroll.llm.fuzzy_lines import (
-    BLOCKS,
-    SHORT_KEY_LINES,
-    dedup_lines,
-    fingerprint_lines,
-    split_by_rare_words,
-)
+from tillroll.llm.fuzzy_lines import dedup_lines, split_by_rare_words
 
 
 def edit_distance(one: list[str], other: list[str]) -> int:
@@ -34,21 +28,57 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
-def test_a_fingerprint_is_the_majority_of_its_distinct_words(spark):
-    texts = [prose(count, count) for count in (1, 2, 7, 8, 14, 300, 20_000)] + ["a a a a b c"]
-    texts += [" ".join(map(str, range(count))) for count in (32_766, 32_767, 100_000)]
-    docs = documents(spark, enumerate(texts))
-    votes = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(word))
-    expected = {
-        doc_id: sum((2 * sum(one >> i & 1 for one in cast) > len(cast)) << i for i in range(64))
-        for doc_id, cast in docs.select("doc_id", votes).collect()
-    }
-    found = rows_of(fingerprint_lines(docs), "doc_rank", "simhash")
-    assert {doc_id: simhash % 2**64 for doc_id, simhash in found} == expected
+def by_all_pairs(texts: list[list[str]], percent: int = 80) -> list[tuple]:
+    """The rows that comparing every line with every other gives."""
+    lines = {(i, no): line.split() for i, own in enumerate(texts) for no, line in enumerate(own)}
+
+    def is_linked(*places) -> bool:
+        one, other = map(lines.get, places)
+        return 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+
+    keeper = least_reachable(lines, [pair for pair in combinations(lines, 2) if is_linked(*pair)])
+    expected = []
+    for doc_id, own in enumerate(texts):
+        removed = [no for no in range(len(own)) if keeper[doc_id, no] != (doc_id, no)]
+        kept = [line for no, line in enumerate(own) if no not in removed]
+        expected.append((doc_id, "\n".join(kept), removed))
+    return expected
+
+
+def test_every_line_at_the_threshold_goes_and_none_below_it(spark):
+    texts = []
+    for length in range(5, 85):
+        for kind, edits in enumerate((length // 5, length // 5 + 1)):
+            original = prose(length, (length, kind))
+            texts.append(f"{original}\n{edited(original, edits, (length, kind))}")
+    found = rows_of(dedup_lines(documents(spark, enumerate(texts))), "doc_id", "removed_lines")
+    assert found == [(doc_id, [] if doc_id % 2 else [1]) for doc_id in range(len(texts))]
+
+
+@pytest.mark.parametrize("percent", [80, 60, 40])
+def test_inserted_dropped_and_repeated_words_link_as_in_all_pairs(spark, monkeypatch, percent):
+    def every_fourth_key(rows, keys, **limits):
+        return F.xxhash64(*keys) % 4 == 0
+
+    monkeypatch.setattr("tillroll.llm.fuzzy_lines.is_busy", every_fourth_key)
+    draw, pool, texts = random.Random(percent), words(40, "pool"), []
+    for _ in range(150):
+        original = draw.choices(pool, k=draw.randint(1, 20))
+        copy = list(original)
+        for _ in range(len(original) * (100 - percent) // 100 + 1):
+            place = draw.randint(0, len(copy))
+            copy[place : place + draw.randint(0, 1)] = draw.choices(pool, k=draw.randint(0, 1))
+        texts.append([" ".join(original), " ".join(copy or original)])
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    assert rows_of(dedup_lines(docs, percent / 100)) == by_all_pairs(texts, percent)
+
+
+def test_words_that_share_a_character_make_no_link(spark):
+    texts = [f"this was posted by {prose(2, n)} just now" for n in range(1500)]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("text = ''").count() == 0
 
 
-@pytest.mark.parametrize("short_key_lines", [SHORT_KEY_LINES, 0])
-def test_groups_equal_those_of_all_pairs(spark, short_key_lines):
+def test_groups_equal_those_of_all_pairs(spark):
     lines = []
     for family in range(6):
         original = prose(20 + 15 * family, family)
@@ -62,25 +92,9 @@ def test_groups_equal_those_of_all_pairs(spark, short_key_lines):
     lines += [f"page {page}" for page in range(300)]
     texts = [lines[start::20] for start in range(20)]
     docs = documents(spark, enumerate(map("\n".join, texts)))
-    printed = rows_of(fingerprint_lines(docs), "doc_rank", "line_no", "simhash")
-    simhash = {(doc_id, line_no): bits % 2**64 for doc_id, line_no, bits in printed}
-
-    def is_linked(*places) -> bool:
-        differing = simhash[places[0]] ^ simhash[places[1]]
-        if differing.bit_count() > 8 or sum(not differing & block for block in BLOCKS) < 3:
-            return False
-        one, other = (texts[doc_id][line_no].split() for doc_id, line_no in places)
-        return 5 * edit_distance(one, other) <= max(len(one), len(other))
-
-    links = [pair for pair in combinations(simhash, 2) if is_linked(*pair)]
-    keeper = least_reachable(simhash, links)
-    assert 12 <= len(set(keeper.values())) < len(set(lines)) - 20
-    expected = []
-    for doc_id, own in enumerate(texts):
-        removed = [no for no in range(len(own)) if keeper[doc_id, no] != (doc_id, no)]
-        kept = [line for no, line in enumerate(own) if no not in removed]
-        expected.append((doc_id, "\n".join(kept), removed))
-    assert rows_of(dedup_lines(docs, short_key_lines=short_key_lines)) == expected
+    expected = by_all_pairs(texts)
+    assert 12 <= len(lines) - sum(len(removed) for *_, removed in expected) < len(set(lines)) - 20
+    assert rows_of(dedup_lines(docs)) == expected
 
 
 def test_a_bucket_of_templated_lines_is_split_without_losing_a_similar_pair(spark):

@@ -1,12 +1,11 @@
 """Removing lines that repeat across a corpus exactly or with small edits, in built-in functions.
 
-Lines are fingerprinted with SimHash (Charikar, 2002) and joined on blocks of the fingerprint
-(Manku et al., 2007). Fingerprints that differ in three bits or fewer agree on three of their six
-blocks, by the pigeonhole principle, and so do many that differ in a few more.
+An edit changes only the few runs of words (grams) that overlap it. So if a line can lose d grams,
+its d + 1 rarest ones include the rarest that it shares with any similar line. Joining on those
+(the prefix filter of Chaudhuri et al., 2006) proposes every pair within the edit distance.
 """
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,24 +18,12 @@ from tillroll.session import stage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 POSITION = [*DOCUMENT, "line_no"]
-LINE = ["digest", "simhash"]
+LINE = ["digest", "checksum"]
 
-BLOCKS = [2 ** (64 * (block + 1) // 6) - 2 ** (64 * block // 6) for block in range(6)]
-AGREEING_BLOCKS = 3
-MAX_DIFFERING_BITS = 8
+GRAM_WORDS = 3
 
-# Up to this many distinct lines, keys of two blocks still leave few strangers in a bucket.
-SHORT_KEY_LINES = 2**26
-
-# One 64-bit sum counts the votes for four fingerprint bits, in lanes of 16 bits.
-LANE_BITS = 16
-LANES = sum(1 << bit for bit in range(0, 64, LANE_BITS))
-LANE_VOTES = 2 ** (LANE_BITS - 1) - 2
-
-# Votes are first added up in bundles, in lanes of 4 bits. An eighth vote could reach the sign bit.
-NIBBLE_BITS = 4
-NIBBLES = sum(1 << bit for bit in range(0, 64, NIBBLE_BITS))
-BUNDLE_VOTES = 7
+# Grams are counted in so many passes, so that only a share of them is on disk at a time.
+GRAM_SHARES = 3
 
 STRETCH_WORDS = 512
 
@@ -44,36 +31,35 @@ STRETCH_WORDS = 512
 SPLIT_ABOVE = 8
 
 
-def dedup_lines(
-    docs: DataFrame,
-    min_similarity: float = 0.8,
-    short_key_lines: int = SHORT_KEY_LINES,
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each group of similar lines, and remove the others from ``text``.
 
-    A line is compared as its lower-case words. Two lines are linked if their fingerprints agree
-    on three blocks and differ in at most eight bits, and one minus their edit distance in words,
-    over the longer one's length, is at least ``min_similarity``. Of each connected group the
-    occurrence in the document with the least id stays, and there the first. ``removed_lines``
-    lists the others by their line numbers, from 0. ``short_key_lines`` changes only the plan.
+    A line is compared as its lower-case words. Two lines are linked if one minus their edit
+    distance in words, over the longer one's length, is at least ``min_similarity``. Of each
+    connected group the occurrence in the document with the least id stays, and there the first.
+    ``removed_lines`` lists the others by their line numbers, from 0.
 
     Lines without words, null texts and empty texts stay as they are. A null id ranks last, and
     texts that share an id rank by their hash. Rows equal in id and text are one document and get
     the same result. Lines of any length are compared whole. No rows give no rows.
     """
-    occurrences = stage(fingerprint_lines(docs))
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1")
+    occurrences = _hashed_lines(docs)
     distinct = occurrences.groupBy(LINE).agg(
-        F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct(*POSITION)).alias("first"),
+        F.count("*").alias("copies"),
+        F.first("hashes").alias("hashes"),
     )
-    lines = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    suspects = stage(_with_close_neighbour(lines, short_key_lines))
-    groups = _similar_groups(docs, suspects, min_similarity)
-    keepers = stage(_keepers(lines, stage(suspects.join(groups, "node"))))
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    lines = stage(numbered.withColumn("length", F.size("hashes")))
+    groups = _similar_groups(lines, min_similarity)
+    keepers = stage(_keepers(lines, stage(lines.drop("hashes").join(groups, "node"))))
 
     busy = is_busy_by_count(keepers, LINE, "copies")
-    contested = salted_join(occurrences, keepers, LINE, busy=busy)
+    contested = salted_join(occurrences.drop("hashes"), keepers, LINE, busy=busy)
     losers = contested.where(F.struct(*POSITION) != F.col("keeper")).groupBy(DOCUMENT)
-    removals = stage(losers.agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
+    removals = stage(losers.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
     text, removed = F.col("text"), F.col("removed")
     return restore(
         join_findings(docs, removals),
@@ -83,135 +69,67 @@ def dedup_lines(
     )
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """For each line with words: its position, a ``digest`` of its words and their ``simhash``.
-
-    Each distinct word has one vote, so common words do not make all long lines look alike. A line
-    with more votes than a lane can count is tallied bit by bit, and casts the outcome as one vote.
-    """
-    texts = keyed_texts(docs).dropDuplicates(DOCUMENT)
-    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    digested = lines.select(*POSITION, hashes.alias("hashes")).select(
-        *POSITION, F.xxhash64("hashes").alias("digest"), F.array_distinct("hashes").alias("votes")
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """For each line with words: its position, two hashes of all its words, and one of each."""
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = keyed_texts(docs).select(*DOCUMENT, split).where(F.col("line").rlike(WORD))
+    words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
+    return lines.select(*POSITION, words.alias("words")).select(
+        *POSITION,
+        F.xxhash64("words").alias("digest"),
+        F.xxhash64(F.size("words"), "words").alias("checksum"),
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
     )
-    votes = F.col("votes")
-    countable = F.when(F.size(votes) > LANE_VOTES, F.array(_majority(votes))).otherwise(votes)
-    bundles = _bundles(digested.withColumn("votes", countable))
 
-    def ayes(bit: int) -> Column:
-        nibble, place = divmod(bit, NIBBLE_BITS)
-        counts = F.shiftright(f"nibbles_{place}", nibble * NIBBLE_BITS).bitwiseAND(0xF * LANES)
-        return F.sum(counts).alias(f"ayes_{bit}")
 
-    by_line = bundles.groupBy(*POSITION, "digest")
-    tallies = by_line.agg(F.max(F.size(votes)).alias("turnout"), *map(ayes, range(LANE_BITS)))
+def _rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """As ``bucket``, one more of each line's grams than it can lose, less those that occur once.
 
-    # With this head start, a lane reaches its flag bit exactly if over half of the votes are ayes.
-    flag = LANE_BITS - 2
-    head_start = (2**flag - 1 - F.shiftright("turnout", 1)) * LANES
-    majorities = [
-        F.shiftleft(F.shiftright(F.col(f"ayes_{bit}") + head_start, flag).bitwiseAND(LANES), bit)
-        for bit in range(LANE_BITS)
-    ]
-    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), majorities)
-    return tallies.select(*POSITION, "digest", simhash.alias("simhash"))
-
-
-def _bundles(lines: DataFrame) -> DataFrame:
-    """One row per bundle of a line's ``votes``, which spares the aggregate a row per word.
-
-    Nibble n of the column ``nibbles_<place>`` counts the ayes for bit 4 n + place.
+    Grams overhang both ends of a line, and are narrow enough for similar lines to share one.
     """
-    # Given a named column to explode, Spark would infer a filter that splits each line again.
-    last = F.size("votes") - 1
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BUNDLE_VOTES)))
-    votes = {
-        f"vote_{i}": F.coalesce(F.get("votes", F.col("start") + i), F.lit(0))
-        for i in range(BUNDLE_VOTES)
-    }
-    counts = {
-        f"nibbles_{place}": sum(F.shiftright(vote, place).bitwiseAND(NIBBLES) for vote in votes)
-        for place in range(NIBBLE_BITS)
-    }
-    return lines.withColumn("start", F.explode(starts)).withColumns(votes).withColumns(counts)
-
-
-def _majority(votes: Column) -> Column:
-    """The bits that are set in over half of the votes."""
-    bits = F.lit([1 << bit for bit in range(63)] + [-(1 << 63)])
-
-    def is_carried(bit: Column) -> Column:
-        ayes = F.filter(votes, lambda vote: vote.bitwiseAND(bit) != 0)
-        return F.size(ayes) > F.size(votes) / 2
-
-    return F.aggregate(F.filter(bits, is_carried), F.lit(0).cast("long"), lambda a, b: a + b)
-
-
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-
-
-def _masked(bits: Column, mask: int) -> Column:
-    return bits.bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long"))
-
-
-def _buckets(keys: list[tuple[int, ...]]) -> Column:
-    values = [_masked(F.col("simhash"), sum(blocks)) for blocks in keys]
-    return F.explode(F.array(*values)).alias("bucket")
-
-
-def _are_close(one: str, other: str) -> Column:
-    differing = F.col(one).bitwiseXOR(F.col(other))
-    agreeing = sum((_masked(differing, block) == 0).cast("int") for block in BLOCKS)
-    return (F.bit_count(differing) <= MAX_DIFFERING_BITS) & (agreeing >= AGREEING_BLOCKS)
-
-
-def _with_close_neighbour(lines: DataFrame, short_key_lines: int) -> DataFrame:
-    """Screen out the lines that can link with nothing, by a semi join that emits no pairs.
-
-    Two of any three agreeing blocks lie in the same half, so six short keys find all that the
-    twenty long ones do. The lines of a busy bucket pass unscreened rather than meet in one task.
-    """
-    if lines.count() <= short_key_lines:
-        keys = [*combinations(BLOCKS[:3], 2), *combinations(BLOCKS[3:], 2)]
-    else:
-        keys = list(combinations(BLOCKS, AGREEING_BLOCKS))
-    # With the columns in their stored order, both sides of the join read one and the same shuffle.
-    entries = lines.select("simhash", "node", _buckets(keys))
-    busy = is_busy(entries, ["bucket"])
-    quiet = entries.where(~busy)
-    is_neighbour = (
-        (F.col("one.bucket") == F.col("other.bucket"))
-        & (F.col("one.node") != F.col("other.node"))
-        & _are_close("one.simhash", "other.simhash")
-    )
-    matched = quiet.alias("one").join(quiet.alias("other"), is_neighbour, "semi")
-    return lines.join(matched.union(entries.where(busy)).select("node"), "node", "semi")
-
-
-def _similar_groups(docs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    width = max(n for n in range(1, GRAM_WORDS + 1) if n * (1 - min_similarity) <= 1)
+    length, start = F.col("length"), F.col("start")
+    editable = lines.where(_allowed_edits(length + 1, min_similarity) > 0)
+    starts = editable.withColumn("start", F.explode(F.sequence(F.lit(1 - width), length - 1)))
+    words = [F.coalesce(F.get("hashes", start + i), F.lit(0)) for i in range(width)]
+    grams = starts.select("node", F.xxhash64(*words).alias("bucket"))
+
+    # Any order serves if all lines use it, so busy grams rank as commonest without being counted.
+    busy = is_busy(grams, ["bucket"], max_keys=MAX_SALTED_KEYS)
+    count = F.count("*").over(Window.partitionBy("bucket", "salt"))
+    uses = F.when(F.isnull("salt"), count).otherwise(2**63 - 1)
+
+    def repeated(share: int) -> DataFrame:
+        own = grams.where(F.pmod("bucket", F.lit(GRAM_SHARES)) == share)
+        counted = own.withColumn("salt", F.when(busy, F.col("node"))).withColumn("uses", uses)
+        return stage(counted.where(F.col("uses") > 1).drop("salt"))
+
+    shared = reduce(lambda rows, more: rows.union(more), map(repeated, range(GRAM_SHARES)))
+    sized = shared.join(lines.select("node", "length", "copies"), "node")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
+    # A longer partner allows more edits, but its extra words add as many grams as those take.
+    surviving = length + width - 1 - _allowed_edits(length * width, min_similarity)
+    rarest = sized.withColumn("rank", rank).where(F.col("rank") >= surviving)
+    return rarest.select("bucket", "node", "copies").distinct()
+
+
+def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another."""
-    spellings = stage(_spellings(docs, lines))
+    entries = stage(_rarest_grams(lines, min_similarity))
     # The most copied line of a bucket is the likeliest original, and so close to all its variants.
-    entries = lines.select(
-        "node",
-        "simhash",
-        (-F.col("copies")).alias("rarity"),
-        _buckets(list(combinations(BLOCKS, AGREEING_BLOCKS))),
-    )
-    members = shared_buckets(entries, "rarity")
+    rarity = F.struct((-F.col("copies")).alias("copies"), "node")
+    members = shared_buckets(entries.withColumn("rarity", rarity), "rarity")
+    spellings = stage(_spellings(lines.join(members, "node", "semi")))
     followers = members.where(F.col("node") != F.col("leader")).select("node", "leader")
     components = connected_components(_verified(followers, spellings, min_similarity))
 
-    mixed = unsettled(members.select("bucket", "node", "simhash"), components)
+    mixed = unsettled(members.select("bucket", "node"), components)
     mixed = split_by_rare_words(mixed, spellings, min_similarity)
     outsiders = mixed.where(F.col("component") != F.col("crowd"))
-    outsiders = outsiders.select("bucket", F.struct("node", "simhash", "component").alias("other"))
+    outsiders = outsiders.select("bucket", F.struct("node", "component").alias("other"))
     busy = is_busy(mixed, ["bucket"], busy_rows=1000, max_keys=MAX_SALTED_KEYS)
-    pairs = salted_join(mixed, outsiders, ["bucket"], busy=busy).where(
-        (F.col("component") != F.col("other.component")) & _are_close("simhash", "other.simhash")
-    )
+    pairs = salted_join(mixed, outsiders, ["bucket"], busy=busy)
+    pairs = pairs.where(F.col("component") != F.col("other.component"))
     links = _verified(pairs.select("node", "other.node"), spellings, min_similarity)
     return merge_components(components, links)
 
@@ -258,23 +176,20 @@ def _allowed_edits(words: Column, min_similarity: float) -> Column:
     return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _spellings(lines: DataFrame) -> DataFrame:
     """Each line spelled with one character per word, for ``levenshtein`` to count word edits.
 
-    The character is a hash, so one changed word in 49,152 passes for unchanged.
+    A character holds half of a word's hash, and so hides one change in 65,536. A link must
+    therefore also hold in the ``respelling``, which is made of the other halves.
     """
 
-    def character(word: Column) -> Column:
-        return F.hex(0x1000 + F.pmod(F.hash(word), F.lit(0xC000)))
+    def spelled(shift: int) -> Column:
+        def character(word: Column) -> Column:
+            return F.lpad(F.hex(0x10000 + F.shiftright(word, shift).bitwiseAND(0xFFFF)), 8, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform("hashes", character), "")), "UTF-32")
 
-    wanted = lines.select("node", "simhash", "first.*").groupBy(DOCUMENT)
-    wanted = wanted.agg(F.collect_list(F.struct("node", "simhash", "line_no")).alias("wanted"))
-    found = join_findings(docs.select("doc_id", "text"), wanted, "inner")
-    split = found.select("wanted", F.split("text", "\n").alias("lines"))
-    words = _words(F.col("lines")[F.col("line_no")])
-    spelling = F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-16BE")
-    one_each = split.select("lines", F.inline("wanted"))
-    return one_each.select("node", "simhash", spelling.alias("spelling")).distinct()
+    return lines.select("node", spelled(0).alias("spelling"), spelled(16).alias("respelling"))
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
@@ -282,12 +197,13 @@ def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) ->
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     pairs = joined = stage(pairs.toDF("a", "b").select(*ends).distinct())
     for end in ("node", "parent"):
-        lookup = spellings.toDF(end, f"{end}_simhash", f"{end}_spelling")
+        lookup = spellings.toDF(end, f"{end}_spelling", f"{end}_respelling")
         busy = is_busy(pairs, [end], max_keys=MAX_SALTED_KEYS)
         joined = salted_join(joined, lookup, [end], busy=busy)
-    is_similar = _are_similar(F.col("node_spelling"), F.col("parent_spelling"), min_similarity)
-    linked = joined.where(_are_close("node_simhash", "parent_simhash") & is_similar)
-    return linked.select("node", "parent")
+    for name in ("spelling", "respelling"):
+        one, other = F.col(f"node_{name}"), F.col(f"parent_{name}")
+        joined = joined.where(_are_similar(one, other, min_similarity))
+    return joined.select("node", "parent")
 
 
 def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:

@@ -30,7 +30,7 @@ def test_the_first_of_each_unit_stays_as_in_a_sequential_pass(spark, unit, termi
         units[-1] = units[-1].removesuffix(terminator)
         kept = ""
         for plain, spelled in zip(chosen, units):
-            kept += spelled if plain not in seen or len(plain.split()) < 5 else ""
+            kept += spelled if plain not in seen else ""
             seen.add(plain)
         texts.append("".join(units))
         expected.append((doc_id, kept))
@@ -40,6 +40,14 @@ def test_the_first_of_each_unit_stays_as_in_a_sequential_pass(spark, unit, termi
         assert (without(texts[doc_id], spans), chars) == (text, len(texts[doc_id]) - len(text))
 
 
+def test_short_lines_go_too_unless_they_are_spared(spark):
+    text = "All rights reserved.\n\n---\nMenu\n"
+    docs = documents(spark, [(1, f"{text}one"), (2, f"{text}two")])
+    cleaned = rows_of(remove_repeats(docs), "doc_id", "text")
+    assert cleaned == [(1, f"{text}one"), (2, "\n---\ntwo")]
+    assert rows_of(remove_repeats(docs, min_words=5), "doc_id", "text") == rows_of(docs)
+
+
 def test_long_passages_are_found_inside_and_across_lines(spark):
     passages = [prose(50 if n < 20 else 39, ("passage", n)) for n in range(30)]
     copies = [re.sub(r"((?:\w+ ){3}\w+) ", r"\1\n", one).upper() for one in passages]

@@ -25,7 +25,7 @@ UNIT = "doc_rank long, doc_hash long, start int, end int, is_passage boolean, di
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "line", min_words: int = 5, passage_words: int | None = 50
+    docs: DataFrame, unit: str = "line", min_words: int = 1, passage_words: int | None = 50
 ) -> DataFrame:
     """Keep the earliest occurrence of each repeated unit, and remove the others from ``text``.
 

@@ -59,6 +59,16 @@ def test_the_estimate_is_corrected_for_chance(bits):
         assert np.mean(estimates) == pytest.approx(similarity, abs=0.035)
 
 
+def test_the_estimate_keeps_short_pairs_at_the_threshold():
+    # Seven words and the same with an eighth share three of four shingles.
+    method, texts = MinHash(), [prose(count, pair) for pair in range(5000) for count in (7, 8)]
+    signatures, _ = method.sketch(method.shingle_sets(pa.array(texts)))
+    estimates = [method.estimate(pair[0], pair[1:])[0] for pair in np.split(signatures, 5000)]
+    assert sum(estimate < method.least_estimate() for estimate in estimates) == 0
+    assert np.mean(estimates) == pytest.approx(0.75, abs=0.005)
+    assert np.std(estimates) < 0.035
+
+
 @pytest.mark.parametrize("method", [MinHash(), MinHash(tile_bytes=60_000, screen_above=3)])
 def test_components_equal_those_of_all_pairs(spark, method):
     pool, passage = words(400, "chain"), prose(60, "passage")

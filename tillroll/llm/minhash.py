@@ -69,7 +69,8 @@ class MinHash:
             np.multiply(values, np.uint32(xxhash.xxh32_intdigest(b"", number) | 1), out=permuted)
             least[sizes > 0, number] = np.minimum.reduceat(permuted, starts)
 
-        planes = [np.packbits(least >> bit & 1 == 1, axis=1) for bit in range(self.bits)]
+        mixed = _mixed(least)
+        planes = [np.packbits(mixed >> bit & 1 == 1, axis=1) for bit in range(self.bits)]
         bands = self.minima // self.band_rows
         keys = np.arange(bands, dtype=np.uint64) << np.uint64(32)
         for row in range(self.band_rows):
@@ -97,6 +98,20 @@ class MinHash:
         return 100 * shared >= self.min_percent * (len(members) + sizes - shared)
 
 
+def _mixed(least: np.ndarray) -> np.ndarray:
+    """Scramble each column of minima under its own seed, so that low bits agree independently.
+
+    The low bits of a product depend only on those of the shingle, so two shingles would agree
+    there in every permutation or in none.
+    """
+    seeds = [xxhash.xxh64_intdigest(b"", number) for number in range(least.shape[1])]
+    mixed = least ^ np.array(seeds, np.uint64)
+    for _ in range(2):
+        mixed *= np.uint64(MULTIPLIER)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the least linked id as ``component_id``, and ``kept``.
 

@@ -58,6 +58,13 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def staged_folders(tmp_path, monkeypatch):
+    """Lists what the test has staged, in a folder that no other session writes to."""
+    monkeypatch.setattr("tillroll.session.shared_folder", lambda spark: str(tmp_path))
+    return lambda: set(tmp_path.glob("stage-*"))
+
+
 @pytest.fixture
 def topic(spark, tmp_path) -> Deliveries:
     return Deliveries(spark, tmp_path / "topic")

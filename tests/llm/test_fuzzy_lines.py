@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import assert_same_rows, rows_of
+from tillroll.llm import fuzzy_lines
 from tillroll.llm.fuzzy_lines import dedup_lines, split_by_rare_words
 
 
@@ -73,6 +74,47 @@ def test_inserted_dropped_and_repeated_words_link_as_in_all_pairs(spark, monkeyp
     assert rows_of(dedup_lines(docs, percent / 100)) == by_all_pairs(texts, percent)
 
 
+def test_many_bundles_and_busy_grams_lose_no_link(spark, monkeypatch):
+    def every_fourth_key(rows, keys, **limits):
+        return F.xxhash64(*keys) % 4 == 0
+
+    monkeypatch.setattr("tillroll.llm.rare_grams.is_busy", every_fourth_key)
+    monkeypatch.setattr("tillroll.llm.rare_grams.BUNDLE_GRAMS", 256)
+    draw, pool, texts = random.Random(0), words(8, "pool"), []
+    for _ in range(100):
+        versions = [draw.choices(pool, k=draw.randint(4, 24))]
+        for _ in range(2):
+            copy = list(versions[-1])
+            for _ in range(len(copy) // 5 + 1):
+                at = draw.randint(0, len(copy))
+                copy[at : at + draw.randint(0, 1)] = draw.choices(pool, k=draw.randint(0, 1))
+            versions.append(copy)
+        texts.append(list(map(" ".join, versions)))
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    assert rows_of(dedup_lines(docs)) == by_all_pairs(texts)
+
+
+def test_lines_that_meet_by_chance_are_not_stored_as_pairs(spark, monkeypatch):
+    counts, verified = [], fuzzy_lines._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_verified", counting)
+    draw, phrases = random.Random(0), [prose(6, number) for number in range(300)]
+    texts = [" ".join(draw.sample(phrases, 4)) for _ in range(500)]
+    assert dedup_lines(documents(spark, enumerate(texts))).where("text = ''").count() == 0
+    assert sum(counts) <= len(texts)
+
+
+def test_only_the_removals_stay_on_disk(spark, staged_folders):
+    line = prose(20, "line")
+    result = dedup_lines(documents(spark, [(1, line), (2, edited(line, 1, 0))]))
+    assert len(staged_folders()) == 1
+    assert rows_of(result) == [(1, line, []), (2, "", [0])]
+
+
 def test_words_that_share_a_character_make_no_link(spark):
     texts = [f"this was posted by {prose(2, n)} just now" for n in range(1500)]
     assert dedup_lines(documents(spark, enumerate(texts))).where("text = ''").count() == 0

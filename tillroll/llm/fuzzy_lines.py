@@ -5,25 +5,25 @@ its d + 1 rarest ones include the rarest that it shares with any similar line. J
 (the prefix filter of Chaudhuri et al., 2006) proposes every pair within the edit distance.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.buckets import merge_components, shared_buckets, unsettled
+from tillroll.llm.buckets import merge_components, unsettled
 from tillroll.llm.frames import DOCUMENT, bind, join_findings, keyed_texts, restore
+from tillroll.llm.rare_grams import SMALL_ROW_GROUPS, rarest_grams
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import MAX_SALTED_KEYS, is_busy, is_busy_by_count, salted_join
-from tillroll.session import stage
+from tillroll.session import overridden, stage, stage_outcome
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The range adds no letter, but spares most characters the slower test of their category.
+WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 POSITION = [*DOCUMENT, "line_no"]
 LINE = ["digest", "checksum"]
 
 GRAM_WORDS = 3
 
-# Grams are counted in so many passes, so that only a share of them is on disk at a time.
-GRAM_SHARES = 3
+# A line's words set bits in these 64-bit columns, which tell most dissimilar lines apart.
+MASKS = [f"mask_{number}" for number in range(4)]
 
 STRETCH_WORDS = 512
 
@@ -45,21 +45,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
-    occurrences = _hashed_lines(docs)
-    distinct = occurrences.groupBy(LINE).agg(
-        F.min(F.struct(*POSITION)).alias("first"),
-        F.count("*").alias("copies"),
-        F.first("hashes").alias("hashes"),
-    )
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    lines = stage(numbered.withColumn("length", F.size("hashes")))
-    groups = _similar_groups(lines, min_similarity)
-    keepers = stage(_keepers(lines, stage(lines.drop("hashes").join(groups, "node"))))
-
-    busy = is_busy_by_count(keepers, LINE, "copies")
-    contested = salted_join(occurrences.drop("hashes"), keepers, LINE, busy=busy)
-    losers = contested.where(F.struct(*POSITION) != F.col("keeper")).groupBy(DOCUMENT)
-    removals = stage(losers.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    removals = stage_outcome(lambda: _removals(docs, min_similarity))
     text, removed = F.col("text"), F.col("removed")
     return restore(
         join_findings(docs, removals),
@@ -69,69 +55,139 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     )
 
 
+def _removals(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The numbers of the ``removed`` lines of each document that loses any."""
+    with overridden(docs.sparkSession, SMALL_ROW_GROUPS):
+        catalogue = stage(_catalogue(_hashed_lines(docs)))
+    lines = catalogue.where(F.col("length") > 0)
+    occurrences = catalogue.where(F.col("length") == 0).select(*LINE, "first.*")
+    groups = _similar_groups(lines, min_similarity)
+    keepers = stage(_keepers(lines, stage(lines.drop("hashes").join(groups, "node"))))
+
+    busy = is_busy_by_count(keepers, LINE, "copies")
+    contested = salted_join(occurrences, keepers, LINE, busy=busy)
+    losers = contested.where(F.struct(*POSITION) != F.col("keeper")).groupBy(DOCUMENT)
+    return losers.agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+
+
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """For each line with words: its position, two hashes of all its words, and one of each."""
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = keyed_texts(docs).select(*DOCUMENT, split).where(F.col("line").rlike(WORD))
     words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
-    return lines.select(*POSITION, words.alias("words")).select(
+    hashed = lines.select(*POSITION, words.alias("words")).select(
         *POSITION,
         F.xxhash64("words").alias("digest"),
-        F.xxhash64(F.size("words"), "words").alias("checksum"),
         F.transform("words", lambda word: F.hash(word)).alias("hashes"),
     )
+    return hashed.withColumn("checksum", F.xxhash64("hashes"))
 
 
-def _rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """As ``bucket``, one more of each line's grams than it can lose, less those that occur once.
+def _catalogue(occurrences: DataFrame) -> DataFrame:
+    """A row for each distinct line, and one of ``length`` 0 for each place where it stands.
 
-    Grams overhang both ends of a line, and are narrow enough for similar lines to share one.
+    Both kinds come from one aggregate, so that the texts are split into words only once.
     """
-    width = max(n for n in range(1, GRAM_WORDS + 1) if n * (1 - min_similarity) <= 1)
-    length, start = F.col("length"), F.col("start")
-    editable = lines.where(_allowed_edits(length + 1, min_similarity) > 0)
-    starts = editable.withColumn("start", F.explode(F.sequence(F.lit(1 - width), length - 1)))
-    words = [F.coalesce(F.get("hashes", start + i), F.lit(0)) for i in range(width)]
-    grams = starts.select("node", F.xxhash64(*words).alias("bucket"))
-
-    # Any order serves if all lines use it, so busy grams rank as commonest without being counted.
-    busy = is_busy(grams, ["bucket"], max_keys=MAX_SALTED_KEYS)
-    count = F.count("*").over(Window.partitionBy("bucket", "salt"))
-    uses = F.when(F.isnull("salt"), count).otherwise(2**63 - 1)
-
-    def repeated(share: int) -> DataFrame:
-        own = grams.where(F.pmod("bucket", F.lit(GRAM_SHARES)) == share)
-        counted = own.withColumn("salt", F.when(busy, F.col("node"))).withColumn("uses", uses)
-        return stage(counted.where(F.col("uses") > 1).drop("salt"))
-
-    shared = reduce(lambda rows, more: rows.union(more), map(repeated, range(GRAM_SHARES)))
-    sized = shared.join(lines.select("node", "length", "copies"), "node")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
-    # A longer partner allows more edits, but its extra words add as many grams as those take.
-    surviving = length + width - 1 - _allowed_edits(length * width, min_similarity)
-    rarest = sized.withColumn("rank", rank).where(F.col("rank") >= surviving)
-    return rarest.select("bucket", "node", "copies").distinct()
+    position, is_place = F.struct(*POSITION), F.col("is_place")
+    doubled = occurrences.withColumn("is_place", F.explode(F.lit([False, True])))
+    merged = doubled.groupBy(*LINE, F.when(is_place, position).alias("place")).agg(
+        F.min(position).alias("first"),
+        F.count("*").alias("copies"),
+        F.first(F.when(~is_place, F.col("hashes"))).alias("hashes"),
+    )
+    length = F.coalesce(F.array_size("hashes"), F.lit(0))
+    numbered = merged.drop("place").withColumn("node", F.monotonically_increasing_id())
+    return numbered.withColumn("length", length)
 
 
 def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another."""
-    entries = stage(_rarest_grams(lines, min_similarity))
+    members = stage_outcome(lambda: _bucket_members(lines, min_similarity))
+    # One leader for each line keeps the first pass linear, however many buckets it shares.
+    votes = members.groupBy("node", "leader").count()
+    choice = F.struct(F.col("leader") != F.col("node"), "count", "leader")
+    chosen = votes.groupBy("node").agg(F.max(choice)["leader"].alias("leader"))
+    suspects = stage(lines.select("node", "hashes").join(chosen, "node"))
+    followers = suspects.where(F.col("node") != F.col("leader")).select("node", "leader")
+    components = stage_outcome(
+        lambda: connected_components(_verified(followers, suspects, min_similarity))
+    )
+    mixed = stage_outcome(lambda: unsettled(members.drop("leader"), components))
+    pairs = stage_outcome(lambda: _open_pairs(mixed, suspects, min_similarity))
+    return merge_components(components, _verified(pairs, suspects, min_similarity))
+
+
+def _gram_width(min_similarity: float) -> int:
+    """Grams are narrow enough for similar lines to share one."""
+    return max(n for n in range(1, GRAM_WORDS + 1) if n * (1 - min_similarity) <= 1)
+
+
+def _losable_grams(length: Column, min_similarity: float) -> Column:
+    """A longer partner allows more edits, but its extra words add as many grams as those take."""
+    return _allowed_edits(length * _gram_width(min_similarity), min_similarity)
+
+
+def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines that share one of their rarest grams, by ``bucket`` and with its ``leader``."""
+    editable = lines.where(_allowed_edits(F.col("length") + 1, min_similarity) > 0)
+    entries = rarest_grams(
+        editable, _gram_width(min_similarity), lambda length: _losable_grams(length, min_similarity)
+    )
     # The most copied line of a bucket is the likeliest original, and so close to all its variants.
-    rarity = F.struct((-F.col("copies")).alias("copies"), "node")
-    members = shared_buckets(entries.withColumn("rarity", rarity), "rarity")
-    spellings = stage(_spellings(lines.join(members, "node", "semi")))
-    followers = members.where(F.col("node") != F.col("leader")).select("node", "leader")
-    components = connected_components(_verified(followers, spellings, min_similarity))
-
-    mixed = unsettled(members.select("bucket", "node"), components)
-    mixed = split_by_rare_words(mixed, spellings, min_similarity)
-    outsiders = mixed.where(F.col("component") != F.col("crowd"))
-    outsiders = outsiders.select("bucket", F.struct("node", "component").alias("other"))
+    leader = F.min_by("node", F.col("node") - F.shiftleft("log_copies", 56)).alias("leader")
+    buckets = entries.groupBy("bucket").agg(
+        leader,
+        F.count("*").alias("members"),
+        F.struct(F.sum(F.hash("node")), F.sum(F.shiftright(F.xxhash64("node"), 32))).alias("who"),
+        F.sum("reach").alias("reach"),
+    )
+    # Near copies share dozens of buckets. Of those with the same members, the rarest gram's serves.
+    alike = buckets.where(F.col("members") > 1).groupBy("leader", "members", "who")
+    shared = stage(alike.agg(F.max_by("bucket", "reach").alias("bucket")).drop("who"))
+    busy = is_busy_by_count(shared, ["bucket"], "members")
+    return salted_join(entries.drop("log_copies"), shared.drop("members"), ["bucket"], busy=busy)
+
+
+def _open_pairs(mixed: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of a bucket that lie in different components and may be similar.
+
+    Lines that meet by chance grow with the square of the corpus. They are told apart within the
+    join, so such pairs are never shuffled or stored.
+    """
+    masks = stage(_masks(lines.join(mixed.select("node").distinct(), "node")))
+    mixed = split_by_rare_words(mixed, _spellings(lines), min_similarity)
     busy = is_busy(mixed, ["bucket"], busy_rows=1000, max_keys=MAX_SALTED_KEYS)
-    pairs = salted_join(mixed, outsiders, ["bucket"], busy=busy)
-    pairs = pairs.where(F.col("component") != F.col("other.component"))
-    links = _verified(pairs.select("node", "other.node"), spellings, min_similarity)
-    return merge_components(components, links)
+    masked = mixed.join(masks, "node")
+    traits = ["node", "component", "length", "reach", *MASKS]
+    outsiders = masked.where(F.col("component") != F.col("crowd"))
+    outsiders = outsiders.select("bucket", *[F.col(name).alias(f"other_{name}") for name in traits])
+    pairs = salted_join(masked, outsiders, ["bucket"], busy=busy)
+
+    def lacking(one: str, other: str) -> Column:
+        only = [F.col(one + mask).bitwiseAND(F.bitwise_not(other + mask)) for mask in MASKS]
+        return sum(map(F.bit_count, only))
+
+    longer = F.greatest("length", "other_length")
+    surviving = longer + _gram_width(min_similarity) - 1 - _losable_grams(longer, min_similarity)
+    allowed = _allowed_edits(longer, min_similarity)
+    pairs = pairs.where(
+        (F.col("component") != F.col("other_component"))
+        & (longer - F.least("length", "other_length") <= allowed)
+        # In the bucket of their rarest shared gram, all that two lines share is within reach.
+        & (F.least("reach", "other_reach") >= surviving)
+        # A bit that only one line sets stands for a word that takes an edit.
+        & (F.greatest(lacking("", "other_"), lacking("other_", "")) <= allowed)
+    )
+    ends = "node", "other_node"
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).distinct()
+
+
+def _masks(lines: DataFrame) -> DataFrame:
+    """The ``MASKS`` of each ``node``."""
+    word = F.col("word")
+    bit, mask = F.expr("shiftleft(1L, word & 63)"), F.shiftrightunsigned(word, 6) % len(MASKS)
+    bits = [F.bit_or(F.when(mask == no, bit).otherwise(0)).alias(n) for no, n in enumerate(MASKS)]
+    return lines.select("node", F.explode("hashes").alias("word")).groupBy("node").agg(*bits)
 
 
 def split_by_rare_words(mixed: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
@@ -177,33 +233,48 @@ def _allowed_edits(words: Column, min_similarity: float) -> Column:
 
 
 def _spellings(lines: DataFrame) -> DataFrame:
-    """Each line spelled with one character per word, for ``levenshtein`` to count word edits.
+    return lines.select("node", _spelled(F.col("hashes"), 0).alias("spelling"))
+
+
+def _spelled(hashes: Column, shift: int) -> Column:
+    """A line spelled with one character per word, for ``levenshtein`` to count word edits.
 
     A character holds half of a word's hash, and so hides one change in 65,536. A link must
-    therefore also hold in the ``respelling``, which is made of the other halves.
+    therefore hold in the spellings of both halves.
     """
 
-    def spelled(shift: int) -> Column:
-        def character(word: Column) -> Column:
-            return F.lpad(F.hex(0x10000 + F.shiftright(word, shift).bitwiseAND(0xFFFF)), 8, "0")
+    def character(word: Column) -> Column:
+        return F.lpad(F.hex(0x10000 + F.shiftright(word, shift).bitwiseAND(0xFFFF)), 8, "0")
 
-        return F.decode(F.unhex(F.array_join(F.transform("hashes", character), "")), "UTF-32")
+    return F.decode(F.unhex(F.array_join(F.transform(hashes, character), "")), "UTF-32")
 
-    return lines.select("node", spelled(0).alias("spelling"), spelled(16).alias("respelling"))
 
+def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of nodes that are linked, as ``(node, parent)``.
 
-def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of nodes that are linked, as ``(node, parent)``."""
-    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
-    pairs = joined = stage(pairs.toDF("a", "b").select(*ends).distinct())
+    Two bounds of linear cost spare most pairs the edit distance. It is at most the number of
+    places where the lines differ, and at least the number of words that one of them lacks.
+    """
+    pairs = joined = pairs.toDF("node", "parent")
     for end in ("node", "parent"):
-        lookup = spellings.toDF(end, f"{end}_spelling", f"{end}_respelling")
+        lookup = lines.select("node", "hashes").toDF(end, f"{end}_hashes")
         busy = is_busy(pairs, [end], max_keys=MAX_SALTED_KEYS)
         joined = salted_join(joined, lookup, [end], busy=busy)
-    for name in ("spelling", "respelling"):
-        one, other = F.col(f"node_{name}"), F.col(f"parent_{name}")
-        joined = joined.where(_are_similar(one, other, min_similarity))
-    return joined.select("node", "parent")
+    one, other = F.col("node_hashes"), F.col("parent_hashes")
+    longer = F.greatest(F.size(one), F.size(other))
+    allowed = _allowed_edits(longer, min_similarity)
+
+    def matchable(words: Column, among: Column) -> Column:
+        return F.size(words) - F.size(F.array_except(words, among))
+
+    def holds(shift: int) -> Column:
+        both = F.array(_spelled(one, shift), _spelled(other, shift))
+        return bind(both, lambda spelled: _are_similar(spelled[0], spelled[1], min_similarity))
+
+    at_most = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
+    at_least = longer - F.least(matchable(one, other), matchable(other, one))
+    bounded = F.when(at_most <= allowed, True).when(at_least > allowed, False)
+    return joined.where(bounded.otherwise(holds(0) & holds(16))).select("node", "parent")
 
 
 def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:

@@ -29,7 +29,7 @@ from tillroll.llm.words import (
 )
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import salted_join
-from tillroll.session import stage
+from tillroll.session import stage, stage_outcome
 
 SKETCH = (
     "doc_id long, doc_rank long, doc_hash long, "
@@ -135,7 +135,9 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Texts that share the least id rank by their hash. Of rows equal in id and text, any one stays.
     """
     is_keeper = F.struct(*DOCUMENT, "doc_id") == F.col("keeper")
-    keepers = stage(_grouped(docs, method).where(is_keeper).groupBy(DOCUMENT).count())
+    keepers = stage_outcome(
+        lambda: _grouped(docs, method).where(is_keeper).groupBy(DOCUMENT).count()
+    )
     kept = join_findings(docs, keepers, "semi")
     if not keepers.where(F.col("count") > 1).isEmpty():
         kept = kept.dropDuplicates(DOCUMENT)

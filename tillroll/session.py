@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# The folders staged so far within the innermost ``stage_outcome`` of this thread.
+_STEPS: ContextVar[list[Folder]] = ContextVar("steps")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -92,9 +96,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder that lasts as long as the application."""
+    return _new_scratch(spark, purpose)[0]
+
+
+def _new_scratch(spark: SparkSession, purpose: str) -> tuple[str, Folder]:
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create(temporary=True)
-    return path
+    folder = Folder(spark, path)
+    folder.create(temporary=True)
+    return path, folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -110,7 +119,24 @@ def stage(frame: DataFrame) -> DataFrame:
     whether a join may broadcast it. Spark frees the shuffles that led to it once it is written.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    scratch, folder = _new_scratch(spark, "stage")
+    _STEPS.get([]).append(folder)
+    path = f"{scratch}/rows"
     with overridden(spark, FREE_SHUFFLES):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stage_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and free the disk of all that it staged on the way."""
+    steps: list[Folder] = []
+    try:
+        outer = _STEPS.set(steps)
+        try:
+            outcome = compute()
+        finally:
+            _STEPS.reset(outer)
+        return stage(outcome)
+    finally:
+        for folder in steps:
+            folder.discard()

@@ -14,6 +14,7 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
@@ -25,6 +26,15 @@ class Folder:
         self._files.mkdirs(self._path)
         if temporary:
             self._files.deleteOnExit(self._path)
+        self._is_temporary = temporary
+
+    def discard(self) -> None:
+        """Remove a temporary folder early. Only the object that made it may do so."""
+        if not self._is_temporary:
+            raise PermissionError(f"Not made here as a temporary folder: {self._path.toString()}")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+        self._is_temporary = False
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in the folder that match a pattern, in order."""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.test_execution import plan_of
+from tillroll.llm import fuzzy_lines
 
 
 @pytest.fixture
@@ -21,3 +22,23 @@ def assert_built_in(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return check
+
+
+@pytest.fixture
+def joined_pairs(spark, monkeypatch):
+    """Counts the pairs that the join of each bucket with itself gives, repeats included."""
+    counts, frame = [], type(spark.range(0))
+    distinct, open_pairs = frame.distinct, fuzzy_lines._open_pairs
+
+    def counting_distinct(rows):
+        if rows.columns == ["node", "parent"]:
+            counts.append(rows.count())
+        return distinct(rows)
+
+    def counting(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(frame, "distinct", counting_distinct)
+            return open_pairs(*arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_open_pairs", counting)
+    return counts

@@ -108,6 +108,49 @@ def test_lines_that_meet_by_chance_are_not_stored_as_pairs(spark, monkeypatch):
     assert sum(counts) <= len(texts)
 
 
+def test_crowds_and_a_common_passage_are_not_paired_off(spark, joined_pairs):
+    draw, original, passage = random.Random(0), words(60, "original"), prose(60, "passage")
+    variants = []
+    for _ in range(400):
+        places = draw.sample(range(60), 4)
+        variants.append(" ".join("the" if i in places else w for i, w in enumerate(original)))
+    # Up to 15 words of their own leave these lines similar to each other.
+    quoting = [f"{prose(1 + n % 30, n)} {passage}" for n in range(1200)]
+    result = dedup_lines(documents(spark, enumerate(variants + quoting)))
+    kept = [0, 400, *[400 + n for n in range(1200) if n % 30 >= 15]]
+    assert rows_of(result.where("text != ''"), "doc_id") == [(doc_id,) for doc_id in kept]
+    (pairs,) = joined_pairs
+    assert pairs <= 1000
+
+
+def test_lines_that_repeat_their_words_are_not_paired_off(spark, joined_pairs):
+    # Made up for the test: stuttering lines, of which only the last has a near copy.
+    draw, pool = random.Random(0), words(60, "pool")
+    texts = [" ".join(w for w in draw.sample(pool, 10) for _ in range(8)) for _ in range(300)]
+    texts.append(edited(texts[-1], 16, 0))
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(result.where("text = ''"), "doc_id") == [(300,)]
+    (pairs,) = joined_pairs
+    assert pairs <= len(texts)
+
+
+def test_a_busy_bucket_copies_its_outsiders_once_per_thousand_lines(spark, monkeypatch):
+    copies, frame = [], type(spark.range(0))
+    join = frame.join
+
+    def counting(rows, other, *arguments):
+        if "other_component" in other.columns:
+            copies.append(other.groupBy("bucket", "other_node").count().agg(F.max("count")).first())
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(frame, "join", counting)
+    passage = prose(20, "passage")
+    texts = [f"{prose(8 if n < 5 else 1, n)} {passage}" for n in range(2000)]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(result.where("text != ''"), "doc_id") == [(n,) for n in range(6)]
+    assert copies == [(2,)]
+
+
 def test_only_the_removals_stay_on_disk(spark, staged_folders):
     line = prose(20, "line")
     result = dedup_lines(documents(spark, [(1, line), (2, edited(line, 1, 0))]))
@@ -159,6 +202,26 @@ def test_a_bucket_of_templated_lines_is_split_without_losing_a_similar_pair(spar
     assert len(tried) < len(everything) / 20
 
 
+def test_a_split_counts_every_use_of_a_word_and_loses_no_similar_pair(spark):
+    draw, letters = random.Random(0), [chr(0x10000 + value) for value in range(12)]
+    lines = [[x * draw.randint(1, 6) for x in sorted(draw.sample(letters, 4))] for _ in range(300)]
+    spelled = sorted(set(map("".join, lines)))
+    spellings = spark.createDataFrame(enumerate(spelled), "node long, spelling string").coalesce(2)
+    mixed = spellings.selectExpr("0L AS bucket", "node", "node AS component", "-1L AS crowd")
+    buckets = split_by_rare_words(mixed, spellings, 0.8).groupBy("bucket")
+    members = buckets.agg(F.sort_array(F.collect_list("node"))).collect()
+    tried = {pair for _, nodes in members for pair in combinations(nodes, 2)}
+
+    everything = list(combinations(enumerate(spelled), 2))
+    similar = {
+        (i, j)
+        for (i, one), (j, other) in everything
+        if 5 * edit_distance(list(one), list(other)) <= max(len(one), len(other))
+    }
+    assert similar and similar <= tried
+    assert len(tried) < len(everything) / 2
+
+
 def test_odd_rows(spark, assert_built_in):
     long_line = prose(150_000, "long")
     # Shifted too far for stretches to line up, but still within the edit distance.

@@ -36,8 +36,10 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
     """As ``bucket``, each line's ``losable(length) + 1`` rarest grams, less those that occur once.
 
     Lines have word ``hashes``, their ``length``, a number of ``copies`` and a ``node`` from
-    ``monotonically_increasing_id``. Grams overhang both ends of a line. The result also has
-    ``node``, ``length``, ``log_copies`` and ``reach``: how many of the line's grams are no rarer.
+    ``monotonically_increasing_id``. Grams overhang both ends of a line, and one that recurs within
+    it gives one row. The result also has ``node``, ``length``, ``log_copies``, ``reach`` (how many
+    of the line's grams are no rarer) and ``rarer`` (the line's next rarer bucket, or else a
+    negative number of its own).
     """
     spark, node = lines.sparkSession, F.col("node")
     part, row = F.shiftright(node, 33), _low(node, 33)
@@ -70,7 +72,8 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
         rarest = in_bundles(by_line, lambda items: _rarest(items, width, losable, bucket_bits))
     line = F.col("slot") * bundles + F.col("bundle")
     node = F.shiftleft(line % parts, 33) + _quotient(line, parts)
-    return rarest.withColumn("node", node).drop("slot", "bundle")
+    rarer = F.coalesce("rarer", -1 - node)
+    return rarest.withColumns({"node": node, "rarer": rarer}).drop("slot", "bundle")
 
 
 def _by_gram(lines: DataFrame, width: int, bundles: int, line_bits: int) -> DataFrame:
@@ -129,7 +132,7 @@ def _rarest(
 ) -> DataFrame:
     """A line's repeated grams follow its head, commonest first; those that must survive go."""
 
-    def slot(item: str) -> Column:
+    def slot(item: Column | str) -> Column:
         return F.shiftright(item, bucket_bits + RARITY_BITS)
 
     head, length = F.col("item"), F.col("length")
@@ -138,13 +141,17 @@ def _rarest(
     surviving = length + width - 1 - losable(length)
     prefix = F.slice("items", F.col("place") + 1 + surviving, losable(length) + 1)
     chosen = heads.withColumn("length", size).select("*", F.posexplode(prefix).alias("no", "gram"))
-    return chosen.where(slot("gram") == slot("item")).select(
+    reach = surviving + F.col("no")
+    following = F.get("items", F.col("place") + reach + 1)
+    is_last_use = ~following.eqNullSafe(F.col("gram"))
+    return chosen.where((slot("gram") == slot("item")) & is_last_use).select(
         "bundle",
         slot("item").alias("slot"),
         _low(F.col("gram"), bucket_bits).alias("bucket"),
         "length",
         _low(head, COPIES_BITS).alias("log_copies"),
-        (surviving + F.col("no")).alias("reach"),
+        reach.alias("reach"),
+        F.when(slot(following) == slot("item"), _low(following, bucket_bits)).alias("rarer"),
     )
 
 

@@ -81,3 +81,13 @@ def test_later_stages_pass_what_has_no_text(spark, data_dir, rows):
     docs = sized(documents(spark, rows))
     counts = [apply(spark, docs, data_dir).count() for _, apply in corpus_pipeline.STAGES]
     assert counts == [0] + [len(rows)] * 4
+
+
+def test_lines_that_repeat_a_word_pair_meet_once_at_most(spark, tmp_path, joined_pairs):
+    # Made up for the test: lines that end in one word pair, a hundred times over.
+    texts = [prose(1 + 2 * n, n) + " to be" * 100 for n in range(40)]
+    docs = documents(spark, enumerate(texts))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(n,) for n in [0, *range(25, 40)]]
+    (pairs,) = joined_pairs
+    assert pairs <= len(texts) * (len(texts) - 1) // 2

@@ -74,6 +74,15 @@ def test_inserted_dropped_and_repeated_words_link_as_in_all_pairs(spark, monkeyp
     assert rows_of(dedup_lines(docs, percent / 100)) == by_all_pairs(texts, percent)
 
 
+def test_moved_words_link_up_to_the_threshold_although_none_is_missing(spark):
+    texts = []
+    for moved in (1, 10, 11):
+        original = words(100, moved)
+        texts.append([" ".join(original), " ".join(original[moved:] + original[:moved])])
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, texts))))
+    assert rows_of(result, "doc_id", "removed_lines") == [(0, [1]), (1, [1]), (2, [])]
+
+
 def test_many_bundles_and_busy_grams_lose_no_link(spark, monkeypatch):
     def every_fourth_key(rows, keys, **limits):
         return F.xxhash64(*keys) % 4 == 0

@@ -22,7 +22,7 @@ from tillroll.operators.skew import (
 from tillroll.session import overridden, stage, stage_outcome
 
 # The range adds no letter, but spares most characters the slower test of their category.
-WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
 POSITION = [*DOCUMENT, "line_no"]
 LINE = ["digest", "checksum"]
 
@@ -107,10 +107,11 @@ def _catalogue(occurrences: DataFrame) -> DataFrame:
     """
     position, is_place = F.struct(*POSITION), F.col("is_place")
     doubled = occurrences.withColumn("is_place", F.explode(F.lit([False, True])))
+    doubled = doubled.withColumn("hashes", F.when(~is_place, F.col("hashes")))
     merged = doubled.groupBy(*LINE, F.when(is_place, position).alias("place")).agg(
         F.min(position).alias("first"),
         F.count("*").alias("copies"),
-        F.first(F.when(~is_place, F.col("hashes"))).alias("hashes"),
+        F.first("hashes").alias("hashes"),
     )
     length = F.coalesce(F.array_size("hashes"), F.lit(0))
     numbered = merged.drop("place").withColumn("node", F.monotonically_increasing_id())
@@ -391,23 +392,32 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> Data
     def matchable(words: Column, among: Column) -> Column:
         return F.size(words) - F.size(F.array_except(words, among))
 
-    def holds(shift: int) -> Column:
+    def holds(shift: int, fewest: Column) -> Column:
         both = F.array(_spelled(one, shift), _spelled(other, shift))
-        return bind(both, lambda spelled: _are_similar(spelled[0], spelled[1], min_similarity))
+        return bind(both, lambda pair: _are_within(pair[0], pair[1], fewest, allowed))
+
+    def is_linked(fewest: Column) -> Column:
+        return (fewest <= allowed) & holds(0, fewest) & holds(16, fewest)
 
     at_most = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
     at_least = longer - F.least(matchable(one, other), matchable(other, one))
-    bounded = F.when(at_most <= allowed, True).when(at_least > allowed, False)
-    return joined.where(bounded.otherwise(holds(0) & holds(16))).select("node", "parent")
+    linked = F.when(at_most <= allowed, True).otherwise(bind(at_least, is_linked))
+    return joined.where(linked).select("node", "parent")
 
 
-def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """The edit distance takes quadratic time, so long lines are first compared in stretches.
+def _are_within(one: Column, other: Column, fewest: Column, allowed: Column) -> Column:
+    """Whether the edit distance, known to be at least ``fewest``, is at most ``allowed``.
 
-    The sum of those distances is an upper bound, which settles nearly all similar pairs.
+    Its cost is the length times the limit, so a limit just above ``fewest`` is tried first. Long
+    lines are then compared in stretches, whose distances add up to an upper bound. Only pairs
+    that neither settles take the full limit.
     """
+
+    def is_within(limit: Column) -> Column:
+        return F.call_function("levenshtein", one, other, limit) >= 0
+
     longer, nothing = F.greatest(F.length(one), F.length(other)), F.lit("")
-    allowed = _allowed_edits(longer, min_similarity)
+    likely = F.least(fewest + F.shiftright(fewest, 1) + 2, allowed, F.lit(STRETCH_WORDS // 2))
     stretch = F.lit(f"(?s).{{1,{STRETCH_WORDS}}}")
     distances = F.zip_with(
         F.regexp_extract_all(one, stretch, 0),
@@ -415,8 +425,8 @@ def _are_similar(one: Column, other: Column, min_similarity: float) -> Column:
         lambda a, b: F.levenshtein(F.coalesce(a, nothing), F.coalesce(b, nothing)),
     )
     bound = F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
-    is_within = F.call_function("levenshtein", one, other, allowed) >= 0
-    return ((longer > STRETCH_WORDS) & (bound <= allowed)) | is_within
+    in_full = ((longer > STRETCH_WORDS) & (bound <= allowed)) | is_within(allowed)
+    return is_within(likely) | ((likely < allowed) & in_full)
 
 
 def _keepers(lines: DataFrame, grouped: DataFrame) -> DataFrame:

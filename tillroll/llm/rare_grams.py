@@ -17,7 +17,7 @@ from tillroll.session import overridden, stage
 
 BUNDLE_GRAMS = 2**17
 
-# Bundles are shuffled in so many passes, so that only a share of them is on disk at a time.
+# Bundles are shuffled in up to so many passes, so that only a share of them is on disk at a time.
 SHARES = 3
 
 # A task keeps its bundles in memory, so it is given about this much input at any corpus size.
@@ -33,7 +33,7 @@ COPIES_BITS = 6
 
 
 def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Column]) -> DataFrame:
-    """As ``bucket``, each line's ``losable(length) + 1`` rarest grams, less those that occur once.
+    """As ``bucket``, each line's ``losable(length) + 1`` rarest grams, less those of no other line.
 
     Lines have word ``hashes``, their ``length``, a number of ``copies`` and a ``node`` from
     ``monotonically_increasing_id``. Grams overhang both ends of a line, and one that recurs within
@@ -59,16 +59,16 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
         "spark.sql.codegen.wholeStage": "true",
     }
 
-    def in_bundles(items: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        own = (items.where(F.pmod("bundle", F.lit(shares)) == share) for share in range(shares))
-        return reduce(lambda some, more: some.union(more), [stage(read(_sorted(x))) for x in own])
+    def in_bundles(passes: list[DataFrame], read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        staged = [stage(read(_sorted(items))) for items in passes]
+        return reduce(lambda some, more: some.union(more), staged)
 
     line_bits = (parts * rows).bit_length()
     bucket_bits = 63 - RARITY_BITS - (parts * rows // bundles).bit_length()
     with overridden(spark, settings):
-        by_gram = _by_gram(lines, width, bundles, line_bits)
+        by_gram = _by_gram(lines, width, bundles, shares, line_bits)
         repeated = in_bundles(by_gram, lambda items: _repeated(items, line_bits, bucket_bits))
-        by_line = _by_line(lines, repeated, bundles, bucket_bits)
+        by_line = _by_line(lines, repeated, bundles, total // shares, bucket_bits)
         rarest = in_bundles(by_line, lambda items: _rarest(items, width, losable, bucket_bits))
     line = F.col("slot") * bundles + F.col("bundle")
     node = F.shiftleft(line % parts, 33) + _quotient(line, parts)
@@ -76,26 +76,40 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
     return rarest.withColumns({"node": node, "rarer": rarer}).drop("slot", "bundle")
 
 
-def _by_gram(lines: DataFrame, width: int, bundles: int, line_bits: int) -> DataFrame:
-    """Items of gram and line. Busy grams are spread over bundles with negative numbers."""
+def _by_gram(
+    lines: DataFrame, width: int, bundles: int, shares: int, line_bits: int
+) -> list[DataFrame]:
+    """Items of gram and line, in shares. Busy grams are spread over bundles with negative numbers.
 
-    def grams(rows: DataFrame) -> DataFrame:
+    A gram's share follows from its words without hashing them, so only its own pass hashes it.
+    """
+    words = [F.coalesce(F.get("hashes", F.col("start") + i), F.lit(0)) for i in range(width)]
+    blend = words[0].bitwiseXOR(F.shiftright(words[-1], 16))
+    share = F.shiftright(_low(blend, 16) * shares, 16)
+
+    def grams(rows: DataFrame, wanted: Column) -> DataFrame:
         starts = F.explode(F.sequence(F.lit(1 - width), F.col("length") - 1))
-        words = [F.get("hashes", F.col("start") + i) for i in range(width)]
-        gram = F.xxhash64(*[F.coalesce(word, F.lit(0)) for word in words])
-        return rows.withColumn("start", starts).select("line", gram.alias("gram"))
+        chosen = rows.withColumn("start", starts).where(wanted)
+        return chosen.select("line", F.xxhash64(*words).alias("gram"))
 
-    sample = grams(lines.sample(SAMPLED_LINES, seed=0))
+    sample = grams(lines.sample(SAMPLED_LINES, seed=0), F.lit(True))
     busy = is_busy(sample, ["gram"], busy_rows=int(BUSY_ROWS * SAMPLED_LINES))
     gram, line = F.col("gram"), F.col("line")
-    return grams(lines).select(
-        F.when(busy, -1 - line % bundles).otherwise(_low(gram, 32) % bundles).alias("bundle"),
-        gram.bitwiseAND(-(2**line_bits)).bitwiseOR(line).alias("item"),
-    )
+
+    def items(number: int) -> DataFrame:
+        def bundle(key: Column) -> Column:
+            return key % (bundles // shares) * shares + number
+
+        return grams(lines, share == number).select(
+            F.when(busy, -1 - bundle(line)).otherwise(bundle(_low(gram, 32))).alias("bundle"),
+            gram.bitwiseAND(-(2**line_bits)).bitwiseOR(line).alias("item"),
+        )
+
+    return [items(number) for number in range(shares)]
 
 
 def _repeated(items: DataFrame, line_bits: int, bucket_bits: int) -> DataFrame:
-    """The ``bucket``, ``rarity`` and ``line`` of each use of a gram that has several.
+    """The ``bucket``, ``rarity`` and ``line`` of each use of a gram that several lines have.
 
     Any order serves if all lines use it, so busy grams rank as commonest without being counted.
     """
@@ -109,22 +123,32 @@ def _repeated(items: DataFrame, line_bits: int, bucket_bits: int) -> DataFrame:
         doublings = doublings.when(~recurs(2**power), power)
     firsts = items.where((busy | recurs(1)) & ~recurs(-1)).withColumn("doublings", doublings)
     run = F.slice("items", place + 1, F.expr("shiftleft(1, doublings)"))
-    uses = firsts.withColumn("use", F.explode(run)).where(F.shiftright("use", line_bits) == gram)
-    return uses.select(
+    of_another = F.shiftright(F.get(F.array_remove(run, F.col("item")), 0), line_bits) == gram
+    is_shared = busy | (F.get("items", place + 1) != F.col("item")) | of_another
+    # A filter would take in a copy of ``doublings``, and grow too long for the JVM to compile.
+    uses = firsts.withColumn("use", F.explode(F.when(is_shared, run)))
+    return uses.where(F.shiftright("use", line_bits) == gram).select(
         _low(F.xxhash64(gram, F.when(~busy, F.col("bundle"))), bucket_bits).alias("bucket"),
         F.when(busy, 1).otherwise(RAREST - F.col("doublings")).alias("rarity"),
         _low(F.col("use"), line_bits).alias("line"),
     )
 
 
-def _by_line(lines: DataFrame, repeated: DataFrame, bundles: int, bucket_bits: int) -> DataFrame:
-    """Items of line, rarity and bucket. One of rarity 0 heads each line and tells its size."""
+def _by_line(
+    lines: DataFrame, repeated: DataFrame, bundles: int, share_items: int, bucket_bits: int
+) -> list[DataFrame]:
+    """Items of line, rarity and bucket, in shares of about ``share_items`` at most.
+
+    One of rarity 0 heads each line and tells its size.
+    """
     line, length = F.col("line"), F.col("length").cast("long")
     size = F.shiftleft(length, COPIES_BITS) + F.floor(F.log2("copies"))
     heads = lines.select(size.alias("bucket"), F.lit(0).alias("rarity"), line)
     order = F.shiftleft(_quotient(line, bundles), RARITY_BITS) + F.col("rarity")
     item = F.shiftleft(order, bucket_bits) + F.col("bucket")
-    return repeated.union(heads).select((line % bundles).alias("bundle"), item.alias("item"))
+    items = repeated.union(heads).select((line % bundles).alias("bundle"), item.alias("item"))
+    shares = min(items.count() // share_items + 1, SHARES, bundles)
+    return [items.where(F.col("bundle") % shares == number) for number in range(shares)]
 
 
 def _rarest(

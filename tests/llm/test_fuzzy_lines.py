@@ -160,6 +160,69 @@ def test_a_busy_bucket_copies_its_outsiders_once_per_thousand_lines(spark, monke
     assert copies == [(2,)]
 
 
+def test_exact_copies_are_not_stored_one_by_one(spark, monkeypatch):
+    counts, stage = [], fuzzy_lines.stage
+
+    def counting(rows):
+        staged = stage(rows)
+        counts.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(fuzzy_lines, "stage", counting)
+    line = prose(20, "line")
+    result = dedup_lines(documents(spark, enumerate([f"{line}\n\n{line}"] * 50)))
+    assert rows_of(result) == [(0, f"{line}\n", [2]), *[(n, "", [0, 2]) for n in range(1, 50)]]
+    assert max(counts) == 1
+
+
+def test_near_copies_meet_in_one_bucket(spark, monkeypatch):
+    counts, rarest_grams = [], fuzzy_lines.rarest_grams
+
+    def counting(*arguments):
+        entries = rarest_grams(*arguments)
+        counts.append(entries.count())
+        return entries
+
+    monkeypatch.setattr(fuzzy_lines, "rarest_grams", counting)
+    texts = [f"{prose(100, 'start')} {prose(1, n)} {prose(100, 'end')}" for n in range(3)]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [0])]
+    assert counts == [3]
+
+
+def linked_pairs(spark, pairs: list[tuple[list[int], list[int]]]) -> list[int]:
+    """The numbers of those pairs of hashed lines that are 80 % similar."""
+    rows = enumerate(line for pair in pairs for line in pair)
+    lines = spark.createDataFrame(rows, "node long, hashes array<int>").coalesce(2)
+    ends = spark.range(len(pairs)).selectExpr("2 * id AS one", "2 * id + 1 AS other")
+    return sorted(node // 2 for node, _ in fuzzy_lines._verified(ends, lines, 0.8).collect())
+
+
+def test_one_insertion_or_other_repeats_need_no_edit_distance(spark, monkeypatch):
+    refusal = F.raise_error(F.lit("An edit distance was computed")).cast("boolean")
+    monkeypatch.setattr(fuzzy_lines, "_are_within", lambda *arguments: refusal)
+    line = list(range(400))
+    pairs = [(line, [*line[:9], *[-1] * added, *line[9:]]) for added in (1, 100, 101)]
+    pairs.append(([1] * 900 + [2] * 100, [2] * 900 + [1] * 100))
+    assert linked_pairs(spark, pairs) == [0, 1]
+
+
+@pytest.mark.parametrize("count_uses_above", [0, 100])
+def test_bounds_agree_with_the_edit_distance(spark, monkeypatch, count_uses_above):
+    monkeypatch.setattr(fuzzy_lines, "COUNT_USES_ABOVE", count_uses_above)
+    draw, pairs = random.Random(0), []
+    for _ in range(2000):
+        original = draw.choices(range(-1, 2), k=draw.randint(1, 30))
+        copy = list(original)
+        for _ in range(draw.randint(0, 10)):
+            at = draw.randint(0, len(copy))
+            copy[at : at + draw.randint(0, 2)] = draw.choices(range(-1, 3), k=draw.randint(0, 2))
+        pairs.append((original, copy or original))
+    similar = [n for n, pair in enumerate(pairs) if 5 * edit_distance(*pair) <= max(map(len, pair))]
+    assert 500 < len(similar) < 1500
+    assert linked_pairs(spark, pairs) == similar
+
+
 def test_only_the_removals_stay_on_disk(spark, staged_folders):
     line = prose(20, "line")
     result = dedup_lines(documents(spark, [(1, line), (2, edited(line, 1, 0))]))

@@ -5,12 +5,20 @@ its d + 1 rarest ones include the rarest that it shares with any similar line. J
 (the prefix filter of Chaudhuri et al., 2006) proposes every pair within the edit distance.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.buckets import merge_components
 from tillroll.llm.frames import DOCUMENT, bind, join_findings, keyed_texts, restore
-from tillroll.llm.rare_grams import COPIES_BITS, SMALL_ROW_GROUPS, rarest_grams
+from tillroll.llm.rare_grams import (
+    COPIES_BITS,
+    GENERATED_CODE,
+    SMALL_ROW_GROUPS,
+    TASK_BYTES,
+    rarest_grams,
+)
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import (
     MAX_SALTED_KEYS,
@@ -23,18 +31,40 @@ from tillroll.session import overridden, stage, stage_outcome
 
 # The range adds no letter, but spares most characters the slower test of their category.
 WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
+PHRASE = rf"{WORD}(?: {WORD})*+"
 POSITION = [*DOCUMENT, "line_no"]
-LINE = ["digest", "checksum"]
+
+SETTINGS = {
+    # Staged hashes gain nothing from dictionaries or statistics, and the older list format stores
+    # an array without a group around each element.
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    # Joins and groups that turn out to fit a task's memory are hashed. Larger ones are sorted.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES // 2),
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(TASK_BYTES // 2),
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**16),
+    **SMALL_ROW_GROUPS,
+    **GENERATED_CODE,
+}
 
 GRAM_WORDS = 3
 
+# Grams that are used at most this often share one bucket if they stand in the same lines.
+POOLED_USES = 8
+
 # A line's words set bits in these 64-bit columns, which tell most dissimilar lines apart.
-MASKS = [f"mask_{number}" for number in range(8)]
+MASK_BITS = 9
+MASKS = [f"mask_{number}" for number in range(2**MASK_BITS // 64)]
 TRAITS = ["node", "length", "losable_bits", *MASKS]
 BIT_PRICES = [1, 2, 4, 8, 16, 32]
 
 STRETCH_WORDS = 512
 
+# Beyond this many words, counting each word's uses costs far less than an edit distance.
+COUNT_USES_ABOVE = 256
+
 BANDS_PER_DOUBLING = 3
 LINES_PER_SALT = 1000
 
@@ -58,70 +88,60 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     Lines without words, null texts and empty texts stay as they are. A null id ranks last, and
     texts that share an id rank by their hash. Rows equal in id and text are one document and get
-    the same result. Lines of any length are compared whole. No rows give no rows.
+    the same result. Lines of any length are compared whole. No rows give no rows. ``docs`` is read
+    more than once, and must give the same ids and texts each time.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
-    removals = stage_outcome(lambda: _removals(docs, min_similarity))
-    text, removed = F.col("text"), F.col("removed")
-    return restore(
-        join_findings(docs, removals),
-        docs,
-        text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
-        removed_lines=F.coalesce(removed, F.array().cast("array<int>")),
-    )
+    with overridden(docs.sparkSession, SETTINGS):
+        kept = stage_outcome(lambda: _kept_lines(docs, min_similarity))
+    joined = join_findings(docs, kept.hint("shuffle_hash"))
+    cleaned = joined.withColumn("new", _cleaned(F.col("text"), F.col("kept")))
+    return restore(cleaned, docs, text=F.col("new.text"), removed_lines=_or_empty("new.removed"))
 
 
-def _removals(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """The numbers of the ``removed`` lines of each document that loses any."""
-    with overridden(docs.sparkSession, SMALL_ROW_GROUPS):
-        catalogue = stage(_catalogue(_hashed_lines(docs)))
-    lines = catalogue.where(F.col("length") > 0)
-    occurrences = catalogue.where(F.col("length") == 0).select(*LINE, "first.*")
-    groups = _similar_groups(lines, min_similarity)
-    keepers = stage(_keepers(lines, stage(lines.drop("hashes").join(groups, "node"))))
+def _kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """The numbers of the lines with words that are ``kept``, for each document that keeps any.
 
-    busy = is_busy_by_count(keepers, LINE, "copies")
-    contested = salted_join(occurrences, keepers, LINE, busy=busy)
-    losers = contested.where(F.struct(*POSITION) != F.col("keeper")).groupBy(DOCUMENT)
-    return losers.agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
-
-
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """For each line with words: its position, two hashes of all its words, and one of each."""
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = keyed_texts(docs).select(*DOCUMENT, split).where(F.col("line").rlike(WORD))
-    words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
-    hashed = lines.select(*POSITION, words.alias("words")).select(
-        *POSITION,
-        F.xxhash64("words").alias("digest"),
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+    Only a line's first occurrence can stay, so its copies need not be tracked.
+    """
+    lines = stage(_distinct_lines(docs))
+    grouped = stage(_similar_groups(lines, min_similarity))
+    earliest = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    firsts, linked, leading = (
+        rows.select("first.*", F.lit(kind).alias("kind"))
+        for kind, rows in enumerate([lines, grouped, earliest])
     )
-    return hashed.withColumn("checksum", F.xxhash64("hashes"))
+    places = firsts.union(linked).union(leading).repartition(*DOCUMENT)
+    numbers = [F.collect_list(F.when(F.col("kind") == kind, F.col("line_no"))) for kind in range(3)]
+    kept = F.array_except(numbers[0], F.array_except(numbers[1], numbers[2]))
+    return places.groupBy(DOCUMENT).agg(kept.alias("kept"))
 
 
-def _catalogue(occurrences: DataFrame) -> DataFrame:
-    """A row for each distinct line, and one of ``length`` 0 for each place where it stands.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct line with words: its ``first`` position, ``copies`` and word ``hashes``.
 
-    Both kinds come from one aggregate, so that the texts are split into words only once.
+    A match costs more than the letters in it, so lines are normalised by whole phrases. They are
+    split into words only after their copies are merged.
     """
-    position, is_place = F.struct(*POSITION), F.col("is_place")
-    doubled = occurrences.withColumn("is_place", F.explode(F.lit([False, True])))
-    doubled = doubled.withColumn("hashes", F.when(~is_place, F.col("hashes")))
-    merged = doubled.groupBy(*LINE, F.when(is_place, position).alias("place")).agg(
-        F.min(position).alias("first"),
-        F.count("*").alias("copies"),
-        F.first("hashes").alias("hashes"),
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = keyed_texts(docs).select(*DOCUMENT, split).where(F.col("line").rlike(WORD))
+    phrases = F.regexp_extract_all(F.lower("line"), F.lit(PHRASE), 0)
+    plain = lines.select(*POSITION, F.concat_ws(" ", phrases).alias("words"))
+    # The aggregate sorts its rows, which a leading number does faster than a text.
+    merged = plain.withColumn("digest", F.xxhash64("words")).groupBy("digest", "words")
+    hashed = merged.agg(F.min(F.struct(*POSITION)).alias("first"), F.count("*").alias("copies"))
+    hashes = F.transform(F.split("words", " "), lambda word: F.hash(word)).alias("hashes")
+    return hashed.select("first", "copies", hashes).withColumns(
+        {"node": F.monotonically_increasing_id(), "length": F.array_size("hashes")}
     )
-    length = F.coalesce(F.array_size("hashes"), F.lit(0))
-    numbered = merged.drop("place").withColumn("node", F.monotonically_increasing_id())
-    return numbered.withColumn("length", length)
 
 
 def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to another."""
+    """The ``component`` and ``first`` position of each ``node`` that is linked to another."""
     members = stage_outcome(lambda: _bucket_members(lines, min_similarity))
-    suspects = stage(lines.select("node", "hashes").join(members.select("node").distinct(), "node"))
+    nodes = members.select("node").distinct().hint("shuffle_hash")
+    suspects = stage(lines.select("node", "first", "hashes").join(nodes, "node"))
     traits = stage(_traits(suspects, min_similarity))
     busy = is_busy(members, ["bucket"], max_keys=MAX_SALTED_KEYS)
 
@@ -132,7 +152,8 @@ def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
     components = stage_outcome(crowds)
     mixed = stage_outcome(lambda: _unsettled(members.drop("log_copies"), components, busy))
     pairs = stage_outcome(lambda: _open_pairs(mixed, suspects, traits, min_similarity))
-    return merge_components(components, _verified(pairs, suspects, min_similarity))
+    groups = merge_components(components, _verified(pairs, suspects, min_similarity))
+    return groups.join(suspects.drop("hashes"), "node")
 
 
 def _gram_width(min_similarity: float) -> int:
@@ -148,9 +169,8 @@ def _losable_grams(length: Column, min_similarity: float) -> Column:
 def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
     """The lines that share one of their rarest grams, by ``bucket``."""
     editable = lines.where(_allowed_edits(F.col("length") + 1, min_similarity) > 0)
-    entries = rarest_grams(
-        editable, _gram_width(min_similarity), lambda length: _losable_grams(length, min_similarity)
-    )
+    losable = partial(_losable_grams, min_similarity=min_similarity)
+    entries = rarest_grams(editable, _gram_width(min_similarity), losable, POOLED_USES)
     buckets = entries.groupBy("bucket").agg(
         (F.min("rarer") != F.max("rarer")).alias("has_new_pairs"),
         F.min("node").alias("least"),
@@ -223,7 +243,7 @@ def _open_pairs(
     The same holds for the words of a divided bucket.
     """
     cost = F.col("length") * PAIRS_PER_RANKED_WORD
-    mixed = split_by_rare_words(mixed, _spellings(lines), min_similarity, cost)
+    mixed = split_by_rare_words(mixed, lines, min_similarity, cost, _spelled(F.col("hashes"), 0))
     busy = is_busy(mixed, ["bucket"], busy_rows=LINES_PER_SALT, max_keys=MAX_SALTED_KEYS)
     # Every salt takes a copy of all the outsiders, so a bucket gets only as many as its size needs.
     needed = F.least(F.ceil(F.col("members") / LINES_PER_SALT), F.lit(MAX_SALTS)).cast("int")
@@ -275,23 +295,36 @@ def _traits(lines: DataFrame, min_similarity: float) -> DataFrame:
     Clearing a bit takes an edit for each word that sets it. If all bits were topped up to some
     number of uses, the edits and the added uses together would have to pay that much for each.
     """
-    bit, length = F.col("bit"), F.col("length")
-    words = lines.repartition("node").withColumn("length", F.array_size("hashes"))
-    words = words.select("node", "length", F.explode("hashes").alias("word"))
-    uses = words.groupBy("node", "length", F.pmod("word", F.lit(64 * len(MASKS))).alias("bit"))
-    flag, mask = F.expr("shiftleft(1L, bit & 63)"), F.shiftright(bit, 6)
-    masks = [F.bit_or(F.when(mask == i, flag).otherwise(0)).alias(n) for i, n in enumerate(MASKS)]
+
+    def bit_of(word: Column | str) -> Column:
+        return F.shiftrightunsigned(word, 32 - MASK_BITS)
+
+    def uses_up_to(price: int) -> Column:
+        earlier = bit_of(F.get("sorted", F.col("place") - price))
+        return F.count_if(~earlier.eqNullSafe(bit))
 
     def losable(price: int) -> Column:
-        added = F.sum(F.greatest(price - F.col("count"), F.lit(0)))
+        added = price * uses_up_to(1) - uses_up_to(price)
         return F.floor((_allowed_edits(length, min_similarity) + added) / price)
 
+    bit, length = F.col("bit"), F.col("length")
+    # Sorting brings the uses of a bit together, so they are counted without a group for each.
+    words = lines.select("node", F.sort_array("hashes").alias("sorted"))
+    # No line is empty, but an inner explode would sort each of them again to find that out.
+    words = words.select("*", F.posexplode_outer("sorted").alias("place", "word"))
+    words = words.withColumns({"length": F.array_size("sorted"), "bit": bit_of("word")})
+    flag, mask = F.expr("shiftleft(1L, bit & 63)"), F.shiftright(bit, 6)
+    masks = [F.bit_or(F.when(mask == i, flag).otherwise(0)).alias(n) for i, n in enumerate(MASKS)]
     least = F.least(*map(losable, BIT_PRICES)).cast("int").alias("losable_bits")
-    return uses.count().groupBy("node", "length").agg(least, *masks)
+    return words.groupBy("node", "length").agg(least, *masks)
 
 
 def split_by_rare_words(
-    mixed: DataFrame, spellings: DataFrame, min_similarity: float, cost: Column | int = 0
+    mixed: DataFrame,
+    spellings: DataFrame,
+    min_similarity: float,
+    cost: Column | int = 0,
+    spelling: Column | str = "spelling",
 ) -> DataFrame:
     """Divide large unsettled buckets by their lines' rarest words, where that spares pairs.
 
@@ -299,7 +332,8 @@ def split_by_rare_words(
     that allows k edits shares one of its k + 1 rarest words with the rarest words of any similar
     line (the prefix filter of Chaudhuri et al., 2006), so no link is lost. The new columns
     ``word_reach`` and ``rarer_word`` are null in buckets that stay whole. Dividing is not tried on
-    a bucket that has fewer pairs than the sum of its lines' ``cost``.
+    a bucket that has fewer pairs than the sum of its lines' ``cost``. A line's ``spelling``, of one
+    character per word, is taken from ``spellings`` only if it is needed.
     """
     undivided = dict.fromkeys(["word_reach", "rarer_word"], F.lit(None).cast("int"))
     outsiders = F.count_if(F.col("component") != F.col("crowd"))
@@ -317,6 +351,7 @@ def split_by_rare_words(
     busy = is_busy(mixed, ["bucket"], max_keys=MAX_SALTED_KEYS)
     members = salted_join(mixed, large.select("bucket", "family"), ["bucket"], busy=busy)
     relatives = spellings.join(members.select("family", "node").distinct(), "node")
+    relatives = relatives.select("family", "node", spelling).toDF("family", "node", "spelling")
     rarest = _rarest_words(relatives, min_similarity)
     parts = stage(members.join(rarest, ["family", "node"]).drop("family"))
     by_part = parts.groupBy("bucket", "word").agg(pairs)
@@ -357,10 +392,6 @@ def _allowed_edits(words: Column, min_similarity: float) -> Column:
     return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _spellings(lines: DataFrame) -> DataFrame:
-    return lines.select("node", _spelled(F.col("hashes"), 0).alias("spelling"))
-
-
 def _spelled(hashes: Column, shift: int) -> Column:
     """A line spelled with one character per word, for ``levenshtein`` to count word edits.
 
@@ -378,19 +409,17 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> Data
     """The pairs of nodes that are linked, as ``(node, parent)``.
 
     Two bounds of linear cost spare most pairs the edit distance. It is at most the number of
-    places where the lines differ, and at least the number of words that one of them lacks.
+    places where the lines differ, and at least the number of words that one of them lacks. Words
+    that both lines begin or end with do not change it, so only what lies between is compared.
     """
     pairs = joined = pairs.toDF("node", "parent")
     for end in ("node", "parent"):
         lookup = lines.select("node", "hashes").toDF(end, f"{end}_hashes")
         busy = is_busy(pairs, [end], max_keys=MAX_SALTED_KEYS)
         joined = salted_join(joined, lookup, [end], busy=busy)
-    one, other = F.col("node_hashes"), F.col("parent_hashes")
+    one, other, allowed = F.col("node_hashes"), F.col("parent_hashes"), F.col("allowed")
     longer = F.greatest(F.size(one), F.size(other))
-    allowed = _allowed_edits(longer, min_similarity)
-
-    def matchable(words: Column, among: Column) -> Column:
-        return F.size(words) - F.size(F.array_except(words, among))
+    joined = _trimmed(joined.withColumn("allowed", _allowed_edits(longer, min_similarity)))
 
     def holds(shift: int, fewest: Column) -> Column:
         both = F.array(_spelled(one, shift), _spelled(other, shift))
@@ -399,10 +428,54 @@ def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> Data
     def is_linked(fewest: Column) -> Column:
         return (fewest <= allowed) & holds(0, fewest) & holds(16, fewest)
 
-    at_most = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
-    at_least = longer - F.least(matchable(one, other), matchable(other, one))
+    at_most = F.least("differences", longer)
+    at_least = longer - _matchable(one, other)
     linked = F.when(at_most <= allowed, True).otherwise(bind(at_least, is_linked))
-    return joined.where(linked).select("node", "parent")
+    # A filter would compute the trimmed lines anew for each mention of them.
+    return joined.select("node", F.explode(F.when(linked, F.array("parent"))).alias("parent"))
+
+
+def _matchable(one: Column, other: Column) -> Column:
+    """At most how many words of two lines match. Long ones may differ only in how they repeat."""
+
+    def without_lacking(words: Column, among: Column) -> Column:
+        return F.size(words) - F.size(F.array_except(words, among))
+
+    def fewer(word: Column, some: Column, others: Column) -> Column:
+        return F.least(F.zeroifnull(some), F.zeroifnull(others))
+
+    uses = [bind(F.sort_array(words), _uses_by_word) for words in (one, other)]
+    counted = F.aggregate(F.map_values(F.map_zip_with(*uses, fewer)), F.lit(0), lambda a, b: a + b)
+    roughly = F.least(without_lacking(one, other), without_lacking(other, one))
+    return F.when(F.size(one) > COUNT_USES_ABOVE, counted).otherwise(roughly)
+
+
+def _uses_by_word(ordered: Column) -> Column:
+    def is_bound(place: Column) -> Column:
+        return (place == 0) | ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
+
+    def gaps(bounds: Column) -> Column:
+        return F.transform(F.array_remove(bounds, 0), lambda end, number: end - bounds[number])
+
+    bounds = F.filter(F.sequence(F.lit(0), F.size(ordered)), is_bound)
+    return F.map_from_arrays(F.array_distinct(ordered), bind(bounds, gaps))
+
+
+def _trimmed(pairs: DataFrame) -> DataFrame:
+    """Both lines without their common start and end, and their ``differences`` place by place."""
+    sides, start = ["node_hashes", "parent_hashes"], F.col("start")
+    pairs = pairs.withColumn("agree", F.zip_with(*sides, lambda a, b: a.eqNullSafe(b)))
+    backwards = F.zip_with(*map(F.reverse, sides), lambda a, b: a.eqNullSafe(b))
+
+    def leading(agree: Column | str) -> Column:
+        return F.greatest(F.array_position(agree, False) - 1, F.lit(0)).cast("int")
+
+    differences = F.size(F.array_remove("agree", True))
+    pairs = pairs.withColumns({"differences": differences, "start": leading("agree")})
+    end = F.when(F.col("differences") > F.col("allowed"), leading(backwards)).otherwise(0)
+    pairs = pairs.withColumn("common", F.least(start + end, *map(F.size, sides)))
+    between = {side: F.slice(side, start + 1, F.size(side) - F.col("common")) for side in sides}
+    return pairs.withColumns(between)
 
 
 def _are_within(one: Column, other: Column, fewest: Column, allowed: Column) -> Column:
@@ -429,18 +502,22 @@ def _are_within(one: Column, other: Column, fewest: Column, allowed: Column) ->
     return is_within(likely) | ((likely < allowed) & in_full)
 
 
-def _keepers(lines: DataFrame, grouped: DataFrame) -> DataFrame:
-    """For each line that has copies or similar lines, the position of the one that stays."""
-    earliest = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-    similar = salted_join(grouped, earliest, ["component"]).select(*LINE, "copies", "keeper")
-    copied = lines.where(F.col("copies") > 1).select(*LINE, "copies", "first")
-    by_line = similar.union(copied).groupBy(LINE)
-    return by_line.agg(F.max("copies").alias("copies"), F.min("keeper").alias("keeper"))
+def _cleaned(text: Column, kept: Column) -> Column:
+    """The ``text`` less its ``removed`` lines: those that have words and are not kept."""
+
+    def of_lines(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+        def without(removed: Column) -> Column:
+            rest = F.transform(F.array_except(numbers, removed), lambda line_no: lines[line_no])
+            shorter = F.when(F.size(removed) > 0, F.concat_ws("\n", rest)).otherwise(text)
+            return F.struct(shorter.alias("text"), removed.alias("removed"))
+
+        others = F.array_except(numbers, _or_empty(kept))
+        return bind(F.filter(others, lambda line_no: lines[line_no].rlike(WORD)), without)
 
+    return F.when(text.isNotNull(), bind(F.split(text, "\n"), of_lines))
 
-def _without_lines(text: Column, removed: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.concat_ws("\n", F.transform(kept, lambda line_no: lines[line_no]))
 
-    return bind(F.split(text, "\n"), rest)
+def _or_empty(numbers: Column | str) -> Column:
+    return F.coalesce(numbers, F.array().cast("array<int>"))

@@ -24,6 +24,9 @@ SHARES = 3
 TASK_BYTES = 12 * 2**20
 SMALL_ROW_GROUPS = {"parquet.block.size": str(TASK_BYTES)}
 
+# Without generated code, every exploded row would get a copy of its array.
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": "true"}
+
 SAMPLED_LINES = 0.01
 
 # A gram's rarity falls by one whenever its count doubles, down to 1. No gram has rarity 0.
@@ -32,7 +35,9 @@ RAREST = 30
 COPIES_BITS = 6
 
 
-def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Column]) -> DataFrame:
+def rarest_grams(
+    lines: DataFrame, width: int, losable: Callable[[Column], Column], pooled_uses: int = 0
+) -> DataFrame:
     """As ``bucket``, each line's ``losable(length) + 1`` rarest grams, less those of no other line.
 
     Lines have word ``hashes``, their ``length``, a number of ``copies`` and a ``node`` from
@@ -40,11 +45,15 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
     it gives one row. The result also has ``node``, ``length``, ``log_copies``, ``reach`` (how many
     of the line's grams are no rarer) and ``rarer`` (the line's next rarer bucket, or else a
     negative number of its own).
+
+    Grams of at most ``pooled_uses`` uses count as one if they stand in the same lines. They bring
+    the same lines together, so near copies get a few rows instead of one for most of their words.
     """
     spark, node = lines.sparkSession, F.col("node")
     part, row = F.shiftright(node, 33), _low(node, 33)
-    extent = lines.agg(F.max(part) + 1, F.max(row) + 1, F.sum(F.col("length") + width - 1))
-    parts, rows, total = (value or 1 for value in extent.first())
+    grams = F.sum(F.col("length") + width - 1)
+    extent = lines.agg(F.max(part) + 1, F.max(row) + 1, F.count("*"), grams)
+    parts, rows, count, total = (value or 1 for value in extent.first())
     lines = lines.withColumn("line", row * parts + part)
     bundles = total // BUNDLE_GRAMS + 1
     shares = min(SHARES, bundles)
@@ -55,21 +64,21 @@ def rarest_grams(lines: DataFrame, width: int, losable: Callable[[Column], Colum
         "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES // 2),
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * bundles + 1),
-        # Without generated code, every exploded row would get a copy of its array.
-        "spark.sql.codegen.wholeStage": "true",
+        **GENERATED_CODE,
     }
 
-    def in_bundles(passes: list[DataFrame], read: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        staged = [stage(read(_sorted(items))) for items in passes]
-        return reduce(lambda some, more: some.union(more), staged)
+    def in_bundles(passes: list[DataFrame], read: Callable, *arguments) -> list[DataFrame]:
+        return [stage(read(_sorted(items), *arguments)) for items in passes]
 
     line_bits = (parts * rows).bit_length()
     bucket_bits = 63 - RARITY_BITS - (parts * rows // bundles).bit_length()
     with overridden(spark, settings):
         by_gram = _by_gram(lines, width, bundles, shares, line_bits)
-        repeated = in_bundles(by_gram, lambda items: _repeated(items, line_bits, bucket_bits))
-        by_line = _by_line(lines, repeated, bundles, total // shares, bucket_bits)
-        rarest = in_bundles(by_line, lambda items: _rarest(items, width, losable, bucket_bits))
+        repeated = in_bundles(by_gram, _repeated, line_bits, bucket_bits, pooled_uses)
+        items = count + sum(share.count() for share in repeated)
+        needed = min(items * shares // total + 1, shares)
+        by_line = _by_line(lines, _union(repeated), bundles, needed, bucket_bits)
+        rarest = _union(in_bundles(by_line, _rarest, width, losable, bucket_bits))
     line = F.col("slot") * bundles + F.col("bundle")
     node = F.shiftleft(line % parts, 33) + _quotient(line, parts)
     rarer = F.coalesce("rarer", -1 - node)
@@ -108,7 +117,7 @@ def _by_gram(
     return [items(number) for number in range(shares)]
 
 
-def _repeated(items: DataFrame, line_bits: int, bucket_bits: int) -> DataFrame:
+def _repeated(items: DataFrame, line_bits: int, bucket_bits: int, pooled_uses: int) -> DataFrame:
     """The ``bucket``, ``rarity`` and ``line`` of each use of a gram that several lines have.
 
     Any order serves if all lines use it, so busy grams rank as commonest without being counted.
@@ -118,6 +127,15 @@ def _repeated(items: DataFrame, line_bits: int, bucket_bits: int) -> DataFrame:
     def recurs(offset: int) -> Column:
         return F.shiftright(F.get("items", place + offset), line_bits).eqNullSafe(gram)
 
+    def user(offset: int) -> Column:
+        """The line of a later use of the gram, or else a number that no line has."""
+        line = F.get("items", place + offset).bitwiseXOR(F.shiftleft(gram, line_bits))
+        return F.least(_low(line, 63), F.lit(2**line_bits))
+
+    bucket = F.xxhash64(gram, F.when(~busy, F.col("bundle")))
+    if pooled_uses:
+        users = F.xxhash64(*map(user, range(pooled_uses)))
+        bucket = F.when(busy | recurs(pooled_uses), bucket).otherwise(users)
     doublings = F.when(~recurs(1), 0)
     for power in range(1, RAREST):
         doublings = doublings.when(~recurs(2**power), power)
@@ -128,16 +146,16 @@ def _repeated(items: DataFrame, line_bits: int, bucket_bits: int) -> DataFrame:
     # A filter would take in a copy of ``doublings``, and grow too long for the JVM to compile.
     uses = firsts.withColumn("use", F.explode(F.when(is_shared, run)))
     return uses.where(F.shiftright("use", line_bits) == gram).select(
-        _low(F.xxhash64(gram, F.when(~busy, F.col("bundle"))), bucket_bits).alias("bucket"),
+        _low(bucket, bucket_bits).alias("bucket"),
         F.when(busy, 1).otherwise(RAREST - F.col("doublings")).alias("rarity"),
         _low(F.col("use"), line_bits).alias("line"),
     )
 
 
 def _by_line(
-    lines: DataFrame, repeated: DataFrame, bundles: int, share_items: int, bucket_bits: int
+    lines: DataFrame, repeated: DataFrame, bundles: int, shares: int, bucket_bits: int
 ) -> list[DataFrame]:
-    """Items of line, rarity and bucket, in shares of about ``share_items`` at most.
+    """Items of line, rarity and bucket, in shares.
 
     One of rarity 0 heads each line and tells its size.
     """
@@ -147,7 +165,6 @@ def _by_line(
     order = F.shiftleft(_quotient(line, bundles), RARITY_BITS) + F.col("rarity")
     item = F.shiftleft(order, bucket_bits) + F.col("bucket")
     items = repeated.union(heads).select((line % bundles).alias("bundle"), item.alias("item"))
-    shares = min(items.count() // share_items + 1, SHARES, bundles)
     return [items.where(F.col("bundle") % shares == number) for number in range(shares)]
 
 
@@ -185,6 +202,10 @@ def _sorted(items: DataFrame) -> DataFrame:
     return bundled.select("*", F.posexplode("items").alias("place", "item"))
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.union(more), frames)
+
+
 def _low(value: Column, bits: int) -> Column:
     return value.bitwiseAND(2**bits - 1)
 

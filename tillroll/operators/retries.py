stream_retry_matching: match ordinary purchases in one shuffle

Symptom: Matching failed payments with their retries shuffled 139 MB for 36 MB of messages.
Evidence: Every attempt was shuffled to drop repeats (35 MB) and again into hourly slices (51 MB), and failures were then joined back (6 MB), though only very busy purchases need any of that.
Fix: Find busy purchases first and keep the slices and salted join for them. All others go through one window that carries each failure's columns along. Results are unchanged, nothing new is broadcast, and retry_recovery_report gains too.
Effect: at 1 GB of input CPU 523 -> 427 s, shuffle 1.46 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1402 -> 1164 s, shuffle 8.47 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 498 -> 434 s, shuffle 1.46 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,8 +1,11 @@
 """Failed payments and the successful retries that recovered them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -18,7 +21,7 @@ from tillroll.functions.times import (
 )
 from tillroll.operators.customers import identified
 from tillroll.operators.enrich import timed
-from tillroll.operators.skew import salted_join
+from tillroll.operators.skew import is_busy, salted_join
 from tillroll.operators.versions import ID, with_id
 from tillroll.schema import FIELDS, STATUSES
 
@@ -34,13 +37,26 @@ def payment_attempts(transactions: DataFrame) -> DataFrame:
     return timed(settled)
 
 
-def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> DataFrame:
+def match_retries(
+    attempts: DataFrame, within: timedelta = RETRY_WITHIN, busy: Column | None = None
+) -> DataFrame:
     """Every failed attempt with its ``retry_id`` and ``retry_at``, null if it was not recovered.
 
     The retry is the earliest later success of the same user and amount under another id, at most
     ``within`` later. It is found by walking each purchase's timeline backwards, so attempts are
-    never paired up. Timelines are cut into slices, and a success early in one is copied to the
-    slice before.
+    never paired up. That takes one shuffle, except for ``busy`` purchases, whose rows are spread
+    over many tasks. These are found among the attempts unless they are given.
+    """
+    if busy is None:
+        busy = is_busy(attempts, PURCHASE)
+    sliced = _match_in_slices(attempts.where(busy), within)
+    return sliced.unionByName(_walk_timelines(attempts.where(~busy), PURCHASE, within))
+
+
+def _match_in_slices(attempts: DataFrame, within: timedelta) -> DataFrame:
+    """Match long timelines in slices, where a success early in one is copied to the slice before.
+
+    A repeated record is walked once, and its retry is then joined to all its copies.
     """
     slice_length = WAITS_PER_SLICE * within
     reach = F.when(is_success(), shifted("event_time", -within)).otherwise(F.col("event_time"))
@@ -48,28 +64,39 @@ def match_retries(attempts: DataFrame, within: timedelta = RETRY_WITHIN) -> Data
         period_number(reach, slice_length), period_number("event_time", slice_length)
     )
     timeline = attempts.select(*ATTEMPT, "statut").distinct().withColumn("slice", F.explode(slices))
+    matched = _walk_timelines(timeline, [*PURCHASE, "slice"], within)
+    recovered = matched.where(F.col("retry_at").isNotNull()).drop("slice")
+    return salted_join(attempts.where(is_failed()).drop("statut"), recovered, ATTEMPT, "left")
+
+
+def _walk_timelines(attempts: DataFrame, by: Sequence[str], within: timedelta) -> DataFrame:
+    """The failed attempts, each with its retry among the attempts that share the columns ``by``."""
+    details = attempts.drop(*by, "event_time", "statut").columns
+    # A failure takes all its columns through the shuffle, a success only those of a retry.
+    timeline = attempts.select(
+        *by,
+        "event_time",
+        F.when(is_failed(), F.struct(*details)).alias("failure"),
+        F.when(is_success(), F.struct("event_time", ID)).alias("success"),
+    )
+    failure, success = F.col("failure"), F.col("success")
     # At equal times failures are passed first, so they do not see a simultaneous success.
     later = (
-        Window.partitionBy(*PURCHASE, "slice")
-        .orderBy(F.desc("event_time"), "statut", F.desc(ID))
+        Window.partitionBy(*by)
+        .orderBy(F.desc("event_time"), success.desc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    success = F.when(is_success(), F.struct("event_time", ID))
     timeline = timeline.withColumn("next", F.last(success, ignorenulls=True).over(later))
     # If the next success has the failure's own id, take the first with which the id changes.
-    next_other = F.when(F.col(f"next.{ID}") != F.col(ID), F.col("next"))
-    first_change = F.last(F.when(is_success(), next_other), ignorenulls=True).over(later)
+    next_other = F.when(F.col(f"next.{ID}") != F.coalesce(failure[ID], success[ID]), F.col("next"))
+    first_change = F.last(F.when(success.isNotNull(), next_other), ignorenulls=True).over(later)
+    timeline = timeline.withColumn("retry", F.coalesce(next_other, first_change))
+    failures = timeline.where(failure.isNotNull()).select(*by, "event_time", "failure.*", "retry")
+
+    complete = reduce(and_, [F.col(name).isNotNull() for name in ATTEMPT])
     in_time = micros_between("event_time", "retry.event_time") <= in_micros(within)
-    recovered = (
-        timeline.withColumn("retry", F.coalesce(next_other, first_change))
-        .where(is_failed() & in_time)
-        .select(
-            *ATTEMPT,
-            F.col(f"retry.{ID}").alias("retry_id"),
-            F.col("retry.event_time").alias("retry_at"),
-        )
-    )
-    return salted_join(attempts.where(is_failed()).drop("statut"), recovered, ATTEMPT, "left")
+    retry = F.when(complete & in_time, F.col("retry"))
+    return failures.withColumns({"retry_id": retry[ID], "retry_at": retry.event_time}).drop("retry")
 
 
 def recovery_report(transactions: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tillroll.operators.retries import (
     payment_attempts,
 )
 from tillroll.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
+from tillroll.operators.skew import is_busy
 from tillroll.operators.versions import ID, TOPIC_ORDER
 from tillroll.session import checkpoint
 from tillroll.sources.changes import ChangeLog
@@ -118,11 +119,14 @@ def track_retries(
         days = _days_touched(new, shifted(event_time, -within), event_time)
         next_days = _days_touched(new, event_time, shifted(event_time, DAY))
         purchases = new.select(*PURCHASE).distinct()
-        nearby = attempts.read([*days, *next_days]).join(purchases, list(PURCHASE), "left_semi")
+        logged = attempts.read([*days, *next_days])
+        # Sampled before the join, which would otherwise be shuffled for the sample as well.
+        busy = is_busy(logged.unionByName(new), PURCHASE)
+        nearby = logged.join(purchases, list(PURCHASE), "left_semi")
         if not attempts.has_reached(batch_id):
             attempts.append(new, position=batch_id)
             nearby = nearby.unionByName(new)
-        matched = on_days(match_retries(nearby, within), days)
+        matched = on_days(match_retries(nearby, within, busy), days)
         before = failures.read(days, only=purchases)
         failures.revise(before, matched.withColumnRenamed("event_time", "failed_at"), batch_id)
 

@@ -7,9 +7,12 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.builders import batch, day, frame
+from tests.datasets import write_tables
 from tillroll.operators.enrich import timed
 from tillroll.operators.messages import decode_messages
 from tillroll.operators.routing import admitted_rows, route_batches
+from tillroll.plans.daily_etl import DailyEtl
 from tillroll.queries.catalogue import all_queries
 from tillroll.sources.inputs import raw_transactions, topic_messages
 
@@ -76,3 +79,16 @@ def test_admitted_days_reach_the_scan(spark, awkward_dir):
     plan = plan_of(admitted_rows(rows, route_batches(rows)))
     assert re.search(r"PushedFilters: .*In\(ds", plan)
     assert "Exchange" not in plan
+
+
+def test_the_report_of_a_rerun_parses_no_csv_again(spark, out):
+    rows, job = frame(spark, [*batch(1, 10), *batch(2, 10, statut="?")]), DailyEtl(spark, out)
+    assert "Scan csv" not in plan_of(job.rerun_without_offenders(rows, job.process(rows)))
+
+
+def test_failed_days_reach_the_scans_of_a_rerun(spark, tmp_path, monkeypatch):
+    rows = [*batch(1, 10), *batch(2, 10, statut="?")]
+    data_dir = write_tables(tmp_path, {"raw_transactions": rows})
+    monkeypatch.setattr(DailyEtl, "rerun_without_offenders", lambda job, reread, summary: reread)
+    plan = plan_of(all_queries()["daily_etl_rerun"].run(spark, data_dir))
+    assert re.search(rf"PushedFilters: .*EqualTo\(ds,{day(2)}\)", plan)

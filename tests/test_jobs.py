@@ -18,6 +18,7 @@ from tests.builders import (
     message,
     payment,
 )
+from tests.datasets import write_tables
 from tests.support import assert_same_rows, rows_of, rows_per_day
 from tillroll.operators.gate import QualityGateError
 from tillroll.operators.routing import RoutingPolicy
@@ -28,6 +29,7 @@ from tillroll.plans.landed import compact, deduplicate, merge_messages
 from tillroll.plans.running_kpis import daily_kpis, refresh_daily_kpis
 from tillroll.plans.topic_to_warehouse import TopicToWarehouse
 from tillroll.plans.warehouse import Warehouse
+from tillroll.queries.etl import daily_etl_rerun
 from tillroll.schema import EXTRACT_FILE, FIELDS, LANDED, MESSAGE
 from tillroll.sources.tables import Table
 
@@ -113,6 +115,27 @@ def test_a_day_whose_rows_all_offend_ends_up_empty(spark, out):
     assert folder_of(job.clean, 1) == untouched
 
 
+def test_a_rerun_reports_what_the_folder_holds(spark, out):
+    rows = [*batch(1, 10), *batch(2, 11), *batch(2, 2, statut=""), *batch(3, 4, montant=NAN)]
+    transactions, job = frame(spark, rows), DailyEtl(spark, out)
+    report = job.rerun_without_offenders(transactions, job.process(transactions))
+    assert dict(rows_of(report, "ds", "stored_rows")) == rows_per_day(job.clean) | {day(3): 0}
+
+
+def test_a_rerun_finds_a_single_offender_and_counts_repeats(spark, tmp_path):
+    faults = [{"montant": None}, {"montant": NAN}, {"statut": None}, {"statut": "SUCCESS "}]
+    rows = [*batch(1, 5, id_transaction=None) * 2, *batch(2, 3), *batch(3, 1, statut="") * 2]
+    for number, fault in enumerate(faults, 4):
+        rows += [*batch(number, 5, methode_paiement=None) * 2, *batch(number, 1, **fault)]
+    report = daily_etl_rerun(spark, write_tables(tmp_path, {"raw_transactions": rows}))
+    assert rows_of(report) == [
+        (day(1), 1, 0, 10, True, 1000.0),
+        (day(2), 1, 0, 3, False, None),
+        (day(3), 2, 2, 0, False, None),
+        *[(day(number), 2, 1, 10, True, 1000.0) for number in (4, 5, 6, 7)],
+    ]
+
+
 def test_backfill_writes_only_the_days_that_are_due(spark, out):
     log = [(day(1), "success"), (day(2), "failed"), (day(2), None)]
     runs = spark.createDataFrame(log, "ds date, run_state string")

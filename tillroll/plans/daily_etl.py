daily_etl_rerun: do not read the days that passed again

Symptom: Rerunning 15 of 90 days read 6.49 million rows for an input of 1.30 million.
Evidence: The closing report parsed and gated the whole CSV folder again (1.29 million rows), though each run had just measured the files it wrote. The search for offending rows also scanned the days that had passed the gate.
Fix: Read only the failed days after the first run. Their dates are pushed into the input scan, and the report takes each day's stored summary, which comes from its CSV as read back. All outputs are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 360 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.95 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1154 -> 927 s, shuffle 7.23 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 29.87 -> 19.06 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 384 -> 362 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -98,15 +98,21 @@ class DailyEtl:
         earlier = attempts.select("ds", F.col("attempts").alias("earlier_attempts"))
         return summary.join(earlier, "ds", "left").fillna({"earlier_attempts": 0})
 
+    def days_with_violations(self) -> list[str | None]:
+        """The days for which their last run reported a violation. Reads no rows."""
+        return list(self.violations.partitions_since(0))
+
     def rerun_without_offenders(self, transactions: DataFrame, summary: DataFrame) -> DataFrame:
         """Quarantine the rows that offend a rule, and process their days again without them.
 
-        Takes the ``summary`` of the first run, and describes each of its days as stored now.
+        Takes the ``summary`` of this job's first run, and describes each of its days as stored now.
+        ``transactions`` may leave out the days that are known to have no offending row.
         """
         offends = gate.is_offending(self.rules)
         days = self.quarantine.replace(transactions.where(offends))
         self.process(on_days(transactions, days).where(~offends), days)
-        stored = self._summarise(self._measure(self.clean.read()))
+        # Each day's summary was measured on its current files, by the run that wrote them.
+        stored = self.summaries.read()
         delivered = summary.select("ds", F.col("total_transactions").alias("delivered"))
         stored_rows = F.coalesce("total_transactions", F.lit(0))
         return delivered.join(stored, "ds", "left").select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.days import on_days
 from tillroll.operators.enrich import enrich
 from tillroll.operators.extract_files import delivery_audit
 from tillroll.operators.metrics import KPIS
@@ -127,7 +128,9 @@ def daily_etl_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all days, rerun those with offending rows without them, and describe the CSV folder."""
     transactions = raw_transactions(spark, data_dir)
     job = DailyEtl(spark, scratch_folder(spark, "daily-etl"))
-    return job.rerun_without_offenders(transactions, job.process(transactions))
+    summary = job.process(transactions)
+    # A single offending row fails the default gate, so the days that passed have none.
+    return job.rerun_without_offenders(on_days(transactions, job.days_with_violations()), summary)
 
 
 DAILY_ETL_RERUN_SQL = f"""

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from tests.builders import batch, day, frame
 from tests.datasets import write_tables
+from tillroll.operators import gate
 from tillroll.operators.enrich import timed
 from tillroll.operators.messages import decode_messages
 from tillroll.operators.routing import admitted_rows, route_batches
 from tillroll.plans.daily_etl import DailyEtl
 from tillroll.queries.catalogue import all_queries
+from tillroll.session import checkpoint
 from tillroll.sources.inputs import raw_transactions, topic_messages
 
 # The columns that each report needs, and the shuffles that it may take.
@@ -92,3 +94,10 @@ def test_failed_days_reach_the_scans_of_a_rerun(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DailyEtl, "rerun_without_offenders", lambda job, reread, summary: reread)
     plan = plan_of(all_queries()["daily_etl_rerun"].run(spark, data_dir))
     assert re.search(rf"PushedFilters: .*EqualTo\(ds,{day(2)}\)", plan)
+
+
+def test_rules_that_list_no_values_share_a_scan_and_a_shuffle(spark, awkward_dir):
+    rules = [*gate.default_rules(), gate.not_null("user_id", name="USERS")]
+    measured = gate.measure(raw_transactions(spark, awkward_dir), rules, ["ds"])
+    found = steps(plan_of(gate.violations(checkpoint(measured), rules, ["ds"])))
+    assert (found.count("Scan"), found.count("Exchange")) == (2, 2)

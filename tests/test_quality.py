@@ -100,6 +100,28 @@ def test_rules_take_other_columns_and_limits(spark):
     ]
 
 
+@pytest.mark.parametrize("names", [("VOLUME", "NULLS", "STATUT"), ("VOLUME", "NULLS"), ("STATUT",)])
+def test_violations_count_nulls_and_repeats_in_any_batch(spark, names):
+    rules = [rule for rule in gate.default_rules() if rule.name in names]
+    undated = [payment(ds=None, montant=None, statut=None)] * 2
+    rows = frame(spark, [*undated, *batch(1, 10), *batch(1, 1, montant=NAN, statut="")])
+    expected = [
+        (None, "NULLS", False, 2, "NULLS: 2 null values in 'montant'"),
+        (None, "STATUT", False, 2, "STATUT: invalid values found: [null]"),
+        (None, "VOLUME", False, 2, "VOLUME: row_count=2 < 10"),
+        (day(1), "NULLS", False, 1, "NULLS: 1 null values in 'montant'"),
+        (day(1), "STATUT", False, 1, "STATUT: invalid values found: ['']"),
+    ]
+    found = gate.violations(gate.measure(rows, rules, ["ds"]), rules, ["ds"])
+    assert rows_of(found) == [row for row in expected if row[1] in names]
+
+
+def test_the_only_violation_of_an_empty_batch_is_its_volume(spark):
+    rules = gate.default_rules()
+    found = gate.violations(gate.measure(frame(spark, []), rules), rules)
+    assert rows_of(found) == [("VOLUME", False, 0, "VOLUME: row_count=0 < 10")]
+
+
 def test_the_error_names_every_broken_rule_and_value_in_rule_order(spark):
     rules = [gate.min_rows(1000), gate.not_null(), gate.accepted_values()]
     statuses = sorted(f"error {number}" for number in range(150))

@@ -139,12 +139,15 @@ def violations(measured: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
     """The failed ``results``, but with a row of its own for each offending value.
 
     A sender that puts error texts into a field makes too many values for a single message, so
-    this is the form in which the jobs store violations.
+    this is the form in which the jobs store violations. Rules that list no values share one pass.
     """
-    parts = []
-    for rule in rules:
-        each_value = [rule.value_column] if rule.listed else []
-        parts.append(results(measured, [rule], [*by, *each_value]).drop(*each_value))
+    parts = [
+        results(measured, [rule], [*by, rule.value_column]).drop(rule.value_column)
+        for rule in rules
+        if rule.listed
+    ]
+    if unlisted := [rule for rule in rules if not rule.listed]:
+        parts.append(results(measured, unlisted, by))
     return reduce(DataFrame.unionByName, parts).where(~F.col("passed"))
 
 
